@@ -53,16 +53,16 @@ def write_sequencefiles(
     with storage.scratch_folder(scratch_in) as scratch:
         write = partial(_write_partition, scratch, spanning, compressed)
         segments = rows.mapInArrow(write, "path string, draft string")
-        if not spanning:
-            execute(segments)
-            return
-        # There are at most two segments per task, and a file has at most one from each.
-        files = (
-            segments.withColumn("segment", F.struct(F.spark_partition_id(), "draft"))
-            .repartition(parallelism(spark), "path")
-            .groupBy("path")
-            .agg(F.sort_array(F.collect_list("segment"))["draft"].alias("drafts"))
-        )
+        if spanning:
+            # There are at most two segments per task, and a file has at most one from each.
+            files = (
+                segments.withColumn("segment", F.struct(F.spark_partition_id(), "draft"))
+                .repartition(parallelism(spark), "path")
+                .groupBy("path")
+                .agg(F.sort_array(F.collect_list("segment"))["draft"].alias("drafts"))
+            )
+        else:
+            files = segments.select("path", F.array("draft").alias("drafts"))
         join = partial(_join_segments, len(framing.encode_header(bytes(16), compressed)))
         execute(map_files(files, join, ["path", "drafts"], "path string"))
 
@@ -83,20 +83,21 @@ def export_sequencefiles(records: DataFrame, folder: str, compressed: bool = Fal
 def _write_partition(
     scratch: str, spanning: bool, compressed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Finish the files that lie wholly in this partition, and report segments of the others."""
-    segments = []
+    """Finish the files that are known to be whole, and report segments of the others.
+
+    The last file is never known to be whole: when a task fails or its executor dies, Arrow takes
+    the closed connection for the regular end of the input.
+    """
+    segments, held_back = [], 1 if spanning else 0
     for path, stretches in groupby(_by_file(batches), itemgetter(0)):
-        if len(segments) == 2:
-            inner_path, inner_draft = segments.pop()
-            storage.promote(inner_draft, inner_path)
+        if len(segments) > held_back:
+            whole_path, whole_draft = segments.pop()
+            storage.promote(whole_draft, whole_path)
         # All segments of a file need the same sync bytes, and no payload may predict them.
         sync = hashlib.sha256((scratch + path).encode()).digest()[:16]
         draft = storage.join(scratch, uuid.uuid4().hex)
         _write_file(draft, sync, compressed, map(itemgetter(1), stretches))
-        if spanning:
-            segments.append((path, draft))
-        else:
-            storage.promote(draft, path)
+        segments.append((path, draft))
     if segments:
         yield pa.record_batch(list(map(list, zip(*segments))), names=["path", "draft"])
 

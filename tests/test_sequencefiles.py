@@ -111,6 +111,19 @@ def test_tasks_that_die_midway_lose_and_double_nothing(spark, spread_out, tmp_pa
     assert len(snapshot(tmp_path)) == 20
 
 
+@pytest.mark.parametrize("spanning", [False, True])
+def test_input_that_breaks_off_is_not_taken_for_a_whole_file(spark, spread_out, tmp_path, spanning):
+    records = spark.range(0, 40_000, numPartitions=4).select(
+        F.when(F.col("id") % 10_000 < 9000, "key").otherwise(F.raise_error(F.lit("broke off"))),
+        F.lit(bytes(100)),
+        F.concat(F.lit(f"{tmp_path}/out/"), F.spark_partition_id().cast("string")),
+    )
+    with pytest.raises(Exception, match="broke off"):
+        named = records.toDF("record_key", "content", "path")
+        write_sequencefiles(named, F.col("path"), str(tmp_path), spanning=spanning)
+    assert snapshot(tmp_path / "out") == {}
+
+
 def test_a_damaged_shard_of_a_run_is_an_error(spark, tmp_path):
     write_files(tmp_path, {"n0-r-00000": awkward.shard_files()["/i/c/cut"]})
     with pytest.raises(Exception, match="cannot read .*n0-r-00000"):
