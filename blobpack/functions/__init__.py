@@ -1,5 +1,7 @@
 """Column expressions for uris, keys, run names, manifests and payloads."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A literal array, built in one call to the JVM rather than one per element."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")

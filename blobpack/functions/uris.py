@@ -64,7 +64,7 @@ def name_digest(text: ColumnOrName) -> Column:
 
 def store_folder(store: ColumnOrName) -> Column:
     """A folder name that shows a store's name and that no other store has."""
-    label = F.left(F.regexp_replace(store, r"[^A-Za-z0-9.]+", "-"), F.lit(48))
+    label = F.left(F.regexp_replace(store, r"\W+", "-"), F.lit(48))
     return F.concat(label, F.lit("~"), name_digest(store))
 
 

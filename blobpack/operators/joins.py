@@ -3,9 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blobpack.functions import long_array
 from blobpack.operators.numbering import with_preceding
 from blobpack.session import broadcast_bytes, checkpoint, hot_rows, parallelism
 
@@ -32,9 +33,9 @@ def salted_join(
     if not salts:
         return rows.join(table, list(on), how)
     key_hash = F.xxhash64(*on)
-    by_hash = F.map_from_arrays(F.lit(list(salts)).cast("array<long>"), F.lit(list(salts.values())))
+    by_hash = F.map_from_arrays(long_array(salts), long_array(salts.values()))
     n_salts = F.when(key_hash.isin(list(salts)), by_hash[key_hash]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(row_hash(rows), n_salts).cast("int"))
+    salted = rows.withColumn("_salt", F.pmod(row_hash(rows), n_salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
@@ -56,18 +57,25 @@ def _salts_by_key_hash(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key_hash: min(4 * tasks, math.ceil(count / per_salt)) for key_hash, count in hottest}
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint flat rows, and mark them for broadcast if their measured size allows it."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure flat rows, which should be checkpointed, against the broadcast limit."""
     widths = [
         F.coalesce(F.octet_length(name), F.lit(0))
         for name, kind in rows.dtypes
         if kind in ("string", "binary")
     ]
     row_bytes = sum(widths, F.lit(16 + 8 * len(rows.columns)).cast("long"))
-    measured = Observation()
-    pinned = checkpoint(rows.observe(measured, F.sum(row_bytes).alias("n_bytes")))
-    fits = (measured.get.get("n_bytes") or 0) <= broadcast_bytes(rows.sparkSession)
-    return F.broadcast(pinned) if fits else pinned.hint("merge")
+    (n_bytes,) = rows.agg(F.sum(row_bytes)).first()
+    return (n_bytes or 0) <= broadcast_bytes(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint flat rows, and mark them for a broadcast or a merge join by their measured size.
+
+    Either way the other side of the join is not broadcast.
+    """
+    pinned = checkpoint(rows)
+    return F.broadcast(pinned) if fits_broadcast(pinned) else pinned.hint("merge")
 
 
 def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

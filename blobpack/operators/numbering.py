@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blobpack.functions import ColumnOrName, as_column
+from blobpack.functions import ColumnOrName, as_column, long_array
 from blobpack.session import checkpoint
 
 RANGE = "_range"
@@ -36,8 +36,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str = "
     if n_ranges <= 1:
         return ranged.drop(RANGE)
     counts = dict(ranged.groupBy(RANGE).count().collect())
-    starts = list(accumulate((counts.get(i, 0) for i in range(n_ranges)), initial=0))
-    return ranged.withColumn(name, F.col(name) + F.get(F.lit(starts), RANGE)).drop(RANGE)
+    starts = long_array(accumulate((counts.get(i, 0) for i in range(n_ranges)), initial=0))
+    return ranged.withColumn(name, F.col(name) + F.get(starts, RANGE)).drop(RANGE)
 
 
 def with_preceding(
@@ -66,6 +66,7 @@ def with_preceding(
             .withColumn("_is_row", F.lit(False))
         )
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
+        timeline = timeline.repartitionById(n_ranges, RANGE)
     within_range = _preceding([*group_by, RANGE], ["_is_row", *order_by])
     return (
         timeline.withColumn(name, combine(name).over(within_range))

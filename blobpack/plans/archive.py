@@ -60,4 +60,4 @@ def newest_copies(records: DataFrame, runs: DataFrame, per: Sequence[str] = ())
 
 def with_payloads(chosen: DataFrame, records: DataFrame) -> DataFrame:
     """Add the ``content`` that lies at each row's place. Places are unique, so no key is hot."""
-    return chosen.join(records.select(*PLACE, "content"), PLACE)
+    return records.select(*PLACE, "content").join(chosen, PLACE)

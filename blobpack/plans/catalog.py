@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blobpack.functions.payloads import fingerprint, payload_size
 from blobpack.functions.times import run_time
 from blobpack.operators.joins import salted_join
-from blobpack.plans.archive import record_uri, run_path, usable_runs, with_recency
+from blobpack.plans.archive import PLACE, record_uri, run_path, usable_runs, with_recency
 from blobpack.plans.audit import file_totals
 from blobpack.session import checkpoint
 from blobpack.sources.files import write_texts
@@ -86,7 +86,7 @@ def diff_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
         F.struct("run_id", "previous_run_id").alias("pair"),
         F.explode(F.array("run_id", "previous_run_id")).alias("run_id"),
     )
-    copies = records.select("run_id", "pos", record_uri(), fingerprint().alias("fingerprint"))
+    copies = records.select(*PLACE, record_uri(), fingerprint().alias("fingerprint"))
     is_after = F.col("run_id") == F.col("pair.run_id")
     change = (
         F.when(F.col("n_before") == 0, "added")
@@ -126,7 +126,7 @@ def plan_retention(
         .join(kept.withColumn("kept", F.lit(True)), "run_id", "left")
         .fillna(False, ["kept"])
     )
-    sized = records.select("run_id", "pos", record_uri(), payload_size().alias("n_bytes"))
+    sized = records.select(*PLACE, record_uri(), payload_size().alias("n_bytes"))
     holdings = checkpoint(
         salted_join(sized, standing, ["run_id"])
         .groupBy("run_id", "uri", (F.col("kept") & F.col("finished")).alias("safe"))

@@ -9,7 +9,7 @@ from blobpack.functions.payloads import fingerprint
 from blobpack.operators.joins import broadcast_if_small, salted_join
 from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import deal, parse_keys, shard_count
-from blobpack.plans.archive import in_finished_runs, record_uri
+from blobpack.plans.archive import PLACE, in_finished_runs, record_uri
 from blobpack.plans.changes import is_delete, is_effective, last_changes
 from blobpack.plans.pack import PackedRun
 from blobpack.session import checkpoint
@@ -30,7 +30,7 @@ def unarchived_files(
         .join(entries.select("uri").distinct(), "uri", "left_semi")
     )
     archived = in_finished_runs(
-        records.select("run_id", record_uri(), fingerprint().alias("fingerprint")), runs
+        records.select(*PLACE, record_uri(), fingerprint().alias("fingerprint")), runs
     )
     versions = archived.select("uri", "fingerprint").distinct()
     known = archived.select("uri", F.lit("changed").alias("reason")).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blobpack.functions.payloads import payload_size
 from blobpack.functions.uris import folder_of, folders_of, store_of
-from blobpack.plans.archive import in_finished_runs, record_uri
+from blobpack.plans.archive import PLACE, in_finished_runs, record_uri
 from blobpack.plans.entries import body_entries
 
 # A quantile's rank is off by at most one part in this many.
@@ -59,7 +59,7 @@ def find_uncovered(
     blobs: DataFrame, lines: DataFrame, manifests: DataFrame, records: DataFrame, runs: DataFrame
 ) -> DataFrame:
     """The stored files that no manifest lists and no finished run holds."""
-    archived = in_finished_runs(records.select("run_id", "pos", record_uri()), runs)
+    archived = in_finished_runs(records.select(*PLACE, record_uri()), runs)
     covered = (
         lines.select("uri")
         .union(body_entries(manifests).select("uri"))

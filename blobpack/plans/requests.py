@@ -50,29 +50,25 @@ def resolve_inputs(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     )
     texts = inputs.where(F.col("input") != "").select("input").distinct()
     is_pattern = name_of("input").contains("*")
-    named = _named_literally(texts.where(~is_pattern), known).unionByName(
-        _named_by_pattern(texts.where(is_pattern), known)
-    )
+    is_path = (F.col("input") == F.col("manifest_path")) & ~is_pattern
+    # A folder is the pattern that matches every name in it.
+    as_pattern = F.when(is_pattern, F.col("input")).otherwise(in_folder("input", F.lit("*")))
+    patterns = texts.join(known, is_path, "left_anti").withColumn("pattern", as_pattern)
+    by_path = texts.join(known, is_path).drop("folder")
+    named = by_path.unionByName(_named_by_pattern(checkpoint(patterns), known))
     return salted_join(inputs, named, ["input"], "left").drop("input")
 
 
-def _named_literally(texts: DataFrame, known: DataFrame) -> DataFrame:
-    is_path = F.col("input") == F.col("manifest_path")
-    folders = texts.join(known, is_path, "left_anti").withColumn("folder", with_slash("input"))
-    in_folders = salted_join(known, folders, ["folder"])
-    return texts.join(known, is_path).unionByName(in_folders).drop("folder")
-
-
 def _named_by_pattern(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Match patterns without pairing every pattern with every manifest of its folder.
 
     The text before a pattern's first star and after its last are join keys. Each name is cut once
     for every pair of lengths that the folder's patterns use, and only the middle is left to LIKE.
     """
-    pattern, name = name_of("input"), name_of("manifest_path")
+    pattern, name = name_of("pattern"), name_of("manifest_path")
     patterns = texts.select(
         "input",
-        folder_of("input").alias("folder"),
+        folder_of("pattern").alias("folder"),
         F.substring_index(pattern, "*", 1).alias("head"),
         F.substring_index(pattern, "*", -1).alias("tail"),
         F.translate(F.regexp_replace(pattern, r"[\\%_]", r"\\$0"), "*", "%").alias("like"),
@@ -153,7 +149,8 @@ def pack_requests(
     ``no_input``, ``unreadable`` or ``done``. Each base's pointer ends up at its last done run.
 
     Returns ``request_id, status, base_path, run_path`` and ``run``, the run's location in
-    ``bases``. After a failure, calling this again writes the runs that were not finished.
+    ``bases``. After a failure, calling this again writes the runs that were not finished, and
+    ``repair_pointers`` catches up any pointer that lags behind a finished run.
     """
     valid = requests.where(is_valid())
     reads = checkpoint(resolve_inputs(valid, manifests))

@@ -16,7 +16,7 @@ from blobpack.plans.archive import (
     usable_runs,
     with_payloads,
 )
-from blobpack.session import checkpoint
+from blobpack.session import checkpoint, parallelism
 from blobpack.sources.stored_table import StoredTable
 from blobpack.sources.stores import Mirror
 
@@ -31,7 +31,8 @@ def unpack(records: DataFrame, runs: DataFrame, mirror: Mirror) -> DataFrame:
     """
     status = F.when(names_a_file("uri"), "restored").otherwise("refused")
     chosen = checkpoint(newest_copies(records, runs).withColumn("status", status))
-    mirror.write(with_payloads(chosen.where(F.col("status") == "restored"), records))
+    files = with_payloads(chosen.where(F.col("status") == "restored"), records)
+    mirror.write(files.repartition(parallelism(records.sparkSession), *PLACE))
     return chosen.select("uri", "run_id", "status")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.functions.payloads import payload_size
 from blobpack.functions.uris import in_folder, legal_name
-from blobpack.operators.joins import salted_join
+from blobpack.operators.joins import broadcast_if_small, salted_join
 from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal, spread_sorted
 from blobpack.plans.archive import PLACE, newest_copies, record_uri, usable_runs, with_payloads
@@ -91,8 +91,8 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
         .where(F.col("n_removed") > 0)
     )
     left = salted_join(marked.where(~removed), affected.select(file), file, "left_semi")
-    in_order = spread_sorted(with_payloads(left.select(*PLACE, "record_key"), records), PLACE)
+    loaded = with_payloads(broadcast_if_small(left.select(*PLACE, "record_key")), records)
     path = in_folder(in_folder(F.lit(folder), "run_id"), legal_name("file_name"))
-    write_sequencefiles(in_order, path, folder)
+    write_sequencefiles(spread_sorted(loaded, PLACE), path, folder)
     mark_finished(folder)
     return affected

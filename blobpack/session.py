@@ -26,7 +26,12 @@ _shipped_to: set[str] = set()
 
 def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     """Return the running session, or start one with the library's preferred defaults."""
-    defaults = {"spark.app.name": "blobpack", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.app.name": "blobpack",
+        "spark.sql.session.timeZone": "UTC",
+        # Recording a call site for every column makes plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

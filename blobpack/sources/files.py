@@ -7,7 +7,7 @@ patterns, and needs the whole list of paths in one process.
 from collections.abc import Iterator
 from functools import partial, reduce
 
-from pyarrow import ArrowInvalid, fs
+from pyarrow import ArrowInvalid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +71,13 @@ def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
             return reduce(DataFrame.unionByName, levels)
 
 
+def list_folders(folders: DataFrame) -> DataFrame:
+    """Replace each row's folder ``path`` by the ``path`` of each folder directly in it."""
+    spread = folders.repartition(parallelism(folders.sparkSession))
+    found = flat_map_files(spread, partial(_visit, 1), ["path"], _LISTING)
+    return found.where("is_folder").select(*folders.columns)
+
+
 def _stat(path: str) -> tuple[bool, int | None]:
     try:
         found = storage.info(path)
@@ -103,12 +110,10 @@ def _visit(max_folders: int, root: str) -> Iterator[tuple[str, int | None, bool]
     for _ in range(max_folders):
         if not unopened:
             break
-        folder = unopened.pop()
-        for child in storage.list_folder(folder):
-            location = storage.join(folder, child.base_name)
-            if child.is_file:
-                yield location, child.size, False
-            elif child.type == fs.FileType.Directory:
+        for location, size in storage.stream_folder(unopened.pop()):
+            if size is None:
                 unopened.append(location)
+            else:
+                yield location, size, False
     for folder in unopened:
         yield folder, None, True

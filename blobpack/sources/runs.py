@@ -24,7 +24,7 @@ from blobpack.functions.times import RUN_FOLDER_PATTERN, RUN_PREFIX, RUN_TIME_FO
 from blobpack.functions.uris import folder_of, in_folder, is_hidden, name_of
 from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
 from blobpack.session import parallelism, qualify, shared_folder
-from blobpack.sources.files import fetch_files, list_files, stat_files, write_texts
+from blobpack.sources.files import fetch_files, list_files, write_texts
 from blobpack.sources.sequencefile_sink import SUCCESS_MARKER, write_sequencefiles
 from blobpack.sources.sequencefile_source import read_sequencefiles
 from blobpack.sources.stores import Store
@@ -179,15 +179,6 @@ def read_current(spark: SparkSession, base: str, positions: bool = True) -> Data
     return read_shards(spark, run, positions)
 
 
-def read_base(spark: SparkSession, base: str) -> DataFrame:
-    """The records of all finished runs in a base, each with its run's ``folder``."""
-    names = [run_name(time) for time in _run_times(qualify(spark, base))]
-    folders = spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
-    located = folders.withColumn("path", in_folder(F.lit(qualify(spark, base)), "folder"))
-    marked = stat_files(located, in_folder("path", F.lit(SUCCESS_MARKER)))
-    return read_runs(marked.where("found").select("folder", "path"))
-
-
 def _run_times(base: str) -> list[datetime]:
     times = []
     for child in storage.list_folder(base):

@@ -44,7 +44,9 @@ def read_sequencefiles(files: DataFrame, positions: bool = True) -> DataFrame:
     tasks = _tasks_for(files, total)
     splits = _cut(files, limit).withColumn("_first_pos", F.lit(0))
     if positions and (largest or 0) > limit:
-        splits = _tally_files(files, tasks, plain_only=False).drop(*_TALLY_COLUMNS)
+        is_split = F.col("file_bytes") > limit
+        counted = _tally_files(files.where(is_split), tasks, plain_only=False)
+        splits = splits.where(~is_split).unionByName(counted.drop(*_TALLY_COLUMNS))
     records = _read(splits.repartition(tasks), partial(_records, True), _RECORD)
     return records if positions else records.drop("pos")
 

@@ -23,7 +23,7 @@ from blobpack.functions.uris import (
     store_folder,
     store_of,
 )
-from blobpack.operators.joins import matching, row_hash, salted_join
+from blobpack.operators.joins import fits_broadcast, row_hash, salted_join
 from blobpack.operators.sharding import spread_sorted
 from blobpack.session import SCHEME_PATTERN, checkpoint, default_location
 from blobpack.sources.files import fetch_files, stat_files, written_files
@@ -131,7 +131,7 @@ class BlobTable(Store):
     """Files held in a table of distinct ``uri`` and ``content``, which is null if unreadable.
 
     Set ``sparse`` where each call asks for a small part of the table, as a stream's deliveries do.
-    The table is then narrowed to the wanted uris before anything is shuffled.
+    If the wanted uris prove few, the table is then narrowed to them before it is shuffled.
     """
 
     def __init__(self, blobs: DataFrame, sparse: bool = False) -> None:
@@ -158,7 +158,9 @@ class BlobTable(Store):
 
     def _look_up(self, entries: DataFrame, table: DataFrame) -> DataFrame:
         if self._sparse:
-            table = matching(table, entries, ["uri"])
+            wanted = checkpoint(entries.select("uri").distinct())
+            if fits_broadcast(wanted):
+                table = table.join(F.broadcast(wanted), "uri", "left_semi")
         return salted_join(entries, table, ["uri"], "left")
 
 

@@ -10,6 +10,7 @@ which all machines have mounted it.
 """
 
 import errno
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -88,6 +89,24 @@ def list_folder(location: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def stream_folder(location: str) -> Iterator[tuple[str, int | None]]:
+    """Yield the location and size of each file directly in a folder; a subfolder's size is None.
+
+    A local folder is never held in memory, and its links to folders are skipped, as they may loop.
+    """
+    system, path = resolve(location)
+    if not isinstance(system, fs.LocalFileSystem):
+        for child in list_folder(location):
+            yield join(location, child.base_name), child.size if child.is_file else None
+    elif exists(location):
+        with os.scandir(path.encode()) as children:
+            for child in children:
+                if child.is_file():
+                    yield join(location, child.name.decode()), child.stat().st_size
+                elif child.is_dir(follow_symlinks=False):
+                    yield join(location, child.name.decode()), None
+
+
 def make_folder(location: str) -> None:
     system, path = resolve(location)
     system.create_dir(path)

@@ -86,9 +86,12 @@ class WaitingRoom:
         upload, earlier = F.col("upload"), F.col("earlier")
         uploads = delivery.where(upload.isNotNull()).select("uri", "upload")
         listed = store.measure(delivery.where(upload.isNull()).select(_ENTRY))
-        undecided = listed.where(F.col("n_bytes").isNull()).select(_ENTRY).union(self.waiting())
+        newcomers = checkpoint(listed.where(F.col("n_bytes").isNull()).select(_ENTRY))
+        undecided = newcomers.union(self.waiting())
 
-        mentioned = broadcast_if_small(delivery.select("uri").distinct())
+        # Of all that is stored, only the uris in this delivery can be affected.
+        uris = uploads.select("uri").union(newcomers.select("uri"))
+        mentioned = broadcast_if_small(uris.distinct())
         past_uploads = self._uploads.unfolded().join(mentioned, "uri", "left_semi")
         past_entries = _best(self._decided.unfolded().join(mentioned, "uri", "left_semi"))
         entries = undecided.withColumn("undecided", F.lit(True)).unionByName(

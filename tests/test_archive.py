@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from blobpack import Mirror, current_run, read_shards
 from blobpack.plans import audit, catalog, incremental, layouts, preflight, restore, rewrite
 from blobpack.plans.pack import pack_files
+from blobpack.plans.resume import pack_resumable
+from blobpack.sources.bases import scan_bases
 from blobpack.sources.runs import read_report
 from tests.support.compare import assert_rows, rows_of
 from tests.support.inputs import (
@@ -26,6 +28,27 @@ from tests.support.shards import shard_contents
 OLD, NEW = "IToSeq31122019000000", "IToSeq01012020000000"
 
 
+def test_housekeeping_works_on_runs_as_they_lie_on_storage(spark, tmp_path):
+    store, base = blob_table(spark, {"a": b"1", "b": b"22", "c": b"333"}), str(tmp_path / "base")
+    days = [RUN_TIME + timedelta(days=day) for day in (0, 28, 29)]
+    newer = pack_files(numbered(spark, "bc"), store, 2, base, days[1])
+    older = pack_files(numbered(spark, "ab"), store, 1, base, days[0])
+    unfinished = pack_resumable(numbered(spark, "ab"), store, 2, base, days[2], stop_before_shard=1)
+
+    bases = spark.createDataFrame([(base,), (base + "/",), (f"{tmp_path}/bare",)], ["base_path"])
+    archive = scan_bases(bases)
+    records, runs = archive.records(), archive.runs()
+    listed = catalog.catalog_runs(records, runs).select("run_path", "recency", "n_files", "n_bytes")
+    assert_rows(listed, [(newer, 1, 2, 5), (older, 2, 1, 3), (unfinished, None, 1, 1)])
+    differences = catalog.diff_runs(records, runs).select("uri", "change")
+    assert_rows(differences, [("a", "removed"), ("c", "added")])
+    assert archive.records(finished_only=True).count() == 4
+
+    findings = catalog.repair_pointers(archive.pointers(), runs)
+    assert_rows(findings.select("status", "new_path"), [("stale", newer), ("absent", None)])
+    assert current_run(spark, base) == newer
+
+
 def test_a_second_incremental_pass_packs_nothing(spark, tmp_path):
     blobs = table(spark, "blobs", [("same", b"1"), ("changed", b"2"), ("new", b""), ("other", b"")])
     records = table(spark, "shard_records", [(1, "f", 0, "same_r_0", b"1"), (1, "f", 1, "changed", b"")])

@@ -84,6 +84,7 @@ def test_a_tree_is_listed_whole_however_it_is_divided(spark, tmp_path, monkeypat
     monkeypatch.setattr(files, "_FOLDERS_PER_VISIT", 2)
     contents = {f"{a}/{b}/_c/.{a}{b}": bytes(b) for a in range(3) for b in range(3)} | {"top": b""}
     paths = write_files(tmp_path, contents)
+    (tmp_path / "0" / "loop").symlink_to(tmp_path)
     roots = spark.createDataFrame([("t", str(tmp_path))], "tree string, path string")
     expected = [("t", path, len(data)) for path, data in zip(paths, contents.values())]
     assert_rows(files.list_files(roots, recursive=True), expected)
