@@ -58,6 +58,7 @@ def with_preceding(
     timeline = ranged.withColumn("_is_row", F.lit(True))
     if n_ranges > 1:
         # What a group gathered in earlier ranges enters each range as a row ahead of the others.
+        # This window sees one subtotal per range of the group, and none of its rows.
         carried = (
             ranged.groupBy(*group_by, RANGE)
             .agg(combine(name).alias(name))

@@ -76,7 +76,7 @@ def merge_folders(inspection: Inspection, folder: str) -> tuple[DataFrame, DataF
     """Merge the intact files of each source folder into one sorted, compressed file.
 
     Equal keys are ordered by source file and place. Writes and returns the tables ``merged``, with
-    each ``folder`` and its file's ``path`` and ``file_bytes``, and ``rejected``, the files left out.
+    ``folder, path, file_bytes`` of each new file, and ``rejected``, the files left out.
     """
     mirror = _new_mirror(inspection, folder)
     source_folder = folder_of("file_path").alias("folder")
@@ -87,7 +87,7 @@ def merge_folders(inspection: Inspection, folder: str) -> tuple[DataFrame, DataF
 
     sources = inspection.reports.where((F.col("status") == INTACT) & (F.col("n_records") > 0))
     located = sources.select(source_folder).distinct().withColumn("path", target)
-    merged = stat_files(located, "path").select("folder", "path", F.col("n_bytes").alias("file_bytes"))
+    merged = stat_files(located, "path").drop("found").withColumnRenamed("n_bytes", "file_bytes")
     return (
         write_table(merged, storage.join(mirror.root, "merged")),
         write_table(inspection.rejected(), storage.join(mirror.root, "rejected")),

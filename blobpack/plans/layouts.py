@@ -42,7 +42,7 @@ def pack_size_capped(entries: DataFrame, store: Store, cap: int, folder: str) ->
     folder = qualify(entries.sparkSession, folder)
     storage.make_new_folder(folder)
     capped = checkpoint(cap_shards(entries, cap, "manifest_id", ["line_offset"]))
-    records = tag_keys(capped).select("manifest_id", "shard", "record_key", "uri")
+    records = tag_keys(capped)
     runs.write_runs(records, in_folder(F.lit(folder), "manifest_id"), store, scratch_in=folder)
     runs.mark_finished(folder)
     return capped.groupBy("manifest_id", "shard").agg(

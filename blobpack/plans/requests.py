@@ -159,9 +159,10 @@ def pack_requests(
 
     done_reads = salted_join(reads, done.select("request_id", "run", "num_shards"), ["request_id"])
     records = deal(request_entries(done_reads, manifests), "num_shards")
-    runs.write_runs(checkpoint(records.select("run", "shard", "record_key", "uri")), "run", store)
-    runs.mark_all_finished(done, "run")
-    runs.point_at(done.groupBy("base_path").agg(F.max_by("run", "turn").alias("run")), "run")
+    runs.write_runs(checkpoint(records.drop("manifest_path", "num_shards")), "run", store)
+    last = done.groupBy("base_path").agg(F.max("turn")["request_id"].alias("request_id"))
+    flagged = done.join(last.select("request_id", F.lit(True).alias("last")), "request_id", "left")
+    runs.publish_runs(flagged, as_current=F.col("last").isNotNull())
 
     invalid = requests.where(~is_valid()).select("request_id", F.lit(INVALID).alias("status"))
     return judged.select("request_id", "status", "base_path", "run_path", "run").unionByName(
@@ -199,8 +200,9 @@ def _judge(
     valid: DataFrame, reads: DataFrame, manifests: DataFrame, store: Store, bases: FileStore
 ) -> DataFrame:
     """The status that each valid request would have if it were the only one."""
+    requested = manifests.join(reads.select("manifest_path").distinct(), "manifest_path", "semi")
     faulty = (
-        store.measure(body_entries(manifests))
+        store.measure(body_entries(requested))
         .where(F.col("n_bytes").isNull())
         .select("manifest_path", F.lit(True).alias("faulty"))
         .distinct()

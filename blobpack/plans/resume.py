@@ -40,9 +40,9 @@ def pack_resumable(
 
     if not runs.is_finished(run):
         stop = num_shards if stop_before_shard is None else stop_before_shard
-        # One row per shard at most.
-        complete = F.broadcast(runs.list_shards(spark, run).select(file_name_shard().alias("shard")))
-        lacking = deal(entries, num_shards).join(complete, "shard", "left_anti")
+        complete = runs.list_shards(spark, run).select(file_name_shard().alias("shard"))
+        # The broadcast holds at most one number per shard.
+        lacking = deal(entries, num_shards).join(F.broadcast(complete), "shard", "left_anti")
         runs.write_shards(lacking.where(F.col("shard") < stop), run, store, even_shards=num_shards)
         if stop < num_shards:
             return run

@@ -13,7 +13,7 @@ from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal, spread_sorted
 from blobpack.plans.archive import PLACE, newest_copies, record_uri, usable_runs, with_payloads
 from blobpack.session import checkpoint, qualify
-from blobpack.sources.runs import mark_all_finished, mark_finished, new_runs, run_name, write_runs
+from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_name, write_runs
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.stores import LIVE, FileStore
 
@@ -36,8 +36,9 @@ def compact(
         .withColumn("run", run)
     )
     dealt = deal(salted_join(kept, targets, ["base_path"]), "num_shards")
+    loaded = with_payloads(dealt.select(*PLACE, "run", "shard", "record_key"), records)
     with new_runs(targets):
-        write_runs(with_payloads(dealt.select(*PLACE, "run", "shard", "record_key"), records), "run")
+        write_runs(loaded, "run")
     return targets.select("base_path", "run")
 
 
@@ -59,7 +60,7 @@ def reshard(records: DataFrame, runs: DataFrame, shard_records: int, folder: str
     dealt = deal(number_within(keys, ["run_id"], ["file_name", "pos"]), "num_shards")
     loaded = with_payloads(dealt.select(*PLACE, "run", "shard", "record_key", "seq"), records)
     write_runs(loaded, "run", ties_by=["seq"], scratch_in=folder)
-    mark_all_finished(targets, "run")
+    publish_runs(targets, as_current=F.lit(False))
     return targets.select("run_id", "run")
 
 

@@ -53,7 +53,8 @@ RUNS = """runs AS (
               THEN try_strptime(substr(folder, 7), '%d%m%Y%H%M%S') END AS run_time
   FROM packed_runs
 ), usable AS (
-  SELECT *, row_number() OVER (PARTITION BY base_path ORDER BY run_time DESC, run_id DESC) AS recency
+  SELECT *,
+         row_number() OVER (PARTITION BY base_path ORDER BY run_time DESC, run_id DESC) AS recency
   FROM runs WHERE finished AND run_time IS NOT NULL
 )"""
 

@@ -164,8 +164,8 @@ def pack_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines, blobs, records, runs = read_tables(
         spark, sf_dir, "manifest_lines", "blobs", "shard_records", "packed_runs"
     )
-    base = work_folder(spark, "incremental")
-    run = incremental.pack_incremental(listed_entries(lines), blobs, records, runs, NUM_SHARDS, base)
+    entries, base = listed_entries(lines), work_folder(spark, "incremental")
+    run = incremental.pack_incremental(entries, blobs, records, runs, NUM_SHARDS, base)
     stored = read_current(spark, base, positions=False)
     return (
         stored.select("record_key", "file_name", *payload_summary())

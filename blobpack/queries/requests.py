@@ -1,7 +1,6 @@
 """The queue of packing calls."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blobpack.plans import requests as queue
 from blobpack.queries.common import MANIFESTS

@@ -21,18 +21,21 @@ from blobpack import storage
 from blobpack.functions import ColumnOrName
 from blobpack.functions.keys import shard_file_name
 from blobpack.functions.times import RUN_FOLDER_PATTERN, RUN_PREFIX, RUN_TIME_FORMAT
-from blobpack.functions.uris import folder_of, in_folder, is_hidden, name_of
+from blobpack.functions.uris import in_folder, is_hidden, name_of
+from blobpack.operators.joins import row_hash
 from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
 from blobpack.session import parallelism, qualify, shared_folder
-from blobpack.sources.files import fetch_files, list_files, write_texts
+from blobpack.sources.files import fetch_files, list_files
 from blobpack.sources.sequencefile_sink import SUCCESS_MARKER, write_sequencefiles
 from blobpack.sources.sequencefile_source import read_sequencefiles
 from blobpack.sources.stores import Store
 from blobpack.sources.tables import write_table
-from blobpack.sources.tasks import map_files
+from blobpack.sources.tasks import execute, map_files
 
 POINTER = "IToSeq.outputlocation"
 
+# Tells the copies of a key apart by their other columns, so that a hot key can span tasks.
+_COPY = "_copy"
 _REPORTS = "_reports"
 _SECOND = timedelta(seconds=1)
 
@@ -89,6 +92,10 @@ def claim_next_run(base: str) -> str:
         run_time += _SECOND
 
 
+def point_at(run: str) -> None:
+    storage.write_bytes(storage.join(storage.parent(run), POINTER), run.encode())
+
+
 def point_at_newest(base: str) -> None:
     """Make the pointer name the newest finished run.
 
@@ -100,7 +107,7 @@ def point_at_newest(base: str) -> None:
         newest = next(filter(is_finished, runs), None)
         if newest is None or newest == storage.read_text(pointer):
             return
-        storage.write_bytes(pointer, newest.encode())
+        point_at(newest)
 
 
 @contextmanager
@@ -117,7 +124,7 @@ def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) ->
     if run_time is None:
         point_at_newest(base)
     else:
-        storage.write_bytes(storage.join(base, POINTER), run.encode())
+        point_at(run)
 
 
 def write_shards(
@@ -141,12 +148,11 @@ def write_shards(
     def arrange(rows: DataFrame) -> DataFrame:
         if whole:
             return sort_shards(route_shards(rows, even_shards, tasks))
-        return spread_sorted(rows, ["shard", "record_key"], tasks)
+        return spread_sorted(rows, ["shard", "record_key", _COPY], tasks)
 
-    if store is None:
-        arranged = arrange(records.select("shard", "record_key", "content"))
-    else:
-        arranged = store.load(records.select("shard", "record_key", "uri"), arrange)
+    source = "content" if store is None else "uri"
+    rows = records.select("shard", "record_key", source, row_hash(records).alias(_COPY))
+    arranged = arrange(rows) if store is None else store.load(rows, arrange)
     path = in_folder(F.lit(run), shard_file_name())
     write_sequencefiles(arranged, path, storage.parent(run), spanning=not whole)
 
@@ -203,8 +209,7 @@ def new_runs(runs: DataFrame) -> Iterator[None]:
     if taken is not None:
         raise FileExistsError(f"output folder already exists: {taken}")
     yield
-    mark_all_finished(runs, "run")
-    point_at(runs, "run")
+    publish_runs(runs, as_current=F.lit(True))
 
 
 def _probe(path: str) -> tuple[bool]:
@@ -226,24 +231,30 @@ def write_runs(
     """
 
     def arrange(rows: DataFrame) -> DataFrame:
-        return spread_sorted(rows, [run, "shard", "record_key", *ties_by])
+        return spread_sorted(rows, [run, "shard", "record_key", *ties_by, _COPY])
 
-    arranged = arrange(records) if store is None else store.load(records, arrange)
+    rows = records.withColumn(_COPY, row_hash(records))
+    arranged = arrange(rows) if store is None else store.load(rows, arrange)
     scratch_in = scratch_in or shared_folder(records.sparkSession)
     write_sequencefiles(arranged, in_folder(run, shard_file_name()), scratch_in)
 
 
-def mark_all_finished(runs: DataFrame, run: ColumnOrName) -> None:
-    write_texts(runs, in_folder(run, F.lit(SUCCESS_MARKER)), F.lit(""))
+def publish_runs(runs: DataFrame, as_current: Column) -> None:
+    """Mark each ``run`` finished; where ``as_current``, then point its base at it."""
+    rows = runs.select("run", as_current.alias("as_current"))
+    spread = rows.repartition(parallelism(runs.sparkSession))
+    execute(map_files(spread, _publish, ["run", "as_current"], "run string"))
 
 
-def pointer_of(base: ColumnOrName) -> Column:
-    return in_folder(base, F.lit(POINTER))
+def _publish(run: str, as_current: bool) -> tuple[str]:
+    mark_finished(run)
+    if as_current:
+        point_at(run)
+    return (run,)
 
 
-def point_at(runs: DataFrame, run: ColumnOrName) -> None:
-    """Make each run the current one of its base. There must be one row per base."""
-    write_texts(runs, pointer_of(folder_of(run)), run)
+def pointer_of(base: ColumnOrName) -> Column:
+    return in_folder(base, F.lit(POINTER))
 
 
 def read_pointers(bases: DataFrame, base: ColumnOrName, name: str = "run_path") -> DataFrame:

@@ -32,7 +32,8 @@ def pack_uploads(
         records = tag_keys(assign_shards(checkpoint(uploads), num_shards, "change_id"))
         days = F.lit(storage.join(folder, "days/"))
         path = F.concat(days, "day", F.lit("/"), shard_file_name(), F.lit(f".{batch_id:08d}"))
-        write_sequencefiles(spread_sorted(records, ["day", "shard", "record_key"]), path, folder)
+        in_order = spread_sorted(records, ["day", "shard", "record_key", "change_id"])
+        write_sequencefiles(in_order, path, folder)
 
     uploads = changes.where(is_upload()).select(
         "change_id", "uri", "content", utc_date("changed_at").cast("string").alias("day")

@@ -33,7 +33,11 @@ PAYLOADS = [
     *[images.jpeg(480, 640, images.segment(0xE1, images.jpeg(6, 8))), images.jpeg(1, 1)[:9]],
     *[shards.MARKER, bytes(4095), bytes(4096)],
 ]
-LARGE_PAYLOADS = {"/big/over": bytes(262_145), "/big/full": bytes(262_144), "/big/half": b"h" * 2**17}
+LARGE_PAYLOADS = {
+    "/big/over": bytes(262_145),
+    "/big/full": bytes(262_144),
+    "/big/half": bytes(131_072),
+}
 
 _TIME = pa.timestamp("us", "UTC")
 _TYPES = {"approx_count": pa.int32(), "num_shards": pa.int32()}
@@ -77,8 +81,8 @@ def _time(dice: random.Random) -> datetime:
 
 
 def _any_uri(dice: random.Random) -> str:
-    group = dice.choice([[HOT], LISTABLE_URIS, UNLISTABLE_URIS + UNREADABLE_URIS + ABSENT_URIS[:-1]])
-    return dice.choice(group)
+    troublesome = UNLISTABLE_URIS + UNREADABLE_URIS + ABSENT_URIS[:-1]
+    return dice.choice(dice.choice([[HOT], LISTABLE_URIS, troublesome]))
 
 
 def _blobs(dice: random.Random) -> list[tuple]:
@@ -110,7 +114,8 @@ def _manifest_files(dice: random.Random) -> list[tuple]:
 
     paths = [
         *["/m/a.txt", "/m/a.txt.gz", "/m/a-b", "/m/a", "/m/a/b.txt", "/m/B.txt", "/m/a%_\\.txt"],
-        *["/m/aa", "/m/_draft.txt", "/m/.swap", "/m/_k=v", "/m/_old/c.txt", "/m/x[1].txt", "/m/x1.txt"],
+        *["/m/aa", "/m/_draft.txt", "/m/.swap", "/m/_k=v", "/m/_old/c.txt"],
+        *["/m/x[1].txt", "/m/x1.txt"],
         *["/m/\N{FULLWIDTH TILDE}", "/m/\U0001f600", "/m*/d.txt", "/m//e.txt", "/top", "bare.bz2"],
     ]
     bodies = {path: body(dice.randrange(1, 8)) for path in paths} | {
@@ -127,8 +132,9 @@ def _manifest_files(dice: random.Random) -> list[tuple]:
 
 def _pack_requests(dice: random.Random) -> list[tuple]:
     good = [
-        *["/m", "/m/", "/m//", "/m/a", "/m/a/", "/m/*", "/m/*.txt", "/m/a*a", "/m/a*%_\\*", "/m/**"],
-        *["/m/x[1]*", "/m/*a*t*", "/m*/d.txt", "/", "*", "/n/empty.txt", "/n", "/m/_old"],
+        *["/m", "/m/", "/m//", "/m/a", "/m/a/", "/m/*", "/m/*.txt", "/m/a*a", "/m/a*%_\\*"],
+        *["/m/**", "/m/x[1]*", "/m/*a*t*", "/m*/d.txt", "/", "*"],
+        *["/n/empty.txt", "/n", "/m/_old"],
     ]
     bad = [None, "", "/m/_draft.txt", "/m/_*", "/nowhere", "/m/?", "/bad", "/bad/locked.txt"]
     rows = []
@@ -151,8 +157,9 @@ def _pack_requests(dice: random.Random) -> list[tuple]:
 def _packed_runs(dice: random.Random) -> list[tuple]:
     good = ["IToSeq02022025030000", "IToSeq31012025000000", "IToSeq29022024235959"]
     bad = [
-        *["IToSeq29022025000000", "IToSeq01012025240000", "IToSeq01012025235960", "IToSeq0101202500"],
-        *["IToSeq01012025000000\n", "IToSeq01012025000000_old", "IToSeq01010000000000", "", "a/b"],
+        *["IToSeq29022025000000", "IToSeq01012025240000", "IToSeq01012025235960"],
+        *["IToSeq0101202500", "IToSeq01012025000000\n", "IToSeq01012025000000_old"],
+        *["IToSeq01010000000000", "", "a/b"],
     ]
     places = [
         (base, folder, base != "/unfinished/")
@@ -183,7 +190,8 @@ def _run_pointers() -> list[tuple]:
 
 
 def _shard_records(dice: random.Random, runs: list[tuple]) -> list[tuple]:
-    names = ["n0-r-00000", "n1-r-00001", "n10-r-00010", "n01-r-00001", "n100000-r-100000", "../x", ""]
+    names = ["n0-r-00000", "n1-r-00001", "n10-r-00010"]
+    names += ["n01-r-00001", "n100000-r-100000", "../x", ""]
     tags = [*["_r_0", "_r_1"] * 4, "_r_007", "_r_15", "_r_16", "_r_1234567890", "_r_-1", "_r_", ""]
     rows = [(runs[0][0], "n2-r-00002", pos, f"/d/{pos // 2}_r_2", b"") for pos in range(20)]
     for run_id, length in [(999, 5), *((run[0], dice.choice([0, 2, 6, 30])) for run in runs)]:
@@ -207,13 +215,15 @@ def _changes(dice: random.Random) -> list[tuple]:
 def shard_files() -> dict[str, bytes]:
     """Shard files that are made up for the tests, most of them corrupted on purpose."""
     head, marker, record = shards.header(), shards.MARKER, shards.record
-    stretches = [b"".join(record(f"k{i * j % 7}_r_0", bytes(j * 9)) for j in range(9)) for i in range(9)]
+    stretches = [
+        b"".join(record(f"k{i * j % 7}_r_0", bytes(j * 9)) for j in range(9)) for i in range(9)
+    ]
     long = head + marker.join(stretches)
     nested = record("outer", bytes(800) + marker + record("inner", b"x") + marker + bytes(800))
     return {
         "/i/a/n0-r-00000": long,
         "/i/a/n1-r-00001": head + marker + marker + record("k1_r_0", b"later file") + marker,
-        "/i/a/_hidden": head + record("", b"") + record("\U0001f600" * 70 + "_r_1_r_2", b"long key"),
+        "/i/a/_hidden": head + record("", b"") + record("\U0001f600" * 70 + "_r_1_r_2", b"long"),
         "/i/a/no-records": head,
         "/i/a/b/notes": shards.header(notes={"by": "x" * 900}) + record("k", b"v"),
         "no-folder": head + nested + record("after", b"y"),

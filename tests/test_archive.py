@@ -51,7 +51,8 @@ def test_housekeeping_works_on_runs_as_they_lie_on_storage(spark, tmp_path):
 
 def test_a_second_incremental_pass_packs_nothing(spark, tmp_path):
     blobs = table(spark, "blobs", [("same", b"1"), ("changed", b"2"), ("new", b""), ("other", b"")])
-    records = table(spark, "shard_records", [(1, "f", 0, "same_r_0", b"1"), (1, "f", 1, "changed", b"")])
+    copies = [(1, "f", 0, "same_r_0", b"1"), (1, "f", 1, "changed", b"")]
+    records = table(spark, "shard_records", copies)
     runs = table(spark, "packed_runs", [(1, "/b/", OLD, 1, True), (2, "/b/", NEW, 1, True)])
     entries = numbered(spark, ["same", "changed", "new", "new", "absent"])
 
@@ -86,14 +87,16 @@ def test_merging_keeps_shards_spares_the_source_and_can_be_repeated(spark, tmp_p
 
 
 def test_compaction_publishes_the_newest_copies(spark, tmp_path):
-    base = f"{tmp_path}/b/"
-    rows = [(1, base, NEW, 1, True), (2, base, OLD, 5, True), (3, f"{tmp_path}/bare/", OLD, 1, True)]
+    base, bare = f"{tmp_path}/b/", f"{tmp_path}/bare/"
+    rows = [(1, base, NEW, 1, True), (2, base, OLD, 5, True), (3, bare, OLD, 1, True)]
     copies = [(2, "f", 0, "a_r_4", b"old"), (2, "f", 1, "b_r_4", b"only"), (1, "f", 0, "a", b"new")]
-    rewrite.compact(table(spark, "shard_records", copies), table(spark, "packed_runs", rows), RUN_TIME)
+    records, runs = table(spark, "shard_records", copies), table(spark, "packed_runs", rows)
+    rewrite.compact(records, runs, RUN_TIME)
 
     assert [path.name for path in tmp_path.iterdir()] == ["b"]
     assert current_run(spark, base) == base + RUN_NAME
-    assert shard_contents(base + RUN_NAME) == {"n0-r-00000": [("a_r_0", b"new"), ("b_r_0", b"only")]}
+    newest = [("a_r_0", b"new"), ("b_r_0", b"only")]
+    assert shard_contents(base + RUN_NAME) == {"n0-r-00000": newest}
 
 
 def test_a_purge_rewrites_only_the_affected_files_in_their_order(spark, tmp_path):
@@ -107,7 +110,8 @@ def test_unpacking_refuses_uris_that_climb_or_have_no_name(spark, tmp_path):
     keys = ["/a_r_0", "/a/b_r_0", "/../../x_r_0", "/d/_r_0", "_r_0"]
     records = table(spark, "shard_records", [(1, "f", *place, b"") for place in enumerate(keys)])
     mirror = Mirror(str(tmp_path / "restored"))
-    outcomes = restore.unpack(records, table(spark, "packed_runs", [(1, "/", OLD, 1, True)]), mirror)
+    runs = table(spark, "packed_runs", [(1, "/", OLD, 1, True)])
+    outcomes = restore.unpack(records, runs, mirror)
 
     assert_rows(outcomes.where("status = 'restored'").select("uri"), [("/a",), ("/a/b",)])
     listed = [path for (path,) in rows_of(mirror.index(spark).select("path"))]
@@ -117,12 +121,14 @@ def test_unpacking_refuses_uris_that_climb_or_have_no_name(spark, tmp_path):
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     runs = table(spark, "packed_runs", [(1, "/b/", OLD, 1, True), (2, "/b/", NEW, 1, True)])
-    records = table(spark, "shard_records", [(1, "f", 0, "a_r_0", b"1"), (2, "f", 0, "b_r_0", b"2")])
+    copies = [(1, "f", 0, "a_r_0", b"1"), (2, "f", 0, "b_r_0", b"2")]
+    records = table(spark, "shard_records", copies)
     for folder in (OLD, NEW):
         pointers = table(spark, "run_pointers", [("/b/", "/b/" + folder), ("/c/", "/b/" + OLD)])
         restore.export_current_runs(records, runs, pointers, str(tmp_path))
 
-    assert_rows(restore.exported_files(spark, str(tmp_path)).read(), [("/b/", 2, "f", 0, "b", b"2")])
+    exported = restore.exported_files(spark, str(tmp_path)).read()
+    assert_rows(exported, [("/b/", 2, "f", 0, "b", b"2")])
     unfollowed = restore.unfollowed_pointers(spark, str(tmp_path)).read()
     assert_rows(unfollowed, [("/c/", "/b/" + OLD, "no such run")])
 
@@ -131,7 +137,7 @@ def test_only_pointers_that_can_be_bettered_are_written(spark, tmp_path):
     texts = {"ok": f"{tmp_path}/ok/{NEW}", "stale": f"{tmp_path}/stale/{OLD}", "hopeless": "?"}
     write_files(tmp_path, {f"{base}/{POINTER}": text.encode() for base, text in texts.items()})
     pointers = table(spark, "run_pointers", [(f"{tmp_path}/{b}/", t) for b, t in texts.items()])
-    places = [(f"{tmp_path}/{b}/", folder) for b in ("ok", "stale", "absent") for folder in (OLD, NEW)]
+    places = [(f"{tmp_path}/{b}/", run) for b in ("ok", "stale", "absent") for run in (OLD, NEW)]
     runs = table(spark, "packed_runs", [(i, *place, 1, True) for i, place in enumerate(places)])
 
     before = snapshot(tmp_path)

@@ -28,7 +28,8 @@ def test_only_the_last_tag_of_a_key_is_parsed(spark):
 
 
 def test_file_names_are_padded_but_never_cut(spark):
-    names = {0: "n0-r-00000", 27: "n27-r-00027", 99_999: "n99999-r-99999", 123_456: "n123456-r-123456"}
+    names = {0: "n0-r-00000", 27: "n27-r-00027", 99_999: "n99999-r-99999"}
+    names[123_456] = "n123456-r-123456"
     check(spark, keys.shard_file_name, names, "int")
     check(spark, keys.file_name_shard, {name: shard for shard, name in names.items()})
     wrong = ["n2-r-00003", "n02-r-00002", "n2-r-2", "n2-r-00002.copy", "part-r-00002", ""]
@@ -37,7 +38,8 @@ def test_file_names_are_padded_but_never_cut(spark):
 
 def test_a_store_is_the_scheme_and_authority_as_written(spark):
     cases = {"HDFS://nn:1/a": "HDFS://nn:1", "file:///a": "file://", "s3a://b": "s3a://b"}
-    check(spark, uris.store_of, cases | dict.fromkeys(["/a", "file:/a", " s3://b/c", ""], "default"))
+    cases |= dict.fromkeys(["/a", "file:/a", " s3://b/c", ""], "default")
+    check(spark, uris.store_of, cases)
 
 
 def test_folders_lie_beneath_the_store(spark):
@@ -63,7 +65,8 @@ def test_entries_are_the_non_empty_lines_untrimmed(spark):
 
 def test_run_times_are_utc_and_never_roll_over(spark, spread_out):
     cases = {"IToSeq29022024235959": datetime(2024, 2, 29, 23, 59, 59)}
-    wrong = ["29022025000000", "31112025000000", "01012025240000", "01012025000060", "0101202500000"]
+    wrong = ["29022025000000", "31112025000000", "01012025240000", "01012025000060"]
+    wrong += ["0101202500000", "01010000000000"]
     check(spark, times.run_time, cases | dict.fromkeys("IToSeq" + digits for digits in wrong))
 
 

@@ -82,7 +82,7 @@ def test_only_what_is_measured_as_small_is_broadcast(spark, limit, broadcasts):
 
 def test_an_asof_join_finds_the_last_fact_at_or_before(spark):
     dice = random.Random(3)
-    facts = [(dice.choice(["hot", "hot", "a"]), dice.randrange(5, 40), value) for value in range(90)]
+    facts = [(dice.choice(["hot", "hot", "a"]), dice.randrange(5, 40), n) for n in range(90)]
     probes = [(key, n % 45, n) for key, n, _ in skewed_rows(300) if key]
 
     def last_fact(key, at):

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blobpack import LIVE, current_run, pack, read_current, storage, write_shards
+from blobpack import LIVE, FileStore, current_run, pack, read_current, storage, write_shards
 from blobpack.__main__ import main
 from blobpack.operators.sharding import deal, route_shards, sort_shards
 from blobpack.plans.pack import pack_tagged, pack_with_quarantine
@@ -93,6 +93,20 @@ def test_no_payload_is_shuffled(spark):
     assert plan.index("MapInArrow") < plan.index("Sort") < plan.index("Exchange")
 
 
+def test_one_key_in_one_shard_is_still_written_by_all_tasks(spark, tmp_path):
+    loads = []
+
+    class Watched(FileStore):
+        def load(self, entries, arrange):
+            loads.extend(map(len, arrange(entries).rdd.glom().collect()))
+            return super().load(entries, arrange)
+
+    (path,) = write_files(tmp_path, {"placeholder": b"p"})
+    write_shards(deal(numbered(spark, [path] * 2000), 1), str(tmp_path / "run"), Watched())
+    assert max(loads) < 700
+    assert shard_contents(tmp_path / "run") == {"n0-r-00000": [(f"{path}_r_0", b"p")] * 2000}
+
+
 def test_dealing_runs_on_from_one_manifest_to_the_next(spark, tmp_path, base):
     (path,) = write_files(tmp_path, {"a": b"1"})
     manifests = [write_manifest(tmp_path / f"{i}.txt", [path]) for i in range(3)]

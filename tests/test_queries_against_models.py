@@ -45,7 +45,7 @@ def test_sorted_ranges_are_disjoint_even_and_without_gaps(spark, tables):
     lengths = Counter(row.shard for row in rows)
     assert sorted(lengths) == list(range(32))
     assert max(lengths.values()) - min(lengths.values()) <= 1
-    assert [row.pos for row in rows] == [pos for shard in range(32) for pos in range(lengths[shard])]
+    assert [row.pos for row in rows] == [pos for s in range(32) for pos in range(lengths[s])]
 
 
 def test_image_keys_carry_the_size_in_the_header(spark, tables):

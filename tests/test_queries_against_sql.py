@@ -2,7 +2,15 @@
 
 import pytest
 
-from blobpack.queries import archive, housekeeping, inventory, packing, preflight, requests, sharding
+from blobpack.queries import (
+    archive,
+    housekeeping,
+    inventory,
+    packing,
+    preflight,
+    requests,
+    sharding,
+)
 from tests.support.compare import assert_matches_sql, queries_with_sql
 
 MODULES = [archive, housekeeping, inventory, packing, preflight, requests, sharding]

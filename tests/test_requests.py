@@ -38,7 +38,8 @@ def test_only_done_requests_leave_output_and_a_second_pass_leaves_none(spark, tm
     manifests = table(spark, "manifest_files", bodies.items())
 
     outcomes = pack_requests(requests, manifests, store).select("request_id", "status")
-    assert_rows(outcomes, enumerate(["done", "unreadable", "done", "exists", "no_input", "invalid"]))
+    by_request_id = ["done", "unreadable", "done", "exists", "no_input", "invalid"]
+    assert_rows(outcomes, enumerate(by_request_id))
     assert [path.name for path in tmp_path.iterdir()] == ["base"]
     assert (tmp_path / "base" / POINTER).read_text() == f"{base}/IToSeq04032020050608"
     assert shard_contents(tmp_path / "base" / RUN_NAME) == {

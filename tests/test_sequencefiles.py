@@ -42,7 +42,12 @@ def test_splits_of_any_size_cover_each_record_once(stretches, compressed, split)
     assert [record[2:] for walk in walks for record in walk] == sum(stretches, [])
 
 
-@given(st.lists(PAIRS, min_size=1, max_size=4), st.integers(0, 400), st.binary(max_size=30), st.data())
+@given(
+    stretches=st.lists(PAIRS, min_size=1, max_size=4),
+    offset=st.integers(0, 400),
+    noise=st.binary(max_size=30),
+    data=st.data(),
+)
 def test_a_walk_recovers_what_the_model_recovers(stretches, offset, noise, data):
     # The damage is made up for the test: a stretch is overwritten, and the end may be cut off.
     records = shards.MARKER.join(b"".join(shards.record(*p) for p in pairs) for pairs in stretches)
