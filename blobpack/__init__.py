@@ -10,8 +10,9 @@ from blobpack.operators.sharding import (
 from blobpack.plans.pack import PackedRun, pack
 from blobpack.session import build_session
 from blobpack.sources.manifests import read_manifests
-from blobpack.sources.runs import current_run, read_current, read_shards, write_shards
+from blobpack.sources.runs import current_run, read_current
 from blobpack.sources.sequencefile_sink import export_sequencefiles
+from blobpack.sources.shards import read_shards, write_shards
 from blobpack.sources.stores import LIVE, BlobTable, FileStore, Mirror, Store
 
 __all__ = [

@@ -13,7 +13,8 @@ from blobpack.plans.archive import PLACE, in_finished_runs, record_uri
 from blobpack.plans.changes import is_delete, is_effective, last_changes
 from blobpack.plans.pack import PackedRun
 from blobpack.session import checkpoint
-from blobpack.sources.runs import new_run, read_shards, write_report, write_shards
+from blobpack.sources.runs import new_run, write_report
+from blobpack.sources.shards import read_shards, write_shards
 from blobpack.sources.stores import BlobTable
 
 

@@ -18,6 +18,7 @@ from blobpack.plans.pack import PackedRun
 from blobpack.session import checkpoint, qualify
 from blobpack.sources import runs
 from blobpack.sources.sequencefile_source import read_sequencefiles
+from blobpack.sources.shards import list_shards, write_runs, write_shards
 from blobpack.sources.stores import BlobTable, Store
 
 KEY_RANGES = "key_ranges"
@@ -29,7 +30,7 @@ def pack_byte_balanced(
     """Pack rows of ``uri, n_bytes`` into shards of nearly equal bytes. Returns the run's path."""
     records = tag_keys(balance_bytes(files.select("uri", "n_bytes"), num_shards))
     with runs.new_run(files.sparkSession, base, run_time) as run:
-        runs.write_shards(records, run, store, even_shards=shard_count(num_shards))
+        write_shards(records, run, store, even_shards=shard_count(num_shards))
     return run
 
 
@@ -43,7 +44,7 @@ def pack_size_capped(entries: DataFrame, store: Store, cap: int, folder: str) ->
     storage.make_new_folder(folder)
     capped = checkpoint(cap_shards(entries, cap, "manifest_id", ["line_offset"]))
     records = tag_keys(capped)
-    runs.write_runs(records, in_folder(F.lit(folder), "manifest_id"), store, scratch_in=folder)
+    write_runs(records, in_folder(F.lit(folder), "manifest_id"), store, scratch_in=folder)
     runs.mark_finished(folder)
     return capped.groupBy("manifest_id", "shard").agg(
         F.min("line_offset").alias("first_offset"),
@@ -71,7 +72,7 @@ def pack_sorted_ranges(
         F.count("*").alias("n_records"),
     )
     with runs.new_run(files.sparkSession, base, run_time) as run:
-        runs.write_shards(records, run, store, even_shards=num_shards)
+        write_shards(records, run, store, even_shards=num_shards)
         runs.write_report(key_ranges.withColumn("file_name", shard_file_name()), run, KEY_RANGES)
     return run
 
@@ -91,7 +92,7 @@ def find_in_ranges(wanted: DataFrame, run: str) -> DataFrame:
         .where(F.col("uri") <= F.col("range.last_key"))
         .select("range.file_name")
     )
-    shards = checkpoint(matching(runs.list_shards(spark, run), needed, ["file_name"]))
+    shards = checkpoint(matching(list_shards(spark, run), needed, ["file_name"]))
     records = read_sequencefiles(shards, positions=False).withColumnRenamed("record_key", "uri")
     return matching(records, uris, ["uri"])
 
@@ -108,6 +109,6 @@ def pack_with_image_sizes(
     dealt = assign_shards(number_rows(described, ["uri"]), num_shards)
     records = dealt.withColumn("record_key", tagged_key(F.concat("uri", size_tag())))
     with runs.new_run(blobs.sparkSession, base, run_time) as run:
-        runs.write_shards(records, run, BlobTable(blobs), even_shards=shard_count(num_shards))
+        write_shards(records, run, BlobTable(blobs), even_shards=shard_count(num_shards))
         report = runs.write_report(records.drop("seq", "shard"), run, "images")
     return PackedRun(run, report)

@@ -18,6 +18,7 @@ from blobpack.session import checkpoint, hot_rows, parallelism
 from blobpack.sources import runs
 from blobpack.sources.files import stat_files
 from blobpack.sources.sequencefile_sink import SUCCESS_MARKER
+from blobpack.sources.shards import read_runs, write_runs
 from blobpack.sources.stores import LIVE, FileStore, Store
 
 INVALID, EXISTS, NO_INPUT, UNREADABLE, DONE = "invalid", "exists", "no_input", "unreadable", "done"
@@ -159,7 +160,7 @@ def pack_requests(
 
     done_reads = salted_join(reads, done.select("request_id", "run", "num_shards"), ["request_id"])
     records = deal(request_entries(done_reads, manifests), "num_shards")
-    runs.write_runs(checkpoint(records.drop("manifest_path", "num_shards")), "run", store)
+    write_runs(checkpoint(records.drop("manifest_path", "num_shards")), "run", store)
     last = done.groupBy("base_path").agg(F.max("turn")["request_id"].alias("request_id"))
     flagged = done.join(last.select("request_id", F.lit(True).alias("last")), "request_id", "left")
     runs.publish_runs(flagged, as_current=F.col("last").isNotNull())
@@ -174,7 +175,7 @@ def confirm_outcomes(outcomes: DataFrame) -> DataFrame:
     """Add what storage holds for each done request: its run's size, and whether it is current."""
     done = outcomes.where(F.col("status") == DONE).select("request_id", "run")
     sizes = (
-        runs.read_runs(done.withColumnRenamed("run", "path"), positions=False)
+        read_runs(done.withColumnRenamed("run", "path"), positions=False)
         .groupBy("request_id")
         .agg(
             F.count_distinct("file_name").cast("int").alias("n_files"),

@@ -10,6 +10,7 @@ from blobpack.functions.keys import file_name_shard
 from blobpack.operators.sharding import deal, shard_count
 from blobpack.session import qualify
 from blobpack.sources import runs
+from blobpack.sources.shards import list_shards, write_shards
 from blobpack.sources.stores import Store
 
 _PLAN = "_plan"
@@ -40,10 +41,10 @@ def pack_resumable(
 
     if not runs.is_finished(run):
         stop = num_shards if stop_before_shard is None else stop_before_shard
-        complete = runs.list_shards(spark, run).select(file_name_shard().alias("shard"))
+        complete = list_shards(spark, run).select(file_name_shard().alias("shard"))
         # The broadcast holds at most one number per shard.
         lacking = deal(entries, num_shards).join(F.broadcast(complete), "shard", "left_anti")
-        runs.write_shards(lacking.where(F.col("shard") < stop), run, store, even_shards=num_shards)
+        write_shards(lacking.where(F.col("shard") < stop), run, store, even_shards=num_shards)
         if stop < num_shards:
             return run
         runs.mark_finished(run)

@@ -13,8 +13,9 @@ from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal, spread_sorted
 from blobpack.plans.archive import PLACE, newest_copies, record_uri, usable_runs, with_payloads
 from blobpack.session import checkpoint, qualify
-from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_name, write_runs
+from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_name
 from blobpack.sources.sequencefile_sink import write_sequencefiles
+from blobpack.sources.shards import write_runs
 from blobpack.sources.stores import LIVE, FileStore
 
 

@@ -11,6 +11,7 @@ from blobpack.operators.sharding import deal
 from blobpack.session import checkpoint
 from blobpack.sources import runs
 from blobpack.sources.files import list_files
+from blobpack.sources.shards import write_runs
 from blobpack.sources.stores import LIVE, FileStore
 
 
@@ -26,4 +27,4 @@ def pack_trees(
     trees = checkpoint(trees.select(run.alias("run"), LIVE.locate("root").alias("path")))
     with runs.new_runs(trees.select("run").distinct()):
         files = store.identify(list_files(trees, recursive=True)).select("run", "uri")
-        runs.write_runs(deal(number_within(files, ["run"], ["uri"]), num_shards), "run", store)
+        write_runs(deal(number_within(files, ["run"], ["uri"]), num_shards), "run", store)

@@ -18,7 +18,8 @@ from blobpack.queries.common import (
     describe_records,
 )
 from blobpack.session import work_folder
-from blobpack.sources.runs import read_pointers, read_runs
+from blobpack.sources.runs import read_pointers
+from blobpack.sources.shards import read_runs
 from blobpack.sources.stores import Mirror
 from blobpack.sources.tables import read_tables
 

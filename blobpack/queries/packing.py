@@ -21,8 +21,9 @@ from blobpack.queries.common import (
     RECORDS,
 )
 from blobpack.session import work_folder
-from blobpack.sources.runs import read_current, read_shards
+from blobpack.sources.runs import read_current
 from blobpack.sources.sequencefile_sink import export_sequencefiles
+from blobpack.sources.shards import read_shards
 from blobpack.sources.stores import BlobTable
 from blobpack.sources.tables import read_table, read_tables
 

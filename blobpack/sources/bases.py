@@ -9,8 +9,9 @@ from blobpack.functions.uris import in_folder, is_hidden, name_of, with_slash
 from blobpack.operators.numbering import number_rows
 from blobpack.session import checkpoint, parallelism
 from blobpack.sources.files import list_folders, stat_files
-from blobpack.sources.runs import read_pointers, read_runs
+from blobpack.sources.runs import read_pointers
 from blobpack.sources.sequencefile_sink import SUCCESS_MARKER
+from blobpack.sources.shards import read_runs
 from blobpack.sources.stores import LIVE, FileStore
 
 

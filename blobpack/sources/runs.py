@@ -3,39 +3,29 @@
     <base>/IToSeq04032020050607/n0-r-00000 ...   the shards
     <base>/IToSeq04032020050607/_SUCCESS         written when all shards are complete
     <base>/IToSeq.outputlocation                 the run's path, replaced after that
-
-The first half of this module handles a single run. The second handles a DataFrame of runs, with
-no loop over them.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions import ColumnOrName
-from blobpack.functions.keys import shard_file_name
 from blobpack.functions.times import RUN_FOLDER_PATTERN, RUN_PREFIX, RUN_TIME_FORMAT
-from blobpack.functions.uris import in_folder, is_hidden, name_of
-from blobpack.operators.joins import row_hash
-from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
-from blobpack.session import parallelism, qualify, shared_folder
-from blobpack.sources.files import fetch_files, list_files
-from blobpack.sources.sequencefile_sink import SUCCESS_MARKER, write_sequencefiles
-from blobpack.sources.sequencefile_source import read_sequencefiles
-from blobpack.sources.stores import Store
+from blobpack.functions.uris import in_folder
+from blobpack.session import parallelism, qualify
+from blobpack.sources.files import fetch_files
+from blobpack.sources.sequencefile_sink import SUCCESS_MARKER
+from blobpack.sources.shards import read_shards
 from blobpack.sources.tables import write_table
 from blobpack.sources.tasks import execute, map_files
 
 POINTER = "IToSeq.outputlocation"
 
-# Tells the copies of a key apart by their other columns, so that a hot key can span tasks.
-_COPY = "_copy"
 _REPORTS = "_reports"
 _SECOND = timedelta(seconds=1)
 
@@ -46,26 +36,21 @@ def run_name(run_time: datetime) -> str:
     return RUN_PREFIX + in_utc.strftime(RUN_TIME_FORMAT)
 
 
-def write_report(rows: DataFrame, run: str, name: str) -> DataFrame:
-    """Store a table that describes a run, in a folder that readers of the shards skip."""
-    return write_table(rows, storage.join(run, _REPORTS, name))
-
-
-def read_report(spark: SparkSession, run: str, name: str) -> DataFrame:
-    return spark.read.parquet(storage.for_spark(storage.join(run, _REPORTS, name)))
-
-
-def current_run(spark: SparkSession, base: str) -> str | None:
-    """The run that a base's pointer names, or None if there is no pointer."""
-    return storage.read_text(storage.join(qualify(spark, base), POINTER))
-
-
-def is_finished(run: str) -> bool:
-    return storage.exists(storage.join(run, SUCCESS_MARKER))
-
+@contextmanager
+def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) -> Iterator[str]:
+    """Yield the path of a new run, and publish it if the block succeeds.
 
-def mark_finished(run: str) -> None:
-    storage.write_bytes(storage.join(run, SUCCESS_MARKER), b"")
+    With a ``run_time``, an existing folder of that name is an error. Without one the run takes the
+    next free second, and several applications can safely share the base.
+    """
+    base = qualify(spark, base)
+    run = claim_next_run(base) if run_time is None else claim_run(base, run_time)
+    yield run
+    mark_finished(run)
+    if run_time is None:
+        point_at_newest(base)
+    else:
+        point_at(run)
 
 
 def claim_run(base: str, run_time: datetime) -> str:
@@ -92,6 +77,14 @@ def claim_next_run(base: str) -> str:
         run_time += _SECOND
 
 
+def is_finished(run: str) -> bool:
+    return storage.exists(storage.join(run, SUCCESS_MARKER))
+
+
+def mark_finished(run: str) -> None:
+    storage.write_bytes(storage.join(run, SUCCESS_MARKER), b"")
+
+
 def point_at(run: str) -> None:
     storage.write_bytes(storage.join(storage.parent(run), POINTER), run.encode())
 
@@ -110,71 +103,9 @@ def point_at_newest(base: str) -> None:
         point_at(newest)
 
 
-@contextmanager
-def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) -> Iterator[str]:
-    """Yield the path of a new run, and publish it if the block succeeds.
-
-    With a ``run_time``, an existing folder of that name is an error. Without one the run takes the
-    next free second, and several applications can safely share the base.
-    """
-    base = qualify(spark, base)
-    run = claim_next_run(base) if run_time is None else claim_run(base, run_time)
-    yield run
-    mark_finished(run)
-    if run_time is None:
-        point_at_newest(base)
-    else:
-        point_at(run)
-
-
-def write_shards(
-    records: DataFrame,
-    run: str,
-    store: Store | None = None,
-    *,
-    even_shards: int | None = None,
-    tasks: int | None = None,
-) -> None:
-    """Write one file per non-empty ``shard`` into the folder ``run``, sorted by ``record_key``.
-
-    Payloads are loaded from ``store`` by ``uri``, or else taken from the column ``content``.
-    ``even_shards`` is the shard count of records that were dealt evenly: if there are enough such
-    shards to occupy the cluster, each goes whole to one task, which saves a sample and a copy.
-    """
-    run = qualify(records.sparkSession, run)
-    tasks = tasks or parallelism(records.sparkSession)
-    whole = even_shards is not None and 2 * even_shards >= tasks
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        if whole:
-            return sort_shards(route_shards(rows, even_shards, tasks))
-        return spread_sorted(rows, ["shard", "record_key", _COPY], tasks)
-
-    source = "content" if store is None else "uri"
-    rows = records.select("shard", "record_key", source, row_hash(records).alias(_COPY))
-    arranged = arrange(rows) if store is None else store.load(rows, arrange)
-    path = in_folder(F.lit(run), shard_file_name())
-    write_sequencefiles(arranged, path, storage.parent(run), spanning=not whole)
-
-
-def list_shards(spark: SparkSession, run: str) -> DataFrame:
-    """``file_name, path, file_bytes`` of the data files in a folder."""
-    run = qualify(spark, run)
-    if not storage.exists(run):
-        raise FileNotFoundError(f"no such run: {run}")
-    files = [
-        {"file_name": file.base_name, "file_bytes": file.size}
-        for file in storage.list_folder(run)
-        if file.is_file and not file.base_name.startswith(("_", "."))
-    ]
-    schema = pa.schema({"file_name": pa.string(), "file_bytes": pa.int64()})
-    listing = spark.createDataFrame(pa.Table.from_pylist(files, schema))
-    return listing.withColumn("path", in_folder(F.lit(run), "file_name"))
-
-
-def read_shards(spark: SparkSession, run: str, positions: bool = True) -> DataFrame:
-    """``file_name, pos, record_key, content`` of every record in a folder of SequenceFiles."""
-    return read_sequencefiles(list_shards(spark, run), positions)
+def current_run(spark: SparkSession, base: str) -> str | None:
+    """The run that a base's pointer names, or None if there is no pointer."""
+    return storage.read_text(storage.join(qualify(spark, base), POINTER))
 
 
 def read_current(spark: SparkSession, base: str, positions: bool = True) -> DataFrame:
@@ -185,14 +116,13 @@ def read_current(spark: SparkSession, base: str, positions: bool = True) -> Data
     return read_shards(spark, run, positions)
 
 
-def _run_times(base: str) -> list[datetime]:
-    times = []
-    for child in storage.list_folder(base):
-        if re.fullmatch(RUN_FOLDER_PATTERN, child.base_name):
-            with suppress(ValueError):
-                time = datetime.strptime(child.base_name, RUN_PREFIX + RUN_TIME_FORMAT)
-                times.append(time.replace(tzinfo=UTC))
-    return sorted(times)
+def write_report(rows: DataFrame, run: str, name: str) -> DataFrame:
+    """Store a table that describes a run, in a folder that readers of the shards skip."""
+    return write_table(rows, storage.join(run, _REPORTS, name))
+
+
+def read_report(spark: SparkSession, run: str, name: str) -> DataFrame:
+    return spark.read.parquet(storage.for_spark(storage.join(run, _REPORTS, name)))
 
 
 @contextmanager
@@ -212,33 +142,6 @@ def new_runs(runs: DataFrame) -> Iterator[None]:
     publish_runs(runs, as_current=F.lit(True))
 
 
-def _probe(path: str) -> tuple[bool]:
-    return (storage.exists(path),)
-
-
-def write_runs(
-    records: DataFrame,
-    run: ColumnOrName,
-    store: Store | None = None,
-    *,
-    ties_by: Sequence[str] = (),
-    scratch_in: str | None = None,
-) -> None:
-    """Like ``write_shards``, for records of any number of runs, whose folders are in ``run``.
-
-    Equal keys are ordered by ``ties_by``. Unfinished files lie in ``scratch_in``, by default the
-    shared folder.
-    """
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        return spread_sorted(rows, [run, "shard", "record_key", *ties_by, _COPY])
-
-    rows = records.withColumn(_COPY, row_hash(records))
-    arranged = arrange(rows) if store is None else store.load(rows, arrange)
-    scratch_in = scratch_in or shared_folder(records.sparkSession)
-    write_sequencefiles(arranged, in_folder(run, shard_file_name()), scratch_in)
-
-
 def publish_runs(runs: DataFrame, as_current: Column) -> None:
     """Mark each ``run`` finished; where ``as_current``, then point its base at it."""
     rows = runs.select("run", as_current.alias("as_current"))
@@ -246,13 +149,6 @@ def publish_runs(runs: DataFrame, as_current: Column) -> None:
     execute(map_files(spread, _publish, ["run", "as_current"], "run string"))
 
 
-def _publish(run: str, as_current: bool) -> tuple[str]:
-    mark_finished(run)
-    if as_current:
-        point_at(run)
-    return (run,)
-
-
 def pointer_of(base: ColumnOrName) -> Column:
     return in_folder(base, F.lit(POINTER))
 
@@ -264,11 +160,22 @@ def read_pointers(bases: DataFrame, base: ColumnOrName, name: str = "run_path")
     return pointers.withColumn(name, F.try_validate_utf8("content")).drop("content")
 
 
-def list_all_shards(runs: DataFrame) -> DataFrame:
-    """Replace each row's folder ``path`` by ``path, file_bytes, file_name`` of its data files."""
-    return list_files(runs).where(~is_hidden("path")).withColumn("file_name", name_of("path"))
+def _run_times(base: str) -> list[datetime]:
+    times = []
+    for child in storage.list_folder(base):
+        if re.fullmatch(RUN_FOLDER_PATTERN, child.base_name):
+            with suppress(ValueError):
+                time = datetime.strptime(child.base_name, RUN_PREFIX + RUN_TIME_FORMAT)
+                times.append(time.replace(tzinfo=UTC))
+    return sorted(times)
+
+
+def _probe(path: str) -> tuple[bool]:
+    return (storage.exists(path),)
 
 
-def read_runs(runs: DataFrame, positions: bool = True) -> DataFrame:
-    """Replace each row's folder ``path`` by ``file_name, pos, record_key, content``."""
-    return read_sequencefiles(list_all_shards(runs), positions)
+def _publish(run: str, as_current: bool) -> tuple[str]:
+    mark_finished(run)
+    if as_current:
+        point_at(run)
+    return (run,)

@@ -11,6 +11,7 @@ from blobpack.plans.pack import split_unreadable
 from blobpack.session import qualify
 from blobpack.sources import runs
 from blobpack.sources.manifests import entry_lines
+from blobpack.sources.shards import write_shards
 from blobpack.sources.stored_table import StoredTable
 from blobpack.sources.stores import LIVE, Store
 from blobpack.streaming.deliveries import for_each_delivery
@@ -39,7 +40,7 @@ def watch_manifests(
             ordered = lines.withColumn("line_id", F.monotonically_increasing_id())
             entries = number_within(ordered, ["path"], ["split_start", "line_id"])
             readable, bad = split_unreadable(deal(entries, num_shards), store)
-            runs.write_shards(readable, run, store)
+            write_shards(readable, run, store)
             quarantine(spark, base).append(bad, batch_id)
             runs.mark_finished(run)
         runs.point_at_newest(base)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from blobpack.operators.sharding import spread_sorted
 from blobpack.sources import framing
-from blobpack.sources.runs import list_shards, read_shards
 from blobpack.sources.sequencefile_sink import export_sequencefiles, write_sequencefiles
 from blobpack.sources.sequencefile_source import inspect_files
+from blobpack.sources.shards import list_shards, read_shards
 from tests.support import awkward, shards
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.inputs import snapshot, write_files
