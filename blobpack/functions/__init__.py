@@ -1,6 +1,7 @@
 """Column expressions for uris, keys, run names, manifests and payloads."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +16,19 @@ def as_column(column: ColumnOrName) -> Column:
 def long_array(values: Iterable[int]) -> Column:
     """A literal array, built in one call to the JVM rather than one per element."""
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
+def text_array(values: Sequence[str]) -> Column:
+    """Likewise for texts."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
+def last_not_above(ascending: Sequence[str], text: ColumnOrName) -> Column:
+    """The index of the last of the texts that is not above ``text``, or -1, by binary search."""
+    values, text = text_array(ascending), as_column(text)
+    steps = F.lit([1 << power for power in range(len(ascending).bit_length(), -1, -1)])
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(values, index + step) <= text, index + step).otherwise(index)
+
+    return F.aggregate(steps, F.lit(-1), advance)

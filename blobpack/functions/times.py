@@ -1,5 +1,7 @@
 """UTC calendar arithmetic and run folder names, whatever the session's time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def utc_hour(time: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / _HOUR) * _HOUR)
 
 
+def shifted(time: ColumnOrName, by: timedelta) -> Column:
+    """A time plus a duration. Spark's own sum would follow the session's daylight saving time."""
+    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))
+
+
 def run_folder(time: ColumnOrName) -> Column:
     """The folder name of a run started at ``time``."""
     second = F.pmod(F.unix_seconds(time), F.lit(_DAY))

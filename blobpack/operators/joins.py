@@ -25,11 +25,12 @@ def salted_join(
     """Equi-join, spreading each hot key of ``rows`` over several tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the ``table`` rows of hot
-    keys are replicated. The sample that finds those keys bears on speed, never on the result.
+    keys are replicated. The sample that finds those keys bears on speed, never on the result, and
+    is not needed where the table is so small that Spark broadcasts it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    salts = _salts_by_key_hash(rows, on)
+    salts = {} if spark_broadcasts(table) else _salts_by_key_hash(rows, on)
     if not salts:
         return rows.join(table, list(on), how)
     key_hash = F.xxhash64(*on)
@@ -57,6 +58,12 @@ def _salts_by_key_hash(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key_hash: min(4 * tasks, math.ceil(count / per_salt)) for key_hash, count in hottest}
 
 
+def spark_broadcasts(rows: DataFrame) -> bool:
+    """Whether the size of their files puts the rows under Spark's own broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat rows, which should be checkpointed, against the broadcast limit."""
     widths = [
@@ -69,18 +76,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (n_bytes or 0) <= broadcast_bytes(rows.sparkSession)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint flat rows, and mark them for a broadcast or a merge join by their measured size.
+def hint_by_size(rows: DataFrame) -> DataFrame:
+    """Mark stored or checkpointed rows for a broadcast or a merge join, by their measured size.
 
     Either way the other side of the join is not broadcast.
     """
-    pinned = checkpoint(rows)
-    return F.broadcast(pinned) if fits_broadcast(pinned) else pinned.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 
-def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep the rows of a large table whose key is wanted; a few keys need no shuffle of it."""
-    return table.join(broadcast_if_small(wanted.select(*on).distinct()), list(on), "left_semi")
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Like ``hint_by_size``, for rows that are still to be computed."""
+    return hint_by_size(checkpoint(rows))
 
 
 def asof_join(

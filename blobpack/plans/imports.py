@@ -12,13 +12,13 @@ from blobpack.operators.joins import row_hash
 from blobpack.operators.sharding import spread_sorted
 from blobpack.plans.archive import record_uri
 from blobpack.session import qualify
-from blobpack.sources.files import stat_files, written_files
+from blobpack.sources.files import fetch_ranges, stat_files, written_files
 from blobpack.sources.framing import empty_file
+from blobpack.sources.inspection import DAMAGED, INTACT, Inspection
 from blobpack.sources.sequencefile_sink import write_sequencefiles
-from blobpack.sources.sequencefile_source import DAMAGED, INTACT, Inspection
 from blobpack.sources.stores import LIVE, FileStore, Mirror
 from blobpack.sources.tables import write_table
-from blobpack.sources.tasks import execute, map_files
+from blobpack.sources.tasks import execute
 
 
 def import_records(inspection: Inspection, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -36,22 +36,9 @@ def index_offsets(inspection: Inspection, folder: str) -> DataFrame:
 
 
 def fetch_by_offset(hits: DataFrame, store: FileStore = LIVE) -> DataFrame:
-    """Add ``content`` to rows of an offset index, by one ranged read each and no scan."""
-    ranges = {
-        "_path": store.locate("file_path"),
-        "_offset": F.col("payload_offset"),
-        "_length": F.col("n_bytes"),
-    }
+    """Add ``content`` to rows of an offset index, by ranged reads rather than a scan."""
     in_order = spread_sorted(hits, ["file_path", "payload_offset", row_hash(hits)])
-    return map_files(in_order.withColumns(ranges), _read_range, list(ranges), "content binary")
-
-
-def _read_range(path: str, offset: int, length: int) -> tuple[bytes]:
-    with storage.open_file(path) as file:
-        content = file.read_at(length, offset)
-    if len(content) != length:
-        raise OSError(f"{path} is shorter than its index says")
-    return (content,)
+    return fetch_ranges(in_order, store.locate("file_path"), "payload_offset", "n_bytes")
 
 
 def salvage(inspection: Inspection, folder: str) -> DataFrame:

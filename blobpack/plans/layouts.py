@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blobpack import storage
+from blobpack.functions import last_not_above, text_array
 from blobpack.functions.images import size_tag, with_image_size
 from blobpack.functions.keys import shard_file_name, tagged_key
 from blobpack.functions.uris import in_folder
 from blobpack.operators.balancing import balance_bytes
 from blobpack.operators.capping import cap_shards
-from blobpack.operators.joins import asof_join, matching
+from blobpack.operators.joins import hint_by_size
 from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import assign_shards, shard_count, tag_keys
 from blobpack.plans.pack import PackedRun
@@ -43,37 +44,51 @@ def pack_size_capped(entries: DataFrame, store: Store, cap: int, folder: str) ->
     folder = qualify(entries.sparkSession, folder)
     storage.make_new_folder(folder)
     capped = checkpoint(cap_shards(entries, cap, "manifest_id", ["line_offset"]))
-    records = tag_keys(capped)
-    write_runs(records, in_folder(F.lit(folder), "manifest_id"), store, scratch_in=folder)
-    runs.mark_finished(folder)
-    return capped.groupBy("manifest_id", "shard").agg(
-        F.min("line_offset").alias("first_offset"),
-        F.max("line_offset").alias("last_offset"),
-        F.count("*").alias("n_records"),
-        F.sum("n_bytes").alias("n_bytes"),
+    shards = checkpoint(
+        capped.groupBy("manifest_id", "shard").agg(
+            F.min("line_offset").alias("first_offset"),
+            F.max("line_offset").alias("last_offset"),
+            F.count("*").alias("n_records"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
     )
+    # The cap does not bound this number, since empty files weigh nothing.
+    (max_records,) = shards.agg(F.max("n_records")).first()
+    records = tag_keys(capped).withColumn("run", in_folder(F.lit(folder), "manifest_id"))
+    write_runs(records, "run", store, scratch_in=folder, max_records=max_records)
+    runs.mark_finished(folder)
+    return shards
 
 
 def pack_sorted_ranges(
-    files: DataFrame, store: Store, max_shards: int, base: str, run_time: datetime | None = None
+    files: DataFrame,
+    store: Store | None,
+    max_shards: int,
+    base: str,
+    run_time: datetime | None = None,
 ) -> str:
     """Pack distinct uris, untagged, into equally long key ranges. Returns the run's path.
 
-    The run's ``key_ranges`` report gives each shard's first and last key, for ``find_in_ranges``.
+    Without a ``store`` the rows bring their ``content``, which is then shuffled once: a file's
+    shard follows from its uri and the borders alone. The run's ``key_ranges`` report gives each
+    shard's first and last key, for ``find_in_ranges``.
     """
     ranked = number_rows(files.select("uri"), ["uri"])
     n_files = max(ranked.count(), 1)
     num_shards = min(shard_count(max_shards), n_files)
-    shard = F.expr(f"seq * {num_shards} div {n_files}").cast("int")
-    records = ranked.withColumns({"shard": shard, "record_key": F.col("uri")})
-    key_ranges = records.groupBy("shard").agg(
+    shard = F.expr(f"seq * {num_shards} div {n_files}").cast("int").alias("shard")
+    key_ranges = ranked.groupBy(shard).agg(
         F.min("uri").alias("first_key"),
         F.max("uri").alias("last_key"),
         F.count("*").alias("n_records"),
     )
     with runs.new_run(files.sparkSession, base, run_time) as run:
+        named = key_ranges.withColumn("file_name", shard_file_name())
+        first_keys, _ = _borders(runs.write_report(named, run, KEY_RANGES))
+        records = files.withColumns(
+            {"shard": last_not_above(first_keys, "uri"), "record_key": F.col("uri")}
+        )
         write_shards(records, run, store, even_shards=num_shards)
-        runs.write_report(key_ranges.withColumn("file_name", shard_file_name()), run, KEY_RANGES)
     return run
 
 
@@ -83,18 +98,19 @@ def find_in_ranges(wanted: DataFrame, run: str) -> DataFrame:
     Returns ``uri, file_name, content``, once for each distinct uri that the run holds.
     """
     spark = wanted.sparkSession
-    uris = checkpoint(wanted.select("uri").distinct())
-    ranges = runs.read_report(spark, run, KEY_RANGES).select(
-        F.col("first_key").alias("uri"), F.struct("last_key", "file_name").alias("range")
-    )
-    needed = (
-        asof_join(uris, ranges, [], "uri", "range")
-        .where(F.col("uri") <= F.col("range.last_key"))
-        .select("range.file_name")
-    )
-    shards = checkpoint(matching(list_shards(spark, run), needed, ["file_name"]))
+    first_keys, last_keys = _borders(runs.read_report(spark, run, KEY_RANGES))
+    located = wanted.select("uri").distinct().withColumn("shard", last_not_above(first_keys, "uri"))
+    candidates = checkpoint(located.where(F.col("uri") <= F.get(text_array(last_keys), "shard")))
+    needed = candidates.select(shard_file_name().alias("file_name")).distinct()
+    shards = checkpoint(list_shards(spark, run).join(needed, "file_name", "left_semi"))
     records = read_sequencefiles(shards, positions=False).withColumnRenamed("record_key", "uri")
-    return matching(records, uris, ["uri"])
+    return records.join(hint_by_size(candidates), "uri", "left_semi")
+
+
+def _borders(key_ranges: DataFrame) -> tuple[list[str], list[str]]:
+    """The first and the last keys of a run's shards; the report has one row per shard."""
+    shards = sorted(key_ranges.select("shard", "first_key", "last_key").collect())
+    return [shard.first_key for shard in shards], [shard.last_key for shard in shards]
 
 
 def pack_with_image_sizes(

@@ -27,46 +27,36 @@ def plan_shards(entries: DataFrame, num_shards: int) -> DataFrame:
     return placed.withColumn("file_name", shard_file_name())
 
 
-def classify_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Give each collected line one of the ``LINE_CLASSES``, and a readable one its ``n_bytes``.
-
-    A ``padded`` line would name a file but for spaces and tabs around it.
-    """
-    measured = checkpoint(store.measure(listed_entries(lines)))
-    trimmed = F.btrim("uri", F.lit(" \t"))
-    may_be_padded = ~F.col("found") & (trimmed != F.col("uri"))
-    as_listed = (
-        F.when(F.col("n_bytes").isNotNull(), "readable")
-        .when(F.col("found"), "unreadable")
-        .otherwise("missing")
-    )
-    settled = measured.where(~may_be_padded).withColumn("class", as_listed).drop("found")
-
-    second_try = measured.where(may_be_padded).select(
-        *LISTING_ORDER, F.col("uri").alias("line"), trimmed.alias("uri")
-    )
-    retried = store.measure(second_try).select(
-        *LISTING_ORDER,
-        F.col("line").alias("uri"),
-        F.when(F.col("found"), "padded").otherwise("missing").alias("class"),
-    )
-    blank = lines.where(~is_entry()).select(*LISTING_ORDER, "uri", F.lit("blank").alias("class"))
-    return settled.unionByName(retried.union(blank), allowMissingColumns=True)
-
-
 def check_manifests(lines: DataFrame, store: Store, problem_list: str) -> DataFrame:
-    """Count each manifest's lines by class, and say whether it is ``packable``.
+    """Count each manifest's lines by ``LINE_CLASSES``, and say whether it is ``packable``.
 
     The lines that would fail a run are written as a table to ``problem_list``.
     """
-    classified = classify_lines(lines, store)
-    is_problem = F.col("class").isin(PROBLEM_CLASSES)
-    write_table(classified.where(is_problem).select(*LISTING_ORDER, "uri", "class"), problem_list)
+    measured = checkpoint(store.measure(listed_entries(lines)))
+    is_readable = F.col("n_bytes").isNotNull()
+    problems = write_table(_classify_problems(measured.where(~is_readable), store), problem_list)
+    readable = measured.where(is_readable).withColumn("class", F.lit("readable"))
+    blank = lines.where(~is_entry()).select(*LISTING_ORDER, "uri", F.lit("blank").alias("class"))
+    classified = readable.unionByName(problems.unionByName(blank), allowMissingColumns=True)
     return classified.groupBy("manifest_id").agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(F.col("class") == name).alias(f"n_{name}") for name in LINE_CLASSES),
         F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("n_bytes"),
-        (~F.bool_or(is_problem)).alias("packable"),
+        (~F.bool_or(F.col("class").isin(PROBLEM_CLASSES))).alias("packable"),
+    )
+
+
+def _classify_problems(problems: DataFrame, store: Store) -> DataFrame:
+    """Say why lines are not readable. A ``padded`` one names a file but for spaces and tabs."""
+    trimmed = problems.select(
+        *LISTING_ORDER,
+        F.col("uri").alias("line"),
+        F.col("found").alias("found_as_listed"),
+        F.btrim("uri", F.lit(" \t")).alias("uri"),
+    )
+    problem = F.when(F.col("found_as_listed"), "unreadable").when(F.col("found"), "padded")
+    return store.measure(trimmed).select(
+        *LISTING_ORDER, F.col("line").alias("uri"), problem.otherwise("missing").alias("class")
     )
 
 
@@ -78,7 +68,8 @@ def find_repeats(entries: DataFrame, store: Store, num_shards: int) -> DataFrame
         .agg(
             F.count("*").alias("n_entries"),
             F.count_distinct("manifest_id").alias("n_manifests"),
-            F.count_distinct("shard").cast("int").alias("n_shards"),
+            # A second distinct count would triple the rows; this set is bounded by the shard count.
+            F.size(F.collect_set("shard")).alias("n_shards"),
             F.min("seq").alias("first_seq"),
         )
         .where(F.col("n_entries") > 1)

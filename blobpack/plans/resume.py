@@ -1,5 +1,6 @@
 """A packing run that can be stopped at any moment and started again."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions.keys import file_name_shard
+from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import deal, shard_count
+from blobpack.plans.entries import LISTING_ORDER
 from blobpack.session import qualify
 from blobpack.sources import runs
 from blobpack.sources.shards import list_shards, write_shards
+from blobpack.sources.stored_table import StoredTable
 from blobpack.sources.stores import Store
 
-_PLAN = "_plan"
-
 
 def pack_resumable(
     entries: DataFrame,
@@ -22,29 +24,43 @@ def pack_resumable(
     num_shards: int,
     base: str,
     run_time: datetime,
+    *,
+    order_by: Sequence[str] = LISTING_ORDER,
+    skip_unreadable: bool = False,
     stop_before_shard: int | None = None,
 ) -> str:
     """Write the shards that the run named by ``run_time`` still lacks. Returns the run's path.
 
-    ``entries`` have ``seq`` and ``uri``. A shard file gets its name only when it is complete, so
-    the run's folder is all the progress record there is. The run is published once nothing is
-    lacking, and further calls change nothing. Resuming with other entries or another shard count
-    is an error, since it would mix two runs.
+    The first call numbers the entries and stores them in the run's folder. Later calls go on from
+    there, so a listing that has grown meanwhile moves no record. A shard file gets its name only
+    when it is complete, so the folder is all the progress record there is. The run is published
+    once nothing is lacking, and further calls change nothing.
 
-    ``stop_before_shard`` leaves that shard and the later ones to another call, for a run that does
-    not fit into one maintenance window.
+    Args:
+        entries: Rows of ``uri``, which are dealt in the order of the columns ``order_by``.
+        num_shards: Shards wanted. Going on with another count is an error.
+        skip_unreadable: Leave out the entries that cannot be read when the run begins.
+        stop_before_shard: Leave that shard and the later ones to another call, for a run that does
+            not fit into one maintenance window.
     """
     spark, num_shards = entries.sparkSession, shard_count(num_shards)
     base = qualify(spark, base)
     run = storage.join(base, runs.run_name(run_time))
-    _begin_or_check(run, _plan_digest(entries, num_shards))
+    _begin_or_check(run, num_shards)
 
     if not runs.is_finished(run):
+        numbered = StoredTable(spark, storage.join(run, "_entries"), "seq long, uri string")
+        if not numbered.exists():
+            listed = entries.select(*order_by, "uri")
+            wanted = store.readable(listed) if skip_unreadable else listed
+            numbered.replace(number_rows(wanted, order_by))
+
         stop = num_shards if stop_before_shard is None else stop_before_shard
+        due = deal(numbered.read(), num_shards).where(F.col("shard") < stop)
         complete = list_shards(spark, run).select(file_name_shard().alias("shard"))
         # The broadcast holds at most one number per shard.
-        lacking = deal(entries, num_shards).join(F.broadcast(complete), "shard", "left_anti")
-        write_shards(lacking.where(F.col("shard") < stop), run, store, even_shards=num_shards)
+        lacking = due.join(F.broadcast(complete), "shard", "left_anti")
+        write_shards(lacking, run, store, even_shards=num_shards)
         if stop < num_shards:
             return run
         runs.mark_finished(run)
@@ -52,16 +68,12 @@ def pack_resumable(
     return run
 
 
-def _plan_digest(entries: DataFrame, num_shards: int) -> str:
-    n_entries, checksum = entries.agg(F.count("*"), F.bit_xor(F.xxhash64("seq", "uri"))).first()
-    return f"{n_entries} entries with checksum {checksum} in {num_shards} shards"
-
-
-def _begin_or_check(run: str, plan: str) -> None:
-    begun_as = storage.read_text(storage.join(run, _PLAN))
-    if begun_as is None:
+def _begin_or_check(run: str, num_shards: int) -> None:
+    note = storage.join(run, "_num_shards")
+    begun_with = storage.read_text(note)
+    if begun_with is None:
         if any(not child.base_name.startswith(".") for child in storage.list_folder(run)):
             raise FileExistsError(f"{run} exists and was not begun as a resumable run")
-        storage.write_bytes(storage.join(run, _PLAN), plan.encode())
-    elif begun_as != plan:
-        raise ValueError(f"{run} was begun as {begun_as}, and cannot go on as {plan}")
+        storage.write_bytes(note, str(num_shards).encode())
+    elif begun_with != str(num_shards):
+        raise ValueError(f"{run} was begun with {begun_with} shards and cannot go on with others")

@@ -60,7 +60,7 @@ def reshard(records: DataFrame, runs: DataFrame, shard_records: int, folder: str
     keys = salted_join(records.select(*PLACE, record_uri()), targets, ["run_id"])
     dealt = deal(number_within(keys, ["run_id"], ["file_name", "pos"]), "num_shards")
     loaded = with_payloads(dealt.select(*PLACE, "run", "shard", "record_key", "seq"), records)
-    write_runs(loaded, "run", ties_by=["seq"], scratch_in=folder)
+    write_runs(loaded, "run", ties_by=["seq"], scratch_in=folder, max_records=shard_records)
     publish_runs(targets, as_current=F.lit(False))
     return targets.select("run_id", "run")
 

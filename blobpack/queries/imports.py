@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blobpack.plans import imports
 from blobpack.session import work_folder
-from blobpack.sources.sequencefile_source import inspect_bodies
+from blobpack.sources.inspection import inspect_bodies
 from blobpack.sources.tables import read_table
 
 

@@ -143,7 +143,7 @@ def pack_byte_balanced(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_sorted_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all readable files into shards that cover disjoint ranges of uris."""
     blobs, base = _readable_blobs(spark, sf_dir), work_folder(spark, "sorted-ranges")
-    layouts.pack_sorted_ranges(blobs, BlobTable(blobs), NUM_SHARDS, base)
+    layouts.pack_sorted_ranges(blobs, None, NUM_SHARDS, base)
     records = read_current(spark, base)
     return records.select("record_key", file_name_shard().alias("shard"), "pos", *payload_summary())
 

@@ -29,6 +29,7 @@ def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     defaults = {
         "spark.app.name": "blobpack",
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         # Recording a call site for every column makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -44,9 +45,14 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS, "100000"))
 
 
-def split_bytes(spark: SparkSession) -> int:
-    """Bytes of a SequenceFile that are read as one unit of work."""
-    return int(spark.conf.get(SPLIT_BYTES, str(128 << 20)))
+def split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """Bytes of a SequenceFile that are read as one unit of work.
+
+    By default files are cut no finer than it takes to occupy all tasks: the records of a file that
+    is cut have to be counted before they can be numbered.
+    """
+    fair_share = min(max(total_bytes // parallelism(spark), 128 << 20), 4 << 30)
+    return int(spark.conf.get(SPLIT_BYTES, str(fair_share)))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

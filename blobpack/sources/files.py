@@ -4,17 +4,25 @@ Spark's ``binaryFile`` source is no substitute. It drops empty and hidden files,
 patterns, and needs the whole list of paths in one process.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyarrow import ArrowInvalid
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions import ColumnOrName, as_column
 from blobpack.session import checkpoint, parallelism
-from blobpack.sources.tasks import execute, flat_map_files, map_files
+from blobpack.sources.tasks import (
+    Step,
+    execute,
+    flat_map_files,
+    map_files,
+    map_files_in_turn,
+    map_step,
+)
 
 _LISTING = "path string, file_bytes long, is_folder boolean"
 # A task hands unopened folders back for redistribution once it has listed this many.
@@ -41,16 +49,36 @@ def fetch_files(
     return map_files(located, partial(_fetch, strict), ["_path", "_label"], "content binary")
 
 
-def written_files(rows: DataFrame, path: ColumnOrName) -> DataFrame:
-    """The rows less their ``content``, which is written to ``path`` as they are computed."""
+def fetch_step(spark: SparkSession, path: str, label: str) -> Step:
+    """A strict ``fetch_files`` for use within a task. It consumes the two columns."""
+    return map_step(spark, partial(_fetch, True), [path, label], "content binary")
+
+
+def fetch_ranges(
+    rows: DataFrame, path: ColumnOrName, offset: ColumnOrName, length: ColumnOrName
+) -> DataFrame:
+    """Add ``content``, the ``length`` bytes from ``offset`` in a file; null for a null ``path``.
+
+    A file stays open from row to row, so rows in the order of its bytes read it sequentially.
+    """
+    ranges = {"_path": as_column(path), "_offset": as_column(offset), "_length": as_column(length)}
+    return map_files_in_turn(rows.withColumns(ranges), _read_ranges, list(ranges), "content binary")
+
+
+def written_files(rows: DataFrame, path: ColumnOrName, watched: bool = False) -> DataFrame:
+    """The rows less their ``content``, which is written to ``path`` as they are computed.
+
+    Set ``watched`` if the files may exist already or be read meanwhile. Each then appears whole.
+    """
+    write = partial(_write, storage.write_bytes if watched else storage.write_new)
     located = rows.withColumn("_path", as_column(path))
-    return map_files(located, _write, ["_path", "content"], "path string")
+    return map_files(located, write, ["_path", "content"], "path string")
 
 
 def write_texts(rows: DataFrame, path: ColumnOrName, text: ColumnOrName) -> None:
     """Write one small UTF-8 file per row, replacing each atomically."""
     files = rows.select(as_column(path).alias("_path"), F.encode(text, "UTF-8").alias("content"))
-    execute(written_files(files.repartition(parallelism(rows.sparkSession)), "_path"))
+    execute(written_files(files.repartition(parallelism(rows.sparkSession)), "_path", watched=True))
 
 
 def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
@@ -99,8 +127,25 @@ def _fetch(strict: bool, path: str, label: str) -> tuple[bytes | None]:
         raise OSError(f"cannot read {label}: {error}") from error
 
 
-def _write(path: str, content: bytes) -> tuple[str]:
-    storage.write_bytes(path, content)
+def _read_ranges(ranges: list[tuple]) -> Iterator[tuple[bytes | None]]:
+    with ExitStack() as opened:
+        open_path = None
+        for path, offset, length in ranges:
+            if path is None:
+                yield (None,)
+                continue
+            if path != open_path:
+                opened.close()
+                open_path, file = path, opened.enter_context(storage.open_buffered(path))
+            file.seek(offset)
+            content = file.read(length)
+            if len(content) != length:
+                raise OSError(f"{path} is shorter than its index says")
+            yield (content,)
+
+
+def _write(write: Callable[[str, bytes], None], path: str, content: bytes) -> tuple[str]:
+    write(path, content)
     return (path,)
 
 

@@ -11,8 +11,13 @@ import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # The fixed parts of a header, and the int32 -1 that opens a sync marker.
 MAGIC = b"SEQ\x06"
 KEY_CLASS = b"org.apache.hadoop.io.Text"
@@ -49,21 +54,23 @@ def empty_file() -> bytes:
     return encode_header(os.urandom(16), compressed=False)
 
 
-def encode_records(keys: Sequence[bytes], payloads: Sequence[bytes]) -> bytes:
-    parts = []
-    for key, payload in zip(map(_sized, keys), payloads):
-        lengths = _TWO_INTS.pack(len(key) + 4 + len(payload), len(key))
-        parts += (lengths, key, _INT.pack(len(payload)), payload)
-    return b"".join(parts)
+def encode_records(
+    keys: pa.Array, payloads: pa.Array, bounds: Sequence[int]
+) -> Iterator[pa.Buffer]:
+    """The bytes of the records between each two neighbouring ``bounds``."""
+    key_fields = _concat(_vints(_lengths(keys)), keys)
+    key_lengths, sizes = _lengths(key_fields), _lengths(payloads)
+    lengths = _ints(key_lengths + 4 + sizes), _ints(key_lengths)
+    return _slices(_concat(*lengths, key_fields, _ints(sizes), payloads), bounds)
 
 
-def encode_block(keys: Sequence[bytes], payloads: Sequence[bytes]) -> bytes:
-    """A compressed block: its record count, then key lengths, keys, value lengths and values."""
-    parts = [_vint(len(keys))]
-    for items in (list(map(_sized, keys)), [_INT.pack(len(data)) + data for data in payloads]):
-        lengths = b"".join(_vint(len(item)) for item in items)
-        parts += (_sized(zlib.compress(lengths)), _sized(zlib.compress(b"".join(items))))
-    return b"".join(parts)
+def encode_blocks(keys: pa.Array, payloads: pa.Array, bounds: Sequence[int]) -> Iterator[bytes]:
+    """Likewise in compressed blocks: a count, then key lengths, keys, value lengths and values."""
+    key_fields = _concat(_vints(_lengths(keys)), keys)
+    values = _concat(_ints(_lengths(payloads)), payloads)
+    columns = _vints(_lengths(key_fields)), key_fields, _vints(_lengths(values)), values
+    for (start, end), *parts in zip(pairwise(bounds), *(_slices(c, bounds) for c in columns)):
+        yield _vint(end - start) + b"".join(_sized(zlib.compress(part)) for part in parts)
 
 
 def read_header(file: BinaryIO, size: int) -> Header:
@@ -145,7 +152,7 @@ class Walk:
             if key_length < 1 or n_bytes < 0 or end > size:
                 break
             key = _decode_key(read(key_length))
-            if key is None or read(4) != _INT.pack(n_bytes):
+            if key is None or int.from_bytes(read(4)) != n_bytes:
                 break
             yield at, end - n_bytes, key, read(n_bytes)
             at = end
@@ -172,6 +179,32 @@ class Walk:
         return [items.read(_read_vint(lengths)) for _ in range(count)]
 
 
+def _lengths(column: pa.Array) -> np.ndarray:
+    return pc.binary_length(column).to_numpy()
+
+
+def _ints(numbers: np.ndarray) -> pa.Array:
+    data = pa.py_buffer(numbers.astype(">i4").tobytes())
+    return pa.Array.from_buffers(pa.binary(4), len(numbers), [None, data])
+
+
+def _vints(numbers: np.ndarray) -> pa.Array:
+    distinct, places = np.unique(numbers, return_inverse=True)
+    return pa.array(map(_vint, distinct.tolist()), pa.binary()).take(places)
+
+
+def _concat(*columns: pa.Array) -> pa.LargeBinaryArray:
+    wide = (column.cast(pa.large_binary()) for column in columns)
+    return pc.binary_join_element_wise(*wide, pa.scalar(b"", pa.large_binary()))
+
+
+def _slices(column: pa.Array, bounds: Sequence[int]) -> Iterator[pa.Buffer]:
+    """The values between neighbouring bounds, end to end, as Arrow already holds them."""
+    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    for start, end in pairwise(np.frombuffer(offsets, np.int64)[bounds].tolist()):
+        yield data[start:end]
+
+
 def _vint(number: int) -> bytes:
     """Hadoop's variable-length form of a non-negative number."""
     if number < 128:

@@ -8,9 +8,9 @@ single huge file is spread over the whole cluster.
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.session import parallelism, qualify, ship_library
 from blobpack.sources import framing
-from blobpack.sources.tasks import execute, map_files
+from blobpack.sources.files import fetch_step
+from blobpack.sources.tasks import Step, execute, map_files
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -39,7 +40,10 @@ def write_sequencefiles(
     spanning: bool = True,
     compressed: bool = False,
 ) -> None:
-    """Write each row's ``record_key`` and ``content`` to the file at its ``path``.
+    """Write each row's ``record_key`` and payload to the file at its ``path``.
+
+    The payload is the row's ``content``. Rows without that column have the ``location`` and ``uri``
+    of a file instead, which the writing task reads itself, so that its bytes never enter the JVM.
 
     Rows are written in the order they have, partition after partition, and those of one file must
     be consecutive. Pass ``spanning=False`` if no file's rows cross a partition border.
@@ -47,11 +51,12 @@ def write_sequencefiles(
     """
     spark = records.sparkSession
     ship_library(spark)
-    rows = records.select(
-        path.alias("path"), F.col("record_key").cast("binary").alias("key"), "content"
-    )
+    payload = ["content"] if "content" in records.columns else ["location", "uri"]
+    load = iter if payload == ["content"] else fetch_step(spark, *payload)
+    key = F.col("record_key").cast("binary").alias("key")
+    rows = records.select(path.alias("path"), key, *payload)
     with storage.scratch_folder(scratch_in) as scratch:
-        write = partial(_write_partition, scratch, spanning, compressed)
+        write = partial(_write_partition, load, scratch, spanning, compressed)
         segments = rows.mapInArrow(write, "path string, draft string")
         if spanning:
             # There are at most two segments per task, and a file has at most one from each.
@@ -81,52 +86,46 @@ def export_sequencefiles(records: DataFrame, folder: str, compressed: bool = Fal
 
 
 def _write_partition(
-    scratch: str, spanning: bool, compressed: bool, batches: Iterator[pa.RecordBatch]
+    load: Step, scratch: str, spanning: bool, compressed: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Finish the files that are known to be whole, and report segments of the others.
 
     The last file is never known to be whole: when a task fails or its executor dies, Arrow takes
     the closed connection for the regular end of the input.
     """
+    # Tasks that shared one folder would wait for each other's lock on it.
+    drafts = storage.join(scratch, uuid.uuid4().hex)
+    stretches = (stretch for batch in load(batches) for stretch in _encode(batch, compressed))
     segments, held_back = [], 1 if spanning else 0
-    for path, stretches in groupby(_by_file(batches), itemgetter(0)):
+    for file_no, (path, of_file) in enumerate(groupby(stretches, itemgetter(0))):
         if len(segments) > held_back:
             whole_path, whole_draft = segments.pop()
             storage.promote(whole_draft, whole_path)
         # All segments of a file need the same sync bytes, and no payload may predict them.
         sync = hashlib.sha256((scratch + path).encode()).digest()[:16]
-        draft = storage.join(scratch, uuid.uuid4().hex)
-        _write_file(draft, sync, compressed, map(itemgetter(1), stretches))
+        draft = storage.join(drafts, str(file_no))
+        with storage.create_file(draft) as file:
+            file.write(framing.encode_header(sync, compressed))
+            for _, stretch in of_file:
+                file.write(framing.SYNC_ESCAPE + sync)
+                file.write(stretch)
         segments.append((path, draft))
     if segments:
         yield pa.record_batch(list(map(list, zip(*segments))), names=["path", "draft"])
 
 
-def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
-        if any(column.null_count for column in batch.columns):
-            raise ValueError("a record's path, key and content must not be null")
-        paths = pc.run_end_encode(batch["path"])
-        bounds = pairwise([0, *paths.run_ends.to_pylist()])
-        for path, (start, end) in zip(paths.values.to_pylist(), bounds):
-            yield path, batch.slice(start, end - start)
-
-
-def _write_file(
-    location: str, sync: bytes, compressed: bool, batches: Iterable[pa.RecordBatch]
-) -> None:
-    encode = framing.encode_block if compressed else framing.encode_records
+def _encode(batch: pa.RecordBatch, compressed: bool) -> Iterator[tuple[str, pa.Buffer | bytes]]:
+    """The path and the bytes of each stretch of records that a sync marker is to precede."""
+    if any(column.null_count for column in batch.columns):
+        raise ValueError("a record's path, key and content must not be null")
+    paths, keys, payloads = batch["path"], batch["key"], batch["content"]
     interval = _COMPRESSED_BLOCK if compressed else _SYNC_INTERVAL
-    with storage.create_file(location) as file:
-        file.write(framing.encode_header(sync, compressed))
-        for batch in batches:
-            keys, payloads = batch["key"], batch["content"]
-            sizes = pc.binary_length(keys).to_numpy() + pc.binary_length(payloads).to_numpy()
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // interval)) + 1
-            keys, payloads = (column.to_numpy(zero_copy_only=False) for column in (keys, payloads))
-            for start, end in pairwise([0, *cuts, batch.num_rows]):
-                file.write(framing.SYNC_ESCAPE + sync)
-                file.write(encode(keys[start:end], payloads[start:end]))
+    sizes = pc.binary_length(keys).to_numpy() + pc.binary_length(payloads).to_numpy()
+    marker_due = np.diff(np.cumsum(sizes, dtype=np.int64) // interval) > 0
+    next_file = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
+    starts = [0, *(np.flatnonzero(marker_due | next_file) + 1).tolist()]
+    encode = framing.encode_blocks if compressed else framing.encode_records
+    return zip(paths.take(starts).to_pylist(), encode(keys, payloads, [*starts, batch.num_rows]))
 
 
 def _join_segments(header_length: int, path: str, drafts: list[str]) -> tuple[str]:

@@ -1,205 +1,31 @@
-"""Reading SequenceFiles into rows, with each record's place in its file.
+"""Reading trusted SequenceFiles into rows. A damaged or foreign file is an error.
 
 Files are given as rows of ``path`` and ``file_bytes``, whose other columns are passed on. Large
-files are cut at sync markers and read by many tasks.
+files are read by many tasks.
 """
 
-import io
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blobpack import storage
-from blobpack.session import checkpoint, parallelism, split_bytes
-from blobpack.sources.framing import BadFormat, Walk
-from blobpack.sources.tasks import flat_map_files
-
-INTACT, DAMAGED, FOREIGN = "intact", "damaged", "foreign"
-
-_SPLIT = ["_source", "file_bytes", "_start", "_stop"]
-_TALLY = (
-    "n_records long, n_bytes long, lost_bytes long, last_key string, reason string,"
-    " _entered long, _left long"
-)
-_TALLY_COLUMNS = [column.split()[0] for column in _TALLY.split(",")]
-_RECORD = "pos long, record_key string, content binary"
-_OFFSETS = "record_offset long, record_key string, payload_offset long, n_bytes long"
-_BUFFER_BYTES = 1 << 20
-_TASK_BYTES = 1 << 30
-_WHOLE_FILE = 1 << 62
+from blobpack.sources.splits import Cutting, split_offsets, split_records
 
 
 def read_sequencefiles(files: DataFrame, positions: bool = True) -> DataFrame:
-    """Read trusted files as ``pos, record_key, content``. A damaged or foreign file is an error.
+    """``pos, record_key, content`` of every record.
 
-    Knowing ``pos`` takes a counting pass over files that are split; without ``positions`` there is
-    no such pass and no such column.
+    Knowing ``pos`` takes a counting pass over the files that are cut into splits; without
+    ``positions`` there is no such pass and no such column.
     """
-    limit = split_bytes(files.sparkSession)
-    largest, total = files.agg(F.max("file_bytes"), F.sum("file_bytes")).first()
-    tasks = _tasks_for(files, total)
-    splits = _cut(files, limit).withColumn("_first_pos", F.lit(0))
-    if positions and (largest or 0) > limit:
-        is_split = F.col("file_bytes") > limit
-        counted = _tally_files(files.where(is_split), tasks, plain_only=False)
-        splits = splits.where(~is_split).unionByName(counted.drop(*_TALLY_COLUMNS))
-    records = _read(splits.repartition(tasks), partial(_records, True), _RECORD)
+    cutting = Cutting.of(files)
+    if positions and cutting.cuts_a_file:
+        is_cut = F.col("file_bytes") > cutting.limit
+        counted = cutting.tallied_splits(files.where(is_cut), plain_only=False).drop("tally")
+        splits = cutting.splits(files.where(~is_cut)).unionByName(counted)
+        return split_records(splits.repartition(cutting.tasks))
+    records = split_records(cutting.splits(files))
     return records if positions else records.drop("pos")
 
 
-@dataclass(frozen=True)
-class Inspection:
-    """Files of unknown condition, each judged ``intact``, ``damaged`` or ``foreign``.
-
-    ``reports`` has a row per file with ``status``, the ``reason`` it is not intact, ``n_records``
-    and ``n_bytes`` that can be recovered, ``lost_bytes`` and ``last_key``. A file is foreign unless
-    its header says uncompressed, Text keys and BytesWritable values.
-    """
-
-    reports: DataFrame
-    _splits_with_status: Callable[[str], DataFrame]
-
-    def records(self, status: str = INTACT) -> DataFrame:
-        """``pos, record_key, content`` of the sound records in the files of one status."""
-        return _read(self._splits_with_status(status), partial(_records, False), _RECORD)
-
-    def offsets(self) -> DataFrame:
-        """``record_offset, record_key, payload_offset, n_bytes`` for the intact files."""
-        return _read(self._splits_with_status(INTACT), _offsets, _OFFSETS)
-
-    def rejected(self) -> DataFrame:
-        """The reports of the files that are not intact."""
-        return self.reports.where(F.col("status") != INTACT)
-
-
-def inspect_files(files: DataFrame) -> Inspection:
-    """Inspect files on storage."""
-    (total,) = files.agg(F.sum("file_bytes")).first()
-    tasks = _tasks_for(files, total)
-    splits = _tally_files(files, tasks, plain_only=True)
-    reports = splits.groupBy(*files.drop("file_bytes").columns).agg(
-        *(F.sum(name).alias(name) for name in ("n_records", "n_bytes", "lost_bytes")),
-        F.max_by("last_key", F.when(F.col("n_records") > 0, F.col("_start"))).alias("last_key"),
-        F.max("reason").alias("reason"),
-    )
-    file_status = _status(F.sum("lost_bytes").over(Window.partitionBy("_source")))
-
-    def splits_with_status(status: str) -> DataFrame:
-        return _choose(splits.withColumn("status", file_status), status).repartition(tasks)
-
-    return Inspection(_judged(reports), splits_with_status)
-
-
-def inspect_bodies(table: DataFrame) -> Inspection:
-    """Inspect files that a table holds in its ``body`` column. Nothing is shuffled."""
-    size = F.octet_length("body").cast("long")
-    bounds = {"file_bytes": size, "_start": F.lit(0), "_stop": size, "_first_pos": F.lit(0)}
-    whole = table.withColumns(bounds).withColumnRenamed("body", "_source")
-    tallies = flat_map_files(whole.drop("_first_pos"), partial(_tally, True), _SPLIT, _TALLY)
-
-    def splits_with_status(status: str) -> DataFrame:
-        return _choose(_judged(_tallied(whole, plain_only=True)), status)
-
-    return Inspection(_judged(tallies.drop("_entered", "_left")), splits_with_status)
-
-
-def _tasks_for(files: DataFrame, total_bytes: int | None) -> int:
-    return max(parallelism(files.sparkSession), (total_bytes or 0) // _TASK_BYTES)
-
-
-def _cut(files: DataFrame, limit: int) -> DataFrame:
-    last_byte = F.greatest(F.col("file_bytes") - 1, F.lit(0))
-    starts = F.sequence(F.lit(0).cast("long"), last_byte, F.lit(limit).cast("long"))
-    splits = files.select("*", F.col("path").alias("_source"), F.explode(starts).alias("_start"))
-    return splits.withColumn("_stop", F.col("_start") + limit)
-
-
-def _tallied(splits: DataFrame, plain_only: bool) -> DataFrame:
-    arguments = {f"_argument{i}": F.col(name) for i, name in enumerate(_SPLIT)}
-    tally = partial(_tally, plain_only)
-    return flat_map_files(splits.withColumns(arguments), tally, list(arguments), _TALLY)
-
-
-def _tally_files(files: DataFrame, tasks: int, plain_only: bool) -> DataFrame:
-    """Tally every split, and add the place of its first record."""
-    cut = _cut(files, split_bytes(files.sparkSession))
-    splits = checkpoint(_tallied(cut.repartition(tasks), plain_only))
-    in_file = Window.partitionBy("_source").orderBy("_start")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-
-    # A split can be fooled by a payload that contains the file's own sync marker. Its walk then
-    # begins elsewhere than the one before ended, and the file is walked again from end to end.
-    fooled = F.col("_entered") != F.last("_left", ignorenulls=True).over(before)
-    overlapping = splits.withColumn("_fooled", fooled).where("_fooled")
-    if overlapping.count() > 0:
-        again = overlapping.select(*files.columns).distinct()
-        whole = _tallied(_cut(again, _WHOLE_FILE).repartition(tasks), plain_only)
-        splits = checkpoint(splits.join(again, "path", "left_anti").unionByName(whole))
-    return splits.withColumn("_first_pos", F.coalesce(F.sum("n_records").over(before), F.lit(0)))
-
-
-def _status(lost_bytes: Column) -> Column:
-    return (
-        F.when(F.col("reason").isNotNull(), FOREIGN).when(lost_bytes > 0, DAMAGED).otherwise(INTACT)
-    )
-
-
-def _judged(tallies: DataFrame) -> DataFrame:
-    lost = F.col("lost_bytes")
-    damage = F.when(lost > 0, F.format_string("%d bytes belong to no sound record", lost))
-    return tallies.withColumns({"status": _status(lost), "reason": F.coalesce("reason", damage)})
-
-
-def _choose(splits: DataFrame, status: str) -> DataFrame:
-    chosen = splits.where((F.col("status") == status) & (F.col("n_records") > 0))
-    return chosen.drop("status", *_TALLY_COLUMNS)
-
-
-def _read(splits: DataFrame, reader: Callable[..., Iterator[tuple]], outputs: str) -> DataFrame:
-    return flat_map_files(splits.drop("path"), reader, ["_first_pos", *_SPLIT], outputs)
-
-
-@contextmanager
-def _walk(source: str | bytes, size: int, start: int, stop: int) -> Iterator[Walk]:
-    if isinstance(source, bytes):
-        yield Walk(io.BytesIO(source), size, start, stop)
-    else:
-        with io.BufferedReader(storage.open_file(source), min(size + 1, _BUFFER_BYTES)) as file:
-            yield Walk(file, size, start, stop)
-
-
-def _tally(
-    plain_only: bool, source: str | bytes, size: int, start: int, stop: int
-) -> Iterator[tuple]:
-    n_records, n_bytes, key = 0, 0, None
-    try:
-        with _walk(source, size, start, stop) as walk:
-            if plain_only and walk.header.compressed:
-                raise BadFormat("compressed")
-            for _, _, key, payload in walk:
-                n_records, n_bytes = n_records + 1, n_bytes + len(payload)
-    except BadFormat as problem:
-        yield 0, 0, min(stop, size) - start, None, str(problem), None, None
-    else:
-        yield n_records, n_bytes, walk.lost_bytes, key, None, walk.entered, walk.left
-
-
-def _records(strict: bool, first_pos: int, source: str | bytes, *bounds: int) -> Iterator[tuple]:
-    try:
-        with _walk(source, *bounds) as walk:
-            for pos, (_, _, key, payload) in enumerate(walk, first_pos):
-                yield pos, key, payload
-        if strict and walk.lost_bytes:
-            raise BadFormat(f"{walk.lost_bytes} bytes belong to no sound record")
-    except BadFormat as problem:
-        raise OSError(f"cannot read {source}: {problem}") from None
-
-
-def _offsets(_first_pos: int, *split: str | bytes | int) -> Iterator[tuple]:
-    with _walk(*split) as walk:
-        for record_offset, payload_offset, key, payload in walk:
-            yield record_offset, key, payload_offset, len(payload)
+def locate_records(files: DataFrame) -> DataFrame:
+    """``record_offset, record_key, payload_offset, n_bytes`` of every uncompressed record."""
+    return split_offsets(Cutting.of(files).splits(files))

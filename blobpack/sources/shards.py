@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobpack import storage
-from blobpack.functions import ColumnOrName
 from blobpack.functions.keys import shard_file_name
 from blobpack.functions.uris import in_folder, is_hidden, name_of
 from blobpack.operators.joins import row_hash
 from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
-from blobpack.session import parallelism, qualify, shared_folder
+from blobpack.session import hot_rows, parallelism, qualify, shared_folder
 from blobpack.sources.files import list_files
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.sequencefile_source import read_sequencefiles
-from blobpack.sources.stores import Store
+from blobpack.sources.stores import PayloadSource
 
 # Tells the copies of a key apart by their other columns, so that a hot key can span tasks.
 _COPY = "_copy"
@@ -25,7 +24,7 @@ _COPY = "_copy"
 def write_shards(
     records: DataFrame,
     run: str,
-    store: Store | None = None,
+    store: PayloadSource | None = None,
     *,
     even_shards: int | None = None,
     tasks: int | None = None,
@@ -45,8 +44,7 @@ def write_shards(
             return sort_shards(route_shards(rows, even_shards, tasks))
         return spread_sorted(rows, ["shard", "record_key", _COPY], tasks)
 
-    source = "content" if store is None else "uri"
-    rows = records.select("shard", "record_key", source, row_hash(records).alias(_COPY))
+    rows = records.withColumn(_COPY, row_hash(records))
     arranged = arrange(rows) if store is None else store.load(rows, arrange)
     path = in_folder(F.lit(run), shard_file_name())
     write_sequencefiles(arranged, path, storage.parent(run), spanning=not whole)
@@ -54,25 +52,34 @@ def write_shards(
 
 def write_runs(
     records: DataFrame,
-    run: ColumnOrName,
-    store: Store | None = None,
+    run: str,
+    store: PayloadSource | None = None,
     *,
     ties_by: Sequence[str] = (),
     scratch_in: str | None = None,
+    max_records: int | None = None,
 ) -> None:
-    """Like ``write_shards``, for records of any number of runs, whose folders are in ``run``.
+    """Like ``write_shards``, for any number of runs, whose folders are in the column ``run``.
 
     Equal keys are ordered by ``ties_by``. Unfinished files lie in ``scratch_in``, by default the
-    shared folder.
+    shared folder. ``max_records`` bounds the records of a shard: shards that are known to be short
+    each go whole to one task, which saves a sample of the payloads.
     """
+    spark = records.sparkSession
+    # Runs' paths begin alike, so sorting by them alone would compare long texts all the time.
+    file = [F.xxhash64(run, "shard"), run, "shard"]
+    order = [*file, "record_key", *ties_by]
+    whole = max_records is not None and max_records <= hot_rows(spark)
 
     def arrange(rows: DataFrame) -> DataFrame:
-        return spread_sorted(rows, [run, "shard", "record_key", *ties_by, _COPY])
+        if whole:
+            return rows.repartition(parallelism(spark), *file).sortWithinPartitions(*order)
+        return spread_sorted(rows, [*order, _COPY])
 
     rows = records.withColumn(_COPY, row_hash(records))
     arranged = arrange(rows) if store is None else store.load(rows, arrange)
-    scratch_in = scratch_in or shared_folder(records.sparkSession)
-    write_sequencefiles(arranged, in_folder(run, shard_file_name()), scratch_in)
+    path = in_folder(run, shard_file_name())
+    write_sequencefiles(arranged, path, scratch_in or shared_folder(spark), spanning=not whole)
 
 
 def list_shards(spark: SparkSession, run: str) -> DataFrame:

@@ -11,7 +11,7 @@ from blobpack.session import qualify
 
 
 class StoredTable:
-    """A folder of Parquet parts, and a small file ``_current`` that names those in force.
+    """A folder of Parquet parts, and a file ``_current`` that names those in force, newest first.
 
     A write goes to a new part and counts only once that file is replaced. Readers therefore never
     see half a write, a failed write changes nothing, and nothing is ever deleted. A stream passes
@@ -29,36 +29,37 @@ class StoredTable:
     def exists(self) -> bool:
         return storage.exists(self._current)
 
-    def n_parts(self) -> int:
-        return len(self._state()["parts"])
+    def n_writes(self) -> int:
+        return self._state()["n_writes"]
 
-    def read(self) -> DataFrame:
-        """The rows in force now; none if nothing has been written."""
-        parts = [self._locate(part) for part in self._state()["parts"]]
+    def fit(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._schema)
+
+    def read(self, newest_parts: int | None = None) -> DataFrame:
+        """The rows in force now, or those of the newest parts; none before the first write."""
+        parts = [self._locate(part) for part in self._state()["parts"][:newest_parts]]
         rows = self._spark.read.schema(self._schema).parquet(*parts)
         return rows if parts else rows.limit(0)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id, keep=False)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id, keep=True)
-
-    def _locate(self, part: str) -> str:
-        return storage.for_spark(storage.join(self._folder, part))
-
-    def _state(self) -> dict:
-        text = storage.read_text(self._current)
-        return json.loads(text) if text else {"parts": [], "batch_id": -1}
-
-    def _write(self, rows: DataFrame, batch_id: int | None, keep: bool) -> None:
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, newest_parts: int | None = None
+    ) -> None:
+        """Write one part that takes the place of all others, or of some of the newest."""
         before = self._state()
         if batch_id is not None and batch_id <= before["batch_id"]:
             return
         part = f"part-{uuid.uuid4().hex}"
-        rows.to(self._schema).write.parquet(self._locate(part))
+        self.fit(rows).write.parquet(self._locate(part))
         after = {
-            "parts": [*before["parts"], part] if keep else [part],
+            "parts": [part] if newest_parts is None else [part, *before["parts"][newest_parts:]],
             "batch_id": before["batch_id"] if batch_id is None else batch_id,
+            "n_writes": before["n_writes"] + 1,
         }
         storage.write_bytes(self._current, json.dumps(after).encode())
+
+    def _locate(self, part: str) -> str:
+        return storage.for_spark(storage.join(self._folder, part))
+
+    def _state(self) -> dict:
+        text = storage.read_text(self._current)
+        return json.loads(text) if text else {"parts": [], "batch_id": -1, "n_writes": 0}

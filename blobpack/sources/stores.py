@@ -23,7 +23,7 @@ from blobpack.functions.uris import (
     store_folder,
     store_of,
 )
-from blobpack.operators.joins import fits_broadcast, row_hash, salted_join
+from blobpack.operators.joins import fits_broadcast, row_hash, salted_join, spark_broadcasts
 from blobpack.operators.sharding import spread_sorted
 from blobpack.session import SCHEME_PATTERN, checkpoint, default_location
 from blobpack.sources.files import fetch_files, stat_files, written_files
@@ -32,20 +32,25 @@ from blobpack.sources.tables import write_table
 Arrangement = Callable[[DataFrame], DataFrame]
 
 
-class Store(ABC):
-    """Answers for the files that rows name in their ``uri`` column."""
-
-    @abstractmethod
-    def measure(self, entries: DataFrame) -> DataFrame:
-        """Add ``found``, and ``n_bytes``, which is null unless the file is readable."""
+class PayloadSource(ABC):
+    """Where the payloads of records come from when they are written."""
 
     @abstractmethod
     def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
-        """Add ``content`` to rows partitioned and sorted by ``arrange``.
+        """Partition and sort the rows by ``arrange``, and give the sink what it needs to fill them.
 
-        An unreadable file fails the job, and the error names its uri.
+        That is either their ``content`` or the ``location`` from which to read it. An unreadable
+        file fails the job, and the error names its uri.
         """
 
+
+class Store(PayloadSource):
+    """Answers for the files that rows name in their ``uri`` column."""
+
+    @abstractmethod
+    def measure(self, entries: DataFrame) -> DataFrame:
+        """Add ``found``, and ``n_bytes``, which is null unless the file is readable."""
+
     def readable(self, entries: DataFrame) -> DataFrame:
         """Keep the entries whose file is readable, and add its ``n_bytes``."""
         return self.measure(entries).where(F.col("n_bytes").isNotNull()).drop("found")
@@ -54,7 +59,7 @@ class Store(ABC):
 class FileStore(Store):
     """Files, each opened on the file system that its uri's scheme names.
 
-    Rows are arranged while they are still only names and fetched last, so no payload is shuffled.
+    Rows are arranged while they are only names. The sink fetches them, so no payload is shuffled.
     """
 
     def locate(self, uri: ColumnOrName = "uri") -> Column:
@@ -75,7 +80,7 @@ class FileStore(Store):
         return stat_files(_by_uri(entries), self.locate())
 
     def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
-        return fetch_files(arrange(entries), self.locate(), label="uri")
+        return arrange(entries).withColumn("location", self.locate())
 
     def fetch(self, entries: DataFrame, strict: bool = True) -> DataFrame:
         """Add ``content`` in any order; unless ``strict``, null where there is no file to read."""
@@ -157,7 +162,7 @@ class BlobTable(Store):
         return arrange(loaded.withColumn("content", F.coalesce("content", unreadable)))
 
     def _look_up(self, entries: DataFrame, table: DataFrame) -> DataFrame:
-        if self._sparse:
+        if self._sparse and not spark_broadcasts(table):
             wanted = checkpoint(entries.select("uri").distinct())
             if fits_broadcast(wanted):
                 table = table.join(F.broadcast(wanted), "uri", "left_semi")

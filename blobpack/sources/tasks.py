@@ -4,17 +4,20 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import groupby, starmap
+from itertools import chain, groupby, repeat, starmap
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blobpack.session import io_threads, ship_library
 
-_BATCH_ROWS = 8192
-_BATCH_BYTES = 16 << 20
+# What ``mapInArrow`` runs in a task.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_BATCH_ROWS = 4096
+_BATCH_BYTES = 4 << 20
 
 # Turns the argument tuples of a batch into (place of the input row, output values) pairs.
 _Work = Callable[[list[tuple]], Iterable[tuple[int, tuple]]]
@@ -28,15 +31,33 @@ def map_files(
     Rows keep their partition and order. Several calls are in flight at once, and neighbouring rows
     with equal inputs share one call.
     """
-    work = partial(_call_once_per_stretch, operation, io_threads(rows.sparkSession))
-    return _run(rows, work, inputs, outputs)
+    return _run(rows, map_step(rows.sparkSession, operation, inputs, outputs), inputs, outputs)
+
+
+def map_step(
+    spark: SparkSession, operation: Callable[..., tuple], inputs: Sequence[str], outputs: str
+) -> Step:
+    """What ``map_files`` does in a task, for a sink that consumes the rows right there."""
+    return _step(partial(_call_once_per_stretch, operation, io_threads(spark)), inputs, outputs)
 
 
 def flat_map_files(
     rows: DataFrame, operation: Callable[..., Iterable[tuple]], inputs: Sequence[str], outputs: str
 ) -> DataFrame:
     """Like ``map_files``, for an operation that yields any number of rows, which are streamed."""
-    return _run(rows, partial(_call_and_flatten, operation), inputs, outputs)
+    step = _step(partial(_call_and_flatten, operation), inputs, outputs)
+    return _run(rows, step, inputs, outputs)
+
+
+def map_files_in_turn(
+    rows: DataFrame,
+    operation: Callable[[list[tuple]], Iterable[tuple]],
+    inputs: Sequence[str],
+    outputs: str,
+) -> DataFrame:
+    """Like ``map_files``, for an operation that works through the inputs of many rows in order."""
+    step = _step(lambda calls: enumerate(operation(calls)), inputs, outputs)
+    return _run(rows, step, inputs, outputs)
 
 
 def execute(rows: DataFrame) -> None:
@@ -44,15 +65,23 @@ def execute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _run(rows: DataFrame, work: _Work, inputs: Sequence[str], outputs: str) -> DataFrame:
+def _fields(outputs: str) -> T.StructType:
+    return T.DataType.fromDDL(f"struct<{outputs}>")
+
+
+def _step(work: _Work, inputs: Sequence[str], outputs: str) -> Step:
+    return partial(_apply, work, list(inputs), to_arrow_schema(_fields(outputs)))
+
+
+def _run(rows: DataFrame, step: Step, inputs: Sequence[str], outputs: str) -> DataFrame:
     spark = rows.sparkSession
     ship_library(spark)
-    added = T.DataType.fromDDL(f"struct<{outputs}>")
-    schema = T.StructType([*(field for field in rows.schema if field.name not in inputs), *added])
-    result = rows.mapInArrow(partial(_apply, work, list(inputs), to_arrow_schema(added)), schema)
+    kept = [field for field in rows.schema if field.name not in inputs]
+    schema = T.StructType([*kept, *_fields(outputs)])
     # Spark would size the result by the short list of paths, and might broadcast terabytes. An
     # empty relation of unknown size makes it wait for the size measured at run time.
-    return result.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), schema))
+    unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+    return rows.mapInArrow(step, schema).union(unknown_size)
 
 
 def _apply(
@@ -60,46 +89,50 @@ def _apply(
 ) -> Iterator[pa.RecordBatch]:
     payload = next((i for i, field in enumerate(added) if field.type == pa.binary()), None)
     for batch in batches:
-        calls = list(zip(*(batch[name].to_pylist() for name in inputs)))
+        calls = list(zip(*(_values(batch[name]) for name in inputs)))
         kept = batch.drop_columns(inputs)
-        places, results, n_bytes = [], [], 0
+        # One flat list, as thousands of live tuples would keep the garbage collector busy.
+        places, values, n_bytes = [], [], 0
         for place, result in work(calls):
             places.append(place)
-            results.append(result)
+            values += result
             if payload is not None:
                 n_bytes += len(result[payload] or b"")
-            if n_bytes >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
-                yield _assemble(kept, places, results, added)
-                places, results, n_bytes = [], [], 0
-        if results:
-            yield _assemble(kept, places, results, added)
+            if n_bytes >= _BATCH_BYTES or len(places) >= _BATCH_ROWS:
+                yield _assemble(kept, places, values, added)
+                places, values, n_bytes = [], [], 0
+        if places:
+            yield _assemble(kept, places, values, added)
+
+
+def _values(column: pa.Array) -> Sequence:
+    """A column's Python values. For text, NumPy's conversion is many times faster."""
+    is_text = pa.types.is_string(column.type)
+    return column.to_numpy(zero_copy_only=False) if is_text else column.to_pylist()
 
 
 def _assemble(
-    kept: pa.RecordBatch, places: list[int], results: list[tuple], added: pa.Schema
+    kept: pa.RecordBatch, places: list[int], values: list, added: pa.Schema
 ) -> pa.RecordBatch:
     indices = pa.array(places, pa.int32())
     columns = [column.take(indices) for column in kept.columns]
-    columns += [pa.array(values, field.type) for values, field in zip(zip(*results), added)]
+    columns += [pa.array(values[i :: len(added)], field.type) for i, field in enumerate(added)]
     return pa.record_batch(columns, names=[*kept.schema.names, *added.names])
 
 
 def _call_and_flatten(
     operation: Callable[..., Iterable[tuple]], calls: list[tuple]
 ) -> Iterator[tuple[int, tuple]]:
-    for place, arguments in enumerate(calls):
-        for result in operation(*arguments):
-            yield place, result
+    results = enumerate(starmap(operation, calls))
+    return chain.from_iterable(zip(repeat(place), rows) for place, rows in results)
 
 
 def _call_once_per_stretch(
     operation: Callable[..., tuple], threads: int, calls: list[tuple]
 ) -> Iterator[tuple[int, tuple]]:
-    stretches = [list(places) for _, places in groupby(range(len(calls)), calls.__getitem__)]
-    distinct = (calls[places[0]] for places in stretches)
-    for places, result in zip(stretches, _overlapped(operation, distinct, threads)):
-        for place in places:
-            yield place, result
+    lengths = (len(list(stretch)) for _, stretch in groupby(calls))
+    results = _overlapped(operation, (arguments for arguments, _ in groupby(calls)), threads)
+    return enumerate(chain.from_iterable(map(repeat, results, lengths)))
 
 
 def _overlapped(

@@ -10,6 +10,7 @@ which all machines have mounted it.
 """
 
 import errno
+import io
 import os
 import re
 import uuid
@@ -26,9 +27,12 @@ MOUNT_PREFIX = "spark.blobpack.mount."
 
 # Hadoop's scheme names for which PyArrow has another.
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
+# PyArrow's names of the stores on which a file appears only when it is closed.
+_OBJECT_STORES = {"s3", "gcs"}
 _LOCATION = re.compile(r"([A-Za-z0-9+.-]+):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 _LOCAL = fs.LocalFileSystem()
 _CHUNK_BYTES = 8 << 20
+_READ_AHEAD_BYTES = 1 << 20
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -124,6 +128,14 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def open_buffered(location: str) -> io.BufferedReader:
+    """Open a file for many small reads."""
+    system, path = resolve(location)
+    is_local = isinstance(system, fs.LocalFileSystem)
+    file = io.FileIO(path.encode()) if is_local else system.open_input_file(path)
+    return io.BufferedReader(file, _READ_AHEAD_BYTES)
+
+
 def create_file(location: str) -> pa.NativeFile:
     """Open a file for writing, making its folders where they are missing."""
     system, path = resolve(location)
@@ -170,6 +182,34 @@ def write_bytes(location: str, content: bytes) -> None:
     write_chunks(location, [content])
 
 
+def write_new(location: str, content: bytes) -> None:
+    """Write a file that nobody reads yet, where possible without the cost of a rename.
+
+    Several attempts of a task may write the same bytes at once, and none may truncate the file.
+    """
+    system, path = resolve(location)
+    if isinstance(system, fs.LocalFileSystem):
+        try:
+            _fill_local_file(path, content)
+        except FileNotFoundError:
+            make_folder(parent(location))
+            _fill_local_file(path, content)
+    elif system.type_name in _OBJECT_STORES:
+        with create_file(location) as file:
+            file.write(content)
+    else:
+        write_bytes(location, content)
+
+
+def _fill_local_file(path: str, content: bytes) -> None:
+    descriptor, rest = os.open(path.encode(), os.O_WRONLY | os.O_CREAT, 0o666), memoryview(content)
+    try:
+        while rest:
+            rest = rest[os.write(descriptor, rest) :]
+    finally:
+        os.close(descriptor)
+
+
 def promote(draft: str, location: str) -> None:
     """Give a finished scratch file its final name, copying it if that is on another store."""
     (draft_system, draft_path), (system, path) = resolve(draft), resolve(location)

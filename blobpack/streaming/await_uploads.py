@@ -3,6 +3,8 @@
 A stream-to-stream join would pair every entry of a uri with each of its uploads, and could expire
 entries only by dropping late rows. Here each delivery runs one as-of join against stored tables.
 An upload that arrives later than expected still revises the entries that it concerns.
+
+Stored rows carry their ``day``, so that a delivery skips the history that cannot concern it.
 """
 
 from datetime import timedelta
@@ -13,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blobpack import storage
 from blobpack.functions.payloads import payload_size
+from blobpack.functions.times import shifted, utc_date
 from blobpack.operators.joins import asof_join, broadcast_if_small
 from blobpack.plans.changes import is_upload
 from blobpack.plans.entries import listed_entries
@@ -25,6 +28,8 @@ _ENTRY = ["manifest_id", "line_offset", "uri", "listed_at"]
 _ENTRY_SCHEMA = "manifest_id long, line_offset long, uri string, listed_at timestamp"
 # The fields are in the order of preference, so that the least upload is the winner.
 _UPLOAD_SCHEMA = "upload struct<changed_at: timestamp, change_id: long, n_bytes: long>"
+_VERDICTS = f"{_ENTRY_SCHEMA}, {_UPLOAD_SCHEMA}, day date"
+_UPLOADS = f"uri string, {_UPLOAD_SCHEMA}, day date"
 
 
 class WaitingRoom:
@@ -44,15 +49,8 @@ class WaitingRoom:
     ) -> None:
         self._folder, self._lead, self._patience, self._grace = folder, lead, patience, grace
         self._waiting = StoredTable(spark, storage.join(folder, "waiting"), _ENTRY_SCHEMA)
-        self._decided = Ledger(
-            spark, storage.join(folder, "decided"), f"{_ENTRY_SCHEMA}, {_UPLOAD_SCHEMA}", _best
-        )
-        self._uploads = Ledger(
-            spark,
-            storage.join(folder, "uploads"),
-            f"uri string, {_UPLOAD_SCHEMA}",
-            DataFrame.distinct,
-        )
+        self._decided = Ledger(spark, storage.join(folder, "decided"), _VERDICTS, _fold_verdicts)
+        self._uploads = Ledger(spark, storage.join(folder, "uploads"), _UPLOADS, _fold_uploads)
 
     def follow(
         self, lines: DataFrame, changes: DataFrame, store: Store, every: str | None = None
@@ -70,7 +68,7 @@ class WaitingRoom:
 
     def close(self) -> None:
         """Expire all entries that still wait, once the stream has stopped for good."""
-        self._decided.add(self.waiting())
+        self._decided.add(self.waiting().withColumn("day", utc_date("listed_at")))
         self._waiting.replace(self.waiting().limit(0))
 
     def waiting(self) -> DataFrame:
@@ -80,51 +78,64 @@ class WaitingRoom:
         """Each ``released`` or ``expired`` entry, with the upload that released it."""
         status = F.when(F.col("upload").isNull(), "expired").otherwise("released")
         upload = ["upload.change_id", "upload.changed_at", "upload.n_bytes"]
-        return self._decided.read().select(*_ENTRY, status.alias("status"), *upload)
+        return _best(self._decided.unfolded()).select(*_ENTRY, status.alias("status"), *upload)
 
     def _decide(self, delivery: DataFrame, store: Store, batch_id: int) -> None:
         upload, earlier = F.col("upload"), F.col("earlier")
+        time = F.unix_micros(F.coalesce("listed_at", "upload.changed_at"))
+        span = delivery.agg(F.min(time), F.max(time), F.max(F.when(upload.isNotNull(), time)))
+        first, last, last_upload = (F.timestamp_micros(F.lit(n).cast("long")) for n in span.first())
+
         uploads = delivery.where(upload.isNotNull()).select("uri", "upload")
         listed = store.measure(delivery.where(upload.isNull()).select(_ENTRY))
         newcomers = checkpoint(listed.where(F.col("n_bytes").isNull()).select(_ENTRY))
-        undecided = newcomers.union(self.waiting())
-
-        # Of all that is stored, only the uris in this delivery can be affected.
-        uris = uploads.select("uri").union(newcomers.select("uri"))
-        mentioned = broadcast_if_small(uris.distinct())
-        past_uploads = self._uploads.unfolded().join(mentioned, "uri", "left_semi")
-        past_entries = _best(self._decided.unfolded().join(mentioned, "uri", "left_semi"))
-        entries = undecided.withColumn("undecided", F.lit(True)).unionByName(
-            past_entries.withColumnRenamed("upload", "earlier"), allowMissingColumns=True
+        undecided = newcomers.union(self.waiting()).withColumn("undecided", F.lit(True))
+
+        # Of all that is stored, only this delivery's uris can be affected, and only near its times.
+        reach = self._lead + self._patience
+        days = utc_date(shifted(first, -reach)), utc_date(shifted(last, reach))
+        uris = broadcast_if_small(uploads.select("uri").union(newcomers.select("uri")).distinct())
+        past_uploads, verdicts = (
+            ledger.unfolded().where(F.col("day").between(*days)).join(uris, "uri", "left_semi")
+            for ledger in (self._uploads, self._decided)
         )
-        matched = checkpoint(self._first_uploads(entries, uploads.union(past_uploads)))
+        past_entries = _best(verdicts).withColumnRenamed("upload", "earlier")
+        entries = undecided.unionByName(past_entries, allowMissingColumns=True)
+        matched = checkpoint(self._first_uploads(entries, uploads.union(past_uploads.drop("day"))))
 
-        (newest,) = uploads.agg(F.max(F.unix_micros("upload.changed_at"))).first()
-        deadline = F.unix_micros(F.col("listed_at") + self._patience + self._grace)
-        overdue = F.coalesce(deadline < F.lit(newest), F.lit(False))
+        deadline = shifted("listed_at", self._patience + self._grace)
+        overdue = F.coalesce(deadline < last_upload, F.lit(False))
         improved = upload.isNotNull() & (earlier.isNull() | (upload < earlier))
         settled = matched.where(improved | (F.col("undecided") & overdue))
         still_waiting = matched.where(F.col("undecided") & upload.isNull() & ~overdue)
 
         # The waiting entries are replaced last, so that a replay starts from the same ones.
-        self._decided.add(settled, batch_id)
-        self._uploads.add(uploads, batch_id)
+        self._decided.add(settled.withColumn("day", utc_date("listed_at")), batch_id)
+        self._uploads.add(uploads.withColumn("day", utc_date("upload.changed_at")), batch_id)
         self._waiting.replace(still_waiting, batch_id)
 
     def _first_uploads(self, entries: DataFrame, uploads: DataFrame) -> DataFrame:
         """Add each entry's ``upload``. Time and ids are negated to make the join look forwards."""
-        probes = entries.withColumn("at", -F.unix_micros(F.col("listed_at") - self._lead))
+        probes = entries.withColumn("at", -F.unix_micros(shifted("listed_at", -self._lead)))
         facts = uploads.select(
             "uri",
             (-F.unix_micros("upload.changed_at")).alias("at"),
             F.struct(F.bitwise_not("upload.change_id"), "upload").alias("first"),
         )
         first = F.col("first.upload")
-        in_time = first["changed_at"] <= F.col("listed_at") + self._patience
+        in_time = first["changed_at"] <= shifted("listed_at", self._patience)
         return asof_join(probes, facts, ["uri"], "at", "first").select(
             *entries.columns, F.when(in_time, first).alias("upload")
         )
 
 
 def _best(verdicts: DataFrame) -> DataFrame:
-    return verdicts.groupBy(_ENTRY).agg(F.min("upload").alias("upload"))
+    return verdicts.groupBy(*_ENTRY, "day").agg(F.min("upload").alias("upload"))
+
+
+def _fold_verdicts(verdicts: DataFrame) -> DataFrame:
+    return _best(verdicts).orderBy("day", *_ENTRY)
+
+
+def _fold_uploads(uploads: DataFrame) -> DataFrame:
+    return uploads.distinct().orderBy("day", "upload")

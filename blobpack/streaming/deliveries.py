@@ -9,7 +9,7 @@ from blobpack import storage
 from blobpack.session import ship_library
 from blobpack.sources.stored_table import StoredTable
 
-_MAX_PARTS = 64
+_PARTS_PER_FOLD = 16
 
 
 def for_each_delivery(
@@ -31,20 +31,27 @@ class Ledger:
     """A stored table into which deliveries are merged at the cost of their own size.
 
     Each delivery is appended, and ``fold`` merges the rows on reading. It must accept its own
-    output among its input, because the parts are folded into one whenever they grow many.
+    output among its input, because parts are folded as they grow many: 16 deliveries into one part,
+    16 such parts into one, and so on. A row is therefore rewritten only a few times in its life.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self._table = StoredTable(spark, folder, schema)
         self._fold = fold
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if self._table.n_parts() < _MAX_PARTS:
-            self._table.append(rows, batch_id)
-        else:
-            self._table.replace(self._fold(self.unfolded().unionByName(rows)), batch_id)
+        n_due, write_no = 0, self._table.n_writes() + 1
+        while write_no % _PARTS_PER_FOLD == 0:
+            n_due, write_no = n_due + _PARTS_PER_FOLD - 1, write_no // _PARTS_PER_FOLD
+        if n_due:
+            rows = self._fold(self._table.read(n_due).unionByName(self._table.fit(rows)))
+        self._table.replace(rows, batch_id, newest_parts=n_due)
 
     def replace(self, rows: DataFrame) -> None:
         self._table.replace(rows)

@@ -1,20 +1,17 @@
 """Watching a folder for manifests, and packing each exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blobpack import storage
-from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal
 from blobpack.plans.pack import split_unreadable
 from blobpack.session import qualify
 from blobpack.sources import runs
-from blobpack.sources.manifests import entry_lines
+from blobpack.sources.manifests import entry_lines, number_within_manifests, pin_lines
 from blobpack.sources.shards import write_shards
-from blobpack.sources.stored_table import StoredTable
 from blobpack.sources.stores import LIVE, Store
-from blobpack.streaming.deliveries import for_each_delivery
+from blobpack.streaming.deliveries import Ledger, for_each_delivery
 
 _QUARANTINE = "path string, seq long, uri string, record_key string, reason string"
 
@@ -37,21 +34,22 @@ def watch_manifests(
     def pack_delivery(lines: DataFrame, batch_id: int) -> None:
         run = _run_of_delivery(base, batch_id)
         if not runs.is_finished(run):
-            ordered = lines.withColumn("line_id", F.monotonically_increasing_id())
-            entries = number_within(ordered, ["path"], ["split_start", "line_id"])
+            entries = number_within_manifests(pin_lines(lines)).withColumnRenamed("entry_no", "seq")
             readable, bad = split_unreadable(deal(entries, num_shards), store)
             write_shards(readable, run, store)
-            quarantine(spark, base).append(bad, batch_id)
+            quarantine(spark, base).add(bad, batch_id)
             runs.mark_finished(run)
         runs.point_at_newest(base)
 
-    arrivals = entry_lines(spark.readStream.text(storage.for_spark(inbox)))
+    # By default Spark would skip a manifest that was written a week before it is moved here.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    arrivals = entry_lines(reader.text(storage.for_spark(inbox)))
     return for_each_delivery(arrivals, pack_delivery, base, every)
 
 
-def quarantine(spark: SparkSession, base: str) -> StoredTable:
+def quarantine(spark: SparkSession, base: str) -> Ledger:
     """The entries that were not packed, each with its manifest's path and its number there."""
-    return StoredTable(spark, storage.join(base, "_reports", "quarantine"), _QUARANTINE)
+    return Ledger(spark, storage.join(base, "_reports", "quarantine"), _QUARANTINE)
 
 
 def _run_of_delivery(base: str, batch_id: int) -> str:

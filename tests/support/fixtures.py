@@ -54,6 +54,9 @@ def spark() -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "5",
+            "spark.driver.memory": "4g",
+            # Tiny jobs end before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         }
     )
     started.sparkContext.setLogLevel("OFF")

@@ -33,7 +33,8 @@ def test_housekeeping_works_on_runs_as_they_lie_on_storage(spark, tmp_path):
     days = [RUN_TIME + timedelta(days=day) for day in (0, 28, 29)]
     newer = pack_files(numbered(spark, "bc"), store, 2, base, days[1])
     older = pack_files(numbered(spark, "ab"), store, 1, base, days[0])
-    unfinished = pack_resumable(numbered(spark, "ab"), store, 2, base, days[2], stop_before_shard=1)
+    entries = table(spark, "manifest_lines", [(1, 0, "a"), (1, 2, "b")])
+    unfinished = pack_resumable(entries, store, 2, base, days[2], stop_before_shard=1)
 
     bases = spark.createDataFrame([(base,), (base + "/",), (f"{tmp_path}/bare",)], ["base_path"])
     archive = scan_bases(bases)

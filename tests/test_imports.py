@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from blobpack.plans import imports
-from blobpack.sources.sequencefile_source import inspect_bodies
+from blobpack.sources.inspection import inspect_bodies
 from tests.support import awkward, shards
 from tests.support.compare import assert_rows, rows_of
 from tests.support.inputs import table

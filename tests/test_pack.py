@@ -90,7 +90,8 @@ def test_no_payload_is_shuffled(spark):
     records = deal(numbered(spark, "abc"), 2)
     plan = plan_of(LIVE.load(records, lambda rows: sort_shards(route_shards(rows, 2))))
     assert plan.count("Exchange") == 1
-    assert plan.index("MapInArrow") < plan.index("Sort") < plan.index("Exchange")
+    assert plan.index("location") < plan.index("Sort") < plan.index("Exchange")
+    assert "content" not in plan
 
 
 def test_one_key_in_one_shard_is_still_written_by_all_tasks(spark, tmp_path):

@@ -13,10 +13,10 @@ CONTENTS = {f"files/{n:02d}": bytes([n]) for n in range(24)}
 
 @pytest.fixture
 def resume(spark, tmp_path):
-    entries = numbered(spark, [str(tmp_path / name) for name in CONTENTS])
-
-    def call(base="base", run_time=RUN_TIME, num_shards=8, **options):
-        return pack_resumable(entries, LIVE, num_shards, str(tmp_path / base), run_time, **options)
+    def call(base="base", run_time=RUN_TIME, num_shards=8, names=CONTENTS, **options):
+        entries = numbered(spark, [str(tmp_path / name) for name in names])
+        arguments = entries, LIVE, num_shards, str(tmp_path / base), run_time
+        return pack_resumable(*arguments, order_by=["seq"], **options)
 
     return call
 
@@ -50,6 +50,17 @@ def test_a_run_that_failed_in_mid_shard_leaves_no_half_file(spark, tmp_path, res
     assert len(list(Path(run).iterdir())) == len(list(Path(unbroken).iterdir()))
 
 
+def test_a_run_goes_on_with_the_entries_that_it_began_with(tmp_path, resume):
+    first, *others = CONTENTS
+    write_files(tmp_path, {name: CONTENTS[name] for name in others})
+    unbroken = resume(base="other", skip_unreadable=True)
+    resume(skip_unreadable=True, stop_before_shard=3)
+
+    write_files(tmp_path, {first: b"uploaded meanwhile", "files/new": b"listed meanwhile"})
+    run = resume(skip_unreadable=True, names=["files/new", *CONTENTS])
+    assert shard_contents(run) == shard_contents(unbroken)
+
+
 def test_a_restart_after_success_changes_nothing(tmp_path, resume):
     write_files(tmp_path, CONTENTS)
     resume()

@@ -1,6 +1,8 @@
 import io
 import random
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 
 from blobpack.operators.sharding import spread_sorted
 from blobpack.sources import framing
+from blobpack.sources.inspection import inspect_files
 from blobpack.sources.sequencefile_sink import export_sequencefiles, write_sequencefiles
-from blobpack.sources.sequencefile_source import inspect_files
 from blobpack.sources.shards import list_shards, read_shards
 from tests.support import awkward, shards
 from tests.support.compare import assert_rows, plan_of, rows_of
@@ -31,12 +33,22 @@ def in_file_order(records):
     return [(row.record_key, row.content) for row in records.orderBy("pos").collect()]
 
 
+def columns_of(pairs):
+    return [pa.array([pair[i] for pair in pairs], pa.binary()) for i in (0, 1)]
+
+
+@given(PAIRS)
+def test_records_are_encoded_as_the_model_encodes_them(pairs):
+    sliced = (column[1:] for column in columns_of([("left out", b"x"), *pairs]))
+    (encoded,) = framing.encode_records(*sliced, [0, len(pairs)])
+    assert bytes(encoded) == b"".join(shards.record(*pair) for pair in pairs)
+
+
 @given(st.lists(PAIRS, max_size=4), st.booleans(), st.integers(1, 300))
 def test_splits_of_any_size_cover_each_record_once(stretches, compressed, split):
-    encode = framing.encode_block if compressed else framing.encode_records
-    body = framing.encode_header(shards.SYNC, compressed)
-    for pairs in stretches:
-        body += shards.MARKER + encode([k.encode() for k, _ in pairs], [v for _, v in pairs])
+    encode = framing.encode_blocks if compressed else framing.encode_records
+    encoded = encode(*columns_of(sum(stretches, [])), [0, *accumulate(map(len, stretches))])
+    body = shards.MARKER.join([framing.encode_header(shards.SYNC, compressed), *encoded])
     starts = range(0, len(body), split)
     walks = (framing.Walk(io.BytesIO(body), len(body), start, start + split) for start in starts)
     assert [record[2:] for walk in walks for record in walk] == sum(stretches, [])
