@@ -23,6 +23,11 @@ def text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
+def is_among(expression: str, values: Iterable[int]) -> Column:
+    """Like ``isin``, and likewise built in one call. There must be at least one value."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, values))})")
+
+
 def last_not_above(ascending: Sequence[str], text: ColumnOrName) -> Column:
     """The index of the last of the texts that is not above ``text``, or -1, by binary search."""
     values, text = text_array(ascending), as_column(text)

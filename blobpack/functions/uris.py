@@ -9,13 +9,14 @@ DEFAULT_STORE = "default"
 STORE_PATTERN = r"^[A-Za-z0-9]+://[^/]*"
 
 
-def _store_prefix(uri: ColumnOrName) -> Column:
+def store_prefix(uri: ColumnOrName) -> Column:
+    """The leading ``scheme://authority`` as written; empty if there is none."""
     return F.regexp_extract(uri, STORE_PATTERN, 0)
 
 
 def store_of(uri: ColumnOrName = "uri") -> Column:
-    """The leading ``scheme://authority`` as written, or ``default``."""
-    return F.coalesce(F.nullif(_store_prefix(uri), F.lit("")), F.lit(DEFAULT_STORE))
+    """The ``store_prefix``, or ``default``."""
+    return F.coalesce(F.nullif(store_prefix(uri), F.lit("")), F.lit(DEFAULT_STORE))
 
 
 def name_of(path: ColumnOrName) -> Column:
@@ -35,7 +36,7 @@ def folders_of(uri: ColumnOrName) -> Column:
         F.slice(parts, 1, F.size(parts) - 1),
         lambda _, depth: F.concat(F.array_join(F.slice(parts, 1, depth + 1), "/"), F.lit("/")),
     )
-    return F.filter(prefixes, lambda prefix: F.length(prefix) > F.length(_store_prefix(uri)))
+    return F.filter(prefixes, lambda prefix: F.length(prefix) > F.length(store_prefix(uri)))
 
 
 def is_hidden(path: ColumnOrName) -> Column:
@@ -64,10 +65,21 @@ def name_digest(text: ColumnOrName) -> Column:
 
 def store_folder(store: ColumnOrName) -> Column:
     """A folder name that shows a store's name and that no other store has."""
-    label = F.left(F.regexp_replace(store, r"\W+", "-"), F.lit(48))
+    label = F.left(F.translate(store, ":\0/", "--"), F.lit(48))
     return F.concat(label, F.lit("~"), name_digest(store))
 
 
+def harmless_folder(folder: ColumnOrName) -> Column:
+    """A folder's path, between slashes, changed so that it is legal anywhere and climbs nowhere."""
+    folder = F.translate(F.btrim(folder, F.lit("/")), ":\0", "--")
+    shortened = F.concat(F.left(folder, F.lit(40)), F.lit("~"), name_digest(folder))
+    path = F.concat(F.lit("/"), F.when(F.octet_length(folder) > 240, shortened).otherwise(folder))
+    # A run of slashes takes two passes, since matches do not overlap.
+    for unsafe, safe in [("/.", "/-."), ("//", "/-/"), ("//", "/-/")]:
+        path = F.replace(path, F.lit(unsafe), F.lit(safe))
+    return F.concat(F.rtrim(path, F.lit("/")), F.lit("/"))
+
+
 def legal_name(name: ColumnOrName) -> Column:
     """The name itself if a file in a folder can have it, else its digest."""
     name = as_column(name)

@@ -1,61 +1,61 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blobpack.functions import long_array
 from blobpack.operators.numbering import with_preceding
-from blobpack.session import broadcast_bytes, checkpoint, hot_rows, parallelism
-
-# A key at the threshold is expected this often in the sample that looks for hot keys.
-_SAMPLED_PER_HOT_KEY = 50
-
-
-def row_hash(rows: DataFrame) -> Column:
-    """A hash of all but the payloads. Unlike a random salt, it is the same in a retried task."""
-    return F.xxhash64(*(name for name, kind in rows.dtypes if kind != "binary"))
+from blobpack.operators.skew import HotKeys, row_hash
+from blobpack.session import broadcast_bytes, checkpoint, parallelism
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Equi-join, spreading each hot key of ``rows`` over several tasks.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the ``table`` rows of hot
-    keys are replicated. The sample that finds those keys bears on speed, never on the result, and
-    is not needed where the table is so small that Spark broadcasts it.
+    Only the ``table`` rows of hot keys are replicated. A table that is small enough for Spark to
+    broadcast needs no salt at all.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        hot: The hot keys, if they have been found already.
+        fan_out: How many partners a row can have. Tasks are then sized by the join's output, where
+            Spark would size them by its input.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    salts = {} if spark_broadcasts(table) else _salts_by_key_hash(rows, on)
-    if not salts:
-        return rows.join(table, list(on), how)
-    key_hash = F.xxhash64(*on)
-    by_hash = F.map_from_arrays(long_array(salts), long_array(salts.values()))
-    n_salts = F.when(key_hash.isin(list(salts)), by_hash[key_hash]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(row_hash(rows), n_salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_by_key_hash(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Estimate over how many tasks to spread each hot key. No more keys than tasks can be hot."""
-    threshold, tasks = hot_rows(rows.sparkSession), parallelism(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-    per_salt = threshold * fraction
-    hottest = (
-        rows.select(*on)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*on))
-        .count()
-        .where(F.col("count") > per_salt)
-        .orderBy(F.desc("count"))
-        .take(tasks)
-    )
-    return {key_hash: min(4 * tasks, math.ceil(count / per_salt)) for key_hash, count in hottest}
+    tasks, keys = parallelism(rows.sparkSession), list(on)
+    if spark_broadcasts(table):
+        spread = rows.repartition(tasks, row_hash(rows)) if fan_out > 1 else rows
+        return spread.join(F.broadcast(table), keys, how)
+
+    hot = HotKeys.find(rows, on, fan_out) if hot is None else hot
+    if hot:
+        rows, table, keys = hot.salt(rows, "_salt"), hot.replicate(table, "_salt"), [*on, "_salt"]
+    if fan_out > 1:
+        rows = rows.repartition(tasks, *keys).hint("merge")
+    return rows.join(table, keys, how).drop("_salt")
+
+
+def join_in_place(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``salted_join`` for rows with payloads, for which it pays to measure the table first.
+
+    If the table fits a broadcast, the payloads stay where they are.
+    """
+    pinned = checkpoint(table)
+    if fits_broadcast(pinned):
+        return rows.join(F.broadcast(pinned), list(on), how)
+    return salted_join(rows, pinned, on, how)
 
 
 def spark_broadcasts(rows: DataFrame) -> bool:

@@ -47,7 +47,7 @@ def best_copy(*columns: str) -> Column:
 def newest_copies(records: DataFrame, runs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The place of the best copy of each ``uri``, overall or ``per`` columns of the runs.
 
-    The choice is made on keys alone, so superseded payloads are never moved.
+    The choice is made on keys alone, without reading any payload.
     """
     usable = usable_runs(runs).select("run_id", "run_time", *per)
     return (

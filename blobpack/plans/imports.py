@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions.uris import folder_of
-from blobpack.operators.joins import row_hash
 from blobpack.operators.sharding import spread_sorted
+from blobpack.operators.skew import row_hash
 from blobpack.plans.archive import record_uri
 from blobpack.session import qualify
 from blobpack.sources.files import fetch_ranges, stat_files, written_files
@@ -48,8 +48,7 @@ def salvage(inspection: Inspection, folder: str) -> DataFrame:
     """
     mirror = _new_mirror(inspection, folder)
     target = mirror.locate("file_path")
-    recovered = spread_sorted(inspection.records(DAMAGED), ["file_path", "pos"])
-    write_sequencefiles(recovered, target, mirror.root)
+    write_sequencefiles(inspection.records(DAMAGED), target, mirror.root)
 
     damaged = F.col("status") == DAMAGED
     reports = inspection.reports.withColumn("salvaged_to", F.when(damaged, target))

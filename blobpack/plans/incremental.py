@@ -1,13 +1,11 @@
 """Keeping the archive current without packing everything again."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blobpack.functions.payloads import fingerprint
-from blobpack.functions.uris import in_folder
 from blobpack.operators.joins import salted_join
 from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import deal, parse_keys, shard_count
@@ -15,11 +13,9 @@ from blobpack.plans.archive import PLACE, in_finished_runs, record_uri
 from blobpack.plans.changes import is_delete, is_effective, last_changes
 from blobpack.plans.pack import PackedRun
 from blobpack.session import checkpoint, qualify
-from blobpack.sources.files import fetch_ranges
 from blobpack.sources.runs import new_run, write_report
-from blobpack.sources.sequencefile_source import locate_records
-from blobpack.sources.shards import list_shards, write_shards
-from blobpack.sources.stores import Arrangement, BlobTable, PayloadSource
+from blobpack.sources.shards import PatchedRun, locate_shard_records, write_shards
+from blobpack.sources.stores import BlobTable
 
 
 def unarchived_files(
@@ -74,16 +70,13 @@ def merge_changes(
 
     A delete removes a uri's records and an upload replaces their payload. New uris are dealt on
     from where the source run's dealing stopped. The report gives the ``origin`` of each key that
-    was ``replaced``, ``added`` or ``deleted``.
-
-    The merge is worked out on keys and byte offsets. The payloads that stay are then copied from
-    the old shards to the new ones in order, and are never shuffled.
+    was ``replaced``, ``added`` or ``deleted``. Only the new payloads are shuffled.
     """
     spark = changes.sparkSession
     source_run = qualify(spark, source_run)
-    packed = checkpoint(parse_keys(locate_records(list_shards(spark, source_run))))
+    packed = parse_keys(locate_shard_records(spark, source_run))
     last = checkpoint(last_changes(changes.where(is_effective()), "change_type", "content"))
-    uploads = last.where(~is_delete()).select("uri", F.col("content").alias("upload"))
+    uploads = last.where(~is_delete()).select("uri", F.col("content").alias("patch"))
 
     origin = F.when(is_delete(), "deleted").otherwise("replaced").alias("origin")
     touched = salted_join(packed, last.select("uri", origin), ["uri"])
@@ -96,19 +89,5 @@ def merge_changes(
         kept = salted_join(packed, last.select("uri"), ["uri"], "left_anti")
         renewed = salted_join(merged, uploads, ["uri"])
         records = kept.unionByName(renewed, allowMissingColumns=True)
-        write_shards(records, run, _PatchedRun(source_run), even_shards=shard_count(num_shards))
+        write_shards(records, run, PatchedRun(source_run), even_shards=shard_count(num_shards))
     return PackedRun(run, merged.select(added.columns))
-
-
-@dataclass(frozen=True)
-class _PatchedRun(PayloadSource):
-    """Gives a record its ``upload``, or else the payload that lies at its place in a run."""
-
-    run: str
-
-    def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
-        place = ["file_name", "payload_offset", "n_bytes"]
-        arranged = arrange(entries).select("shard", "record_key", "upload", *place)
-        old_shard = F.when(F.col("upload").isNull(), in_folder(F.lit(self.run), "file_name"))
-        fetched = fetch_ranges(arranged, old_shard, "payload_offset", "n_bytes")
-        return fetched.withColumn("content", F.coalesce("upload", "content"))

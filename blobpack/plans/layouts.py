@@ -20,7 +20,7 @@ from blobpack.session import checkpoint, qualify
 from blobpack.sources import runs
 from blobpack.sources.sequencefile_source import read_sequencefiles
 from blobpack.sources.shards import list_shards, write_runs, write_shards
-from blobpack.sources.stores import BlobTable, Store
+from blobpack.sources.stores import BlobTable, PayloadSource, Store
 
 KEY_RANGES = "key_ranges"
 
@@ -62,18 +62,18 @@ def pack_size_capped(entries: DataFrame, store: Store, cap: int, folder: str) ->
 
 def pack_sorted_ranges(
     files: DataFrame,
-    store: Store | None,
+    source: PayloadSource,
     max_shards: int,
     base: str,
     run_time: datetime | None = None,
 ) -> str:
     """Pack distinct uris, untagged, into equally long key ranges. Returns the run's path.
 
-    Without a ``store`` the rows bring their ``content``, which is then shuffled once: a file's
-    shard follows from its uri and the borders alone. The run's ``key_ranges`` report gives each
-    shard's first and last key, for ``find_in_ranges``.
+    A file's shard follows from its uri and the borders alone, so rows that bring their
+    ``OWN_CONTENT`` are shuffled just once. The run's ``key_ranges`` report gives each shard's first
+    and last key, for ``find_in_ranges``.
     """
-    ranked = number_rows(files.select("uri"), ["uri"])
+    ranked = number_rows(checkpoint(files.select("uri")), ["uri"])
     n_files = max(ranked.count(), 1)
     num_shards = min(shard_count(max_shards), n_files)
     shard = F.expr(f"seq * {num_shards} div {n_files}").cast("int").alias("shard")
@@ -88,7 +88,7 @@ def pack_sorted_ranges(
         records = files.withColumns(
             {"shard": last_not_above(first_keys, "uri"), "record_key": F.col("uri")}
         )
-        write_shards(records, run, store, even_shards=num_shards)
+        write_shards(records, run, source, even_shards=num_shards)
     return run
 
 

@@ -23,6 +23,8 @@ from blobpack.sources.stores import LIVE, FileStore, Store
 
 INVALID, EXISTS, NO_INPUT, UNREADABLE, DONE = "invalid", "exists", "no_input", "unreadable", "done"
 
+_PIECE_ENTRIES = 1000
+
 
 def is_valid() -> Column:
     """Whether a request has inputs, a base, a shard count and a count that is not negative."""
@@ -94,7 +96,7 @@ def request_entries(reads: DataFrame, manifests: DataFrame) -> DataFrame:
     that neither it nor one that many requests read lands on a single task. Further columns of
     ``reads`` are passed on.
     """
-    length = hot_rows(reads.sparkSession)
+    length = min(_PIECE_ENTRIES, hot_rows(reads.sparkSession))
     placed = running_total(
         reads.where(F.col("n_entries") > 0),
         name="seq",
@@ -106,7 +108,7 @@ def request_entries(reads: DataFrame, manifests: DataFrame) -> DataFrame:
     pieces = placed.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
     entries = body_entries(manifests).withColumn("piece", F.expr(f"entry_no div {length}"))
     return (
-        salted_join(pieces, entries, ["manifest_path", "piece"])
+        salted_join(pieces, entries, ["manifest_path", "piece"], fan_out=length)
         .withColumn("seq", F.col("seq") + F.col("entry_no"))
         .drop("input_no", "n_entries", "piece", "entry_no")
     )

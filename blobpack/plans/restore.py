@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.functions.payloads import payload_summary
 from blobpack.functions.uris import names_a_file
-from blobpack.operators.joins import asof_join, salted_join
+from blobpack.operators.joins import asof_join, join_in_place, salted_join
 from blobpack.plans.archive import (
     PLACE,
     best_copy,
@@ -71,7 +71,7 @@ def export_current_runs(
         pointers.join(known, ["base_path", "run_path"], "left").withColumn("problem", problem)
     )
     followed = judged.where(F.col("problem").isNull()).select("run_id", "base_path")
-    current = salted_join(records.select(*PLACE, record_uri(), "content"), followed, ["run_id"])
+    current = join_in_place(records.select(*PLACE, record_uri(), "content"), followed, ["run_id"])
 
     exported_files(spark, folder).replace(current)
     unfollowed_pointers(spark, folder).replace(judged.where(F.col("problem").isNotNull()))

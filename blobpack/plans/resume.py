@@ -1,22 +1,25 @@
 """A packing run that can be stopped at any moment and started again."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blobpack import storage
+from blobpack.functions import is_among
 from blobpack.functions.keys import file_name_shard
 from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import deal, shard_count
 from blobpack.plans.entries import LISTING_ORDER
-from blobpack.session import qualify
+from blobpack.session import parallelism, qualify
 from blobpack.sources import runs
 from blobpack.sources.shards import list_shards, write_shards
 from blobpack.sources.stored_table import StoredTable
 from blobpack.sources.stores import Store
 
+_log = logging.getLogger(__name__)
+
 
 def pack_resumable(
     entries: DataFrame,
@@ -55,12 +58,15 @@ def pack_resumable(
             wanted = store.readable(listed) if skip_unreadable else listed
             numbered.replace(number_rows(wanted, order_by))
 
-        stop = num_shards if stop_before_shard is None else stop_before_shard
-        due = deal(numbered.read(), num_shards).where(F.col("shard") < stop)
-        complete = list_shards(spark, run).select(file_name_shard().alias("shard"))
-        # The broadcast holds at most one number per shard.
-        lacking = due.join(F.broadcast(complete), "shard", "left_anti")
-        write_shards(lacking, run, store, even_shards=num_shards)
+        stop = num_shards if stop_before_shard is None else min(stop_before_shard, num_shards)
+        complete = list_shards(spark, run).select(file_name_shard()).collect()
+        lacking = set(range(stop)) - {shard for (shard,) in complete}
+        _log.info("%s has %d shards; writing up to %d more", run, len(complete), len(lacking))
+        if lacking:
+            due = deal(numbered.read(), num_shards).where(is_among("shard", lacking))
+            # A few last shards are better shared by all tasks than given to one each.
+            even_shards = num_shards if 2 * len(lacking) >= parallelism(spark) else None
+            write_shards(due, run, store, even_shards=even_shards)
         if stop < num_shards:
             return run
         runs.mark_finished(run)

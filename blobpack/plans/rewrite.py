@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.functions.payloads import payload_size
 from blobpack.functions.uris import in_folder, legal_name
-from blobpack.operators.joins import broadcast_if_small, salted_join
+from blobpack.operators.joins import hint_by_size, join_in_place, salted_join
 from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal, spread_sorted
 from blobpack.plans.archive import PLACE, newest_copies, record_uri, usable_runs, with_payloads
@@ -76,7 +76,7 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
     file, removed = ["run_id", "file_name"], F.col("withdrawn").isNotNull()
     marked = checkpoint(
         salted_join(
-            records.select(*PLACE, "record_key", record_uri(), payload_size().alias("n_bytes")),
+            records.select(*PLACE, record_uri(), payload_size().alias("n_bytes")),
             withdrawn.select("uri", F.lit(True).alias("withdrawn")).distinct(),
             ["uri"],
             "left",
@@ -92,9 +92,9 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
         )
         .where(F.col("n_removed") > 0)
     )
-    left = salted_join(marked.where(~removed), affected.select(file), file, "left_semi")
-    loaded = with_payloads(broadcast_if_small(left.select(*PLACE, "record_key")), records)
+    in_affected = join_in_place(records, affected.select(file), file, "left_semi")
+    left = in_affected.join(hint_by_size(marked.where(removed).select(PLACE)), PLACE, "left_anti")
     path = in_folder(in_folder(F.lit(folder), "run_id"), legal_name("file_name"))
-    write_sequencefiles(spread_sorted(loaded, PLACE), path, folder)
+    write_sequencefiles(spread_sorted(left, PLACE), path, folder)
     mark_finished(folder)
     return affected

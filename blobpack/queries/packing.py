@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blobpack.functions.keys import file_name_shard
 from blobpack.functions.payloads import payload_summary
-from blobpack.plans import incremental, layouts, pack
+from blobpack.plans import incremental, layouts, pack, quarantine
 from blobpack.plans.archive import record_uri
 from blobpack.plans.audit import summarize_shards
 from blobpack.plans.entries import LISTING_ORDER, listed_entries
@@ -24,7 +24,7 @@ from blobpack.session import work_folder
 from blobpack.sources.runs import read_current
 from blobpack.sources.sequencefile_sink import export_sequencefiles
 from blobpack.sources.shards import read_shards
-from blobpack.sources.stores import BlobTable
+from blobpack.sources.stores import OWN_CONTENT, BlobTable
 from blobpack.sources.tables import read_table, read_tables
 
 TAGGED_SHARDS = 16
@@ -70,18 +70,22 @@ def pack_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack what can be read from dirty manifests, and show where every entry ended up."""
     entries, store = _entries_and_store(spark, sf_dir)
     base = work_folder(spark, "quarantined")
-    run = pack.pack_with_quarantine(entries, store, NUM_SHARDS, base)
-    packed = read_current(spark, base).select(
+    return describe_outcomes(quarantine.pack_with_quarantine(entries, store, NUM_SHARDS, base))
+
+
+def describe_outcomes(run: pack.PackedRun) -> DataFrame:
+    """Every entry of a run, read back from its shards or from its quarantine."""
+    packed = read_shards(run.report.sparkSession, run.path).select(
         F.lit("packed").alias("outcome"), "record_key", "file_name", "pos", *payload_summary()
     )
     set_aside = run.report.select(F.col("reason").alias("outcome"), "record_key", *LISTING_ORDER)
     return packed.unionByName(set_aside, allowMissingColumns=True)
 
 
-PACK_WITH_QUARANTINE_SQL = f"""
-WITH {ENTRIES}, dealt AS (
-  SELECT entries.*, seq % 32 AS shard, content, blobs.uri IS NOT NULL AS found
-  FROM entries LEFT JOIN blobs ON entries.uri = blobs.uri
+# What describe_outcomes shows, if the entries were packed from the table ``store``.
+OUTCOMES = f"""{ENTRIES}, dealt AS (
+  SELECT entries.*, seq % 32 AS shard, content, store.uri IS NOT NULL AS found
+  FROM entries LEFT JOIN store ON entries.uri = store.uri
 )
 SELECT 'packed' AS outcome, {KEY} AS record_key, {FILE_NAME} AS file_name,
        row_number() OVER (PARTITION BY shard ORDER BY {KEY}) - 1 AS pos, {PAYLOAD}
@@ -91,6 +95,8 @@ SELECT if(found, 'unreadable', 'missing') AS outcome, {KEY} AS record_key, manif
 FROM dealt WHERE content IS NULL
 """
 
+PACK_WITH_QUARANTINE_SQL = f"WITH store AS (SELECT * FROM blobs), {OUTCOMES}"
+
 
 def pack_counter_per_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack with the dealing begun anew in each manifest, and sum up each file."""
@@ -143,7 +149,7 @@ def pack_byte_balanced(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pack_sorted_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all readable files into shards that cover disjoint ranges of uris."""
     blobs, base = _readable_blobs(spark, sf_dir), work_folder(spark, "sorted-ranges")
-    layouts.pack_sorted_ranges(blobs, None, NUM_SHARDS, base)
+    layouts.pack_sorted_ranges(blobs, OWN_CONTENT, NUM_SHARDS, base)
     records = read_current(spark, base)
     return records.select("record_key", file_name_shard().alias("shard"), "pos", *payload_summary())
 
@@ -191,8 +197,8 @@ FROM due
 
 def archive_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the store, then merge its change feed into that run; no record changes its shard."""
-    blobs, base = _readable_blobs(spark, sf_dir), work_folder(spark, "upserted")
-    first = pack.pack_files(blobs, BlobTable(blobs), NUM_SHARDS, base)
+    store, base = BlobTable(read_table(spark, sf_dir, "blobs")), work_folder(spark, "upserted")
+    first = pack.pack_files(store.files(), store, NUM_SHARDS, base)
     changes = read_table(spark, sf_dir, "blob_changes")
     run = incremental.merge_changes(first, changes, NUM_SHARDS, base)
     origin = F.coalesce("origin", F.lit("kept")).alias("origin")

@@ -21,7 +21,7 @@ BYTE_LIMIT_DIVISOR = 50
 def manifest_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write manifests that list every readable file, store by store, and read their lines back."""
     folder = work_folder(spark, "manifests")
-    files = read_table(spark, sf_dir, "blobs").where(F.col("content").isNotNull())
+    files = BlobTable(read_table(spark, sf_dir, "blobs")).files()
     written = write_manifests(files, folder, MANIFEST_LINES)
     return (
         read_manifests(spark, folder)

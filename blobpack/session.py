@@ -17,6 +17,7 @@ HOT_ROWS = "spark.blobpack.hotRows"
 SPLIT_BYTES = "spark.blobpack.splitBytes"
 BROADCAST_BYTES = "spark.blobpack.broadcastBytes"
 IO_THREADS = "spark.blobpack.ioThreads"
+FILE_TASKS = "spark.blobpack.fileTasks"
 
 SCHEME_PATTERN = r"^[A-Za-z0-9+.-]+:/"
 
@@ -30,6 +31,7 @@ def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
         "spark.app.name": "blobpack",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -65,12 +67,14 @@ def io_threads(spark: SparkSession) -> int:
     return int(spark.conf.get(IO_THREADS, "1" if _is_local(spark) else "8"))
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """Tasks for a stage that works on files, whose cost Spark cannot tell from its small rows."""
-    cores = spark.sparkContext.defaultParallelism
-    if _is_local(spark):
-        return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    at_least = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(FILE_TASKS, str(max(cores(spark), at_least))))
 
 
 def default_location(spark: SparkSession) -> tuple[str, str]:

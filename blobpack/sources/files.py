@@ -4,6 +4,7 @@ Spark's ``binaryFile`` source is no substitute. It drops empty and hidden files,
 patterns, and needs the whole list of paths in one process.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import partial, reduce
@@ -25,8 +26,8 @@ from blobpack.sources.tasks import (
 )
 
 _LISTING = "path string, file_bytes long, is_folder boolean"
-# A task hands unopened folders back for redistribution once it has listed this many.
-_FOLDERS_PER_VISIT = 1000
+# A task hands unopened folders back for redistribution once it has listed this many names.
+_NAMES_PER_VISIT = 20_000
 
 
 def stat_files(rows: DataFrame, path: ColumnOrName) -> DataFrame:
@@ -89,7 +90,7 @@ def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
     snapshot.
     """
     tasks = parallelism(folders.sparkSession)
-    visit = partial(_visit, _FOLDERS_PER_VISIT if recursive else 1)
+    visit = partial(_visit, _NAMES_PER_VISIT if recursive else 0)
     levels = []
     while True:
         found = checkpoint(flat_map_files(folders.repartition(tasks), visit, ["path"], _LISTING))
@@ -102,7 +103,7 @@ def list_files(folders: DataFrame, recursive: bool = False) -> DataFrame:
 def list_folders(folders: DataFrame) -> DataFrame:
     """Replace each row's folder ``path`` by the ``path`` of each folder directly in it."""
     spread = folders.repartition(parallelism(folders.sparkSession))
-    found = flat_map_files(spread, partial(_visit, 1), ["path"], _LISTING)
+    found = flat_map_files(spread, partial(_visit, 0), ["path"], _LISTING)
     return found.where("is_folder").select(*folders.columns)
 
 
@@ -149,13 +150,12 @@ def _write(write: Callable[[str, bytes], None], path: str, content: bytes) -> tu
     return (path,)
 
 
-def _visit(max_folders: int, root: str) -> Iterator[tuple[str, int | None, bool]]:
-    """Yield the files of up to ``max_folders`` folders of a tree, then its unopened folders."""
-    unopened = [root]
-    for _ in range(max_folders):
-        if not unopened:
-            break
-        for location, size in storage.stream_folder(unopened.pop()):
+def _visit(max_names: int, root: str) -> Iterator[tuple[str, int | None, bool]]:
+    """Yield the files of a tree's folders until past ``max_names``, then the other folders."""
+    unopened, n_names = deque([root]), 0
+    while unopened and n_names <= max_names:
+        for location, size in storage.stream_folder(unopened.popleft()):
+            n_names += 1
             if size is None:
                 unopened.append(location)
             else:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blobpack.operators.sharding import spread_sorted
 from blobpack.sources.splits import (
     Cutting,
     body_splits,
@@ -31,7 +32,10 @@ class Inspection:
     _splits_with_status: Callable[[str], DataFrame]
 
     def records(self, status: str = INTACT) -> DataFrame:
-        """``pos, record_key, content`` of the sound records in the files of one status."""
+        """``pos, record_key, content`` of the sound records in the files of one status.
+
+        Each file's records are consecutive and in order, partition after partition.
+        """
         return split_records(self._splits_with_status(status), strict=status == INTACT)
 
     def offsets(self) -> DataFrame:
@@ -56,7 +60,8 @@ def inspect_files(files: DataFrame) -> Inspection:
     lost_in_file = F.sum("tally.lost_bytes").over(Window.partitionBy("path"))
 
     def splits_with_status(status: str) -> DataFrame:
-        return _choose(splits, lost_in_file, status).repartition(cutting.tasks)
+        chosen = _choose(splits, lost_in_file, status)
+        return spread_sorted(chosen, ["path", "split.start"], cutting.tasks)
 
     return Inspection(_judged(totals), splits_with_status)
 

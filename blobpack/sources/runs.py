@@ -5,6 +5,7 @@
     <base>/IToSeq.outputlocation                 the run's path, replaced after that
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -29,6 +30,8 @@ POINTER = "IToSeq.outputlocation"
 _REPORTS = "_reports"
 _SECOND = timedelta(seconds=1)
 
+_log = logging.getLogger(__name__)
+
 
 def run_name(run_time: datetime) -> str:
     """The folder name of a run. A time without a zone is taken as UTC."""
@@ -45,12 +48,14 @@ def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) ->
     """
     base = qualify(spark, base)
     run = claim_next_run(base) if run_time is None else claim_run(base, run_time)
+    _log.info("writing run %s", run)
     yield run
     mark_finished(run)
     if run_time is None:
         point_at_newest(base)
     else:
         point_at(run)
+    _log.info("published run %s", run)
 
 
 def claim_run(base: str, run_time: datetime) -> str:

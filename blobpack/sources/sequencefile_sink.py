@@ -2,28 +2,30 @@
 
 A task writes to a scratch folder and gives a file its name only when it is complete, so lost and
 repeated tasks leave no partial file behind. A file whose rows span several tasks is written in
-segments, which are then joined by a plain byte copy: fetching, sorting and compressing even a
-single huge file is spread over the whole cluster.
+segments that are then joined, so fetching, sorting and compressing even a single huge file is
+spread over the whole cluster.
 """
 
 import hashlib
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobpack import storage
-from blobpack.session import parallelism, qualify, ship_library
+from blobpack.session import qualify, ship_library
 from blobpack.sources import framing
 from blobpack.sources.files import fetch_step
-from blobpack.sources.tasks import Step, execute, map_files
+from blobpack.sources.segments import join_segments, publish_drafts
+from blobpack.sources.tasks import Step
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -31,6 +33,8 @@ SUCCESS_MARKER = "_SUCCESS"
 _SYNC_INTERVAL = 100_000
 _COMPRESSED_BLOCK = 1_000_000
 
+_SEGMENT = pa.schema(dict.fromkeys(["path", "header", "draft"], pa.string()))
+
 
 def write_sequencefiles(
     records: DataFrame,
@@ -57,19 +61,15 @@ def write_sequencefiles(
     rows = records.select(path.alias("path"), key, *payload)
     with storage.scratch_folder(scratch_in) as scratch:
         write = partial(_write_partition, load, scratch, spanning, compressed)
-        segments = rows.mapInArrow(write, "path string, draft string")
-        if spanning:
-            # There are at most two segments per task, and a file has at most one from each.
-            files = (
-                segments.withColumn("segment", F.struct(F.spark_partition_id(), "draft"))
-                .repartition(parallelism(spark), "path")
-                .groupBy("path")
-                .agg(F.sort_array(F.collect_list("segment"))["draft"].alias("drafts"))
-            )
-        else:
-            files = segments.select("path", F.array("draft").alias("drafts"))
-        join = partial(_join_segments, len(framing.encode_header(bytes(16), compressed)))
-        execute(map_files(files, join, ["path", "drafts"], "path string"))
+        segments = rows.mapInArrow(write, "path string, header string, draft string")
+        if not spanning:
+            publish_drafts(segments.select("path", F.array("draft").alias("drafts")))
+            return
+        # Each task reports at most two segments, and they arrive in the order of the tasks.
+        drafts_by_path = {}
+        for file, header, draft in segments.collect():
+            drafts_by_path.setdefault(file, [header] if header else []).append(draft)
+        join_segments(spark, drafts_by_path)
 
 
 def export_sequencefiles(records: DataFrame, folder: str, compressed: bool = False) -> None:
@@ -91,27 +91,32 @@ def _write_partition(
     """Finish the files that are known to be whole, and report segments of the others.
 
     The last file is never known to be whole: when a task fails or its executor dies, Arrow takes
-    the closed connection for the regular end of the input.
+    the closed connection for the regular end of the input. The first may continue the last of an
+    earlier task, so its header is written as a draft of its own, which can be left out.
     """
-    # Tasks that shared one folder would wait for each other's lock on it.
-    drafts = storage.join(scratch, uuid.uuid4().hex)
+    attempt = storage.join(scratch, uuid.uuid4().hex)
+    may_continue = spanning and TaskContext.get().partitionId() > 0
     stretches = (stretch for batch in load(batches) for stretch in _encode(batch, compressed))
-    segments, held_back = [], 1 if spanning else 0
+    segments = []
     for file_no, (path, of_file) in enumerate(groupby(stretches, itemgetter(0))):
-        if len(segments) > held_back:
-            whole_path, whole_draft = segments.pop()
-            storage.promote(whole_draft, whole_path)
+        if segments and segments[-1]["header"] is None:
+            whole = segments.pop()
+            storage.promote(whole["draft"], whole["path"])
         # All segments of a file need the same sync bytes, and no payload may predict them.
         sync = hashlib.sha256((scratch + path).encode()).digest()[:16]
-        draft = storage.join(drafts, str(file_no))
-        with storage.create_file(draft) as file:
-            file.write(framing.encode_header(sync, compressed))
+        segment = {"path": path, "header": None, "draft": f"{attempt}-{file_no}"}
+        with storage.create_file(segment["draft"]) as file:
+            if may_continue and file_no == 0:
+                segment["header"] = f"{attempt}-header"
+                storage.write_new(segment["header"], framing.encode_header(sync, compressed))
+            else:
+                file.write(framing.encode_header(sync, compressed))
             for _, stretch in of_file:
                 file.write(framing.SYNC_ESCAPE + sync)
                 file.write(stretch)
-        segments.append((path, draft))
+        segments.append(segment)
     if segments:
-        yield pa.record_batch(list(map(list, zip(*segments))), names=["path", "draft"])
+        yield pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
 
 def _encode(batch: pa.RecordBatch, compressed: bool) -> Iterator[tuple[str, pa.Buffer | bytes]]:
@@ -126,14 +131,3 @@ def _encode(batch: pa.RecordBatch, compressed: bool) -> Iterator[tuple[str, pa.B
     starts = [0, *(np.flatnonzero(marker_due | next_file) + 1).tolist()]
     encode = framing.encode_blocks if compressed else framing.encode_records
     return zip(paths.take(starts).to_pylist(), encode(keys, payloads, [*starts, batch.num_rows]))
-
-
-def _join_segments(header_length: int, path: str, drafts: list[str]) -> tuple[str]:
-    first, *others = drafts
-    if others:
-        bodies = (storage.read_chunks(draft, header_length) for draft in others)
-        storage.write_chunks(path, chain(storage.read_chunks(first), *bodies))
-    elif storage.exists(first) or not storage.exists(path):
-        # Otherwise an earlier attempt of this task has already renamed it.
-        storage.promote(first, path)
-    return (path,)

@@ -1,12 +1,13 @@
 """Reading trusted SequenceFiles into rows. A damaged or foreign file is an error.
 
-Files are given as rows of ``path`` and ``file_bytes``, whose other columns are passed on. Large
-files are read by many tasks.
+Files are given as rows of ``path`` and ``file_bytes``, whose other columns are passed on. They
+are uncompressed or in zlib blocks. Large files are read by many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blobpack import storage
 from blobpack.sources.splits import Cutting, split_offsets, split_records
 
 
@@ -29,3 +30,12 @@ def read_sequencefiles(files: DataFrame, positions: bool = True) -> DataFrame:
 def locate_records(files: DataFrame) -> DataFrame:
     """``record_offset, record_key, payload_offset, n_bytes`` of every uncompressed record."""
     return split_offsets(Cutting.of(files).splits(files))
+
+
+def read_through_hadoop(spark: SparkSession, path: str) -> DataFrame:
+    """``record_key, content`` of the files at a path or pattern, read by Hadoop's own classes.
+
+    This is slower and tells no places, but knows every kind of compression that the cluster does.
+    """
+    pairs = spark.sparkContext.sequenceFile(storage.for_spark(path))
+    return spark.createDataFrame(pairs, "record_key string, content binary")

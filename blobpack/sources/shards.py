@@ -1,37 +1,39 @@
 """Folders of shard files, each sorted by key: writing and reading one folder, or many at once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions.keys import shard_file_name
 from blobpack.functions.uris import in_folder, is_hidden, name_of
-from blobpack.operators.joins import row_hash
 from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
-from blobpack.session import hot_rows, parallelism, qualify, shared_folder
-from blobpack.sources.files import list_files
+from blobpack.operators.skew import row_hash
+from blobpack.session import checkpoint, hot_rows, parallelism, qualify, shared_folder
+from blobpack.sources.files import fetch_ranges, list_files
 from blobpack.sources.sequencefile_sink import write_sequencefiles
-from blobpack.sources.sequencefile_source import read_sequencefiles
-from blobpack.sources.stores import PayloadSource
+from blobpack.sources.sequencefile_source import locate_records, read_sequencefiles
+from blobpack.sources.stores import OWN_CONTENT, Arrangement, PayloadSource
 
-# Tells the copies of a key apart by their other columns, so that a hot key can span tasks.
-_COPY = "_copy"
+_PART = "_part"
+# A task border can only fall between parts, so it takes many of them to load the tasks evenly.
+_PARTS_PER_TASK = 16
 
 
 def write_shards(
     records: DataFrame,
     run: str,
-    store: PayloadSource | None = None,
+    source: PayloadSource = OWN_CONTENT,
     *,
     even_shards: int | None = None,
     tasks: int | None = None,
 ) -> None:
     """Write one file per non-empty ``shard`` into the folder ``run``, sorted by ``record_key``.
 
-    Payloads are loaded from ``store`` by ``uri``, or else taken from the column ``content``.
+    Payloads are taken from the column ``content``, or else by ``uri`` from the store ``source``.
     ``even_shards`` is the shard count of records that were dealt evenly: if there are enough such
     shards to occupy the cluster, each goes whole to one task, which saves a sample and a copy.
     """
@@ -42,10 +44,10 @@ def write_shards(
     def arrange(rows: DataFrame) -> DataFrame:
         if whole:
             return sort_shards(route_shards(rows, even_shards, tasks))
-        return spread_sorted(rows, ["shard", "record_key", _COPY], tasks)
+        return spread_sorted(rows, ["shard", "record_key", _PART], tasks)
 
-    rows = records.withColumn(_COPY, row_hash(records))
-    arranged = arrange(rows) if store is None else store.load(rows, arrange)
+    part = _part_of_key(records, 1 if whole else _PARTS_PER_TASK * tasks // (even_shards or 1))
+    arranged = source.load(records.select("shard", "record_key", *source.needs, part), arrange)
     path = in_folder(F.lit(run), shard_file_name())
     write_sequencefiles(arranged, path, storage.parent(run), spanning=not whole)
 
@@ -53,7 +55,7 @@ def write_shards(
 def write_runs(
     records: DataFrame,
     run: str,
-    store: PayloadSource | None = None,
+    source: PayloadSource = OWN_CONTENT,
     *,
     ties_by: Sequence[str] = (),
     scratch_in: str | None = None,
@@ -74,27 +76,33 @@ def write_runs(
     def arrange(rows: DataFrame) -> DataFrame:
         if whole:
             return rows.repartition(parallelism(spark), *file).sortWithinPartitions(*order)
-        return spread_sorted(rows, [*order, _COPY])
+        return spread_sorted(rows, [*order, _PART])
 
-    rows = records.withColumn(_COPY, row_hash(records))
-    arranged = arrange(rows) if store is None else store.load(rows, arrange)
+    part = _part_of_key(records, 1 if whole else _PARTS_PER_TASK * parallelism(spark))
+    rows = records.select(run, "shard", "record_key", *ties_by, *source.needs, part)
+    arranged = source.load(rows, arrange)
     path = in_folder(run, shard_file_name())
     write_sequencefiles(arranged, path, scratch_in or shared_folder(spark), spanning=not whole)
 
 
+def _part_of_key(records: DataFrame, n_parts: int) -> Column:
+    """Divides the copies of a key by their other columns, so that a hot key can span tasks."""
+    return F.pmod(row_hash(records), F.lit(n_parts)).alias(_PART)
+
+
 def list_shards(spark: SparkSession, run: str) -> DataFrame:
     """``file_name, path, file_bytes`` of the data files in a folder."""
     run = qualify(spark, run)
     if not storage.exists(run):
         raise FileNotFoundError(f"no such run: {run}")
-    files = [
-        {"file_name": file.base_name, "file_bytes": file.size}
+    sizes = {
+        file.base_name: file.size
         for file in storage.list_folder(run)
         if file.is_file and not file.base_name.startswith(("_", "."))
-    ]
-    schema = pa.schema({"file_name": pa.string(), "file_bytes": pa.int64()})
-    listing = spark.createDataFrame(pa.Table.from_pylist(files, schema))
-    return listing.withColumn("path", in_folder(F.lit(run), "file_name"))
+    }
+    columns = [list(sizes), [storage.join(run, name) for name in sizes], list(sizes.values())]
+    schema = pa.schema({"file_name": pa.string(), "path": pa.string(), "file_bytes": pa.int64()})
+    return spark.createDataFrame(pa.table(columns, schema=schema))
 
 
 def read_shards(spark: SparkSession, run: str, positions: bool = True) -> DataFrame:
@@ -106,3 +114,25 @@ def read_runs(runs: DataFrame, positions: bool = True) -> DataFrame:
     """Replace each row's folder ``path`` by ``file_name, pos, record_key, content``."""
     shards = list_files(runs).where(~is_hidden("path")).withColumn("file_name", name_of("path"))
     return read_sequencefiles(shards, positions)
+
+
+def locate_shard_records(spark: SparkSession, run: str) -> DataFrame:
+    """``file_name, record_key, payload_offset, n_bytes`` of a run's records, for ``PatchedRun``."""
+    return checkpoint(locate_records(list_shards(spark, run)).drop("record_offset"))
+
+
+@dataclass(frozen=True)
+class PatchedRun(PayloadSource):
+    """Gives a record its ``patch``, or else the payload at its place in the location ``run``.
+
+    A new run can so be worked out on keys and byte offsets. The payloads that stay are copied from
+    the old shards to the new ones in order, and are never shuffled.
+    """
+
+    run: str
+    needs = ("patch", "file_name", "payload_offset", "n_bytes")
+
+    def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
+        old_shard = F.when(F.col("patch").isNull(), in_folder(F.lit(self.run), "file_name"))
+        fetched = fetch_ranges(arrange(entries), old_shard, "payload_offset", "n_bytes")
+        return fetched.withColumn("content", F.coalesce("patch", "content"))

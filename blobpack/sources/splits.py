@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blobpack import storage
-from blobpack.session import checkpoint, parallelism, split_bytes
+from blobpack.session import checkpoint, cores, parallelism, split_bytes
 from blobpack.sources.framing import BadFormat, Walk
 from blobpack.sources.tasks import flat_map_files
 
@@ -40,10 +40,13 @@ class Cutting:
     @classmethod
     def of(cls, files: DataFrame) -> "Cutting":
         spark = files.sparkSession
-        largest, total = files.agg(F.max("file_bytes"), F.sum("file_bytes")).first()
-        limit = split_bytes(spark, total or 0)
-        tasks = max(parallelism(spark), (total or 0) // _TASK_BYTES)
-        return cls(limit, tasks, (largest or 0) > limit)
+        if files.isLocal():
+            sizes = [file.file_bytes for file in files.collect()]
+            largest, total = max(sizes, default=0), sum(sizes)
+        else:
+            largest, total = files.agg(F.max("file_bytes"), F.sum("file_bytes")).fillna(0).first()
+        limit = split_bytes(spark, total)
+        return cls(limit, max(parallelism(spark), total // _TASK_BYTES), largest > limit)
 
     def splits(self, files: DataFrame) -> DataFrame:
         last_byte = F.greatest(F.col("file_bytes") - 1, F.lit(0))
@@ -51,7 +54,9 @@ class Cutting:
         start = F.col("split")
         split = _split(F.col("path"), F.col("file_bytes"), start, start + self.limit)
         cut = files.withColumn("split", F.explode(starts)).withColumn("split", split)
-        return cut.repartition(self.tasks)
+        # Spark deals the rows of a local table evenly to its cores.
+        is_spread = files.isLocal() and self.tasks == cores(files.sparkSession)
+        return cut if is_spread and not self.cuts_a_file else cut.repartition(self.tasks)
 
     def tallied_splits(self, files: DataFrame, plain_only: bool) -> DataFrame:
         """Splits with their ``tally``, which know the place of their first record in the file."""

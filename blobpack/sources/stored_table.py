@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from blobpack import storage
 from blobpack.session import qualify
+from blobpack.sources.tables import no_rows
 
 
 class StoredTable:
@@ -38,8 +39,9 @@ class StoredTable:
     def read(self, newest_parts: int | None = None) -> DataFrame:
         """The rows in force now, or those of the newest parts; none before the first write."""
         parts = [self._locate(part) for part in self._state()["parts"][:newest_parts]]
-        rows = self._spark.read.schema(self._schema).parquet(*parts)
-        return rows if parts else rows.limit(0)
+        if not parts:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*parts)
 
     def replace(
         self, rows: DataFrame, batch_id: int | None = None, newest_parts: int | None = None

@@ -4,9 +4,10 @@ Every packing job takes a ``Store`` and works with any of the three.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from blobpack import storage
 from blobpack.functions import ColumnOrName, as_column
 from blobpack.functions.payloads import payload_size
 from blobpack.functions.uris import (
-    STORE_PATTERN,
     folder_of,
+    harmless_folder,
     in_folder,
     name_digest,
     name_of,
     store_folder,
     store_of,
+    store_prefix,
 )
-from blobpack.operators.joins import fits_broadcast, row_hash, salted_join, spark_broadcasts
+from blobpack.operators.joins import fits_broadcast, salted_join, spark_broadcasts
 from blobpack.operators.sharding import spread_sorted
+from blobpack.operators.skew import HotKeys, expand_copies, row_hash
 from blobpack.session import SCHEME_PATTERN, checkpoint, default_location
 from blobpack.sources.files import fetch_files, stat_files, written_files
 from blobpack.sources.tables import write_table
@@ -35,6 +38,9 @@ Arrangement = Callable[[DataFrame], DataFrame]
 class PayloadSource(ABC):
     """Where the payloads of records come from when they are written."""
 
+    # The columns of a record by which its payload is found.
+    needs: ClassVar[Sequence[str]] = ("uri",)
+
     @abstractmethod
     def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
         """Partition and sort the rows by ``arrange``, and give the sink what it needs to fill them.
@@ -44,6 +50,17 @@ class PayloadSource(ABC):
         """
 
 
+class _OwnContent(PayloadSource):
+    needs = ("content",)
+
+    def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
+        return arrange(entries)
+
+
+# For records that bring their payload in the column ``content``.
+OWN_CONTENT = _OwnContent()
+
+
 class Store(PayloadSource):
     """Answers for the files that rows name in their ``uri`` column."""
 
@@ -51,6 +68,10 @@ class Store(PayloadSource):
     def measure(self, entries: DataFrame) -> DataFrame:
         """Add ``found``, and ``n_bytes``, which is null unless the file is readable."""
 
+    @abstractmethod
+    def fetch(self, entries: DataFrame, strict: bool = True) -> DataFrame:
+        """Add ``content`` in any order; unless ``strict``, null where there is no file to read."""
+
     def readable(self, entries: DataFrame) -> DataFrame:
         """Keep the entries whose file is readable, and add its ``n_bytes``."""
         return self.measure(entries).where(F.col("n_bytes").isNotNull()).drop("found")
@@ -79,11 +100,14 @@ class FileStore(Store):
     def measure(self, entries: DataFrame) -> DataFrame:
         return stat_files(_by_uri(entries), self.locate())
 
+    def readable(self, entries: DataFrame) -> DataFrame:
+        # Every further pass would ask the stores again, and might get other answers.
+        return checkpoint(super().readable(entries))
+
     def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
         return arrange(entries).withColumn("location", self.locate())
 
     def fetch(self, entries: DataFrame, strict: bool = True) -> DataFrame:
-        """Add ``content`` in any order; unless ``strict``, null where there is no file to read."""
         return fetch_files(_by_uri(entries), self.locate(), strict, label="uri")
 
 
@@ -107,19 +131,29 @@ class Mirror(FileStore):
         return F.concat(F.lit(storage.join(self.root, "files/")), store_folder(store))
 
     def locate(self, uri: ColumnOrName = "uri") -> Column:
-        path = F.regexp_replace(folder_of(uri), STORE_PATTERN, "")
-        folders = F.regexp_extract_all(path, F.lit(r"([^/:\x00._][^/:\x00]{0,47})[^/]*"), 1)
+        folder = F.substr(folder_of(uri), F.length(store_prefix(uri)) + 1)
         name = F.translate(name_of(uri), ":\0", "--")
-        extension = F.regexp_extract(name, r"(?<=.)(\.[A-Za-z0-9]{1,8}){1,2}\z", 0)
-        stem = F.left(name, F.least(F.length(name) - F.length(extension), F.lit(48)))
-        file_name = F.concat(stem, F.lit("~"), name_digest(uri), extension)
-        return F.concat_ws("/", self.tree(store_of(uri)), F.slice(folders, 1, 12), file_name)
+        ending = F.concat(F.lit("."), F.substring_index(name, ".", -1))
+        extension = F.when(F.length(ending) < F.least(F.length(name), F.lit(10)), ending)
+        stem = F.left(name, F.length(name) - F.zeroifnull(F.length(extension)))
+        return F.concat_ws(
+            "",
+            self.tree(store_of(uri)),
+            harmless_folder(folder),
+            F.left(stem, F.lit(40)),
+            F.lit("~"),
+            name_digest(uri),
+            extension,
+        )
 
     def identify(self, files: DataFrame) -> DataFrame:
         # Listings spell the root in different ways, but all keep the digest in the file's name.
-        digest = F.regexp_extract("path", r"~([0-9a-f]{32})[.A-Za-z0-9]*\z", 1)
+        digest = F.regexp_extract(name_of("path"), r"(?s)^.*~([0-9a-f]{32})", 1)
         names = self.index(files.sparkSession).select("uri", name_digest("uri").alias("_digest"))
-        return files.withColumn("_digest", digest).join(names, "_digest").drop("_digest")
+        keyed = files.withColumn("_digest", F.coalesce(F.nullif(digest, F.lit("")), "path"))
+        # A file that was put here by other means is known by its path.
+        named = keyed.join(names, "_digest", "left").withColumn("uri", F.coalesce("uri", "path"))
+        return named.drop("_digest")
 
     def write(self, files: DataFrame) -> None:
         """Create the mirror from rows of distinct ``uri`` and their ``content``."""
@@ -154,19 +188,34 @@ class BlobTable(Store):
 
     def measure(self, entries: DataFrame) -> DataFrame:
         known = self.sizes.select("uri", F.lit(True).alias("found"), "n_bytes")
-        return self._look_up(entries, known).fillna(False, ["found"])
+        measured = salted_join(entries, self._narrowed(known, entries), ["uri"], "left")
+        return measured.fillna(False, ["found"])
 
-    def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
-        unreadable = F.raise_error(F.concat(F.lit("cannot read "), "uri"))
-        loaded = self._look_up(entries, self._blobs)
-        return arrange(loaded.withColumn("content", F.coalesce("content", unreadable)))
+    def fetch(self, entries: DataFrame, strict: bool = True) -> DataFrame:
+        fetched = salted_join(entries, self._narrowed(self._blobs, entries), ["uri"], "left")
+        return _insist_on_content(fetched) if strict else fetched
 
-    def _look_up(self, entries: DataFrame, table: DataFrame) -> DataFrame:
+    def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
+        """A much repeated file travels once for all its equal rows, and is copied on arrival."""
+        if spark_broadcasts(self._blobs):
+            return arrange(self.fetch(entries))
+        hot, blobs = HotKeys.find(entries, ["uri"]), self._narrowed(self._blobs, entries)
+        counted = hot.count_copies(entries, "_copies") if hot else entries
+        loaded = salted_join(counted, blobs, ["uri"], "left", hot=hot)
+        arranged = arrange(_insist_on_content(loaded))
+        return expand_copies(arranged, "_copies") if hot else arranged
+
+    def _narrowed(self, table: DataFrame, entries: DataFrame) -> DataFrame:
         if self._sparse and not spark_broadcasts(table):
             wanted = checkpoint(entries.select("uri").distinct())
             if fits_broadcast(wanted):
-                table = table.join(F.broadcast(wanted), "uri", "left_semi")
-        return salted_join(entries, table, ["uri"], "left")
+                return table.join(F.broadcast(wanted), "uri", "left_semi")
+        return table
+
+
+def _insist_on_content(rows: DataFrame) -> DataFrame:
+    unreadable = F.raise_error(F.concat(F.lit("cannot read "), "uri"))
+    return rows.withColumn("content", F.coalesce("content", unreadable))
 
 
 def _by_uri(entries: DataFrame) -> DataFrame:

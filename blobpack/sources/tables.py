@@ -1,6 +1,8 @@
 """The tables that describe a file store, its manifests and its packed runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blobpack import storage
 
@@ -48,3 +50,8 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     folder = storage.for_spark(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where(F.lit(False))

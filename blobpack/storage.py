@@ -27,6 +27,8 @@ MOUNT_PREFIX = "spark.blobpack.mount."
 
 # Hadoop's scheme names for which PyArrow has another.
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
+# Schemes that only Hadoop's client knows, which PyArrow reaches through libhdfs.
+_HADOOP_SCHEMES = {"webhdfs", "swebhdfs", "wasb", "wasbs", "adl", "ofs", "o3fs", "oss", "ftp"}
 # PyArrow's names of the stores on which a file appears only when it is closed.
 _OBJECT_STORES = {"s3", "gcs"}
 _LOCATION = re.compile(r"([A-Za-z0-9+.-]+):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
@@ -62,6 +64,11 @@ def _spark_setting(name: str) -> str | None:
 
 @lru_cache(maxsize=256)
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = uri.partition("://")
+    if scheme in _HADOOP_SCHEMES:
+        authority, _, root = rest.partition("/")
+        settings = {"fs.defaultFS": f"{scheme}://{authority}"}
+        return fs.HadoopFileSystem("default", port=0, extra_conf=settings), "/" + root
     return fs.FileSystem.from_uri(uri)
 
 
@@ -156,9 +163,8 @@ def read_text(location: str) -> str | None:
     return read_bytes(location).decode(errors="replace") if exists(location) else None
 
 
-def read_chunks(location: str, offset: int = 0) -> Iterator[bytes]:
+def read_chunks(location: str) -> Iterator[bytes]:
     with open_file(location) as file:
-        file.seek(offset)
         while chunk := file.read(_CHUNK_BYTES):
             yield chunk
 

@@ -69,7 +69,7 @@ class WaitingRoom:
     def close(self) -> None:
         """Expire all entries that still wait, once the stream has stopped for good."""
         self._decided.add(self.waiting().withColumn("day", utc_date("listed_at")))
-        self._waiting.replace(self.waiting().limit(0))
+        self._waiting.replace(self.waiting().where(F.lit(False)))
 
     def waiting(self) -> DataFrame:
         return self._waiting.read()

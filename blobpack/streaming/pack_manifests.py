@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blobpack import storage
 from blobpack.operators.sharding import deal
-from blobpack.plans.pack import split_unreadable
+from blobpack.plans.quarantine import split_unreadable
 from blobpack.session import qualify
 from blobpack.sources import runs
 from blobpack.sources.manifests import entry_lines, number_within_manifests, pin_lines

@@ -1,11 +1,14 @@
-from datetime import UTC, date, datetime
+from bisect import bisect_right
+from datetime import UTC, date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from blobpack.functions import keys, lines, times, uris
+from blobpack.functions import keys, last_not_above, lines, times, uris
 from blobpack.functions.images import size_tag, with_image_size
 from tests.support import images
 from tests.support.compare import rows_of
+from tests.support.fixtures import settings
 
 
 def check(spark, function, cases, kind="string"):
@@ -77,6 +80,25 @@ def test_calendar_parts_are_utc_in_any_session_zone(spark, spread_out):
     check(spark, times.utc_hour, {time: datetime(1969, 12, 31, 23)}, "timestamp")
 
 
+def test_a_day_has_24_hours_even_when_clocks_are_changed(spark):
+    cases = {datetime(2025, 3, 29, 12, tzinfo=UTC): datetime(2025, 3, 30, 12)}
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        check(spark, lambda time: times.shifted(time, timedelta(days=1)), cases, "timestamp")
+
+
+def test_a_harmless_folder_has_no_empty_climbing_or_overlong_name(spark):
+    cases = {"": "/", "/": "/", "a/b/": "/a/b/", "/a///b/": "/a/-/-/b/", "../.c:d/": "/-../-.c-d/"}
+    check(spark, uris.harmless_folder, cases)
+    check(spark, lambda path: F.octet_length(uris.harmless_folder(path)), {"\U0001f600" * 99: 195})
+
+
+@pytest.mark.parametrize("borders", ["", "b", "bd", "bdfh", '\0"\\bdf\U0001f600'])
+def test_binary_search_agrees_with_bisect(spark, borders):
+    texts = ["", "\0", *"abcdefghi", "\N{FULLWIDTH TILDE}", "\U0001f600!"]
+    cases = {text: bisect_right(borders, text) - 1 for text in texts}
+    check(spark, lambda text: last_not_above(list(borders), text), cases)
+
+
 def test_image_sizes_come_from_the_header_alone(spark):
     # The headers are made up for the test; the later ones are cut off or malformed on purpose.
     thumbnail = images.segment(0xE1, images.jpeg(6, 8))

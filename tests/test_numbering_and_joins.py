@@ -67,6 +67,18 @@ def test_a_salted_join_spreads_the_hot_key(spark):
         assert largest_share(salted_join(skewed(spark, 3000), table, ["key"], "left")) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_few_rows_with_many_partners_are_spread(spark, broadcast_limit):
+    rows = spark.range(0, 200, numPartitions=1).withColumn("key", F.col("id") - F.col("id"))
+    table = spark.range(50).select((F.col("id") - F.col("id")).alias("key"))
+    defaults = {session.HOT_ROWS: 1000, "spark.sql.adaptive.coalescePartitions.enabled": True}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, **defaults}):
+        assert largest_share(salted_join(rows, table, ["key"], "left")) == 1
+        spread = salted_join(rows, table, ["key"], "left", fan_out=50)
+        assert spread.count() == 200 * 50
+        assert largest_share(spread) < 0.5
+
+
 def test_a_join_that_would_repeat_table_rows_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed(spark), skewed(spark), ["key"], "full")

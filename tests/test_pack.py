@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from blobpack import LIVE, FileStore, current_run, pack, read_current, storage, write_shards
 from blobpack.__main__ import main
 from blobpack.operators.sharding import deal, route_shards, sort_shards
-from blobpack.plans.pack import pack_tagged, pack_with_quarantine
+from blobpack.plans.pack import pack_tagged
+from blobpack.plans.quarantine import pack_with_quarantine, repair_run
 from blobpack.plans.trees import pack_trees
 from blobpack.sources.runs import claim_next_run, new_run
 from tests.support import fixtures
@@ -203,6 +204,21 @@ def test_quarantined_entries_keep_their_shard(spark, tmp_path, base):
     assert_rows(set_aside, [(1, 9, "/absent_r_1", "missing")])
 
 
+def test_a_repaired_run_equals_one_whose_files_were_all_there(spark, tmp_path, base):
+    lines = [(1, offset, str(tmp_path / name)) for offset, name in enumerate("dbcadcb")]
+    entries = table(spark, "manifest_lines", lines)
+    write_files(tmp_path, {"a": b"1", "d": b""})
+    run = pack_with_quarantine(entries, LIVE, 3, str(base))
+    for name, n_still_absent in [("b", 2), ("c", 0)]:
+        write_files(tmp_path, {name: name.encode()})
+        run = repair_run(spark, run.path, LIVE, str(base))
+        assert run.report.count() == n_still_absent
+
+    assert current_run(spark, str(base)) == run.path
+    at_once = pack_with_quarantine(entries, LIVE, 3, str(tmp_path / "other"))
+    assert shard_contents(run.path) == shard_contents(at_once.path)
+
+
 def test_records_without_a_usable_tag_are_set_aside_whole(spark, tmp_path):
     rows = [("b_r_1", b"1"), ("a_r_01", b"2"), ("c_r_2", b"3"), ("d", b"4")]
     records = spark.createDataFrame(rows, "record_key string, content binary")

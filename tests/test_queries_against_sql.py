@@ -11,6 +11,7 @@ from blobpack.queries import (
     requests,
     sharding,
 )
+from blobpack.queries.__main__ import main
 from tests.support.compare import assert_matches_sql, queries_with_sql
 
 MODULES = [archive, housekeeping, inventory, packing, preflight, requests, sharding]
@@ -19,3 +20,9 @@ MODULES = [archive, housekeeping, inventory, packing, preflight, requests, shard
 @pytest.mark.parametrize("query, sql", queries_with_sql(MODULES))
 def test_query_matches_its_sql(spark, tables, query, sql):
     assert_matches_sql(query(spark, tables), sql, tables)
+
+
+def test_the_command_line_stores_a_result(spark, data_dir, tmp_path):
+    tables, output = str(data_dir / "sf0.001"), str(tmp_path / "out")
+    main(["run_diff", tables, output])
+    assert_matches_sql(spark.read.parquet(output), housekeeping.RUN_DIFF_SQL, tables)

@@ -10,9 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from blobpack.operators.sharding import spread_sorted
-from blobpack.sources import framing
+from blobpack.sources import framing, segments
 from blobpack.sources.inspection import inspect_files
 from blobpack.sources.sequencefile_sink import export_sequencefiles, write_sequencefiles
+from blobpack.sources.sequencefile_source import read_through_hadoop
 from blobpack.sources.shards import list_shards, read_shards
 from tests.support import awkward, shards
 from tests.support.compare import assert_rows, plan_of, rows_of
@@ -81,6 +82,35 @@ def test_hadoop_reads_a_file_that_many_tasks_wrote(spark, spread_out, tmp_path,
     assert in_file_order(read_shards(spark, str(target.parent))) == sample_pairs()
 
 
+@pytest.mark.parametrize("client, splices", [("RawLocal", True), ("Local", False)])
+def test_segments_are_spliced_if_hadoop_can_and_else_copied(
+    spark, spread_out, tmp_path, monkeypatch, caplog, client, splices
+):
+    # Hadoop's two local clients stand in for HDFS: one can splice files and the other refuses.
+    monkeypatch.setattr(segments, "_SPLICING_STORES", ("/",))
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.file.impl", f"org.apache.hadoop.fs.{client}FileSystem")
+    hadoop.set("fs.file.impl.disable.cache", "true")
+    try:
+        records = spread_sorted(spark.createDataFrame(sample_pairs(), SCHEMA), ["record_key"])
+        write_sequencefiles(records, F.lit(str(tmp_path / "one")), str(tmp_path))
+    finally:
+        hadoop.unset("fs.file.impl")
+        hadoop.unset("fs.file.impl.disable.cache")
+
+    assert shards.shard_contents(tmp_path) == {"one": sample_pairs()}
+    assert ("could not be spliced" not in caplog.text) is splices
+
+
+def test_a_file_that_begins_with_a_task_gets_its_header(spark, tmp_path):
+    name = (F.col("id") / 4).cast("int").cast("string")
+    records = spark.range(12, numPartitions=6).where("id >= 2")
+    keyed = records.withColumns({"record_key": F.col("id").cast("string"), "content": F.lit(b"")})
+    write_sequencefiles(keyed, F.concat(F.lit(f"{tmp_path}/"), name), str(tmp_path))
+    keys = {"0": range(2, 4), "1": range(4, 8), "2": range(8, 12)}
+    assert shards.shard_contents(tmp_path) == {f: [(str(n), b"") for n in keys[f]] for f in keys}
+
+
 @pytest.mark.parametrize("codec", [None, "org.apache.hadoop.io.compress.DefaultCodec"])
 def test_a_file_that_hadoop_wrote_is_read_in_splits(spark, spread_out, tmp_path, codec):
     pairs = [(key, bytearray(payload)) for key, payload in sample_pairs()]
@@ -89,6 +119,15 @@ def test_a_file_that_hadoop_wrote_is_read_in_splits(spark, spread_out, tmp_path,
     assert_rows(records.drop("file_name"), [(i, *pair) for i, pair in enumerate(sample_pairs())])
 
 
+def test_other_kinds_of_compression_are_left_to_hadoop(spark, tmp_path):
+    pairs, folder = [("a", b"1"), ("b", b"")], str(tmp_path / "out")
+    written = spark.sparkContext.parallelize(pairs, 1).mapValues(bytearray)
+    written.saveAsSequenceFile(folder, "org.apache.hadoop.io.compress.BZip2Codec")
+    assert_rows(read_through_hadoop(spark, folder), pairs)
+    with pytest.raises(Exception, match="compressed other than in zlib blocks"):
+        read_shards(spark, folder).collect()
+
+
 def test_a_large_payload_survives(spark, tmp_path):
     pairs = [("large", random.Random(1).randbytes(17 << 20)), ("small", b"s")]
     export_sequencefiles(spark.createDataFrame(pairs, SCHEMA).coalesce(1), str(tmp_path / "out"))

@@ -3,6 +3,7 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from blobpack import LIVE, BlobTable, Mirror, storage
 from blobpack.sources import files
@@ -80,8 +81,59 @@ def test_a_mirror_keeps_any_uris_apart_and_inside_its_root(spark, tmp_path):
     assert_rows(mirror.identify(index.select("path")).select("uri", "path"), rows_of(index))
 
 
+def test_a_stray_file_in_a_mirror_is_known_by_its_path(spark, tmp_path):
+    mirror = Mirror(str(tmp_path))
+    mirror.write(table(spark, "blobs", [("/a.tar.gz", b"")]))
+    (stray,) = write_files(tmp_path / "files", {"stray": b""})
+    root = spark.createDataFrame([(str(tmp_path / "files"),)], "path string")
+    found = mirror.identify(files.list_files(root, recursive=True))
+    assert_rows(found.select("uri"), [("/a.tar.gz",), (stray,)])
+
+
+def test_a_much_repeated_file_is_shuffled_once(spark, spread_out):
+    store, shuffled = blob_table(spark, {"hot": b"h", "cold": b"c"}), []
+
+    def arrange(rows):
+        shuffled.extend(rows_of(rows.select("content")))
+        return rows
+
+    loaded = store.load(numbered(spark, ["hot"] * 9000 + ["cold"] * 2).select("uri"), arrange)
+    assert sorted(shuffled) == [(b"c",), (b"c",), (b"h",)]
+    assert_rows(loaded, [("hot", b"h")] * 9000 + [("cold", b"c")] * 2)
+
+
+def test_ranges_are_read_in_any_order_but_not_beyond_the_end(spark, tmp_path):
+    a, b = write_files(tmp_path, {"a": b"01234", "b": b"xyz"})
+    ranges = [(a, 3, 2), (None, None, None), (a, 0, 1), (b, 3, 0), (a, 1, 1), (b, 2, 2)]
+    rows = spark.createDataFrame(ranges, "path string, at long, n long").coalesce(1)
+    fetched = files.fetch_ranges(rows.limit(5), "path", "at", "n")
+    assert [row.content for row in fetched.collect()] == [b"34", None, b"0", b"", b"1"]
+    with pytest.raises(Exception, match="shorter than its index says"):
+        files.fetch_ranges(rows, "path", "at", "n").collect()
+
+
+def test_a_scheme_that_only_hadoop_knows_goes_to_its_client(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"a b": b"1"})
+    asked = []
+
+    def stand_in_client(host, port, extra_conf):
+        asked.append(extra_conf["fs.defaultFS"])
+        return fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+
+    monkeypatch.setattr(fs, "HadoopFileSystem", stand_in_client)
+    assert storage.read_bytes("webhdfs://edge.example:9870/a b") == b"1"
+    assert asked == ["webhdfs://edge.example:9870"]
+
+
+def test_a_late_attempt_that_breaks_off_spares_a_finished_file(tmp_path):
+    path = tmp_path / "new" / "file"
+    storage.write_new(str(path), b"whole")
+    storage.write_new(str(path), b"wh")
+    assert path.read_bytes() == b"whole"
+
+
 def test_a_tree_is_listed_whole_however_it_is_divided(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "_FOLDERS_PER_VISIT", 2)
+    monkeypatch.setattr(files, "_NAMES_PER_VISIT", 2)
     contents = {f"{a}/{b}/_c/.{a}{b}": bytes(b) for a in range(3) for b in range(3)} | {"top": b""}
     paths = write_files(tmp_path, contents)
     (tmp_path / "0" / "loop").symlink_to(tmp_path)
