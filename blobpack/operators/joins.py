@@ -32,16 +32,13 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
-    tasks, keys = parallelism(rows.sparkSession), list(on)
-    if spark_broadcasts(table):
-        spread = rows.repartition(tasks, row_hash(rows)) if fan_out > 1 else rows
-        return spread.join(F.broadcast(table), keys, how)
-
-    hot = HotKeys.find(rows, on, fan_out) if hot is None else hot
+    keys = list(on)
+    if hot is None and (fan_out > 1 or not spark_broadcasts(table)):
+        hot = HotKeys.find(rows, on, fan_out)
     if hot:
         rows, table, keys = hot.salt(rows, "_salt"), hot.replicate(table, "_salt"), [*on, "_salt"]
     if fan_out > 1:
-        rows = rows.repartition(tasks, *keys).hint("merge")
+        rows = rows.repartition(parallelism(rows.sparkSession), *keys).hint("merge")
     return rows.join(table, keys, how).drop("_salt")
 
 

@@ -79,8 +79,10 @@ def _named_by_pattern(texts: DataFrame, known: DataFrame) -> DataFrame:
     lengths = patterns.select(
         "folder", F.length("head").alias("n_head"), F.length("tail").alias("n_tail")
     ).distinct()
-    cut_names = salted_join(known, lengths, ["folder"]).withColumns(
-        {"head": F.left(name, "n_head"), "tail": F.right(name, "n_tail")}
+    cut_names = (
+        salted_join(known, lengths, ["folder"])
+        .where(F.length(name) >= F.col("n_head") + F.col("n_tail"))
+        .withColumns({"head": F.left(name, "n_head"), "tail": F.right(name, "n_tail")})
     )
     return (
         salted_join(cut_names, patterns, ["folder", "head", "tail"])

@@ -192,18 +192,32 @@ class BlobTable(Store):
         return measured.fillna(False, ["found"])
 
     def fetch(self, entries: DataFrame, strict: bool = True) -> DataFrame:
-        fetched = salted_join(entries, self._narrowed(self._blobs, entries), ["uri"], "left")
-        return _insist_on_content(fetched) if strict else fetched
+        return self._with_content(entries, self._hot_uris(entries), strict)
 
     def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
         """A much repeated file travels once for all its equal rows, and is copied on arrival."""
-        if spark_broadcasts(self._blobs):
-            return arrange(self.fetch(entries))
-        hot, blobs = HotKeys.find(entries, ["uri"]), self._narrowed(self._blobs, entries)
-        counted = hot.count_copies(entries, "_copies") if hot else entries
-        loaded = salted_join(counted, blobs, ["uri"], "left", hot=hot)
-        arranged = arrange(_insist_on_content(loaded))
-        return expand_copies(arranged, "_copies") if hot else arranged
+        hot = self._hot_uris(entries)
+        if not hot:
+            return arrange(self._with_content(entries, hot))
+        counted = hot.count_copies(entries, "_copies")
+        return expand_copies(arrange(self._with_content(counted, hot)), "_copies")
+
+    @cached_property
+    def _is_small(self) -> bool:
+        """Equal payloads compress to almost nothing, so small files are not proof enough."""
+        return spark_broadcasts(self._blobs) and fits_broadcast(self._blobs)
+
+    def _hot_uris(self, entries: DataFrame) -> HotKeys | None:
+        return None if self._is_small else HotKeys.find(entries, ["uri"])
+
+    def _with_content(self, rows: DataFrame, hot: HotKeys | None, strict: bool = True) -> DataFrame:
+        if self._is_small:
+            joined = rows.join(F.broadcast(self._blobs), "uri", "left")
+        else:
+            blobs = self._narrowed(self._blobs, rows).hint("merge")
+            joined = salted_join(rows, blobs, ["uri"], "left", hot=hot)
+        unreadable = F.raise_error(F.concat(F.lit("cannot read "), "uri"))
+        return joined.withColumn("content", F.coalesce("content", unreadable)) if strict else joined
 
     def _narrowed(self, table: DataFrame, entries: DataFrame) -> DataFrame:
         if self._sparse and not spark_broadcasts(table):
@@ -213,11 +227,6 @@ class BlobTable(Store):
         return table
 
 
-def _insist_on_content(rows: DataFrame) -> DataFrame:
-    unreadable = F.raise_error(F.concat(F.lit("cannot read "), "uri"))
-    return rows.withColumn("content", F.coalesce("content", unreadable))
-
-
 def _by_uri(entries: DataFrame) -> DataFrame:
     """Bring repeats together, so that they share a request, yet let a hot uri span tasks."""
     return spread_sorted(entries, ["uri", row_hash(entries)])

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from blobpack.sources.tables import SCHEMAS
 from tests.support import images, shards
 
 MIN_LONG, MAX_LONG, MAX_INT = -(2**63), 2**63 - 1, 2**31 - 1
@@ -39,38 +40,52 @@ LARGE_PAYLOADS = {
     "/big/half": bytes(131_072),
 }
 
-_TIME = pa.timestamp("us", "UTC")
-_TYPES = {"approx_count": pa.int32(), "num_shards": pa.int32()}
+_TEXT_SCHEMAS = {
+    "documents": "doc_id long, text string, source string",
+    "pages": "page_id long, html string",
+}
+_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     dice = random.Random(seed)
     runs = _packed_runs(dice)
-    tables = {
-        "blobs uri content owned_by modified_at": _blobs(dice),
-        "manifest_lines manifest_id line_offset uri listed_at received_at": _manifest_lines(dice),
-        "manifest_files manifest_path body modified_at": _manifest_files(dice),
-        "pack_requests request_id submitted_at inputs approx_count num_shards base_path": (
-            _pack_requests(dice)
-        ),
-        "packed_runs run_id base_path folder num_shards finished": runs,
-        "run_pointers base_path run_path written_at": _run_pointers(),
-        "shard_records run_id file_name pos record_key content": _shard_records(dice, runs),
-        "shard_files file_path body": list(shard_files().items()),
-        "blob_changes change_id uri change_type content changed_at received_at": _changes(dice),
-        "documents doc_id text source": [
+    write_tables(
+        folder,
+        dice,
+        blobs=_blobs(dice),
+        manifest_lines=_manifest_lines(dice),
+        manifest_files=_manifest_files(dice),
+        pack_requests=_pack_requests(dice),
+        packed_runs=runs,
+        run_pointers=_run_pointers(),
+        shard_records=_shard_records(dice, runs),
+        shard_files=list(shard_files().items()),
+        blob_changes=_changes(dice),
+        documents=[
             *[(10, "caf\N{LATIN SMALL LETTER E WITH ACUTE}", "web"), (2, "", "web")],
             *[(-1, "twin", None), (7, "twin", "../x y"), (3, None, "web")],
             *[(n, f"text {n}\r\n", "news") for n in range(100, 120)],
         ],
-        "pages page_id html": [(10, "<p>"), (9, ""), (8, None)],
-    }
-    for heading, rows in tables.items():
-        name, *columns = heading.split()
+        pages=[(10, "<p>"), (9, ""), (8, None)],
+    )
+
+
+def write_tables(folder: Path, dice: random.Random, **tables: list[tuple]) -> None:
+    for name, rows in tables.items():
         dice.shuffle(rows)
+        columns = map(str.split, (SCHEMAS | _TEXT_SCHEMAS)[name].split(","))
         arrays = {
-            column: pa.array(values, _TIME if column.endswith("_at") else _TYPES.get(column))
-            for column, values in zip(columns, zip(*rows))
+            column: pa.array(values, _TYPES[kind])
+            for (column, kind), values in zip(columns, zip(*rows))
         }
         pq.write_table(pa.table(arrays), folder / f"{name}.parquet", row_group_size=100)
 

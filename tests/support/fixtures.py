@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from blobpack import session
 from tests.support.awkward import write_awkward_tables
+from tests.support.scrambled import write_scrambled_tables
 
 hypothesis_settings.register_profile("steady", deadline=None, derandomize=True, database=None)
 hypothesis_settings.load_profile("steady")
@@ -81,10 +82,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["regular", "awkward"])
-def tables(request: pytest.FixtureRequest) -> str:
-    """The sample tables under default settings, then the awkward tables spread over many tasks."""
+@pytest.fixture(params=["regular", "awkward", *os.environ.get("TEST_SEEDS", "").split()])
+def tables(request: pytest.FixtureRequest, tmp_path: Path) -> str:
+    """The sample tables under default settings, then the awkward tables spread over many tasks.
+
+    Each number in ``TEST_SEEDS`` adds random tables, which are spread out if the number is odd.
+    """
     if request.param == "regular":
         return str(request.getfixturevalue("data_dir") / "sf0.01")
-    request.getfixturevalue("spread_out")
-    return request.getfixturevalue("awkward_dir")
+    if request.param == "awkward" or int(request.param) % 2:
+        request.getfixturevalue("spread_out")
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    write_scrambled_tables(tmp_path, int(request.param))
+    return str(tmp_path)

@@ -1,4 +1,6 @@
+import fnmatch
 from datetime import timedelta
+from itertools import product
 
 from blobpack.plans.requests import pack_requests, resolve_inputs
 from tests.support.compare import assert_rows
@@ -23,6 +25,18 @@ def test_inputs_name_files_folders_and_patterns(spark):
     assert_rows(resolve_inputs(requests, manifests).select("input_no", "manifest_path"), expected)
 
 
+def test_every_short_pattern_names_what_fnmatch_finds_exactly_once(spark):
+    def paths(letters, longest):
+        lengths = range(1, longest + 1)
+        return ["/m/" + "".join(name) for n in lengths for name in product(letters, repeat=n)]
+
+    names, patterns = paths("ab", 3), [path for path in paths("ab*", 4) if "*" in path]
+    manifests = table(spark, "manifest_files", [(name, "x") for name in names])
+    reads = resolve_inputs(table(spark, "pack_requests", [(1, RUN_TIME, patterns)]), manifests)
+    expected = [(i, n) for i, p in enumerate(patterns) for n in fnmatch.filter(names, p) or [None]]
+    assert_rows(reads.select("input_no", "manifest_path"), expected)
+
+
 def test_only_done_requests_leave_output_and_a_second_pass_leaves_none(spark, tmp_path):
     later, base = RUN_TIME + timedelta(seconds=1), str(tmp_path / "base")
     rows = [

@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from blobpack import LIVE, BlobTable, Mirror, storage
 from blobpack.sources import files
+from blobpack.sources.tables import write_table
 from tests.support import awkward
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.inputs import blob_table, numbered, snapshot, table, write_files
 
 CONTENTS = {
@@ -102,6 +104,13 @@ def test_a_much_repeated_file_is_shuffled_once(spark, spread_out):
     assert_rows(loaded, [("hot", b"h")] * 9000 + [("cold", b"c")] * 2)
 
 
+@pytest.mark.parametrize("n_copies, broadcasts", [(10, True), (1000, False)])
+def test_a_table_is_broadcast_by_its_true_size(spark, tmp_path, n_copies, broadcasts):
+    copies = spark.range(n_copies).select(F.col("id").cast("string"), F.lit(bytes(100_000)))
+    store = BlobTable(write_table(copies.toDF("uri", "content"), str(tmp_path / "tiny-on-disk")))
+    assert ("Broadcast" in plan_of(store.fetch(numbered(spark, "12")))) is broadcasts
+
+
 def test_ranges_are_read_in_any_order_but_not_beyond_the_end(spark, tmp_path):
     a, b = write_files(tmp_path, {"a": b"01234", "b": b"xyz"})
     ranges = [(a, 3, 2), (None, None, None), (a, 0, 1), (b, 3, 0), (a, 1, 1), (b, 2, 2)]
