@@ -53,6 +53,9 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.n_salts)
 
+    def with_salts_up_to(self, most: int) -> "HotKeys":
+        return HotKeys(self.on, {key: min(n, most) for key, n in self.n_salts.items()})
+
     def salt(self, rows: DataFrame, name: str) -> DataFrame:
         """Add one of its key's salts to each row. A key that is not hot has only the salt 0."""
         return rows.withColumn(name, F.pmod(row_hash(rows), self._salt_count()))

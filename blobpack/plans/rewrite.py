@@ -1,6 +1,6 @@
 """Rewriting packed runs from their own records. The source runs are never touched."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal, spread_sorted
 from blobpack.plans.archive import PLACE, newest_copies, record_uri, usable_runs, with_payloads
 from blobpack.session import checkpoint, qualify
-from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_name
+from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_in
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.shards import write_runs
 from blobpack.sources.stores import LIVE, FileStore
@@ -28,7 +28,7 @@ def compact(
     and ``run``, the new run's location in ``bases``.
     """
     kept = number_within(newest_copies(records, runs, ["base_path"]), ["base_path"], ["uri"])
-    run = in_folder(bases.locate("base_path"), F.lit(run_name(run_time or datetime.now(UTC))))
+    run = run_in(bases.locate("base_path"), run_time)
     targets = checkpoint(
         usable_runs(runs)
         .groupBy("base_path")

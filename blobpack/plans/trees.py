@@ -1,11 +1,9 @@
 """Packing whole folder trees, with no manifest."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from blobpack.functions.uris import in_folder
 from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal
 from blobpack.session import checkpoint
@@ -23,7 +21,7 @@ def pack_trees(
     Files are dealt in order of uri; empty and hidden ones count. Trees with the same base share a
     run. If the trees lie in a mirror, pass it as ``store`` and the keys are the original uris.
     """
-    run = in_folder(LIVE.locate("base"), F.lit(runs.run_name(run_time or datetime.now(UTC))))
+    run = runs.run_in(LIVE.locate("base"), run_time)
     trees = checkpoint(trees.select(run.alias("run"), LIVE.locate("root").alias("path")))
     with runs.new_runs(trees.select("run").distinct()):
         files = store.identify(list_files(trees, recursive=True)).select("run", "uri")

@@ -39,6 +39,11 @@ def run_name(run_time: datetime) -> str:
     return RUN_PREFIX + in_utc.strftime(RUN_TIME_FORMAT)
 
 
+def run_in(base: ColumnOrName, run_time: datetime | None = None) -> Column:
+    """The folder, in each row's base, of a run that starts at ``run_time`` or else now."""
+    return in_folder(base, F.lit(run_name(run_time or datetime.now(UTC))))
+
+
 @contextmanager
 def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) -> Iterator[str]:
     """Yield the path of a new run, and publish it if the block succeeds.

@@ -14,18 +14,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from blobpack import storage
+from blobpack import hadoop, storage
 from blobpack.sources.tasks import execute, map_files
 
-_SPLICING_STORES = ("hdfs://", "webhdfs://", "swebhdfs://")
-
 _log = logging.getLogger(__name__)
 
 
 def join_segments(spark: SparkSession, drafts_by_path: Mapping[str, Sequence[str]]) -> None:
     """Make each file of its drafts, which are in order and lie in one scratch folder."""
     if drafts_by_path:
-        drafts = [_spliced(spark, drafts) for drafts in drafts_by_path.values()]
+        drafts = [_spliced(drafts) for drafts in drafts_by_path.values()]
         files = pa.table({"path": list(drafts_by_path), "drafts": drafts})
         publish_drafts(spark.createDataFrame(files))
 
@@ -35,20 +33,13 @@ def publish_drafts(files: DataFrame) -> None:
     execute(map_files(files, _publish, ["path", "drafts"], "path string"))
 
 
-def _spliced(spark: SparkSession, drafts: Sequence[str]) -> Sequence[str]:
+def _spliced(drafts: Sequence[str]) -> Sequence[str]:
     """One draft in place of several, if their store can join them without moving any byte."""
-    if len(drafts) == 1 or not storage.for_spark(drafts[0]).startswith(_SPLICING_STORES):
-        return drafts
     joined = storage.join(storage.parent(drafts[0]), uuid.uuid4().hex)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    target = hadoop_path(storage.for_spark(joined))
-    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(drafts))
-    for i, draft in enumerate(drafts):
-        sources[i] = hadoop_path(storage.for_spark(draft))
+    if len(drafts) == 1 or not hadoop.is_on_hdfs(storage.for_spark(joined)):
+        return drafts
     try:
-        system = target.getFileSystem(spark._jsc.hadoopConfiguration())
-        system.create(target).close()
-        system.concat(target, sources)
+        hadoop.splice(drafts, joined)
     except (Py4JJavaError, PySparkException) as refusal:
         # Splicing is all or nothing. It is refused in encryption zones, for one.
         _log.warning("copying %d segments that could not be spliced: %s", len(drafts), refusal)

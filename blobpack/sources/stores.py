@@ -34,6 +34,11 @@ from blobpack.sources.tables import write_table
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
+# A row with a payload counts as this many rows of names, when it comes to finding hot uris.
+_PAYLOAD_WEIGHT = 10
+# The task that reads a hot payload sends it out once per salt, so the salts must stay few.
+_PAYLOAD_REPLICAS = 1024
+
 
 class PayloadSource(ABC):
     """Where the payloads of records come from when they are written."""
@@ -208,7 +213,9 @@ class BlobTable(Store):
         return spark_broadcasts(self._blobs) and fits_broadcast(self._blobs)
 
     def _hot_uris(self, entries: DataFrame) -> HotKeys | None:
-        return None if self._is_small else HotKeys.find(entries, ["uri"])
+        if self._is_small:
+            return None
+        return HotKeys.find(entries, ["uri"], _PAYLOAD_WEIGHT).with_salts_up_to(_PAYLOAD_REPLICAS)
 
     def _with_content(self, rows: DataFrame, hot: HotKeys | None, strict: bool = True) -> DataFrame:
         if self._is_small:

@@ -23,6 +23,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from blobpack import hadoop
+
 MOUNT_PREFIX = "spark.blobpack.mount."
 
 # Hadoop's scheme names for which PyArrow has another.
@@ -177,7 +179,10 @@ def write_chunks(location: str, chunks: Iterable[bytes]) -> None:
         with create_file(draft) as file:
             for chunk in chunks:
                 file.write(chunk)
-        system.move(draft_path, resolve(location)[1])
+        if TaskContext.get() is None and hadoop.is_on_hdfs(for_spark(location)):
+            hadoop.rename_over(draft, location)
+        else:
+            system.move(draft_path, resolve(location)[1])
     except BaseException:
         with suppress(OSError):
             system.delete_file(draft_path)

@@ -1,19 +1,23 @@
 """Packing uploads into daily folders as they come in, so that small files never pile up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blobpack import storage
 from blobpack.functions.keys import file_name_shard, shard_file_name
 from blobpack.functions.times import utc_date
-from blobpack.functions.uris import is_hidden, name_of
+from blobpack.functions.uris import in_folder, is_hidden, name_of
 from blobpack.operators.sharding import assign_shards, spread_sorted, tag_keys
 from blobpack.plans.changes import is_upload
 from blobpack.session import checkpoint, qualify
 from blobpack.sources.files import list_files
+from blobpack.sources.runs import new_runs, run_in
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.sequencefile_source import read_sequencefiles
+from blobpack.sources.shards import write_runs
 from blobpack.streaming.deliveries import for_each_delivery
 
 
@@ -41,14 +45,38 @@ def pack_uploads(
     return for_each_delivery(uploads.dropDuplicates(["change_id"]), pack_delivery, folder, every)
 
 
-def read_packed_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """``upload_day, shard, record_key, content`` of everything that ``pack_uploads`` has packed."""
-    days = F.lit(storage.join(qualify(spark, folder), "days"))
-    files = list_files(spark.range(1).select(days.alias("path")), recursive=True)
+def read_packed_uploads(spark: SparkSession, folder: str, days: Column | None = None) -> DataFrame:
+    """``upload_day, shard, record_key, content`` of what ``pack_uploads`` has packed.
+
+    ``days`` is a condition on ``upload_day``; the files of other days are not opened.
+    """
+    return read_sequencefiles(_packed_files(spark, folder, days), positions=False)
+
+
+def merge_days(
+    spark: SparkSession, folder: str, days: Column | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Merge the files that a day's deliveries left into an ordinary run, with one file per shard.
+
+    The run is published in the base ``<folder>/merged/<day>``. If late uploads follow, merging the
+    day again publishes a newer run. The deliveries' files stay. Returns ``upload_day, base_path``.
+    """
+    files = _packed_files(spark, folder, days)
+    base = in_folder(F.lit(storage.join(qualify(spark, folder), "merged")), "upload_day")
+    located = files.withColumn("run", run_in(base, run_time))
+    targets = checkpoint(located.select("upload_day", base.alias("base_path"), "run").distinct())
+    with new_runs(targets):
+        write_runs(read_sequencefiles(located), "run")
+    return targets.drop("run")
+
+
+def _packed_files(spark: SparkSession, folder: str, days: Column | None) -> DataFrame:
+    root = F.lit(storage.join(qualify(spark, folder), "days"))
+    files = list_files(spark.range(1).select(root.alias("path")), recursive=True)
     described = files.where(~is_hidden("path")).withColumns(
         {
             "upload_day": F.element_at(F.split("path", "/"), -2).cast("date"),
             "shard": file_name_shard(F.substring_index(name_of("path"), ".", 1)),
         }
     )
-    return read_sequencefiles(described, positions=False)
+    return described if days is None else described.where(days)

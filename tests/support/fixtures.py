@@ -1,21 +1,25 @@
 """The session, and the folders of tables that queries are tested on."""
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from hypothesis import settings as hypothesis_settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blobpack import session
 from tests.support.awkward import write_awkward_tables
+from tests.support.compare import assert_matches_sql
 from tests.support.scrambled import write_scrambled_tables
 
 hypothesis_settings.register_profile("steady", deadline=None, derandomize=True, database=None)
 hypothesis_settings.load_profile("steady")
 
+_SEEDS = os.environ.get("TEST_SEEDS", "").split()
+
 # With these, a few rows take the paths that are meant for many: ranges, salts, splits and threads.
 SPREAD_OUT = {
     session.HOT_ROWS: 7,
@@ -82,17 +86,38 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["regular", "awkward", *os.environ.get("TEST_SEEDS", "").split()])
-def tables(request: pytest.FixtureRequest, tmp_path: Path) -> str:
+@pytest.fixture(scope="module", params=["regular", "awkward", *_SEEDS])
+def tables(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The sample tables under default settings, then the awkward tables spread over many tasks.
 
     Each number in ``TEST_SEEDS`` adds random tables, which are spread out if the number is odd.
     """
     if request.param == "regular":
-        return str(request.getfixturevalue("data_dir") / "sf0.01")
-    if request.param == "awkward" or int(request.param) % 2:
-        request.getfixturevalue("spread_out")
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward_dir")
-    write_scrambled_tables(tmp_path, int(request.param))
-    return str(tmp_path)
+        folder, spread = request.getfixturevalue("data_dir") / "sf0.01", False
+    elif request.param == "awkward":
+        folder, spread = request.getfixturevalue("awkward_dir"), True
+    else:
+        seed = int(request.param)
+        folder, spread = request.getfixturevalue("tmp_path_factory").mktemp("scrambled"), seed % 2
+        write_scrambled_tables(folder, seed)
+    with settings(spark, SPREAD_OUT if spread else {}):
+        yield str(folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession, tables: str) -> dict:
+    """For each ``query`` and ``sql`` of the module's selected tests, the finished comparison.
+
+    A small job leaves most cores idle, so the queries run side by side.
+    """
+
+    def compare(query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
+        assert_matches_sql(query(spark, tables), sql, tables)
+
+    selected = {
+        test.callspec.params["query"]: test.callspec.params["sql"]
+        for test in request.session.items
+        if test.module is request.module and "comparisons" in test.fixturenames
+    }
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query, sql) for query, sql in selected.items()}

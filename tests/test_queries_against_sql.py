@@ -18,8 +18,8 @@ MODULES = [archive, housekeeping, inventory, packing, preflight, requests, shard
 
 
 @pytest.mark.parametrize("query, sql", queries_with_sql(MODULES))
-def test_query_matches_its_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), sql, tables)
+def test_query_matches_its_sql(comparisons, query, sql):
+    comparisons[query].result()
 
 
 def test_the_command_line_stores_a_result(spark, data_dir, tmp_path):

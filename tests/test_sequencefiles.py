@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from blobpack import hadoop
 from blobpack.operators.sharding import spread_sorted
-from blobpack.sources import framing, segments
+from blobpack.sources import framing
 from blobpack.sources.inspection import inspect_files
 from blobpack.sources.sequencefile_sink import export_sequencefiles, write_sequencefiles
 from blobpack.sources.sequencefile_source import read_through_hadoop
@@ -87,16 +88,16 @@ def test_segments_are_spliced_if_hadoop_can_and_else_copied(
     spark, spread_out, tmp_path, monkeypatch, caplog, client, splices
 ):
     # Hadoop's two local clients stand in for HDFS: one can splice files and the other refuses.
-    monkeypatch.setattr(segments, "_SPLICING_STORES", ("/",))
-    hadoop = spark._jsc.hadoopConfiguration()
-    hadoop.set("fs.file.impl", f"org.apache.hadoop.fs.{client}FileSystem")
-    hadoop.set("fs.file.impl.disable.cache", "true")
+    monkeypatch.setattr(hadoop, "_SCHEMES", ("file:",))
+    configuration, folder = spark._jsc.hadoopConfiguration(), f"file:{tmp_path}"
+    configuration.set("fs.file.impl", f"org.apache.hadoop.fs.{client}FileSystem")
+    configuration.set("fs.file.impl.disable.cache", "true")
     try:
         records = spread_sorted(spark.createDataFrame(sample_pairs(), SCHEMA), ["record_key"])
-        write_sequencefiles(records, F.lit(str(tmp_path / "one")), str(tmp_path))
+        write_sequencefiles(records, F.lit(f"{folder}/one"), folder)
     finally:
-        hadoop.unset("fs.file.impl")
-        hadoop.unset("fs.file.impl.disable.cache")
+        configuration.unset("fs.file.impl")
+        configuration.unset("fs.file.impl.disable.cache")
 
     assert shards.shard_contents(tmp_path) == {"one": sample_pairs()}
     assert ("could not be spliced" not in caplog.text) is splices

@@ -6,7 +6,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from blobpack import LIVE, BlobTable, Mirror, storage
+from blobpack import LIVE, BlobTable, Mirror, hadoop, storage
 from blobpack.sources import files
 from blobpack.sources.tables import write_table
 from tests.support import awkward
@@ -93,15 +93,16 @@ def test_a_stray_file_in_a_mirror_is_known_by_its_path(spark, tmp_path):
 
 
 def test_a_much_repeated_file_is_shuffled_once(spark, spread_out):
-    store, shuffled = blob_table(spark, {"hot": b"h", "cold": b"c"}), []
+    store, shuffled = blob_table(spark, {"hot": b"h", "twice": b"t", "once": b"o"}), []
 
     def arrange(rows):
         shuffled.extend(rows_of(rows.select("content")))
         return rows
 
-    loaded = store.load(numbered(spark, ["hot"] * 9000 + ["cold"] * 2).select("uri"), arrange)
-    assert sorted(shuffled) == [(b"c",), (b"c",), (b"h",)]
-    assert_rows(loaded, [("hot", b"h")] * 9000 + [("cold", b"c")] * 2)
+    uris = ["hot"] * 9000 + ["twice", "once", "twice"]
+    loaded = store.load(numbered(spark, uris).select("uri"), arrange)
+    assert sorted(shuffled) == [(b"h",), (b"o",), (b"t",)]
+    assert_rows(loaded, [(uri, uri[0].encode()) for uri in uris])
 
 
 @pytest.mark.parametrize("n_copies, broadcasts", [(10, True), (1000, False)])
@@ -161,3 +162,11 @@ def test_a_failed_write_leaves_the_old_file(tmp_path):
     with pytest.raises(OSError, match="disk full"):
         storage.write_chunks(path, chunks())
     assert snapshot(tmp_path) == before
+
+
+def test_hadoop_replaces_a_file_in_one_step(spark, tmp_path, monkeypatch):
+    # Hadoop's local client stands in for HDFS.
+    monkeypatch.setattr(hadoop, "_SCHEMES", ("file:",))
+    for text in (b"first", b"second"):
+        storage.write_bytes(f"file:{tmp_path}/a b%20/pointer", text)
+        assert [content for _, content in snapshot(tmp_path).values()] == [text]
