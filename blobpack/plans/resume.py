@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions import is_among
@@ -59,14 +60,14 @@ def pack_resumable(
             numbered.replace(number_rows(wanted, order_by))
 
         stop = num_shards if stop_before_shard is None else min(stop_before_shard, num_shards)
-        complete = list_shards(spark, run).select(file_name_shard()).collect()
-        lacking = set(range(stop)) - {shard for (shard,) in complete}
-        _log.info("%s has %d shards; writing up to %d more", run, len(complete), len(lacking))
-        if lacking:
-            due = deal(numbered.read(), num_shards).where(is_among("shard", lacking))
-            # A few last shards are better shared by all tasks than given to one each.
-            even_shards = num_shards if 2 * len(lacking) >= parallelism(spark) else None
-            write_shards(due, run, store, even_shards=even_shards)
+        due = deal(numbered.read(), num_shards).where(F.col("shard") < stop)
+        listing = list_shards(spark, run).select(file_name_shard().alias("shard"))
+        complete = [shard for (shard,) in listing.where(F.col("shard") < stop).collect()]
+        _log.info("%s has %d of its %d shards", run, len(complete), num_shards)
+        lacking = due.where(~is_among("shard", complete)) if complete else due
+        # A few last shards are better shared by all tasks than given to one each.
+        are_many = 2 * (stop - len(complete)) >= parallelism(spark)
+        write_shards(lacking, run, store, even_shards=num_shards if are_many else None)
         if stop < num_shards:
             return run
         runs.mark_finished(run)

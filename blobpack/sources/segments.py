@@ -39,7 +39,7 @@ def _spliced(drafts: Sequence[str]) -> Sequence[str]:
     if len(drafts) == 1 or not hadoop.is_on_hdfs(storage.for_spark(joined)):
         return drafts
     try:
-        hadoop.splice(drafts, joined)
+        hadoop.splice([storage.for_spark(draft) for draft in drafts], storage.for_spark(joined))
     except (Py4JJavaError, PySparkException) as refusal:
         # Splicing is all or nothing. It is refused in encryption zones, for one.
         _log.warning("copying %d segments that could not be spliced: %s", len(drafts), refusal)

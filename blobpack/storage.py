@@ -56,7 +56,10 @@ def for_spark(location: str) -> str:
     """Spell a location for Spark's own readers and writers, which know of no mounted folders."""
     match = _LOCATION.match(location)
     mount = match and _spark_setting(f"{MOUNT_PREFIX}{match[1]}://{match[2] or ''}")
-    return f"file://{mount.rstrip('/')}{match[3]}" if mount and mount[0] == "/" else location
+    if mount and mount.startswith("/"):
+        mount = f"file://{mount}"
+    is_folder = mount and mount.startswith(("file:", "hdfs:", "viewfs:")) and "?" not in mount
+    return mount.rstrip("/") + match[3] if is_folder else location
 
 
 def _spark_setting(name: str) -> str | None:
@@ -180,7 +183,7 @@ def write_chunks(location: str, chunks: Iterable[bytes]) -> None:
             for chunk in chunks:
                 file.write(chunk)
         if TaskContext.get() is None and hadoop.is_on_hdfs(for_spark(location)):
-            hadoop.rename_over(draft, location)
+            hadoop.rename_over(for_spark(draft), for_spark(location))
         else:
             system.move(draft_path, resolve(location)[1])
     except BaseException:

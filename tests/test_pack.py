@@ -182,11 +182,12 @@ def test_a_shared_pointer_always_names_a_finished_run_and_ends_at_the_newest(spa
     assert current_run(spark, str(base)) == newest
 
 
-def test_each_store_is_reached_by_its_scheme(spark, tmp_path):
+@pytest.mark.parametrize("prefix", ["", "file://"])
+def test_each_store_is_reached_by_its_scheme(spark, tmp_path, prefix):
     write_files(tmp_path, {"one/x": b"from one", "two/x": b"from two"})
     write_manifest(tmp_path / "two" / "list.txt", ["hdfs://one:8020/x", "s3a://two/x"])
     stores = {"hdfs://one:8020": "one", "s3a://two": "two", "gs://three": "three"}
-    mounts = {storage.MOUNT_PREFIX + store: str(tmp_path / name) for store, name in stores.items()}
+    mounts = {storage.MOUNT_PREFIX + s: f"{prefix}{tmp_path}/{name}" for s, name in stores.items()}
     with fixtures.settings(spark, mounts):
         pack(spark, "s3a://two/list.txt", 2, 1, "gs://three/packs", run_time=RUN_TIME)
     assert (tmp_path / "three/packs" / POINTER).read_text() == f"gs://three/packs/{RUN_NAME}"
