@@ -1,7 +1,5 @@
 """Choosing shards, and shard counts, by payload bytes."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,9 @@ from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import shard_count
 from blobpack.session import checkpoint
 
-_COUNTS_PER_PASS = 16
+# A pass repeats every entry for each count that it tries, so few entries allow for many counts.
+_ROWS_PER_PASS = 2_000_000
+_FEWEST_COUNTS, _MOST_COUNTS = 4, 32
 
 
 def balance_bytes(files: DataFrame, num_shards: int) -> DataFrame:
@@ -48,13 +48,17 @@ def fewest_shards(entries: DataFrame, byte_limit: int) -> DataFrame:
     tried upwards from the one that perfect balance would need, several in each pass over the
     entries; only per-shard sums are shuffled.
     """
-    total, largest = entries.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
-    if (largest or 0) > byte_limit:
-        raise ValueError(f"a file of {largest or 0} bytes fits no shard of {byte_limit} bytes")
-    if (total or 0) <= byte_limit:
+    sizes = entries.agg(F.count("*"), F.sum("n_bytes"), F.max("n_bytes"))
+    n_entries, total, largest = sizes.fillna(0).first()
+    if largest > byte_limit:
+        raise ValueError(f"a file of {largest} bytes fits no shard of {byte_limit} bytes")
+    if total <= byte_limit:
         return _shard_loads(entries, 1, 1)
-    for lowest in count(-(-total // byte_limit), _COUNTS_PER_PASS):
-        loads = checkpoint(_shard_loads(entries, lowest, lowest + _COUNTS_PER_PASS - 1))
+
+    lowest, n_counts = -(-total // byte_limit), max(_ROWS_PER_PASS // n_entries, _FEWEST_COUNTS)
+    while True:
+        n_counts = min(n_counts, _MOST_COUNTS)
+        loads = checkpoint(_shard_loads(entries, lowest, lowest + n_counts - 1))
         (fitting,) = (
             loads.groupBy("num_shards")
             .agg(F.max("n_bytes").alias("heaviest"))
@@ -64,6 +68,7 @@ def fewest_shards(entries: DataFrame, byte_limit: int) -> DataFrame:
         )
         if fitting is not None:
             return loads.where(F.col("num_shards") == fitting)
+        lowest, n_counts = lowest + n_counts, 2 * n_counts
 
 
 def _shard_loads(entries: DataFrame, lowest: int, highest: int) -> DataFrame:

@@ -25,7 +25,10 @@ def uris_as_text() -> Column:
 
 
 def batch_entries(entries: DataFrame, approx_count: int, num_shards: int) -> DataFrame:
-    """Group numbered entries into consecutive batches: ``batch_id, n_entries, uris``."""
+    """Group numbered entries into consecutive batches: ``batch_id, n_entries, uris``.
+
+    A batch is one row, so choose the shard count to keep batches below some millions of entries.
+    """
     size = batch_size(approx_count, num_shards)
     return entries.groupBy(F.expr(f"seq div {size}").alias("batch_id")).agg(
         F.count("*").cast("int").alias("n_entries"), uris_in_order().alias("uris")

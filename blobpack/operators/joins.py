@@ -55,6 +55,17 @@ def join_in_place(
     return salted_join(rows, pinned, on, how)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop a large table's unwanted keys ahead of a shuffle, if the wanted ones fit a broadcast.
+
+    Otherwise the table is returned whole, so this only ever prepares a join.
+    """
+    if spark_broadcasts(table):
+        return table
+    keys = checkpoint(wanted.select(*on).distinct())
+    return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table
+
+
 def spark_broadcasts(rows: DataFrame) -> bool:
     """Whether the size of their files puts the rows under Spark's own broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

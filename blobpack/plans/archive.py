@@ -10,7 +10,8 @@ from blobpack.functions.times import run_time
 from blobpack.operators.joins import salted_join
 from blobpack.operators.numbering import number_within
 
-PLACE = ["run_id", "file_name", "pos"]
+FILE = ["run_id", "file_name"]
+PLACE = [*FILE, "pos"]
 
 
 def run_path() -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.functions.payloads import payload_summary
 from blobpack.functions.uris import names_a_file
-from blobpack.operators.joins import asof_join, join_in_place, salted_join
+from blobpack.operators.joins import asof_join, join_in_place, narrowed, salted_join
 from blobpack.plans.archive import (
+    FILE,
     PLACE,
     best_copy,
     newest_copies,
@@ -31,7 +32,8 @@ def unpack(records: DataFrame, runs: DataFrame, mirror: Mirror) -> DataFrame:
     """
     status = F.when(names_a_file("uri"), "restored").otherwise("refused")
     chosen = checkpoint(newest_copies(records, runs).withColumn("status", status))
-    files = with_payloads(chosen.where(F.col("status") == "restored"), records)
+    wanted = chosen.where(F.col("status") == "restored")
+    files = with_payloads(wanted, narrowed(records, wanted, FILE))
     mirror.write(files.repartition(parallelism(records.sparkSession), *PLACE))
     return chosen.select("uri", "run_id", "status")
 

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.functions.payloads import payload_size
 from blobpack.functions.uris import in_folder, legal_name
-from blobpack.operators.joins import hint_by_size, join_in_place, salted_join
+from blobpack.operators.joins import hint_by_size, join_in_place, narrowed, salted_join
 from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal, spread_sorted
-from blobpack.plans.archive import PLACE, newest_copies, record_uri, usable_runs, with_payloads
+from blobpack.plans.archive import (
+    FILE,
+    PLACE,
+    newest_copies,
+    record_uri,
+    usable_runs,
+    with_payloads,
+)
 from blobpack.session import checkpoint, qualify
 from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_in
 from blobpack.sources.sequencefile_sink import write_sequencefiles
@@ -27,7 +34,7 @@ def compact(
     The new run has as many shards as the base's newest usable run asked for. Returns ``base_path``
     and ``run``, the new run's location in ``bases``.
     """
-    kept = number_within(newest_copies(records, runs, ["base_path"]), ["base_path"], ["uri"])
+    kept = checkpoint(newest_copies(records, runs, ["base_path"]))
     run = run_in(bases.locate("base_path"), run_time)
     targets = checkpoint(
         usable_runs(runs)
@@ -36,8 +43,10 @@ def compact(
         .join(kept.select("base_path").distinct(), "base_path", "left_semi")
         .withColumn("run", run)
     )
-    dealt = deal(salted_join(kept, targets, ["base_path"]), "num_shards")
-    loaded = with_payloads(dealt.select(*PLACE, "run", "shard", "record_key"), records)
+    targeted = salted_join(kept, targets, ["base_path"])
+    dealt = deal(number_within(targeted, ["base_path"], ["uri"]), "num_shards")
+    not_superseded = narrowed(records, kept, FILE)
+    loaded = with_payloads(dealt.select(*PLACE, "run", "shard", "record_key"), not_superseded)
     with new_runs(targets):
         write_runs(loaded, "run")
     return targets.select("base_path", "run")
@@ -73,7 +82,7 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
     """
     folder = qualify(records.sparkSession, folder)
     storage.make_new_folder(folder)
-    file, removed = ["run_id", "file_name"], F.col("withdrawn").isNotNull()
+    removed = F.col("withdrawn").isNotNull()
     marked = checkpoint(
         salted_join(
             records.select(*PLACE, record_uri(), payload_size().alias("n_bytes")),
@@ -83,7 +92,7 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
         ).drop("uri")
     )
     affected = checkpoint(
-        marked.groupBy(file)
+        marked.groupBy(FILE)
         .agg(
             F.count_if(removed).alias("n_removed"),
             F.sum(F.when(removed, F.col("n_bytes"))).alias("removed_bytes"),
@@ -92,7 +101,7 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
         )
         .where(F.col("n_removed") > 0)
     )
-    in_affected = join_in_place(records, affected.select(file), file, "left_semi")
+    in_affected = join_in_place(records, affected.select(FILE), FILE, "left_semi")
     left = in_affected.join(hint_by_size(marked.where(removed).select(PLACE)), PLACE, "left_anti")
     path = in_folder(in_folder(F.lit(folder), "run_id"), legal_name("file_name"))
     write_sequencefiles(spread_sorted(left, PLACE), path, folder)

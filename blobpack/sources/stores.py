@@ -25,7 +25,7 @@ from blobpack.functions.uris import (
     store_of,
     store_prefix,
 )
-from blobpack.operators.joins import fits_broadcast, salted_join, spark_broadcasts
+from blobpack.operators.joins import fits_broadcast, narrowed, salted_join, spark_broadcasts
 from blobpack.operators.sharding import spread_sorted
 from blobpack.operators.skew import HotKeys, expand_copies, row_hash
 from blobpack.session import SCHEME_PATTERN, checkpoint, default_location
@@ -227,11 +227,7 @@ class BlobTable(Store):
         return joined.withColumn("content", F.coalesce("content", unreadable)) if strict else joined
 
     def _narrowed(self, table: DataFrame, entries: DataFrame) -> DataFrame:
-        if self._sparse and not spark_broadcasts(table):
-            wanted = checkpoint(entries.select("uri").distinct())
-            if fits_broadcast(wanted):
-                return table.join(F.broadcast(wanted), "uri", "left_semi")
-        return table
+        return narrowed(table, entries, ["uri"]) if self._sparse else table
 
 
 def _by_uri(entries: DataFrame) -> DataFrame:

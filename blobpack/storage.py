@@ -12,6 +12,7 @@ which all machines have mounted it.
 import errno
 import io
 import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -85,6 +86,13 @@ def parent(location: str) -> str:
     return location.rstrip("/").rpartition("/")[0] + "/"
 
 
+def normalize(location: str) -> tuple[str, str]:
+    """A location's store, and its path as Hadoop spells it: without empty or dotted segments."""
+    match = _LOCATION.match(location)
+    scheme, authority, path = match.groups(default="") if match else ("file", "", location)
+    return f"{scheme}://{authority}", posixpath.normpath("/" + path.lstrip("/"))
+
+
 def info(location: str) -> fs.FileInfo:
     system, path = resolve(location)
     return system.get_file_info(path)

@@ -24,7 +24,7 @@ def watch_manifests(
     store: Store = LIVE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Pack the manifests that appear in ``inbox``; each delivery becomes a published run.
+    """Pack the manifests that appear beneath ``inbox``; each delivery becomes a published run.
 
     Manifests must appear whole, by a rename. Each is dealt from shard 0, so its keys do not depend
     on which others arrive with it. Unreadable entries keep their number and go to ``quarantine``.
@@ -43,7 +43,7 @@ def watch_manifests(
 
     # By default Spark would skip a manifest that was written a week before it is moved here.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    arrivals = entry_lines(reader.text(storage.for_spark(inbox)))
+    arrivals = entry_lines(reader.text(storage.for_spark(inbox), recursiveFileLookup=True))
     return for_each_delivery(arrivals, pack_delivery, base, every)
 
 

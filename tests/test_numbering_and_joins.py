@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from blobpack import session
-from blobpack.operators.joins import asof_join, broadcast_if_small, salted_join
+from blobpack.operators.joins import (
+    asof_join,
+    broadcast_if_small,
+    join_in_place,
+    narrowed,
+    salted_join,
+)
 from blobpack.operators.numbering import number_rows, number_within, running_total
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.fixtures import settings
@@ -92,6 +98,17 @@ def test_only_what_is_measured_as_small_is_broadcast(spark, limit, broadcasts):
         assert ("Broadcast" in plan_of(skewed(spark).join(keys, "n"))) is broadcasts
 
 
+@pytest.mark.parametrize("limit, fits", [(1_000_000, True), (10, False)])
+def test_payloads_stay_in_place_only_if_their_partners_fit_a_broadcast(spark, limit, fits):
+    rows, wanted = skewed(spark), spark.createDataFrame([("hot",), ("a",)], ["key"])
+    matching = [row for row in skewed_rows() if row[0] in ("hot", "a")]
+    with settings(spark, {session.BROADCAST_BYTES: limit}):
+        joined = join_in_place(rows, wanted, ["key"])
+        assert ("Broadcast" in plan_of(joined)) is fits
+        assert_rows(joined, matching)
+        assert_rows(narrowed(rows, wanted, ["key"]), matching if fits else skewed_rows())
+
+
 def test_an_asof_join_finds_the_last_fact_at_or_before(spark):
     dice = random.Random(3)
     facts = [(dice.choice(["hot", "hot", "a"]), dice.randrange(5, 40), n) for n in range(90)]

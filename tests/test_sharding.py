@@ -94,8 +94,9 @@ def test_huge_files_get_shards_of_their_own(spark):
         ([5, 5, 5], 15),
         ([0, 0], 0),
         ([9, 0, 0, 0, 0, 0] * 20, 45),
-        # Any count below 40 puts two of these heavy files together, which takes several passes.
+        # No two of these heavy files fit together. For the longer list that takes several passes.
         ([6] * 40, 11),
+        ([6] * 160, 11),
     ],
 )
 def test_the_fewest_shards_that_fit_are_found(spark, sizes, limit):
