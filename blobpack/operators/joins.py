@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blobpack.operators.numbering import with_preceding
 from blobpack.operators.skew import HotKeys, row_hash
@@ -73,17 +74,24 @@ def spark_broadcasts(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows, which should be checkpointed, against the broadcast limit."""
-    widths = [
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, kind in rows.dtypes
-        if kind in ("string", "binary")
-    ]
-    row_bytes = sum(widths, F.lit(16 + 8 * len(rows.columns)).cast("long"))
-    (n_bytes,) = rows.agg(F.sum(row_bytes)).first()
+    """Measure rows, which should be stored or checkpointed, against the broadcast limit."""
+    (n_bytes,) = rows.agg(F.sum(16 + _width(F.struct("*"), rows.schema))).first()
     return (n_bytes or 0) <= broadcast_bytes(rows.sparkSession)
 
 
+def _width(value: Column, kind: T.DataType) -> Column:
+    """About the bytes that a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, 3 * slot, lambda n, each: n + _width(each, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def hint_by_size(rows: DataFrame) -> DataFrame:
     """Mark stored or checkpointed rows for a broadcast or a merge join, by their measured size.
 
