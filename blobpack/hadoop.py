@@ -1,6 +1,7 @@
-"""The operations of HDFS that PyArrow lacks. They need the session's JVM, so tasks cannot ask."""
+"""Hadoop's settings, and the operations of HDFS that PyArrow lacks. Tasks have no JVM to ask."""
 
 from collections.abc import Sequence
+from xml.etree import ElementTree
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -8,6 +9,27 @@ from pyspark.sql import SparkSession
 _SCHEMES = ("hdfs://", "webhdfs://", "swebhdfs://")
 
 
+def settings(spark: SparkSession, *prefixes: str) -> dict[str, str]:
+    """The settings of some prefixes that the cluster or the session gives, without the defaults."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    text = spark._jvm.java.io.StringWriter()
+    configuration.writeXml(text)
+    found, from_spark = {}, {}
+    for entry in ElementTree.fromstring(text.toString()):
+        name, source = entry.findtext("name"), entry.findtext("source") or ""
+        plain = name.removeprefix("spark.hadoop.")
+        if plain.startswith(prefixes) and not source.endswith("-default.xml"):
+            (found if plain == name else from_spark)[plain] = configuration.get(name)
+    return from_spark | found
+
+
+def expand(pattern: str) -> list[str]:
+    """The locations that one of Hadoop's glob patterns matches."""
+    path = _classes().Path(pattern)
+    matches = path.getFileSystem(_configuration()).globStatus(path)
+    return [match.getPath().toString() for match in matches or []]
+
+
 def is_on_hdfs(location: str) -> bool:
     return location.startswith(_SCHEMES)
 

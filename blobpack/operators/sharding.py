@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blobpack.functions import ColumnOrName, as_column
 from blobpack.functions.keys import key_shard, key_uri, tagged_key
-from blobpack.session import parallelism
+from blobpack.session import tasks_to_sort
 
 
 def shard_count(num_shards: int) -> int:
@@ -67,5 +67,5 @@ def spread_sorted(
     The task count is explicit because adaptive execution would merge small rows into one task,
     even though each of them stands for a file to open.
     """
-    tasks = tasks or parallelism(rows.sparkSession)
+    tasks = tasks or tasks_to_sort(rows)
     return rows.repartitionByRange(tasks, *order_by).sortWithinPartitions(*order_by)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blobpack.functions.keys import key_uri
 from blobpack.functions.times import run_time
-from blobpack.operators.joins import salted_join
+from blobpack.operators.joins import broadcast_if_small, salted_join
 from blobpack.operators.numbering import number_within
 
 FILE = ["run_id", "file_name"]
@@ -60,5 +60,8 @@ def newest_copies(records: DataFrame, runs: DataFrame, per: Sequence[str] = ())
 
 
 def with_payloads(chosen: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the ``content`` that lies at each row's place. Places are unique, so no key is hot."""
-    return records.select(*PLACE, "content").join(chosen, PLACE)
+    """Add the ``content`` that lies at each row's place.
+
+    If the places fit a broadcast, no payload moves. They are unique, so no key is hot.
+    """
+    return records.select(*PLACE, "content").join(broadcast_if_small(chosen), PLACE)

@@ -13,7 +13,7 @@ from blobpack.operators.skew import row_hash
 from blobpack.plans.archive import record_uri
 from blobpack.session import qualify
 from blobpack.sources.files import fetch_ranges, stat_files, written_files
-from blobpack.sources.framing import empty_file
+from blobpack.sources.framing import Compression, empty_file
 from blobpack.sources.inspection import DAMAGED, INTACT, Inspection
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.stores import LIVE, FileStore, Mirror
@@ -68,8 +68,8 @@ def merge_folders(inspection: Inspection, folder: str) -> tuple[DataFrame, DataF
     source_folder = folder_of("file_path").alias("folder")
     target = mirror.locate(F.concat("folder", F.lit("merged.seq")))
     records = inspection.records().select("*", source_folder)
-    in_order = spread_sorted(records, ["folder", "record_key", "file_path", "pos"])
-    write_sequencefiles(in_order, target, mirror.root, compressed=True)
+    in_order = spread_sorted(records, ["folder", "record_key", "file_path", "pos"], inspection.tasks)
+    write_sequencefiles(in_order, target, mirror.root, compression=Compression(in_blocks=True))
 
     sources = inspection.reports.where((F.col("status") == INTACT) & (F.col("n_records") > 0))
     located = sources.select(source_folder).distinct().withColumn("path", target)

@@ -53,7 +53,7 @@ def pack_incremental(
 ) -> PackedRun:
     """Pack the ``unarchived_files``. The report gives each key's ``reason``."""
     due = deal(number_rows(unarchived_files(entries, blobs, records, runs), ["uri"]), num_shards)
-    with new_run(blobs.sparkSession, base, run_time) as run:
+    with new_run(blobs.sparkSession, base, run_time, num_shards) as run:
         write_shards(due, run, BlobTable(blobs, sparse=True), even_shards=shard_count(num_shards))
         reasons = write_report(due.select("record_key", "reason"), run, "reasons")
     return PackedRun(run, reasons)
@@ -84,7 +84,7 @@ def merge_changes(
     numbered = number_rows(fresh, ["uri"]).withColumn("seq", F.col("seq") + packed.count())
     added = deal(numbered, num_shards).drop("seq").withColumn("origin", F.lit("added"))
 
-    with new_run(spark, base, run_time) as run:
+    with new_run(spark, base, run_time, num_shards) as run:
         merged = write_report(touched.unionByName(added, allowMissingColumns=True), run, "merged")
         kept = salted_join(packed, last.select("uri"), ["uri"], "left_anti")
         renewed = salted_join(merged, uploads, ["uri"])

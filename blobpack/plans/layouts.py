@@ -30,8 +30,8 @@ def pack_byte_balanced(
 ) -> str:
     """Pack rows of ``uri, n_bytes`` into shards of nearly equal bytes. Returns the run's path."""
     records = tag_keys(balance_bytes(files.select("uri", "n_bytes"), num_shards))
-    with runs.new_run(files.sparkSession, base, run_time) as run:
-        write_shards(records, run, store, even_shards=shard_count(num_shards))
+    with runs.new_run(files.sparkSession, base, run_time, num_shards) as run:
+        write_shards(records, run, store.for_distinct_uris(), even_shards=shard_count(num_shards))
     return run
 
 
@@ -82,7 +82,7 @@ def pack_sorted_ranges(
         F.max("uri").alias("last_key"),
         F.count("*").alias("n_records"),
     )
-    with runs.new_run(files.sparkSession, base, run_time) as run:
+    with runs.new_run(files.sparkSession, base, run_time, num_shards) as run:
         named = key_ranges.withColumn("file_name", shard_file_name())
         first_keys, _ = _borders(runs.write_report(named, run, KEY_RANGES))
         records = files.withColumns(
@@ -124,7 +124,8 @@ def pack_with_image_sizes(
     described = checkpoint(images.withColumn("content_md5", F.md5("content")).drop("content"))
     dealt = assign_shards(number_rows(described, ["uri"]), num_shards)
     records = dealt.withColumn("record_key", tagged_key(F.concat("uri", size_tag())))
-    with runs.new_run(blobs.sparkSession, base, run_time) as run:
-        write_shards(records, run, BlobTable(blobs), even_shards=shard_count(num_shards))
+    with runs.new_run(blobs.sparkSession, base, run_time, num_shards) as run:
+        source = BlobTable(blobs).for_distinct_uris()
+        write_shards(records, run, source, even_shards=shard_count(num_shards))
         report = runs.write_report(records.drop("seq", "shard"), run, "images")
     return PackedRun(run, report)

@@ -33,7 +33,7 @@ def pack_with_quarantine(
     All entries are numbered, so a bad one shifts no other and keeps its shard for a later repair.
     """
     readable, bad = split_unreadable(deal(in_listing_order(entries), num_shards), store)
-    with new_run(entries.sparkSession, base, run_time) as run:
+    with new_run(entries.sparkSession, base, run_time, num_shards) as run:
         quarantine = write_report(bad, run, QUARANTINE)
         write_shards(readable, run, store, even_shards=shard_count(num_shards))
     return PackedRun(run, quarantine)

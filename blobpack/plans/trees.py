@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blobpack.operators.numbering import number_within
 from blobpack.operators.sharding import deal
@@ -23,6 +24,6 @@ def pack_trees(
     """
     run = runs.run_in(LIVE.locate("base"), run_time)
     trees = checkpoint(trees.select(run.alias("run"), LIVE.locate("root").alias("path")))
-    with runs.new_runs(trees.select("run").distinct()):
+    with runs.new_runs(trees.select("run", F.lit(num_shards).alias("num_shards")).distinct()):
         files = store.identify(list_files(trees, recursive=True)).select("run", "uri")
         write_runs(deal(number_within(files, ["run"], ["uri"]), num_shards), "run", store)

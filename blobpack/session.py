@@ -1,7 +1,9 @@
 """What every job needs from its session: settings, a shared folder and reliable checkpoints."""
 
+import atexit
 import io
 import re
+import shutil
 import tempfile
 import threading
 import uuid
@@ -11,13 +13,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blobpack import storage
+from blobpack import hadoop, storage
 
 HOT_ROWS = "spark.blobpack.hotRows"
 SPLIT_BYTES = "spark.blobpack.splitBytes"
 BROADCAST_BYTES = "spark.blobpack.broadcastBytes"
 IO_THREADS = "spark.blobpack.ioThreads"
 FILE_TASKS = "spark.blobpack.fileTasks"
+TASK_BYTES = "spark.blobpack.taskBytes"
+SPAN_SHARDS = "spark.blobpack.spanShards"
 
 SCHEME_PATTERN = r"^[A-Za-z0-9+.-]+:/"
 
@@ -77,6 +81,29 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get(FILE_TASKS, str(max(cores(spark), at_least))))
 
 
+def tasks_to_sort(rows: DataFrame) -> int:
+    """At least ``parallelism``, and for payloads enough tasks for the bytes of their tables."""
+    spark = rows.sparkSession
+    if "content" not in rows.columns:
+        return parallelism(spark)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(i) for i in range(leaves.size()))
+    tables = (scan for scan in scans if scan.getClass().getSimpleName() == "LogicalRelation")
+    total = sum(table.relation().sizeInBytes() for table in tables)
+    return max(parallelism(spark), total // task_bytes(spark))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """Payload bytes that one task should sort."""
+    return int(spark.conf.get(TASK_BYTES, str(1 << 30)))
+
+
+def spans_shards(spark: SparkSession, location: str) -> bool:
+    """Whether many tasks should write one file: by default, only where no copy has to join them."""
+    can_splice = hadoop.is_on_hdfs(storage.for_spark(location))
+    return spark.conf.get(SPAN_SHARDS, str(can_splice)).lower() == "true"
+
+
 def default_location(spark: SparkSession) -> tuple[str, str]:
     """Return Hadoop's default store and working folder, which complete paths without a scheme."""
     system = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
@@ -102,6 +129,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="blobpack-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return qualify(spark, folder)

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobpack.functions.uris import in_folder, is_hidden, name_of, with_slash
 from blobpack.operators.numbering import number_rows
 from blobpack.session import checkpoint, parallelism
-from blobpack.sources.files import list_folders, stat_files
-from blobpack.sources.runs import read_pointers
+from blobpack.sources.files import fetch_files, list_folders, stat_files
+from blobpack.sources.runs import SHARD_COUNT, read_pointers
 from blobpack.sources.sequencefile_sink import SUCCESS_MARKER
 from blobpack.sources.shards import read_runs
 from blobpack.sources.stores import LIVE, FileStore
@@ -23,9 +23,8 @@ class Archive:
     _bases: DataFrame
 
     def runs(self) -> DataFrame:
-        """Like ``packed_runs``. Storage does not record ``num_shards``, so it is null."""
-        unknown = F.lit(None).cast("int").alias("num_shards")
-        return self._folders.select("run_id", "base_path", "folder", unknown, "finished")
+        """Like ``packed_runs``. ``num_shards`` is null for a run that did not record it."""
+        return self._folders.select("run_id", "base_path", "folder", "num_shards", "finished")
 
     def pointers(self) -> DataFrame:
         """``base_path`` and ``run_path``, which is null where no pointer can be read."""
@@ -46,4 +45,11 @@ def scan_bases(bases: DataFrame, store: FileStore = LIVE) -> Archive:
     described = stat_files(spread, in_folder("path", F.lit(SUCCESS_MARKER))).select(
         "base_path", name_of("path").alias("folder"), "path", F.col("found").alias("finished")
     )
-    return Archive(number_rows(checkpoint(described), ["base_path", "folder"], "run_id"), located)
+    notes = fetch_files(described, in_folder("path", F.lit(SHARD_COUNT)), strict=False)
+    counted = notes.withColumn("num_shards", recorded_shard_count()).drop("content")
+    return Archive(number_rows(checkpoint(counted), ["base_path", "folder"], "run_id"), located)
+
+
+def recorded_shard_count() -> Column:
+    """The number in the ``content`` of a run's note, or null if there is none."""
+    return F.col("content").cast("string").try_cast("int")

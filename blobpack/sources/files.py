@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobpack import storage
+from blobpack.clients import UnknownScheme
 from blobpack.functions import ColumnOrName, as_column
 from blobpack.session import checkpoint, parallelism
 from blobpack.sources.tasks import (
@@ -25,6 +26,8 @@ from blobpack.sources.tasks import (
     map_step,
 )
 
+MISSING, UNREADABLE, UNKNOWN_SCHEME = "missing", "unreadable", "unknown scheme"
+
 _LISTING = "path string, file_bytes long, is_folder boolean"
 # A task hands unopened folders back for redistribution once it has listed this many names.
 _NAMES_PER_VISIT = 20_000
@@ -36,6 +39,11 @@ def stat_files(rows: DataFrame, path: ColumnOrName) -> DataFrame:
     return map_files(located, _stat, ["_path"], "found boolean, n_bytes long")
 
 
+def explain_files(rows: DataFrame, path: ColumnOrName) -> DataFrame:
+    """Add the ``reason`` why the file at ``path`` cannot be read."""
+    return map_files(rows.withColumn("_path", as_column(path)), _reason, ["_path"], "reason string")
+
+
 def fetch_files(
     rows: DataFrame, path: ColumnOrName, strict: bool = True, label: ColumnOrName | None = None
 ) -> DataFrame:
@@ -116,9 +124,19 @@ def _stat(path: str) -> tuple[bool, int | None]:
         if storage.is_impossible_name(error):
             return False, None
         raise
+    if not found.is_file:
+        storage.require_store(path)
     return found.is_file, found.size if found.is_file else None
 
 
+def _reason(path: str) -> tuple[str]:
+    try:
+        storage.resolve(path)
+    except UnknownScheme:
+        return (UNKNOWN_SCHEME,)
+    return (UNREADABLE if _stat(path)[0] else MISSING,)
+
+
 def _fetch(strict: bool, path: str, label: str) -> tuple[bytes | None]:
     try:
         return (storage.read_bytes(path),)

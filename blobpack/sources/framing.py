@@ -10,8 +10,9 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -22,9 +23,13 @@ import pyarrow.compute as pc
 MAGIC = b"SEQ\x06"
 KEY_CLASS = b"org.apache.hadoop.io.Text"
 VALUE_CLASS = b"org.apache.hadoop.io.BytesWritable"
-ZLIB_CODEC = b"org.apache.hadoop.io.compress.DefaultCodec"
 SYNC_ESCAPE = b"\xff\xff\xff\xff"
 
+DEFAULT_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
+GZIP_CODEC = "org.apache.hadoop.io.compress.GzipCodec"
+# zlib's name for the container of each codec.
+_WINDOW_BITS = {DEFAULT_CODEC: 15, "org.apache.hadoop.io.compress.DeflateCodec": 15, GZIP_CODEC: 31}
+
 _INT = struct.Struct(">i")
 _TWO_INTS = struct.Struct(">ii")
 _SEARCH_BYTES = 1 << 20
@@ -37,40 +42,71 @@ class BadFormat(Exception):
     """The bytes are not what the layout calls for."""
 
 
+@dataclass(frozen=True)
+class Compression:
+    """One of Hadoop's codecs, applied to each value or to blocks of records."""
+
+    codec: str = DEFAULT_CODEC
+    in_blocks: bool = False
+
+    def __post_init__(self) -> None:
+        if self.codec not in _WINDOW_BITS:
+            raise BadFormat(f"cannot use the codec {self.codec}")
+
+    def pack(self, data: bytes) -> bytes:
+        return zlib.compress(data, wbits=_WINDOW_BITS[self.codec])
+
+    def unpack(self, data: bytes) -> bytes:
+        stream = zlib.decompressobj(_WINDOW_BITS[self.codec])
+        with suppress(zlib.error):
+            plain = stream.decompress(data)
+            if stream.eof and not stream.unused_data:
+                return plain
+        raise BadFormat("data does not decompress")
+
+
 @dataclass(frozen=True)
 class Header:
     marker: bytes
-    compressed: bool
+    compression: Compression | None
     length: int
 
 
-def encode_header(sync: bytes, compressed: bool) -> bytes:
-    compression = b"\x01\x01" + _sized(ZLIB_CODEC) if compressed else b"\x00\x00"
-    return MAGIC + _sized(KEY_CLASS) + _sized(VALUE_CLASS) + compression + _INT.pack(0) + sync
+def encode_header(sync: bytes, compression: Compression | None) -> bytes:
+    flags = b"\x00\x00"
+    if compression:
+        flags = bytes([True, compression.in_blocks]) + _sized(compression.codec.encode())
+    return MAGIC + _sized(KEY_CLASS) + _sized(VALUE_CLASS) + flags + _INT.pack(0) + sync
 
 
 def empty_file() -> bytes:
     """An intact file without records."""
-    return encode_header(os.urandom(16), compressed=False)
+    return encode_header(os.urandom(16), None)
 
 
 def encode_records(
-    keys: pa.Array, payloads: pa.Array, bounds: Sequence[int]
-) -> Iterator[pa.Buffer]:
+    keys: pa.Array, payloads: pa.Array, bounds: Sequence[int], compression: Compression | None = None
+) -> Iterator[pa.Buffer | bytes]:
     """The bytes of the records between each two neighbouring ``bounds``."""
     key_fields = _concat(_vints(_lengths(keys)), keys)
-    key_lengths, sizes = _lengths(key_fields), _lengths(payloads)
-    lengths = _ints(key_lengths + 4 + sizes), _ints(key_lengths)
-    return _slices(_concat(*lengths, key_fields, _ints(sizes), payloads), bounds)
-
-
-def encode_blocks(keys: pa.Array, payloads: pa.Array, bounds: Sequence[int]) -> Iterator[bytes]:
-    """Likewise in compressed blocks: a count, then key lengths, keys, value lengths and values."""
-    key_fields = _concat(_vints(_lengths(keys)), keys)
-    values = _concat(_ints(_lengths(payloads)), payloads)
-    columns = _vints(_lengths(key_fields)), key_fields, _vints(_lengths(values)), values
+    value, sizes = [_ints(_lengths(payloads)), payloads], 4 + _lengths(payloads)
+    if compression and compression.in_blocks:
+        return _encode_blocks(key_fields, _concat(*value), bounds, compression)
+    if compression:
+        value = [pa.array(map(compression.pack, _concat(*value).to_pylist()), pa.large_binary())]
+        sizes = _lengths(value[0])
+    key_lengths = _lengths(key_fields)
+    lengths = _ints(key_lengths + sizes), _ints(key_lengths)
+    return _slices(_concat(*lengths, key_fields, *value), bounds)
+
+
+def _encode_blocks(
+    keys: pa.Array, values: pa.Array, bounds: Sequence[int], compression: Compression
+) -> Iterator[bytes]:
+    """A block is a count, then key lengths, keys, value lengths and values."""
+    columns = _vints(_lengths(keys)), keys, _vints(_lengths(values)), values
     for (start, end), *parts in zip(pairwise(bounds), *(_slices(c, bounds) for c in columns)):
-        yield _vint(end - start) + b"".join(_sized(zlib.compress(part)) for part in parts)
+        yield _vint(end - start) + b"".join(_sized(compression.pack(part)) for part in parts)
 
 
 def read_header(file: BinaryIO, size: int) -> Header:
@@ -88,15 +124,14 @@ def read_header(file: BinaryIO, size: int) -> Header:
         raise BadFormat("keys are not Text")
     if text() != VALUE_CLASS:
         raise BadFormat("values are not BytesWritable")
-    flags = take(2)
-    if any(flags) and not (all(flags) and text() == ZLIB_CODEC):
-        raise BadFormat("compressed other than in zlib blocks")
+    is_compressed, in_blocks = map(bool, take(2))
+    compression = Compression(text().decode(errors="replace"), in_blocks) if is_compressed else None
     (n_notes,) = _INT.unpack(take(4))
-    if n_notes < 0:
+    if n_notes < 0 or in_blocks > is_compressed:
         raise BadFormat("header is malformed")
     for _ in range(2 * n_notes):
         text()
-    return Header(SYNC_ESCAPE + take(16), any(flags), file.tell())
+    return Header(SYNC_ESCAPE + take(16), compression, file.tell())
 
 
 class Walk:
@@ -120,7 +155,8 @@ class Walk:
             if at is None:
                 return
         self.entered = at
-        read_stretch = self._read_block if self.header.compressed else self._read_records
+        in_blocks = self.header.compression and self.header.compression.in_blocks
+        read_stretch = self._read_block if in_blocks else self._read_records
         while at < self._size:
             if self._find_marker(at, at + 1) is not None:
                 if at >= self._stop:
@@ -145,16 +181,24 @@ class Walk:
     def _read_records(self, at: int) -> Iterator[Record]:
         """Yield consecutive sound records, and return the offset after the last."""
         self._file.seek(at)
-        read, size = self._file.read, self._size
+        read, size, compression = self._file.read, self._size, self.header.compression
         while at + 8 <= size:
             length, key_length = _TWO_INTS.unpack(read(8))
             n_bytes, end = length - key_length - 4, at + 8 + length
             if key_length < 1 or n_bytes < 0 or end > size:
                 break
             key = _decode_key(read(key_length))
-            if key is None or int.from_bytes(read(4)) != n_bytes:
+            if key is None:
+                break
+            if compression:
+                try:
+                    yield at, None, key, _payload(compression.unpack(read(4 + n_bytes)))
+                except BadFormat:
+                    break
+            elif int.from_bytes(read(4)) == n_bytes:
+                yield at, end - n_bytes, key, read(n_bytes)
+            else:
                 break
-            yield at, end - n_bytes, key, read(n_bytes)
             at = end
         return at
 
@@ -164,19 +208,33 @@ class Walk:
         try:
             count = _read_vint(self._file)
             keys = [_decode_key(key) for key in self._read_items(count)]
-            values = self._read_items(count)
-        except (BadFormat, zlib.error):
+            payloads = [_payload(value) for value in self._read_items(count)]
+        except BadFormat:
             return at
-        for key, value in zip(keys, values):
-            yield at, None, key, value[4:]
+        if None in keys:
+            return at
+        for key, payload in zip(keys, payloads):
+            yield at, None, key, payload
         return self._file.tell()
 
     def _read_items(self, count: int) -> list[bytes]:
-        lengths, items = (
-            io.BytesIO(zlib.decompress(self._file.read(min(_read_vint(self._file), self._size))))
-            for _ in range(2)
-        )
-        return [items.read(_read_vint(lengths)) for _ in range(count)]
+        lengths, items = io.BytesIO(self._read_part()), self._read_part()
+        bounds = list(accumulate((_read_vint(lengths) for _ in range(count)), initial=0))
+        if lengths.read(1) or bounds[-1] != len(items):
+            raise BadFormat("the lengths in a block disagree")
+        return [items[start:end] for start, end in pairwise(bounds)]
+
+    def _read_part(self) -> bytes:
+        length = _read_vint(self._file)
+        if length > self._size - self._file.tell():
+            raise BadFormat("a block is cut off")
+        return self.header.compression.unpack(self._file.read(length))
+
+
+def _payload(value: bytes) -> bytes:
+    if int.from_bytes(value[:4]) != len(value) - 4:
+        raise BadFormat("a value has another size than it says")
+    return value[4:]
 
 
 def _lengths(column: pa.Array) -> np.ndarray:
@@ -230,7 +288,7 @@ def _read_vint(file: BinaryIO) -> int:
 def _decode_key(field: bytes) -> str | None:
     """The text of a key field, or None if its length is wrong or it is not UTF-8."""
     try:
-        if field[0] == len(field) - 1 < 128:
+        if field and field[0] == len(field) - 1 < 128:
             return field[1:].decode()
         stream = io.BytesIO(field)
         length, text = _read_vint(stream), stream.read()

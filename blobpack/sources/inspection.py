@@ -25,11 +25,13 @@ class Inspection:
 
     ``reports`` has a row per file with ``status``, the ``reason`` it is not intact, ``n_records``
     and ``n_bytes`` that can be recovered, ``lost_bytes`` and ``last_key``. A file is foreign unless
-    its header says uncompressed, Text keys and BytesWritable values.
+    its header says Text keys, BytesWritable values and, if only plain files count, uncompressed.
     """
 
     reports: DataFrame
     _splits_with_status: Callable[[str], DataFrame]
+    # Enough tasks for the files' bytes, where those are known.
+    tasks: int | None = None
 
     def records(self, status: str = INTACT) -> DataFrame:
         """``pos, record_key, content`` of the sound records in the files of one status.
@@ -47,10 +49,10 @@ class Inspection:
         return self.reports.where(F.col("status") != INTACT)
 
 
-def inspect_files(files: DataFrame) -> Inspection:
+def inspect_files(files: DataFrame, plain_only: bool = True) -> Inspection:
     """Inspect rows of ``path`` and ``file_bytes`` on storage; other columns are passed on."""
     cutting = Cutting.of(files)
-    splits = cutting.tallied_splits(files, plain_only=True)
+    splits = cutting.tallied_splits(files, plain_only)
     start_if_filled = F.when(F.col("tally.n_records") > 0, F.col("split.start"))
     totals = splits.groupBy(*files.drop("file_bytes").columns).agg(
         *(F.sum(f"tally.{name}").alias(name) for name in ("n_records", "n_bytes", "lost_bytes")),
@@ -63,7 +65,7 @@ def inspect_files(files: DataFrame) -> Inspection:
         chosen = _choose(splits, lost_in_file, status)
         return spread_sorted(chosen, ["path", "split.start"], cutting.tasks)
 
-    return Inspection(_judged(totals), splits_with_status)
+    return Inspection(_judged(totals), splits_with_status, cutting.tasks)
 
 
 def inspect_bodies(table: DataFrame) -> Inspection:

@@ -1,6 +1,7 @@
 """Runs on storage: a base folder holds timestamped run folders and a pointer to the current one.
 
     <base>/IToSeq04032020050607/n0-r-00000 ...   the shards
+    <base>/IToSeq04032020050607/_num_shards      the shards asked for; empty ones have no file
     <base>/IToSeq04032020050607/_SUCCESS         written when all shards are complete
     <base>/IToSeq.outputlocation                 the run's path, replaced after that
 """
@@ -26,6 +27,7 @@ from blobpack.sources.tables import write_table
 from blobpack.sources.tasks import execute, map_files
 
 POINTER = "IToSeq.outputlocation"
+SHARD_COUNT = "_num_shards"
 
 _REPORTS = "_reports"
 _SECOND = timedelta(seconds=1)
@@ -45,7 +47,9 @@ def run_in(base: ColumnOrName, run_time: datetime | None = None) -> Column:
 
 
 @contextmanager
-def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) -> Iterator[str]:
+def new_run(
+    spark: SparkSession, base: str, run_time: datetime | None = None, num_shards: int | None = None
+) -> Iterator[str]:
     """Yield the path of a new run, and publish it if the block succeeds.
 
     With a ``run_time``, an existing folder of that name is an error. Without one the run takes the
@@ -55,7 +59,7 @@ def new_run(spark: SparkSession, base: str, run_time: datetime | None = None) ->
     run = claim_next_run(base) if run_time is None else claim_run(base, run_time)
     _log.info("writing run %s", run)
     yield run
-    mark_finished(run)
+    mark_finished(run, num_shards)
     if run_time is None:
         point_at_newest(base)
     else:
@@ -79,8 +83,8 @@ def claim_run(base: str, run_time: datetime) -> str:
 
 
 def claim_next_run(base: str) -> str:
-    """Create the folder of the first free second that is neither past nor before another run."""
-    run_time = max([datetime.now(UTC), *(time + _SECOND for time in _run_times(base))])
+    """Create the folder of the first free second from now."""
+    run_time = datetime.now(UTC)
     while True:
         with suppress(FileExistsError):
             return claim_run(base, run_time)
@@ -91,7 +95,9 @@ def is_finished(run: str) -> bool:
     return storage.exists(storage.join(run, SUCCESS_MARKER))
 
 
-def mark_finished(run: str) -> None:
+def mark_finished(run: str, num_shards: int | None = None) -> None:
+    if num_shards is not None:
+        storage.write_bytes(storage.join(run, SHARD_COUNT), b"%d" % max(num_shards, 1))
     storage.write_bytes(storage.join(run, SUCCESS_MARKER), b"")
 
 
@@ -153,10 +159,11 @@ def new_runs(runs: DataFrame) -> Iterator[None]:
 
 
 def publish_runs(runs: DataFrame, as_current: Column) -> None:
-    """Mark each ``run`` finished; where ``as_current``, then point its base at it."""
-    rows = runs.select("run", as_current.alias("as_current"))
+    """Mark each ``run`` finished, noting any ``num_shards``; where ``as_current``, point at it."""
+    num_shards = F.col("num_shards") if "num_shards" in runs.columns else F.lit(None).cast("int")
+    rows = runs.select("run", num_shards.alias("num_shards"), as_current.alias("as_current"))
     spread = rows.repartition(parallelism(runs.sparkSession))
-    execute(map_files(spread, _publish, ["run", "as_current"], "run string"))
+    execute(map_files(spread, _publish, rows.columns, "run string"))
 
 
 def pointer_of(base: ColumnOrName) -> Column:
@@ -184,8 +191,8 @@ def _probe(path: str) -> tuple[bool]:
     return (storage.exists(path),)
 
 
-def _publish(run: str, as_current: bool) -> tuple[str]:
-    mark_finished(run)
+def _publish(run: str, num_shards: int | None, as_current: bool) -> tuple[str]:
+    mark_finished(run, num_shards)
     if as_current:
         point_at(run)
     return (run,)

@@ -17,17 +17,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blobpack import storage
+from blobpack import hadoop, storage
 from blobpack.session import qualify, ship_library
 from blobpack.sources import framing
 from blobpack.sources.files import fetch_step
+from blobpack.sources.framing import Compression
 from blobpack.sources.segments import join_segments, publish_drafts
 from blobpack.sources.tasks import Step
 
 SUCCESS_MARKER = "_SUCCESS"
+COMPRESS = "mapreduce.output.fileoutputformat.compress"
 
 # Bytes of records between two sync markers, which is where a reader can split a file.
 _SYNC_INTERVAL = 100_000
@@ -36,13 +38,25 @@ _COMPRESSED_BLOCK = 1_000_000
 _SEGMENT = pa.schema(dict.fromkeys(["path", "header", "draft"], pa.string()))
 
 
+def configured_compression(spark: SparkSession) -> Compression | None:
+    """What Hadoop's settings for job output ask for. A codec that cannot be used is an error."""
+    settings = hadoop.settings(spark, COMPRESS)
+    kind = settings.get(f"{COMPRESS}.type", "RECORD").strip().upper()
+    if settings.get(COMPRESS, "").strip().lower() != "true" or kind == "NONE":
+        return None
+    if kind not in ("RECORD", "BLOCK"):
+        raise ValueError(f"{COMPRESS}.type must be NONE, RECORD or BLOCK, not {kind}")
+    codec = settings.get(f"{COMPRESS}.codec", framing.DEFAULT_CODEC)
+    return Compression(codec.strip(), in_blocks=kind == "BLOCK")
+
+
 def write_sequencefiles(
     records: DataFrame,
     path: Column,
     scratch_in: str,
     *,
     spanning: bool = True,
-    compressed: bool = False,
+    compression: Compression | None = None,
 ) -> None:
     """Write each row's ``record_key`` and payload to the file at its ``path``.
 
@@ -60,7 +74,7 @@ def write_sequencefiles(
     key = F.col("record_key").cast("binary").alias("key")
     rows = records.select(path.alias("path"), key, *payload)
     with storage.scratch_folder(scratch_in) as scratch:
-        write = partial(_write_partition, load, scratch, spanning, compressed)
+        write = partial(_write_partition, load, scratch, spanning, compression)
         segments = rows.mapInArrow(write, "path string, header string, draft string")
         if not spanning:
             publish_drafts(segments.select("path", F.array("draft").alias("drafts")))
@@ -81,12 +95,17 @@ def export_sequencefiles(records: DataFrame, folder: str, compressed: bool = Fal
     storage.make_new_folder(folder)
     name = F.format_string("part-r-%05d", F.spark_partition_id())
     path = F.concat(F.lit(storage.join(folder, "")), name)
-    write_sequencefiles(records, path, folder, spanning=False, compressed=compressed)
+    compression = Compression(in_blocks=True) if compressed else None
+    write_sequencefiles(records, path, folder, spanning=False, compression=compression)
     storage.write_bytes(storage.join(folder, SUCCESS_MARKER), b"")
 
 
 def _write_partition(
-    load: Step, scratch: str, spanning: bool, compressed: bool, batches: Iterator[pa.RecordBatch]
+    load: Step,
+    scratch: str,
+    spanning: bool,
+    compression: Compression | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Finish the files that are known to be whole, and report segments of the others.
 
@@ -96,7 +115,7 @@ def _write_partition(
     """
     attempt = storage.join(scratch, uuid.uuid4().hex)
     may_continue = spanning and TaskContext.get().partitionId() > 0
-    stretches = (stretch for batch in load(batches) for stretch in _encode(batch, compressed))
+    stretches = (stretch for batch in load(batches) for stretch in _encode(batch, compression))
     segments = []
     for file_no, (path, of_file) in enumerate(groupby(stretches, itemgetter(0))):
         if segments and segments[-1]["header"] is None:
@@ -108,9 +127,9 @@ def _write_partition(
         with storage.create_file(segment["draft"]) as file:
             if may_continue and file_no == 0:
                 segment["header"] = f"{attempt}-header"
-                storage.write_new(segment["header"], framing.encode_header(sync, compressed))
+                storage.write_new(segment["header"], framing.encode_header(sync, compression))
             else:
-                file.write(framing.encode_header(sync, compressed))
+                file.write(framing.encode_header(sync, compression))
             for _, stretch in of_file:
                 file.write(framing.SYNC_ESCAPE + sync)
                 file.write(stretch)
@@ -119,15 +138,17 @@ def _write_partition(
         yield pa.RecordBatch.from_pylist(segments, _SEGMENT)
 
 
-def _encode(batch: pa.RecordBatch, compressed: bool) -> Iterator[tuple[str, pa.Buffer | bytes]]:
+def _encode(
+    batch: pa.RecordBatch, compression: Compression | None
+) -> Iterator[tuple[str, pa.Buffer | bytes]]:
     """The path and the bytes of each stretch of records that a sync marker is to precede."""
     if any(column.null_count for column in batch.columns):
         raise ValueError("a record's path, key and content must not be null")
     paths, keys, payloads = batch["path"], batch["key"], batch["content"]
-    interval = _COMPRESSED_BLOCK if compressed else _SYNC_INTERVAL
+    interval = _COMPRESSED_BLOCK if compression and compression.in_blocks else _SYNC_INTERVAL
     sizes = pc.binary_length(keys).to_numpy() + pc.binary_length(payloads).to_numpy()
     marker_due = np.diff(np.cumsum(sizes, dtype=np.int64) // interval) > 0
     next_file = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
     starts = [0, *(np.flatnonzero(marker_due | next_file) + 1).tolist()]
-    encode = framing.encode_blocks if compressed else framing.encode_records
-    return zip(paths.take(starts).to_pylist(), encode(keys, payloads, [*starts, batch.num_rows]))
+    stretches = framing.encode_records(keys, payloads, [*starts, batch.num_rows], compression)
+    return zip(paths.take(starts).to_pylist(), stretches)

@@ -1,7 +1,7 @@
 """Reading trusted SequenceFiles into rows. A damaged or foreign file is an error.
 
 Files are given as rows of ``path`` and ``file_bytes``, whose other columns are passed on. They
-are uncompressed or in zlib blocks. Large files are read by many tasks.
+are uncompressed, or compressed with zlib or gzip. Large files are read by many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession

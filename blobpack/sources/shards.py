@@ -11,9 +11,17 @@ from blobpack import storage
 from blobpack.functions.keys import shard_file_name
 from blobpack.functions.uris import in_folder, is_hidden, name_of
 from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
-from blobpack.operators.skew import row_hash
-from blobpack.session import checkpoint, hot_rows, parallelism, qualify, shared_folder
+from blobpack.session import (
+    checkpoint,
+    hot_rows,
+    parallelism,
+    qualify,
+    shared_folder,
+    spans_shards,
+    tasks_to_sort,
+)
 from blobpack.sources.files import fetch_ranges, list_files
+from blobpack.sources.framing import Compression
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.sequencefile_source import locate_records, read_sequencefiles
 from blobpack.sources.stores import OWN_CONTENT, Arrangement, PayloadSource
@@ -30,26 +38,29 @@ def write_shards(
     *,
     even_shards: int | None = None,
     tasks: int | None = None,
+    compression: Compression | None = None,
 ) -> None:
     """Write one file per non-empty ``shard`` into the folder ``run``, sorted by ``record_key``.
 
     Payloads are taken from the column ``content``, or else by ``uri`` from the store ``source``.
-    ``even_shards`` is the shard count of records that were dealt evenly: if there are enough such
-    shards to occupy the cluster, each goes whole to one task, which saves a sample and a copy.
+    ``even_shards`` is the shard count of records that were dealt evenly. Each such shard is written
+    once, by one task, unless they are few and the store can splice files. Without that promise one
+    shard may hold most records, so shards span tasks and their segments are joined.
     """
-    run = qualify(records.sparkSession, run)
-    tasks = tasks or parallelism(records.sparkSession)
-    whole = even_shards is not None and 2 * even_shards >= tasks
+    spark = records.sparkSession
+    run, tasks = qualify(spark, run), tasks or parallelism(spark)
+    whole = even_shards is not None and (2 * even_shards >= tasks or not spans_shards(spark, run))
 
     def arrange(rows: DataFrame) -> DataFrame:
-        if whole:
-            return sort_shards(route_shards(rows, even_shards, tasks))
-        return spread_sorted(rows, ["shard", "record_key", _PART], tasks)
+        n_tasks = max(tasks, tasks_to_sort(rows))
+        if not whole:
+            return spread_sorted(rows, ["shard", "record_key", _PART], n_tasks)
+        return sort_shards(route_shards(rows, even_shards, n_tasks))
 
     part = _part_of_key(records, 1 if whole else _PARTS_PER_TASK * tasks // (even_shards or 1))
     arranged = source.load(records.select("shard", "record_key", *source.needs, part), arrange)
-    path = in_folder(F.lit(run), shard_file_name())
-    write_sequencefiles(arranged, path, storage.parent(run), spanning=not whole)
+    path, scratch_in = in_folder(F.lit(run), shard_file_name()), storage.parent(run)
+    write_sequencefiles(arranged, path, scratch_in, spanning=not whole, compression=compression)
 
 
 def write_runs(
@@ -75,7 +86,7 @@ def write_runs(
 
     def arrange(rows: DataFrame) -> DataFrame:
         if whole:
-            return rows.repartition(parallelism(spark), *file).sortWithinPartitions(*order)
+            return rows.repartition(tasks_to_sort(rows), *file).sortWithinPartitions(*order)
         return spread_sorted(rows, [*order, _PART])
 
     part = _part_of_key(records, 1 if whole else _PARTS_PER_TASK * parallelism(spark))
@@ -86,8 +97,9 @@ def write_runs(
 
 
 def _part_of_key(records: DataFrame, n_parts: int) -> Column:
-    """Divides the copies of a key by their other columns, so that a hot key can span tasks."""
-    return F.pmod(row_hash(records), F.lit(n_parts)).alias(_PART)
+    """Divides the records of a key by all else, payload included, so that it can span tasks."""
+    part = F.pmod(F.xxhash64(*records.columns), F.lit(n_parts)) if n_parts > 1 else F.lit(0)
+    return part.alias(_PART)
 
 
 def list_shards(spark: SparkSession, run: str) -> DataFrame:

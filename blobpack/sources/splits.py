@@ -135,7 +135,7 @@ def _tally(plain_only: bool, split: dict) -> Iterator[tuple]:
     n_records, n_bytes, key = 0, 0, None
     try:
         with _walk(split) as walk:
-            if plain_only and walk.header.compressed:
+            if plain_only and walk.header.compression:
                 raise BadFormat("compressed")
             for _, _, key, payload in walk:
                 n_records, n_bytes = n_records + 1, n_bytes + len(payload)
@@ -154,7 +154,7 @@ def _records(strict: bool, split: dict) -> Iterator[tuple]:
 
 def _offsets(split: dict) -> Iterator[tuple]:
     with _trusting_walk(split, strict=True) as walk:
-        if walk.header.compressed:
+        if walk.header.compression:
             raise BadFormat("the payloads of a compressed file have no offsets")
         for record_offset, payload_offset, key, payload in walk:
             yield record_offset, key, payload_offset, len(payload)

@@ -29,7 +29,14 @@ from blobpack.operators.joins import fits_broadcast, narrowed, salted_join, spar
 from blobpack.operators.sharding import spread_sorted
 from blobpack.operators.skew import HotKeys, expand_copies, row_hash
 from blobpack.session import SCHEME_PATTERN, checkpoint, default_location
-from blobpack.sources.files import fetch_files, stat_files, written_files
+from blobpack.sources.files import (
+    MISSING,
+    UNREADABLE,
+    explain_files,
+    fetch_files,
+    stat_files,
+    written_files,
+)
 from blobpack.sources.tables import write_table
 
 Arrangement = Callable[[DataFrame], DataFrame]
@@ -81,6 +88,14 @@ class Store(PayloadSource):
         """Keep the entries whose file is readable, and add its ``n_bytes``."""
         return self.measure(entries).where(F.col("n_bytes").isNotNull()).drop("found")
 
+    def explain(self, entries: DataFrame) -> DataFrame:
+        """Add the ``reason`` why the file of each measured entry cannot be read."""
+        return entries.withColumn("reason", F.when(F.col("found"), UNREADABLE).otherwise(MISSING))
+
+    def for_distinct_uris(self) -> PayloadSource:
+        """The source to use for entries that repeat no uri."""
+        return self
+
 
 class FileStore(Store):
     """Files, each opened on the file system that its uri's scheme names.
@@ -91,6 +106,7 @@ class FileStore(Store):
     def locate(self, uri: ColumnOrName = "uri") -> Column:
         """Where a uri lies. One without a scheme lies on Hadoop's default file system."""
         uri = as_column(uri)
+        storage.share_store_settings()
         store, working_folder = default_location(SparkSession.active())
         return (
             F.when(uri.rlike(SCHEME_PATTERN), uri)
@@ -105,6 +121,9 @@ class FileStore(Store):
     def measure(self, entries: DataFrame) -> DataFrame:
         return stat_files(_by_uri(entries), self.locate())
 
+    def explain(self, entries: DataFrame) -> DataFrame:
+        return explain_files(entries, self.locate())
+
     def readable(self, entries: DataFrame) -> DataFrame:
         # Every further pass would ask the stores again, and might get other answers.
         return checkpoint(super().readable(entries))
@@ -136,6 +155,7 @@ class Mirror(FileStore):
         return F.concat(F.lit(storage.join(self.root, "files/")), store_folder(store))
 
     def locate(self, uri: ColumnOrName = "uri") -> Column:
+        storage.share_store_settings()
         folder = F.substr(folder_of(uri), F.length(store_prefix(uri)) + 1)
         name = F.translate(name_of(uri), ":\0", "--")
         ending = F.concat(F.lit("."), F.substring_index(name, ".", -1))
@@ -207,6 +227,9 @@ class BlobTable(Store):
         counted = hot.count_copies(entries, "_copies")
         return expand_copies(arrange(self._with_content(counted, hot)), "_copies")
 
+    def for_distinct_uris(self) -> PayloadSource:
+        return _BlobsInPlace(self, self._blobs)
+
     @cached_property
     def _is_small(self) -> bool:
         """Equal payloads compress to almost nothing, so small files are not proof enough."""
@@ -230,6 +253,20 @@ class BlobTable(Store):
         return narrowed(table, entries, ["uri"]) if self._sparse else table
 
 
+@dataclass(frozen=True)
+class _BlobsInPlace(PayloadSource):
+    """Sends the entries to the payloads if they fit a broadcast, which saves those a shuffle."""
+
+    table: BlobTable
+    blobs: DataFrame
+
+    def load(self, entries: DataFrame, arrange: Arrangement) -> DataFrame:
+        entries = checkpoint(entries)
+        if fits_broadcast(entries) and entries.join(self.table.files(), "uri", "anti").isEmpty():
+            return arrange(self.blobs.join(F.broadcast(entries), "uri"))
+        return self.table.load(entries, arrange)
+
+
 def _by_uri(entries: DataFrame) -> DataFrame:
     """Bring repeats together, so that they share a request, yet let a hot uri span tasks."""
     return spread_sorted(entries, ["uri", row_hash(entries)])

@@ -33,6 +33,8 @@ SCHEMAS = {
     "shard_records": "run_id long, file_name string, pos long, record_key string, content binary",
     # Raw shard files of unknown condition.
     "shard_files": "file_path string, body binary",
+    # Whole bases as they lie on storage, one row per file.
+    "base_files": "file_path string, body binary",
 }
 
 

@@ -4,34 +4,30 @@ A location is ``scheme://authority/path`` or an absolute local path. Only the sc
 authority are interpreted. The path is literal: ``%20``, ``#``, ``?`` and brackets mean
 themselves, and a ``.gz`` file stays compressed.
 
-The Spark setting ``spark.blobpack.mount.<scheme>://<authority>`` says how to reach a store whose
-name is not enough: by a PyArrow URI such as ``s3://bucket?region=eu-west-1``, or by a folder on
-which all machines have mounted it.
+Stores are reached as Hadoop's settings say. The Spark setting
+``spark.blobpack.mount.<scheme>://<authority>`` overrides them: by a PyArrow URI such as
+``s3://bucket?region=eu-west-1``, or by a folder on which all machines have mounted the store.
 """
 
 import errno
 import io
+import json
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
-from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from blobpack import hadoop
+from blobpack import clients, hadoop
 
 MOUNT_PREFIX = "spark.blobpack.mount."
 
-# Hadoop's scheme names for which PyArrow has another.
-_SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
-# Schemes that only Hadoop's client knows, which PyArrow reaches through libhdfs.
-_HADOOP_SCHEMES = {"webhdfs", "swebhdfs", "wasb", "wasbs", "adl", "ofs", "o3fs", "oss", "ftp"}
 # PyArrow's names of the stores on which a file appears only when it is closed.
 _OBJECT_STORES = {"s3", "gcs"}
 _LOCATION = re.compile(r"([A-Za-z0-9+.-]+):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
@@ -42,15 +38,31 @@ _READ_AHEAD_BYTES = 1 << 20
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Return the file system that holds ``location``, and the path on it."""
+    system, root, path = _resolve(location)
+    return system, root.rstrip("/") + path
+
+
+def _resolve(location: str) -> tuple[fs.FileSystem, str, str]:
     match = _LOCATION.match(location)
     if match is None:
-        return _LOCAL, location
+        return _LOCAL, "", location
     scheme, authority, path = match.groups(default="")
     if scheme == "file":
-        return _LOCAL, path
-    mount = _spark_setting(f"{MOUNT_PREFIX}{scheme}://{authority}")
-    system, root = _connect(mount or f"{_SCHEME_ALIASES.get(scheme, scheme)}://{authority}/")
-    return system, root.rstrip("/") + path
+        return _LOCAL, "", path
+    store, settings = f"{scheme}://{authority}", _store_settings()
+    mount = _spark_setting(MOUNT_PREFIX + store)
+    if scheme == "viewfs" and not mount and (link := clients.find_link(authority, path, settings)):
+        target, rest = link
+        return *resolve(target), rest
+    return *clients.connect(store, mount, settings), path
+
+
+def require_store(location: str) -> None:
+    """Fail if the folder that stands for a location's store is absent, as after a typing error."""
+    system, root, _ = _resolve(location)
+    is_mounted = root and isinstance(system, fs.LocalFileSystem)
+    if is_mounted and system.get_file_info(root).type != fs.FileType.Directory:
+        raise clients.UnusableStore(f"the store of {location} is mounted on {root}, which is absent")
 
 
 def for_spark(location: str) -> str:
@@ -63,21 +75,24 @@ def for_spark(location: str) -> str:
     return mount.rstrip("/") + match[3] if is_folder else location
 
 
+def share_store_settings() -> None:
+    """Pass Hadoop's schemes, endpoints and credentials on to the tasks that open files."""
+    spark = SparkSession.active()
+    defined = hadoop.settings(spark, "fs.", "dfs.")
+    spark.conf.set(clients.STORE_SETTINGS, json.dumps(defined, sort_keys=True))
+
+
+def _store_settings() -> str:
+    if TaskContext.get() is None:
+        share_store_settings()
+    return _spark_setting(clients.STORE_SETTINGS) or "{}"
+
+
 def _spark_setting(name: str) -> str | None:
     task = TaskContext.get()
     return task.getLocalProperty(name) if task else SparkSession.active().conf.get(name, None)
 
 
-@lru_cache(maxsize=256)
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition("://")
-    if scheme in _HADOOP_SCHEMES:
-        authority, _, root = rest.partition("/")
-        settings = {"fs.defaultFS": f"{scheme}://{authority}"}
-        return fs.HadoopFileSystem("default", port=0, extra_conf=settings), "/" + root
-    return fs.FileSystem.from_uri(uri)
-
-
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.removesuffix("/"), *names])
 
@@ -100,7 +115,8 @@ def info(location: str) -> fs.FileInfo:
 
 def is_impossible_name(error: Exception) -> bool:
     """Whether an error says that no file can have the name, rather than that a store failed."""
-    return isinstance(error, pa.ArrowInvalid) or getattr(error, "errno", 0) == errno.ENAMETOOLONG
+    is_too_long = getattr(error, "errno", 0) == errno.ENAMETOOLONG
+    return is_too_long or isinstance(error, (pa.ArrowInvalid, clients.UnknownScheme))
 
 
 def exists(location: str) -> bool:

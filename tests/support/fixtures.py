@@ -26,6 +26,7 @@ SPREAD_OUT = {
     session.SPLIT_BYTES: 700,
     session.BROADCAST_BYTES: 0,
     session.IO_THREADS: 3,
+    session.SPAN_SHARDS: True,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.files.maxPartitionBytes": 9000,
@@ -76,6 +77,8 @@ def spread_out(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

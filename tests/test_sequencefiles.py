@@ -21,6 +21,11 @@ from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.inputs import snapshot, write_files
 
 SCHEMA = "record_key string, content binary"
+COMPRESSIONS = [None] + [
+    framing.Compression(codec, in_blocks)
+    for codec in (framing.DEFAULT_CODEC, framing.GZIP_CODEC)
+    for in_blocks in (False, True)
+]
 PAIRS = st.lists(st.tuples(st.text(max_size=200), st.binary(max_size=40)), max_size=5)
 
 
@@ -46,11 +51,11 @@ def test_records_are_encoded_as_the_model_encodes_them(pairs):
     assert bytes(encoded) == b"".join(shards.record(*pair) for pair in pairs)
 
 
-@given(st.lists(PAIRS, max_size=4), st.booleans(), st.integers(1, 300))
-def test_splits_of_any_size_cover_each_record_once(stretches, compressed, split):
-    encode = framing.encode_blocks if compressed else framing.encode_records
-    encoded = encode(*columns_of(sum(stretches, [])), [0, *accumulate(map(len, stretches))])
-    body = shards.MARKER.join([framing.encode_header(shards.SYNC, compressed), *encoded])
+@given(st.lists(PAIRS, max_size=4), st.sampled_from(COMPRESSIONS), st.integers(1, 300))
+def test_splits_of_any_size_cover_each_record_once(stretches, compression, split):
+    bounds = [0, *accumulate(map(len, stretches))]
+    encoded = framing.encode_records(*columns_of(sum(stretches, [])), bounds, compression)
+    body = shards.MARKER.join([framing.encode_header(shards.SYNC, compression), *encoded])
     starts = range(0, len(body), split)
     walks = (framing.Walk(io.BytesIO(body), len(body), start, start + split) for start in starts)
     assert [record[2:] for walk in walks for record in walk] == sum(stretches, [])
@@ -76,7 +81,8 @@ def test_a_walk_recovers_what_the_model_recovers(stretches, offset, noise, data)
 def test_hadoop_reads_a_file_that_many_tasks_wrote(spark, spread_out, tmp_path, compressed):
     records = spread_sorted(spark.createDataFrame(sample_pairs(), SCHEMA), ["record_key"])
     target = tmp_path / "out" / "one"
-    write_sequencefiles(records, F.lit(str(target)), str(tmp_path), compressed=compressed)
+    compression = framing.Compression(in_blocks=True) if compressed else None
+    write_sequencefiles(records, F.lit(str(target)), str(tmp_path), compression=compression)
 
     assert list(snapshot(tmp_path)) == [str(target)]
     assert shards.read_with_hadoop(spark, target, splits=5) == sample_pairs()
@@ -125,7 +131,7 @@ def test_other_kinds_of_compression_are_left_to_hadoop(spark, tmp_path):
     written = spark.sparkContext.parallelize(pairs, 1).mapValues(bytearray)
     written.saveAsSequenceFile(folder, "org.apache.hadoop.io.compress.BZip2Codec")
     assert_rows(read_through_hadoop(spark, folder), pairs)
-    with pytest.raises(Exception, match="compressed other than in zlib blocks"):
+    with pytest.raises(Exception, match="cannot use the codec .*BZip2Codec"):
         read_shards(spark, folder).collect()
 
 
