@@ -1,6 +1,7 @@
 """A packing run that can be stopped at any moment and started again."""
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from blobpack.functions.keys import file_name_shard
 from blobpack.operators.numbering import number_rows
 from blobpack.operators.sharding import deal, shard_count
 from blobpack.plans.entries import LISTING_ORDER
-from blobpack.session import parallelism, qualify
+from blobpack.session import qualify
 from blobpack.sources import runs
 from blobpack.sources.shards import list_shards, write_shards
 from blobpack.sources.stored_table import StoredTable
@@ -32,6 +33,7 @@ def pack_resumable(
     order_by: Sequence[str] = LISTING_ORDER,
     skip_unreadable: bool = False,
     stop_before_shard: int | None = None,
+    n_waves: int = 4,
 ) -> str:
     """Write the shards that the run named by ``run_time`` still lacks. Returns the run's path.
 
@@ -46,6 +48,8 @@ def pack_resumable(
         skip_unreadable: Leave out the entries that cannot be read when the run begins.
         stop_before_shard: Leave that shard and the later ones to another call, for a run that does
             not fit into one maintenance window.
+        n_waves: The shards are written in so many jobs, one after another. However many tasks
+            share a wave, a crash loses no more than that wave.
     """
     spark, num_shards = entries.sparkSession, shard_count(num_shards)
     base = qualify(spark, base)
@@ -60,14 +64,15 @@ def pack_resumable(
             numbered.replace(number_rows(wanted, order_by))
 
         stop = num_shards if stop_before_shard is None else min(stop_before_shard, num_shards)
-        due = deal(numbered.read(), num_shards).where(F.col("shard") < stop)
-        listing = list_shards(spark, run).select(file_name_shard().alias("shard"))
-        complete = [shard for (shard,) in listing.where(F.col("shard") < stop).collect()]
+        dealt = deal(numbered.read(), num_shards)
+        complete = {row[0] for row in list_shards(spark, run).select(file_name_shard()).collect()}
         _log.info("%s has %d of its %d shards", run, len(complete), num_shards)
-        lacking = due.where(~is_among("shard", complete)) if complete else due
-        # A few last shards are better shared by all tasks than given to one each.
-        are_many = 2 * (stop - len(complete)) >= parallelism(spark)
-        write_shards(lacking, run, store, even_shards=num_shards if are_many else None)
+        n_filled = min(stop, dealt.count())
+        lacking = [shard for shard in range(n_filled) if shard not in complete]
+        per_wave = max(math.ceil(n_filled / n_waves), 1)
+        for first in range(0, len(lacking), per_wave):
+            wave = lacking[first : first + per_wave]
+            write_shards(dealt.where(is_among("shard", wave)), run, store, even_shards=num_shards)
         if stop < num_shards:
             return run
         runs.mark_finished(run)
@@ -76,7 +81,7 @@ def pack_resumable(
 
 
 def _begin_or_check(run: str, num_shards: int) -> None:
-    note = storage.join(run, "_num_shards")
+    note = storage.join(run, runs.SHARD_COUNT)
     begun_with = storage.read_text(note)
     if begun_with is None:
         if any(not child.base_name.startswith(".") for child in storage.list_folder(run)):

@@ -5,6 +5,8 @@ import pytest
 
 from blobpack import LIVE, current_run
 from blobpack.plans.resume import pack_resumable
+from blobpack.session import FILE_TASKS, SPAN_SHARDS
+from tests.support.fixtures import settings
 from tests.support.inputs import RUN_NAME, RUN_TIME, numbered, snapshot, write_files
 from tests.support.shards import shard_contents
 
@@ -77,3 +79,18 @@ def test_a_run_cannot_go_on_with_other_arguments(tmp_path, resume):
         resume(num_shards=4)
     with pytest.raises(FileExistsError):
         resume(base="foreign")
+
+
+@pytest.mark.parametrize("spanning", [False, True])
+def test_a_crash_spares_finished_shards_at_any_task_count(spark, tmp_path, resume, spanning):
+    names = [f"files/{n:02d}" for n in range(96)]
+    write_files(tmp_path, dict.fromkeys(names[:-1], b"x"))
+    with settings(spark, {FILE_TASKS: 200, SPAN_SHARDS: spanning}):
+        with pytest.raises(Exception, match=f"cannot read .*{names[-1]}"):
+            resume(num_shards=32, names=names)
+    survivors = snapshot(run := tmp_path / "base" / RUN_NAME)
+    assert len(shard_contents(run)) >= 24
+
+    write_files(tmp_path, {names[-1]: b"x"})
+    resume(num_shards=32, names=names)
+    assert survivors.items() <= snapshot(run).items() and len(shard_contents(run)) == 32
