@@ -11,9 +11,15 @@ _ENTRY_PATTERN = r"[^\r\n]+"
 
 def entries_of(body: ColumnOrName = "body") -> Column:
     """The entries in order. LF, CR and CRLF end a line, and an opening BOM is not text."""
-    body = as_column(body)
-    text = F.when(body.startswith(BOM), F.substr(body, F.lit(2))).otherwise(body)
-    return F.regexp_extract_all(text, F.lit(_ENTRY_PATTERN), 0)
+    return F.regexp_extract_all(_text(as_column(body)), F.lit(_ENTRY_PATTERN), 0)
+
+
+def count_entries(body: ColumnOrName = "body") -> Column:
+    return F.regexp_count(_text(as_column(body)), F.lit(_ENTRY_PATTERN))
+
+
+def _text(body: Column) -> Column:
+    return F.when(body.startswith(BOM), F.substr(body, F.lit(2))).otherwise(body)
 
 
 def is_entry(uri: ColumnOrName = "uri") -> Column:

@@ -6,7 +6,8 @@ All requests are handled together by joins; there is no loop over them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blobpack.functions.lines import entries_of
+from blobpack import storage
+from blobpack.functions.lines import count_entries
 from blobpack.functions.payloads import payload_size
 from blobpack.functions.times import run_folder
 from blobpack.functions.uris import folder_of, in_folder, name_of, with_slash
@@ -16,14 +17,17 @@ from blobpack.operators.sharding import deal
 from blobpack.plans.entries import body_entries, visible_manifests
 from blobpack.session import checkpoint, hot_rows, parallelism
 from blobpack.sources import runs
-from blobpack.sources.files import stat_files
-from blobpack.sources.sequencefile_sink import SUCCESS_MARKER
+from blobpack.sources.files import write_texts
 from blobpack.sources.shards import read_runs, write_runs
 from blobpack.sources.stores import LIVE, FileStore, Store
+from blobpack.sources.tasks import map_files
 
 INVALID, EXISTS, NO_INPUT, UNREADABLE, DONE = "invalid", "exists", "no_input", "unreadable", "done"
 
 _PIECE_ENTRIES = 1000
+_PIECE_MANIFESTS = 50
+# The file in a run's folder that says which request began it.
+_NOTE = "_request"
 
 
 def is_valid() -> Column:
@@ -38,17 +42,37 @@ def resolve_inputs(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     An input is a pattern if its last part holds a ``*``; otherwise it names the manifest with that
     path or, failing that, those directly in that folder. An input that a request repeats counts
     once. One that names nothing gives a row with a null ``manifest_path``.
+
+    An input's manifests are joined in pieces, so that a large folder which many requests name is
+    expanded by many tasks.
     """
-    inputs = checkpoint(
+    inputs = _distinct_inputs(requests)
+    length = min(_PIECE_MANIFESTS, hot_rows(requests.sparkSession))
+    named = checkpoint(_named_manifests(inputs, manifests))
+    sizes = checkpoint(named.groupBy("input").agg(F.ceil(F.count("*") / length).alias("n_pieces")))
+    own_piece = F.pmod(F.xxhash64("manifest_path"), "n_pieces")
+    every_piece = F.explode_outer(F.sequence(F.lit(0), F.col("n_pieces") - 1))
+    pieces = salted_join(named, sizes, ["input"]).withColumn("piece", own_piece).drop("n_pieces")
+    wanted = salted_join(inputs, sizes, ["input"], "left").withColumn("piece", every_piece)
+    reads = salted_join(wanted, pieces, ["input", "piece"], "left", fan_out=_PIECE_ENTRIES)
+    return reads.drop("input", "piece", "n_pieces")
+
+
+def _distinct_inputs(requests: DataFrame) -> DataFrame:
+    return checkpoint(
         requests.select("request_id", F.posexplode("inputs").alias("input_no", "input"))
         .groupBy("request_id", "input")
         .agg(F.min("input_no").alias("input_no"))
     )
+
+
+def _named_manifests(inputs: DataFrame, manifests: DataFrame) -> DataFrame:
+    """``input, manifest_path, n_entries``, once for each distinct input and manifest."""
     known = checkpoint(
         visible_manifests(manifests).select(
             "manifest_path",
             folder_of("manifest_path").alias("folder"),
-            F.size(entries_of()).cast("long").alias("n_entries"),
+            count_entries().cast("long").alias("n_entries"),
         )
     )
     texts = inputs.where(F.col("input") != "").select("input").distinct()
@@ -58,8 +82,7 @@ def resolve_inputs(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     as_pattern = F.when(is_pattern, F.col("input")).otherwise(in_folder("input", F.lit("*")))
     patterns = texts.join(known, is_path, "left_anti").withColumn("pattern", as_pattern)
     by_path = texts.join(known, is_path).drop("folder")
-    named = by_path.unionByName(_named_by_pattern(checkpoint(patterns), known))
-    return salted_join(inputs, named, ["input"], "left").drop("input")
+    return by_path.unionByName(_named_by_pattern(checkpoint(patterns), known))
 
 
 def _named_by_pattern(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -119,13 +142,12 @@ def request_entries(reads: DataFrame, manifests: DataFrame) -> DataFrame:
 def plan_requests(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     """The shards and batches that each valid request would give for its true number of entries."""
     valid = requests.where(is_valid())
+    inputs, counts = _distinct_inputs(valid), ["n_manifests", "n_entries"]
+    sums = _named_manifests(inputs, manifests).groupBy("input").agg(F.count("*"), F.sum("n_entries"))
     totals = (
-        resolve_inputs(valid, manifests)
+        salted_join(inputs, sums.toDF("input", *counts), ["input"], "left")
         .groupBy("request_id")
-        .agg(
-            F.count("manifest_path").alias("n_manifests"),
-            F.coalesce(F.sum("n_entries"), F.lit(0)).alias("n_entries"),
-        )
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
     )
     return (
         valid.join(totals, "request_id")
@@ -150,7 +172,7 @@ def pack_requests(
     """Pack each request, all or nothing, as if they were run one by one in order of submission.
 
     Every request is judged before anything is written. Its ``status`` is the first that applies:
-    ``invalid``, ``exists`` (an earlier request, of this call or another, made that run),
+    ``invalid``, ``exists`` (an earlier request made that run, or something else began it),
     ``no_input``, ``unreadable`` or ``done``. Each base's pointer ends up at its last done run.
 
     Returns ``request_id, status, base_path, run_path`` and ``run``, the run's location in
@@ -162,6 +184,7 @@ def pack_requests(
     judged = checkpoint(_settle_collisions(_judge(valid, reads, manifests, store, bases)))
     done = judged.where(F.col("status") == DONE)
 
+    write_texts(done, in_folder("run", F.lit(_NOTE)), "note")
     done_reads = salted_join(reads, done.select("request_id", "run", "num_shards"), ["request_id"])
     records = deal(request_entries(done_reads, manifests), "num_shards")
     write_runs(checkpoint(records.drop("manifest_path", "num_shards")), "run", store)
@@ -229,16 +252,24 @@ def _judge(
         "base_path",
         F.concat("base_path", run_folder("submitted_at")).alias("run_path"),
         in_folder(bases.locate("base_path"), run_folder("submitted_at")).alias("run"),
+        F.to_json(F.struct("request_id", "inputs", "num_shards")).alias("note"),
     )
     spread = located.repartition(parallelism(valid.sparkSession))
     return (
-        stat_files(spread, in_folder("run", F.lit(SUCCESS_MARKER)))
+        map_files(spread, _is_taken, ["run", "note"], "run string, note string, taken boolean")
         .join(verdicts, "request_id")
-        .withColumn("status", F.when(F.col("found"), EXISTS).otherwise(F.col("status")))
+        .withColumn("status", F.when(F.col("taken"), EXISTS).otherwise(F.col("status")))
         .withColumn("turn", F.struct("submitted_at", "request_id"))
     )
 
 
+def _is_taken(run: str, note: str) -> tuple[str, str, bool]:
+    """A folder is free if it holds nothing but drafts, or this very request left it unfinished."""
+    is_begun = any(not child.base_name.startswith(".") for child in storage.list_folder(run))
+    is_foreign = is_begun and storage.read_text(storage.join(run, _NOTE)) != note
+    return run, note, is_foreign or runs.is_finished(run)
+
+
 def _settle_collisions(judged: DataFrame) -> DataFrame:
     """A run belongs to the first request that can be done; those after it find that it exists."""
     judged = checkpoint(judged)

@@ -2,9 +2,20 @@ import fnmatch
 from datetime import timedelta
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from blobpack.plans.requests import pack_requests, resolve_inputs
 from tests.support.compare import assert_rows
-from tests.support.inputs import POINTER, RUN_NAME, RUN_TIME, blob_table, snapshot, table
+from tests.support.fixtures import settings
+from tests.support.inputs import (
+    POINTER,
+    RUN_NAME,
+    RUN_TIME,
+    blob_table,
+    snapshot,
+    table,
+    write_files,
+)
 from tests.support.shards import shard_contents
 
 
@@ -64,3 +75,25 @@ def test_only_done_requests_leave_output_and_a_second_pass_leaves_none(spark, tm
     before = snapshot(tmp_path)
     assert pack_requests(requests, manifests, store).where("status = 'done'").count() == 0
     assert snapshot(tmp_path) == before
+
+
+def test_only_a_requests_own_unfinished_folder_is_taken_up(spark, tmp_path):
+    write_files(tmp_path / "foreign" / RUN_NAME, {"n3-r-00003": b"stale"})
+    rows = [(n, RUN_TIME, ["/m"], 0, 1, str(tmp_path / b)) for n, b in enumerate(["foreign", "own"])]
+    requests, manifests = table(spark, "pack_requests", rows), [("/m", "a")]
+    arguments = requests, table(spark, "manifest_files", manifests), blob_table(spark, {"a": b"1"})
+    before = snapshot(tmp_path / "foreign")
+    for _ in range(2):
+        outcomes = pack_requests(*arguments).select("request_id", "status")
+        assert_rows(outcomes, [(0, "exists"), (1, "done")])
+        (tmp_path / "own" / RUN_NAME / "_SUCCESS").unlink()
+    assert snapshot(tmp_path / "foreign") == before
+
+
+def test_a_folder_that_many_requests_name_is_expanded_by_all_tasks(spark):
+    manifests = table(spark, "manifest_files", [(f"/m/{n}", "x") for n in range(2000)])
+    requests = table(spark, "pack_requests", [(n, RUN_TIME, ["/m"]) for n in range(500)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        reads = resolve_inputs(requests, manifests)
+        loads = [n for _, n in reads.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1_000_000 and max(loads) < 350_000
