@@ -2,15 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blobpack import storage
 from blobpack.functions.keys import file_name_shard, shard_file_name
+from blobpack.functions.payloads import payload_size
 from blobpack.functions.times import utc_date
 from blobpack.functions.uris import in_folder, is_hidden, name_of
-from blobpack.operators.sharding import assign_shards, spread_sorted, tag_keys
+from blobpack.operators.joins import hint_by_size
+from blobpack.operators.sharding import assign_shards, tag_keys
 from blobpack.plans.changes import is_upload
 from blobpack.session import checkpoint, qualify
 from blobpack.sources.files import list_files
@@ -20,6 +22,8 @@ from blobpack.sources.sequencefile_source import read_sequencefiles
 from blobpack.sources.shards import write_runs
 from blobpack.streaming.deliveries import for_each_delivery
 
+_PART_BYTES = 1 << 30
+
 
 def pack_uploads(
     changes: DataFrame, num_shards: int, folder: str, every: str | None = None
@@ -27,22 +31,54 @@ def pack_uploads(
     """Pack each upload in a stream of changes exactly once, however late or often it arrives.
 
     An upload goes to ``<folder>/days/<UTC day>/n2-r-00002.<delivery>``, where its shard is its
-    ``change_id`` mod ``num_shards``. A replayed delivery writes the same names again, so nothing
-    is doubled. Spark's state store remembers each upload's id, and no payload.
+    ``change_id`` mod ``num_shards``; beyond a gigabyte, further files end in ``-1``, ``-2`` and so on.
+    A replayed delivery writes the same names again, so
+    nothing is doubled. The ids that were packed are kept in the table ``<folder>/ids``, and are
+    checked apart from the payloads, which are shuffled once.
     """
     folder = qualify(changes.sparkSession, folder)
+    storage.make_folder(storage.join(folder, "ids"))
 
     def pack_delivery(uploads: DataFrame, batch_id: int) -> None:
-        records = tag_keys(assign_shards(checkpoint(uploads), num_shards, "change_id"))
-        days = F.lit(storage.join(folder, "days/"))
-        path = F.concat(days, "day", F.lit("/"), shard_file_name(), F.lit(f".{batch_id:08d}"))
-        in_order = spread_sorted(records, ["day", "shard", "record_key", "change_id"])
-        write_sequencefiles(in_order, path, folder)
+        fresh = _note_fresh_ids(uploads, storage.join(folder, "ids"), batch_id)
+        # Each day's shard is cut into as many files as its bytes need tasks.
+        parts = F.greatest(F.ceil(F.sum("n_bytes") / _PART_BYTES), F.lit(1)).alias("n_parts")
+        sizes = assign_shards(fresh, num_shards, "change_id").groupBy("day", "shard").agg(parts)
+        wanted = uploads.join(hint_by_size(fresh.select("change_id")), "change_id", "left_semi")
+        file = ["day", "shard", "part"]
+        records = (
+            tag_keys(assign_shards(wanted, num_shards, "change_id"))
+            .join(hint_by_size(sizes), ["day", "shard"])
+            .withColumn("part", F.pmod(F.xxhash64("change_id"), "n_parts"))
+            .repartition(sizes.agg(F.sum("n_parts")).first()[0] or 1, *file)
+        )
+        in_file = Window.partitionBy(file).orderBy("record_key", "change_id")
+        is_repeat = F.lag("change_id").over(in_file).eqNullSafe(F.col("change_id"))
+        distinct = records.withColumn("is_repeat", is_repeat).where("not is_repeat")
+        name = F.format_string(f"%s/%s.{batch_id:08d}", "day", shard_file_name())
+        name = F.concat_ws("-", name, F.nullifzero("part"))
+        path = in_folder(F.lit(storage.join(folder, "days")), name)
+        in_order = distinct.sortWithinPartitions(*file, "record_key", "change_id")
+        write_sequencefiles(in_order, path, folder, spanning=False)
 
     uploads = changes.where(is_upload()).select(
         "change_id", "uri", "content", utc_date("changed_at").cast("string").alias("day")
     )
-    return for_each_delivery(uploads.dropDuplicates(["change_id"]), pack_delivery, folder, every)
+    return for_each_delivery(uploads, pack_delivery, folder, every)
+
+
+def _note_fresh_ids(uploads: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """``change_id, day, n_bytes`` of the uploads that no earlier delivery has brought."""
+    table = storage.for_spark(table)
+    ids = checkpoint(uploads.select("change_id", "day", payload_size().alias("n_bytes")).distinct())
+    low, high = ids.agg(F.min("change_id"), F.max("change_id")).first()
+    known = uploads.sparkSession.read.schema("change_id long, delivery long").parquet(table)
+    # Ids mostly grow with time, so their range lets the scan skip most of the table.
+    earlier = known.where((F.col("delivery") < batch_id) & F.col("change_id").between(low, high))
+    fresh = checkpoint(ids.join(earlier, "change_id", "left_anti"))
+    noted = fresh.select("change_id", F.lit(batch_id).cast("long").alias("delivery"))
+    noted.sortWithinPartitions("change_id").write.mode("append").parquet(table)
+    return fresh
 
 
 def read_packed_uploads(spark: SparkSession, folder: str, days: Column | None = None) -> DataFrame:
