@@ -68,7 +68,8 @@ def merge_folders(inspection: Inspection, folder: str) -> tuple[DataFrame, DataF
     source_folder = folder_of("file_path").alias("folder")
     target = mirror.locate(F.concat("folder", F.lit("merged.seq")))
     records = inspection.records().select("*", source_folder)
-    in_order = spread_sorted(records, ["folder", "record_key", "file_path", "pos"], inspection.tasks)
+    order = ["folder", "record_key", "file_path", "pos"]
+    in_order = spread_sorted(records, order, inspection.tasks)
     write_sequencefiles(in_order, target, mirror.root, compression=Compression(in_blocks=True))
 
     sources = inspection.reports.where((F.col("status") == INTACT) & (F.col("n_records") > 0))

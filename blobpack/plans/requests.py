@@ -143,7 +143,8 @@ def plan_requests(requests: DataFrame, manifests: DataFrame) -> DataFrame:
     """The shards and batches that each valid request would give for its true number of entries."""
     valid = requests.where(is_valid())
     inputs, counts = _distinct_inputs(valid), ["n_manifests", "n_entries"]
-    sums = _named_manifests(inputs, manifests).groupBy("input").agg(F.count("*"), F.sum("n_entries"))
+    named = _named_manifests(inputs, manifests)
+    sums = named.groupBy("input").agg(F.count("*"), F.sum("n_entries"))
     totals = (
         salted_join(inputs, sums.toDF("input", *counts), ["input"], "left")
         .groupBy("request_id")

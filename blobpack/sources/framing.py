@@ -85,7 +85,10 @@ def empty_file() -> bytes:
 
 
 def encode_records(
-    keys: pa.Array, payloads: pa.Array, bounds: Sequence[int], compression: Compression | None = None
+    keys: pa.Array,
+    payloads: pa.Array,
+    bounds: Sequence[int],
+    compression: Compression | None = None,
 ) -> Iterator[pa.Buffer | bytes]:
     """The bytes of the records between each two neighbouring ``bounds``."""
     key_fields = _concat(_vints(_lengths(keys)), keys)

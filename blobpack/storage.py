@@ -62,7 +62,7 @@ def require_store(location: str) -> None:
     system, root, _ = _resolve(location)
     is_mounted = root and isinstance(system, fs.LocalFileSystem)
     if is_mounted and system.get_file_info(root).type != fs.FileType.Directory:
-        raise clients.UnusableStore(f"the store of {location} is mounted on {root}, which is absent")
+        raise clients.UnusableStore(f"the store of {location} is mounted on the absent {root}")
 
 
 def for_spark(location: str) -> str:

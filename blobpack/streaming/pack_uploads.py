@@ -31,10 +31,9 @@ def pack_uploads(
     """Pack each upload in a stream of changes exactly once, however late or often it arrives.
 
     An upload goes to ``<folder>/days/<UTC day>/n2-r-00002.<delivery>``, where its shard is its
-    ``change_id`` mod ``num_shards``; beyond a gigabyte, further files end in ``-1``, ``-2`` and so on.
-    A replayed delivery writes the same names again, so
-    nothing is doubled. The ids that were packed are kept in the table ``<folder>/ids``, and are
-    checked apart from the payloads, which are shuffled once.
+    ``change_id`` mod ``num_shards``; beyond a gigabyte, further files end in ``-1``, ``-2`` and so
+    on. A replayed delivery writes the same names again, so nothing is doubled. The packed ids are
+    kept in the table ``<folder>/ids`` and checked apart from the payloads, which are shuffled once.
     """
     folder = qualify(changes.sparkSession, folder)
     storage.make_folder(storage.join(folder, "ids"))

@@ -79,7 +79,8 @@ def test_only_done_requests_leave_output_and_a_second_pass_leaves_none(spark, tm
 
 def test_only_a_requests_own_unfinished_folder_is_taken_up(spark, tmp_path):
     write_files(tmp_path / "foreign" / RUN_NAME, {"n3-r-00003": b"stale"})
-    rows = [(n, RUN_TIME, ["/m"], 0, 1, str(tmp_path / b)) for n, b in enumerate(["foreign", "own"])]
+    bases = [str(tmp_path / name) for name in ("foreign", "own")]
+    rows = [(n, RUN_TIME, ["/m"], 0, 1, base) for n, base in enumerate(bases)]
     requests, manifests = table(spark, "pack_requests", rows), [("/m", "a")]
     arguments = requests, table(spark, "manifest_files", manifests), blob_table(spark, {"a": b"1"})
     before = snapshot(tmp_path / "foreign")
