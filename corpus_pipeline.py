@@ -34,7 +34,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Empty texts are no group."""
+    """Keep the row with the smallest id of each group of near copies. Empty texts all stay."""
     return JaccardJoin().deduplicate(docs)
 
 
