@@ -220,7 +220,8 @@ def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(at, _POINTS_AT_ONCE) for at in range(0, len(batch), _POINTS_AT_ONCE))
+        for first in range(0, len(batch), _POINTS_AT_ONCE):
+            yield batch.slice(first, _POINTS_AT_ONCE)
 
 
 def _place(cells: Cells, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -1,8 +1,8 @@
 """The operators with production parameters, as functions of a session and a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``embeddings`` and ``benchmark`` as Parquet. A query that
-writes does so beneath ``spark.checkpoint.dir``. Tokenizer files are taken from the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``embeddings`` and ``benchmark`` as Parquet. A query
+that writes does so beneath ``spark.checkpoint.dir``. Tokenizer files are taken from the folder that
+the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os

@@ -14,6 +14,7 @@ Row = tuple[int | None, str | None]
 # Names that the operators use for columns of their own.
 CLASHING = "version key row hash keep spans slot label count score share found bucket".split()
 
+SYLLABLES = "ka lo mi ren tu sha vo ne"
 ODD_TEXTS = [None, "", " ", "\n", "\t \r\n\x0b\x0c", "12 34 !?", "é", "\x00", "😀 梦 ß İ", "one"]
 
 
@@ -31,7 +32,7 @@ def odd_rows(first_id: int) -> list[Row]:
     return list(enumerate(ODD_TEXTS, first_id))
 
 
-def words(dice: random.Random, count: int, syllables: str = "ka lo mi ren tu sha vo ne") -> list[str]:
+def words(dice: random.Random, count: int, syllables: str = SYLLABLES) -> list[str]:
     return ["".join(dice.choices(syllables.split(), k=dice.randint(2, 4))) for _ in range(count)]
 
 

@@ -34,7 +34,8 @@ def language_model(spark):
     dice = random.Random(1)
     rows = [(speech(dice, lang), lang) for lang in SYLLABLES for _ in range(60)]
     rows += [rows[0]] * 20 + [(None, "da"), ("123", "xx"), ("og det", None)]
-    return fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_size=50)
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    return fit_language_model(labelled, sample_size=50)
 
 
 def test_close_languages_are_told_apart(spark, language_model):
@@ -77,7 +78,7 @@ def test_a_model_of_no_or_one_language(spark, rows, expected):
 
 def test_junk_is_told_from_prose(spark, spread_out):
     dice = random.Random(5)
-    spoil = [str.upper, lambda text: text.replace(" ", " ~ "), lambda text: text.replace(" ", "@@ ")]
+    spoil = [str.upper, lambda t: t.replace(" ", " ~ "), lambda t: t.replace(" ", "@@ ")]
     truth = [int(dice.random() < 0.8) for _ in range(400)]
     texts = [(str if good else dice.choice(spoil))(prose(dice, 40)) for good in truth]
     labels = [*enumerate(truth[:300]), (0, truth[0]), (1, 1 - truth[1]), (None, 1), (301, None)]
@@ -90,7 +91,8 @@ def test_junk_is_told_from_prose(spark, spread_out):
 
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
 def test_without_labels_every_score_is_even(spark, rows):
-    model = fit_quality_model(table(spark, rows), spark.createDataFrame([], "doc_id long, quality int"))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = fit_quality_model(table(spark, rows), labels)
     assert table(spark, [(1, "text")]).select(model.score("text")).first()[0] == 0.5
 
 

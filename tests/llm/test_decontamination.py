@@ -39,7 +39,8 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, block_bytes):
     clean += [surrounded(" ".join(item.split()[:6])) for item in items[:60]]
     clean = [*enumerate(clean, 1000), *odd_rows(2000)]
     docs = table(spark, [*leaks.items(), *clean, (None, items[7]), (3, leaks[3]), (3, "other")])
-    known = benchmark(spark, [*enumerate(items), (1, items[1]), (900, None), (901, ""), (902, "one")])
+    odd_items = [(1, items[1]), (900, None), (901, ""), (902, "one")]
+    known = benchmark(spark, [*enumerate(items), *odd_items])
     expected = [(i, True, (i,)) for i in (*leaks, 3)] + [(None, True, (7,)), (3, False, ())]
     expected += [(doc_id, False, ()) for doc_id, _ in clean]
     assert_rows(Decontaminator(block_bytes=block_bytes).report(docs, known).drop("share"), expected)

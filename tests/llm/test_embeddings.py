@@ -20,7 +20,8 @@ def at_cosine(dice, vectors, cosine):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     aside = dice.standard_normal(units.shape)
     aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
 def all_pairs(vectors):

@@ -12,14 +12,16 @@ from tests.support.fixtures import settings
 
 def corpus():
     dice = random.Random(11)
-    pool = ["x" * 39, "y" * 40, "é" * 39, "É" * 40, "é" * 40, "", *(prose(dice, 9) for _ in range(60))]
+    hot, *pool = [prose(dice, 9) for _ in range(60)]
+    pool += ["x" * 39, "y" * 40, "é" * 39, "É" * 40, "é" * 40, ""] * 2
     spellings = [str, str, lambda line: f" \x0b{line}\r", lambda line: line.replace("ka", "KA")]
-    hot = prose(dice, 9)
-    texts = [
-        "\n".join([dice.choice(spellings)(dice.choice([hot, *dice.sample(pool, 2)])) for _ in range(n)])
-        for n in (dice.randint(1, 12) for _ in range(70))
-    ]
-    rows = [*enumerate(texts, -2), *odd_rows(100), (-9, f"{hot}\nshort\n" * 300), (200, f"{hot}\n" * 3)]
+
+    def any_line():
+        return dice.choice(spellings)(dice.choice([hot, *dice.sample(pool, 2)]))
+
+    texts = ["\n".join(any_line() for _ in range(dice.randint(1, 12))) for _ in range(70)]
+    rows = [*enumerate(texts, -2), *odd_rows(100)]
+    rows += [(-9, f"{hot}\nshort\n" * 300), (200, f"{hot}\n" * 3)]
     return [*rows, *rows[:5], (None, hot), (3, f"{hot}\nanother text"), *[(300, "z" * 50)] * 6]
 
 

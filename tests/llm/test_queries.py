@@ -40,7 +40,7 @@ def test_held_out_quality_is_right(spark, folder):
 
 def test_removed_bytes_are_those_of_all_windows(spark, folder):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(folder, "documents")]
-    expected = [(i, len(kept), n_spans) for i, (kept, n_spans) in without_repeats(rows, 100).items()]
+    expected = [(i, len(kept), spans) for i, (kept, spans) in without_repeats(rows, 100).items()]
     found = queries.substring_dedup(spark, folder)
     assert_rows(found.selectExpr("doc_id", "n_bytes - n_removed", "n_spans"), expected)
 
@@ -48,7 +48,7 @@ def test_removed_bytes_are_those_of_all_windows(spark, folder):
 def test_every_stage_takes_effect(spark, folder):
     sample = table_rows(folder, "documents")[:300]
     rows = [(row["doc_id"], row["text"]) for row in sample]
-    langs = spark.createDataFrame([(row["doc_id"], row["lang"]) for row in sample], ["doc_id", "lang"])
+    langs = queries.read_table(spark, folder, "documents").select("doc_id", "lang")
     docs = table(spark, [*rows, *rows[:5], *odd_rows(5000), (None, rows[1][1])])
     docs = docs.join(langs, "doc_id", "left").withColumn("n_chars", F.length("text"))
     outputs, columns = [], docs.dtypes

@@ -42,7 +42,8 @@ def test_files_hold_every_row_in_order(spark, spread_out, tmp_path, name, end_id
     dice, tokenizer = random.Random(12), Tokenizer.from_file(tokenizer_file(name))
     rows = [(None, "no id"), (-4, prose(dice, 30_000)), (-1, "twice"), (-1, "twice")]
     rows += [*((i, prose(dice, i)) for i in range(40)), *odd_rows(50)]
-    ids = [tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id] for _, text in rows]
+    encoded = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    ids = [each.ids + [end_id] for each in encoded]
     expected = [
         (doc_id, start, len(each), np.array(each, "<u4").tobytes())
         for (doc_id, _), start, each in zip(rows, accumulate(map(len, ids), initial=0), ids)
