@@ -37,7 +37,7 @@ class _Item:
 
 @dataclass(frozen=True)
 class _Index:
-    """Some items, and for each of their passages its item, its first word and its latent vector."""
+    """Some items. The arrays after ``projection`` have one row for each of their passages."""
 
     items: Sequence[_Item]
     matrix: TermMatrix
@@ -45,11 +45,20 @@ class _Index:
     owners: np.ndarray
     offsets: np.ndarray
     vectors: np.ndarray
+    terms: np.ndarray
+    lengths: np.ndarray
+
+    def products(self, terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The exact TF-IDF product of each row of terms with the unit vector of its query."""
+        n_matches = np.zeros(terms.shape, np.int8)
+        for column in self.terms[queries].T:
+            n_matches += terms == column[:, None]
+        return (n_matches * self.matrix.weights[terms] ** 2).sum(axis=1) / self.lengths[queries, 0]
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """Matches documents against a benchmark of ``item_id``, ``text`` and, if it has one, ``answer``.
+    """Matches documents against a benchmark of ``item_id``, ``text`` and an optional ``answer``.
 
     Case and punctuation are ignored. An item of fewer than ``min_words`` words, or without text,
     matches nothing. A row without an id is searched like any other.
@@ -74,7 +83,7 @@ class Decontaminator:
     block_bytes: int = 1 << 20
 
     def find_leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Return ``doc_id``, ``version``, ``item_id``, ``share`` and ``has_answer`` of each match."""
+        """Return ``doc_id``, ``version``, ``item_id``, ``share`` and ``has_answer`` per match."""
         texts = corpus.keyed_texts(docs)
         weights = latent.inverse_frequencies(texts)
         leaks = [no_rows(docs.sparkSession, _LEAK_SCHEMA)]
@@ -132,12 +141,14 @@ class Decontaminator:
         matrix = TermMatrix.for_queries(weights, queries)
         basis = latent.latent_basis(texts, matrix, queries, self.rank, self.n_passes)
         projection = matrix.weighted(basis)
-        vectors = np.vstack([matrix.times(q, projection) / matrix.lengths(q) for q in queries])
+        lengths = np.vstack([matrix.lengths(passages) for passages in queries])
+        vectors = np.vstack([matrix.times(passages, projection) for passages in queries]) / lengths
         # Each is scaled so that its own passage scores 1, however much of it the space has lost.
         vectors /= (vectors * vectors).sum(axis=1, keepdims=True).clip(1e-12)
         owners = np.concatenate([passages.texts for passages in queries])
         offsets = np.concatenate([passages.starts for passages in queries]) - bounds[owners]
-        return _Index(items, matrix, projection, owners, offsets, vectors)
+        terms = np.vstack([passages.terms() for passages in queries])
+        return _Index(items, matrix, projection, owners, offsets, vectors, terms, lengths)
 
     def _search(self, index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for texts in corpus.in_portions(batches):
@@ -156,11 +167,15 @@ class Decontaminator:
         self, index: _Index, passages: Passages, bounds: np.ndarray
     ) -> Iterator[tuple[int, int, int, int]]:
         """The text, the item and the stretch of words in which a close passage expects it."""
-        points = index.matrix.times(passages, index.projection) / index.matrix.lengths(passages)
+        lengths = index.matrix.lengths(passages)
+        points = index.matrix.times(passages, index.projection) / lengths
         step, expected = max(_SCORES_AT_ONCE // len(index.vectors), 1), defaultdict(list)
         for at in range(0, len(points), step):
             close = np.flatnonzero(points[at : at + step] @ index.vectors.T >= self.min_cosine)
             hits, queries = np.divmod(close, len(index.vectors))
+            # The latent space errs towards too many candidates; their true cosine is cheap.
+            cosines = index.products(passages.terms(at + hits), queries) / lengths[at + hits, 0]
+            hits, queries = (each[cosines >= self.min_cosine / 1.5] for each in (hits, queries))
             starts = passages.starts[at + hits] - index.offsets[queries]
             pairs = zip(passages.texts[at + hits].tolist(), index.owners[queries].tolist())
             for pair, start in zip(pairs, starts.tolist()):

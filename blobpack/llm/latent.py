@@ -60,9 +60,12 @@ class Passages:
             low, high = firsts[part][[0, -1]]
             yield cls(blocks[low : high + 2], firsts[part] - low, texts[part], starts[part])
 
+    def terms(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return np.hstack([self.blocks[self.firsts[rows]], self.blocks[self.firsts[rows] + 1]])
+
     def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct terms of each passage, how often each occurs, and the passages' bounds."""
-        terms = np.sort(np.hstack([self.blocks[self.firsts], self.blocks[self.firsts + 1]]))
+        terms = np.sort(self.terms())
         opens = np.ones(terms.shape, bool)
         np.not_equal(terms[:, 1:], terms[:, :-1], out=opens[:, 1:])
         places, bounds = np.flatnonzero(opens), arrays.bounds_of(np.count_nonzero(opens, axis=1))
