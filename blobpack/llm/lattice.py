@@ -19,56 +19,51 @@ from blobpack.operators.joins import hint_by_size
 def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows with a ``word``; ``pieces`` is the model's stored piece table.
 
-    If the rows are partitioned by word already, their edges are never shuffled.
+    If the rows are partitioned by word already, their edges are never shuffled. A character at
+    which no piece ends is spelled in bytes.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("end", "start", "cost", "ids")))
-    lattices = _edges(words, pieces, model).groupBy(words.columns).agg(ordered.alias("edges"))
-    return lattices.select(*words.columns, _best_path(model.is_bpe).alias("ids"))
-
-
-def _edges(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
-    """A row for every substring that is a piece. A character that is none becomes its bytes."""
     longest = max(len(model.surfaces[piece_id].decode()) for piece_id in model.scores)
     start, end, length = F.col("start"), F.col("end"), F.length("word")
-    substrings = (
+    is_piece = F.col("id").isNotNull()
+    return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
         .withColumn("piece", F.substring("word", start + 1, end - start))
-    )
-    byte_ids = long_array(model.byte_ids).cast("array<int>")
-    as_bytes = F.transform(
-        F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0),
-        lambda digits: byte_ids[F.conv(digits, 16, 10).cast("int")],
-    )
-    # Bytes merge with nothing under BPE, and are dearer than any piece under a unigram model.
-    byte_cost = F.array() if model.is_bpe else F.array(F.lit(10 - min(model.scores.values())))
-    is_piece = F.col("id").isNotNull()
-    return (
-        substrings.join(hint_by_size(pieces), "piece", "left")
-        .where(is_piece | (end == start + 1))
-        .withColumn("cost", F.coalesce("cost", byte_cost))
-        .withColumn("ids", F.when(is_piece, F.array("id")).otherwise(as_bytes))
+        .join(hint_by_size(pieces), "piece", "left")
+        # A word keeps its first character's row, even if it holds no piece at all.
+        .where(is_piece | (end == 1))
+        .groupBy(words.columns)
+        .agg(F.collect_list(F.when(is_piece, F.struct(start, end, "id", "cost"))).alias("edges"))
+        .select(*words.columns, _best_path(model).alias("ids"))
     )
 
 
-def _best_path(is_bpe: bool) -> Column:
+def _best_path(model: PieceModel) -> Column:
     """Fold over a word's places, keeping the best path to each of them."""
+    is_bpe, byte_ids = model.is_bpe, long_array(model.byte_ids).cast("array<int>")
 
     def path(cost: Column, ids: Column) -> Column:
         return F.struct(cost.alias("cost"), ids.alias("ids"))
 
-    def extended(before: Column, edge: Column) -> Column:
+    def by_piece(before: Column, edge: Column) -> Column:
         if is_bpe:
             merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-            cost = F.sort_array(F.concat(before["cost"], merges))
+            merged = F.sort_array(F.concat(before["cost"], merges))
+            cost = F.when(F.size(edge["cost"]) == 0, before["cost"]).otherwise(merged)
         else:
             cost = F.array(before["cost"][0] + edge["cost"][0])
-        return path(cost, F.concat(before["ids"], edge["ids"]))
+        return path(cost, F.concat(before["ids"], F.array(edge["id"])))
+
+    def by_bytes(before: Column, character: Column) -> Column:
+        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        ids = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+        return path(before["cost"], F.concat(before["ids"], ids))
 
     def step(best: Column, place: Column) -> Column:
         arriving = F.filter("edges", lambda edge: edge["end"] == place)
-        options = F.transform(arriving, lambda edge: extended(best[edge["start"]], edge))
-        return F.concat(best, F.array(F.array_min(options)))
+        options = F.transform(arriving, lambda edge: by_piece(best[edge["start"]], edge))
+        fallback = by_bytes(best[place - 1], F.substring("word", place, F.lit(1)))
+        return F.concat(best, F.array(F.coalesce(F.array_min(options), fallback)))
 
     # Infinity ends every list of merges, so that one more merge makes a list less.
     origin = F.array(path(F.array(F.lit(math.inf if is_bpe else 0.0)), F.array()))
