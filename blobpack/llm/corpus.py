@@ -1,5 +1,6 @@
 """Running array code over documents, and bringing small results back to them."""
 
+import ctypes
 import itertools
 import math
 from collections import defaultdict
@@ -29,6 +30,7 @@ _PORTION_BYTES = 1 << 19
 # A table of less than this per core may be too small to be scanned by all cores.
 _SMALL_SPLIT_BYTES = 16 << 20
 _VALUES_PER_SLICE = 1 << 13
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -82,6 +84,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: write_table(rows, storage.join(folder, f"table-{next(numbers)}"))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session says otherwise, keep Arrow batches of text small."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
+
+
 def in_portions(
     batches: Iterable[pa.RecordBatch], n_bytes: int = _PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -95,11 +104,12 @@ def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a step that yields plain lists of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=fields) for columns in step(batches))
+        yield from (pa.record_batch(list(columns), schema=fields) for columns in step(batches))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -119,23 +129,27 @@ def map_groups(
     n_tasks: int,
 ) -> DataFrame:
     """Turn each group, whose size the caller has bounded, into a list of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.table(list(step(group)), schema=fields)
+        result = pa.table(list(step(group)), schema=fields)
+        if group.nbytes > _PORTION_BYTES:
+            _release_memory()
+        return result
 
     return rows.repartition(n_tasks, *by).groupBy(*by).applyInArrow(run, schema)
 
 
 def text_function(step: Callable[[pa.Array], Sequence], schema: str, text: Column | str) -> Column:
     """A struct of the columns that ``step`` makes of each portion of the texts."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     fields = _arrow_schema(schema)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = in_portions([pa.record_batch({"text": texts.fill_null("")})])
         results = [pa.record_batch(list(step(part["text"])), schema=fields) for part in parts]
+        _release_memory()
         return pa.Table.from_batches(results, fields).to_struct_array().combine_chunks()
 
     return F.arrow_udf(run, f"struct<{schema}>")(text)
@@ -174,5 +188,12 @@ def sum_over_texts(
     return result.reshape(shape)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and allocators would else hold each one's peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(T.DataType.fromDDL(f"struct<{schema}>"))

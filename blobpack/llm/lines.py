@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from blobpack.llm import arrays, corpus
 from blobpack.llm.corpus import KEY
 from blobpack.operators.numbering import RANGE, pin_ranges
-from blobpack.session import ship_library
 
 _LINES_PER_TASK = 2_000_000
 _LINE_SCHEMA = "doc_id long, version long, n_lines int, position int"
@@ -58,7 +57,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     There is one row for each row of ``docs``. A null or empty text is one empty line.
     """
-    ship_library(docs.sparkSession)
+    corpus.prepare_workers(docs.sparkSession)
     n_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     return corpus.attach(corpus.spread(docs), bitmaps).select(
         "doc_id",
@@ -70,7 +69,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents without their dropped lines. No row goes, and a null text stays null."""
-    ship_library(docs.sparkSession)
+    corpus.prepare_workers(docs.sparkSession)
     text = F.when(F.col("row.text").isNotNull(), _kept_text())
     marked = corpus.attach(corpus.spread(docs), bitmaps)
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -22,11 +22,11 @@ from blobpack import storage
 from blobpack.llm import arrays, corpus
 from blobpack.llm.lattice import segment_words
 from blobpack.llm.piece_model import PieceModel
-from blobpack.session import ship_library, work_folder
+from blobpack.session import work_folder
 
 # The blocks of a region share their lattices, and are the bits of one integer.
 _BLOCKS_PER_REGION = 64
-_CUT_AT_ONCE_BYTES = 4 << 20
+_CUT_AT_ONCE_BYTES = 5 << 20
 _WORDS_PER_FLUSH = 1 << 21
 _TEXT_PER_LATTICE_TASK = 8 << 20
 _HELD_LEXICON_BYTES = 128 << 20
@@ -68,7 +68,7 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 
     A null array gives null, and null ids stand for nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    ship_library(SparkSession.active())
+    corpus.prepare_workers(SparkSession.active())
 
     def decode(sequences: pa.Array) -> pa.Array:
         return model.decode(*arrays.list_view(sequences))

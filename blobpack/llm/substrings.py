@@ -26,7 +26,7 @@ from blobpack.llm.corpus import KEY
 from blobpack.llm.repeats import repeated_hashes
 from blobpack.llm.suffix_array import common_prefixes, sort_suffixes
 from blobpack.operators.joins import hint_by_size, salted_join
-from blobpack.session import checkpoint, ship_library
+from blobpack.session import checkpoint
 
 _WINDOWS_AT_ONCE = 1 << 16
 _CUT_AT_ONCE_BYTES = 4 << 20
@@ -79,7 +79,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A span may begin or end inside a character, so ``kept`` need not be valid UTF-8.
     """
-    ship_library(docs.sparkSession)
+    corpus.prepare_workers(docs.sparkSession)
     marked = corpus.attach(corpus.spread(docs), spans)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_cut_out, "binary")("text", "spans.start", "spans.end")
