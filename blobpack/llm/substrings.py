@@ -25,7 +25,7 @@ from blobpack.llm import arrays, corpus
 from blobpack.llm.corpus import KEY
 from blobpack.llm.repeats import repeated_hashes
 from blobpack.llm.suffix_array import common_prefixes, sort_suffixes
-from blobpack.operators.joins import hint_by_size, salted_join
+from blobpack.operators.joins import salted_join
 from blobpack.session import checkpoint
 
 _WINDOWS_AT_ONCE = 1 << 16
@@ -57,6 +57,7 @@ def find_repeated_spans(docs: DataFrame, width: int = 100, crowd: int = 50_000)
         crowded = runs.groupBy("key").count().where(F.col("count") > crowd)
         crowded = store(crowded.select("key", F.lit(True).alias("crowded")))
         columns = [F.col(name) for name in ("key", "start", "n_windows")]
+        # These grow in step with the texts, so they are never broadcast.
         by_document = store(
             salted_join(runs, crowded, ["key"], "left")
             .groupBy("version")
@@ -64,7 +65,7 @@ def find_repeated_spans(docs: DataFrame, width: int = 100, crowd: int = 50_000)
             .toDF("version", "keys", "starts", "n_windows", "crowded")
         )
         # Which copies are told apart on the spot depends on the order, so a retry needs the same.
-        marked = texts.join(hint_by_size(by_document), "version").sortWithinPartitions(*KEY)
+        marked = texts.join(by_document.hint("merge"), "version").sortWithinPartitions(*KEY)
         fragments = (
             corpus.map_batches(marked, partial(_cut_fragments, width), _FRAGMENT_SCHEMA)
             .repartition(corpus.tasks_for(spark, runs.count(), _FRAGMENTS_PER_TASK), "key")
