@@ -39,7 +39,7 @@ from blobpack.sources.tasks import flat_map_files, map_files
 _LENGTH, _CHECKSUM, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 # Added to a rotated checksum, so that data that holds checksums can be summed in turn.
 _MASK_DELTA = 0xA282EAD8
-_ENCODED_AT_ONCE_BYTES = 4 << 20
+_ENCODED_AT_ONCE_BYTES = 5 << 20
 _INDEX_SCHEMA = "doc_id long, file int, offset long, n_bytes long, start long, n_tokens long"
 
 
@@ -125,7 +125,8 @@ def write_token_records(
     with corpus.scratch_tables(spark) as store:
         entries = store(corpus.map_batches(ordered, writing, _INDEX_SCHEMA))
         totals = dict(entries.groupBy("file").sum("n_tokens").collect())
-        firsts = arrays.bounds_of([totals.get(file, 0) for file in range(n_files)]).tolist()
+        earlier = [totals.get(file, 0) for file in range(max(totals, default=0))]
+        firsts = arrays.bounds_of(earlier).tolist()
         start = F.col("start") + F.get(long_array(firsts), "file")
         write_table(entries.withColumn("start", start), storage.join(folder, "index"))
     return TokenRecords(spark, folder)
