@@ -10,7 +10,7 @@ from blobpack.operators.sharding import deal, shard_count
 from blobpack.plans.entries import in_listing_order
 from blobpack.plans.pack import PackedRun
 from blobpack.session import checkpoint, qualify
-from blobpack.sources.runs import new_run, read_report, write_report
+from blobpack.sources.runs import new_run, read_report, read_shard_count, write_report
 from blobpack.sources.shards import PatchedRun, locate_shard_records, write_shards
 from blobpack.sources.stores import Store
 
@@ -52,7 +52,7 @@ def repair_run(
     set_aside = read_report(spark, source_run, QUARANTINE)
     readable, bad = split_unreadable(set_aside.drop("reason"), store)
     recovered = checkpoint(store.fetch(readable)).withColumnRenamed("content", "patch")
-    with new_run(spark, base, run_time) as run:
+    with new_run(spark, base, run_time, read_shard_count(source_run)) as run:
         quarantine = write_report(bad, run, QUARANTINE)
         records = packed.unionByName(recovered, allowMissingColumns=True)
         write_shards(records, run, PatchedRun(source_run))

@@ -95,9 +95,19 @@ def is_finished(run: str) -> bool:
     return storage.exists(storage.join(run, SUCCESS_MARKER))
 
 
+def write_shard_count(folder: str, num_shards: int) -> None:
+    storage.write_bytes(storage.join(folder, SHARD_COUNT), b"%d" % max(num_shards, 1))
+
+
+def read_shard_count(folder: str) -> int | None:
+    """The shards that were asked for in a folder, or None if it does not say."""
+    note = storage.read_text(storage.join(folder, SHARD_COUNT)) or ""
+    return int(note) if note.isdecimal() else None
+
+
 def mark_finished(run: str, num_shards: int | None = None) -> None:
     if num_shards is not None:
-        storage.write_bytes(storage.join(run, SHARD_COUNT), b"%d" % max(num_shards, 1))
+        write_shard_count(run, num_shards)
     storage.write_bytes(storage.join(run, SUCCESS_MARKER), b"")
 
 

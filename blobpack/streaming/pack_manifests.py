@@ -38,7 +38,7 @@ def watch_manifests(
             readable, bad = split_unreadable(deal(entries, num_shards), store)
             write_shards(readable, run, store)
             quarantine(spark, base).add(bad, batch_id)
-            runs.mark_finished(run)
+            runs.mark_finished(run, num_shards)
         runs.point_at_newest(base)
 
     # By default Spark would skip a manifest that was written a week before it is moved here.

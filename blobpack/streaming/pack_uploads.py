@@ -16,7 +16,7 @@ from blobpack.operators.sharding import assign_shards, tag_keys
 from blobpack.plans.changes import is_upload
 from blobpack.session import checkpoint, qualify
 from blobpack.sources.files import list_files
-from blobpack.sources.runs import new_runs, run_in
+from blobpack.sources.runs import new_runs, read_shard_count, run_in, write_shard_count
 from blobpack.sources.sequencefile_sink import write_sequencefiles
 from blobpack.sources.sequencefile_source import read_sequencefiles
 from blobpack.sources.shards import write_runs
@@ -37,6 +37,7 @@ def pack_uploads(
     """
     folder = qualify(changes.sparkSession, folder)
     storage.make_folder(storage.join(folder, "ids"))
+    write_shard_count(folder, max(num_shards, read_shard_count(folder) or 1))
 
     def pack_delivery(uploads: DataFrame, batch_id: int) -> None:
         fresh = _note_fresh_ids(uploads, storage.join(folder, "ids"), batch_id)
@@ -94,13 +95,15 @@ def merge_days(
     """Merge the files that a day's deliveries left into an ordinary run, with one file per shard.
 
     The run is published in the base ``<folder>/merged/<day>``. If late uploads follow, merging the
-    day again publishes a newer run. The deliveries' files stay. Returns ``upload_day, base_path``.
+    day again publishes a newer run. It records the largest shard count that the stream has had.
+    The deliveries' files stay. Returns ``upload_day, base_path``.
     """
+    folder = qualify(spark, folder)
     files = _packed_files(spark, folder, days)
-    base = in_folder(F.lit(storage.join(qualify(spark, folder), "merged")), "upload_day")
+    base = in_folder(F.lit(storage.join(folder, "merged")), "upload_day")
     located = files.withColumn("run", run_in(base, run_time))
     targets = checkpoint(located.select("upload_day", base.alias("base_path"), "run").distinct())
-    with new_runs(targets):
+    with new_runs(targets.withColumn("num_shards", F.lit(read_shard_count(folder)).cast("int"))):
         write_runs(read_sequencefiles(located), "run")
     return targets.drop("run")
 

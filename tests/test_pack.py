@@ -13,7 +13,7 @@ from blobpack.operators.sharding import deal, route_shards, sort_shards
 from blobpack.plans.pack import pack_tagged
 from blobpack.plans.quarantine import pack_with_quarantine, repair_run
 from blobpack.plans.trees import pack_trees
-from blobpack.sources.runs import claim_next_run, new_run
+from blobpack.sources.runs import claim_next_run, new_run, read_shard_count
 from tests.support import fixtures
 from tests.support.compare import assert_rows, plan_of
 from tests.support.inputs import (
@@ -218,6 +218,7 @@ def test_a_repaired_run_equals_one_whose_files_were_all_there(spark, tmp_path, b
     assert current_run(spark, str(base)) == run.path
     at_once = pack_with_quarantine(entries, LIVE, 3, str(tmp_path / "other"))
     assert shard_contents(run.path) == shard_contents(at_once.path)
+    assert read_shard_count(run.path) == 3
 
 
 def test_records_without_a_usable_tag_are_set_aside_whole(spark, tmp_path):
