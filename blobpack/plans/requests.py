@@ -26,6 +26,8 @@ INVALID, EXISTS, NO_INPUT, UNREADABLE, DONE = "invalid", "exists", "no_input", "
 
 _PIECE_ENTRIES = 1000
 _PIECE_MANIFESTS = 50
+# This bounds the lengths in which a name is cut; LIKE checks the rest of a longer text.
+_MIDDLE_CHARS = 12
 # The file in a run's folder that says which request began it.
 _NOTE = "_request"
 
@@ -82,36 +84,43 @@ def _named_manifests(inputs: DataFrame, manifests: DataFrame) -> DataFrame:
     as_pattern = F.when(is_pattern, F.col("input")).otherwise(in_folder("input", F.lit("*")))
     patterns = texts.join(known, is_path, "left_anti").withColumn("pattern", as_pattern)
     by_path = texts.join(known, is_path).drop("folder")
-    return by_path.unionByName(_named_by_pattern(checkpoint(patterns), known))
+    by_pattern = _pattern_candidates(checkpoint(patterns), known).where(F.like("name", "like"))
+    return by_path.unionByName(by_pattern.select(by_path.columns))
 
 
-def _named_by_pattern(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Match patterns without pairing every pattern with every manifest of its folder.
+def _pattern_candidates(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair each pattern, as ``like``, with each ``name`` in its folder that it may match.
 
-    The text before a pattern's first star and after its last are join keys. Each name is cut once
-    for every pair of lengths that the folder's patterns use, and only the middle is left to LIKE.
+    The text before a pattern's first star, the text after its last, and the start of the longest
+    text between two stars are join keys. Each name is cut for every set of lengths that the
+    folder's patterns use, so a pattern meets only the names that hold all three.
     """
-    pattern, name = name_of("pattern"), name_of("manifest_path")
+    pattern, name = name_of("pattern"), F.col("name")
+    inner = F.regexp_extract_all(pattern, F.lit(r"\*([^*]+)(?=\*)"))
+    by_length = F.transform(inner, lambda text: F.struct(F.length(text), text.alias("text")))
+    longest = F.coalesce(F.array_max(by_length)["text"], F.lit(""))
     patterns = texts.select(
         "input",
         folder_of("pattern").alias("folder"),
         F.substring_index(pattern, "*", 1).alias("head"),
+        F.substring(longest, 1, _MIDDLE_CHARS).alias("middle"),
         F.substring_index(pattern, "*", -1).alias("tail"),
         F.translate(F.regexp_replace(pattern, r"[\\%_]", r"\\$0"), "*", "%").alias("like"),
     )
-    lengths = patterns.select(
-        "folder", F.length("head").alias("n_head"), F.length("tail").alias("n_tail")
-    ).distinct()
+    parts = ["head", "middle", "tail"]
+    lengths = patterns.select("folder", *(F.length(part).alias(f"n_{part}") for part in parts))
+    n_head, n_middle, n_tail = (F.col(f"n_{part}") for part in parts)
+    slack = F.length(name) - n_head - n_middle - n_tail
+    shifts = F.sequence(F.lit(0), F.when(n_middle > 0, slack).otherwise(0))
+    middles = F.transform(shifts, lambda shift: F.substr(name, n_head + shift + 1, n_middle))
     cut_names = (
-        salted_join(known, lengths, ["folder"])
-        .where(F.length(name) >= F.col("n_head") + F.col("n_tail"))
-        .withColumns({"head": F.left(name, "n_head"), "tail": F.right(name, "n_tail")})
-    )
-    return (
-        salted_join(cut_names, patterns, ["folder", "head", "tail"])
-        .where(F.like(name, "like"))
-        .select("input", "manifest_path", "n_entries")
+        salted_join(known, lengths.distinct(), ["folder"])
+        .withColumn("name", name_of("manifest_path"))
+        .where(slack >= 0)
+        .withColumns({"head": F.left(name, n_head), "tail": F.right(name, n_tail)})
+        .withColumn("middle", F.explode(F.array_distinct(middles)))
     )
+    return salted_join(cut_names, patterns, ["folder", *parts])
 
 
 def request_entries(reads: DataFrame, manifests: DataFrame) -> DataFrame:

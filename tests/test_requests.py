@@ -4,7 +4,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from blobpack.plans.requests import pack_requests, resolve_inputs
+from blobpack.plans.requests import _pattern_candidates, pack_requests, resolve_inputs
 from tests.support.compare import assert_rows
 from tests.support.fixtures import settings
 from tests.support.inputs import (
@@ -48,6 +48,20 @@ def test_every_short_pattern_names_what_fnmatch_finds_exactly_once(spark):
     assert_rows(reads.select("input_no", "manifest_path"), expected)
 
 
+def test_a_pattern_between_stars_meets_only_the_names_that_hold_its_text(spark):
+    numbers = spark.range(300)
+    known = numbers.selectExpr("concat('/m/a-', id, '-b') as manifest_path", "'/m/' as folder")
+    texts = numbers.selectExpr("concat('/m/*-', id, '-*') as input")
+    assert _pattern_candidates(texts.withColumn("pattern", F.col("input")), known).count() == 300
+
+
+def test_all_of_a_long_text_between_stars_must_match(spark):
+    paths = ["/m/a-2025-01-01T10:00-é", "/m/a-2025-01-01T10:30-é", "/m/é-2025-01-01T10:00-a"]
+    manifests = table(spark, "manifest_files", [(path, "x") for path in paths])
+    requests = table(spark, "pack_requests", [(1, RUN_TIME, ["/m/*2025-01-01T10:00*é*"])])
+    assert_rows(resolve_inputs(requests, manifests).select("manifest_path"), [(paths[0],)])
+
+
 def test_only_done_requests_leave_output_and_a_second_pass_leaves_none(spark, tmp_path):
     later, base = RUN_TIME + timedelta(seconds=1), str(tmp_path / "base")
     rows = [
