@@ -69,3 +69,18 @@ def spread_sorted(
     """
     tasks = tasks or tasks_to_sort(rows)
     return rows.repartitionByRange(tasks, *order_by).sortWithinPartitions(*order_by)
+
+
+def sort_files(
+    rows: DataFrame,
+    file: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    spanning: bool,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Bring the rows of each ``file`` together and in order; unless ``spanning``, in one task."""
+    # Paths begin alike, so sorting by them alone would compare long texts all the time.
+    order, tasks = [F.xxhash64(*file), *file, *order_by], tasks or tasks_to_sort(rows)
+    if spanning:
+        return spread_sorted(rows, order, tasks)
+    return rows.repartition(tasks, *file).sortWithinPartitions(*order)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blobpack import storage
 from blobpack.functions.uris import folder_of
-from blobpack.operators.sharding import spread_sorted
+from blobpack.operators.sharding import sort_files, spread_sorted
 from blobpack.operators.skew import row_hash
 from blobpack.plans.archive import record_uri
 from blobpack.session import qualify
@@ -16,6 +16,7 @@ from blobpack.sources.files import fetch_ranges, stat_files, written_files
 from blobpack.sources.framing import Compression, empty_file
 from blobpack.sources.inspection import DAMAGED, INTACT, Inspection
 from blobpack.sources.sequencefile_sink import write_sequencefiles
+from blobpack.sources.shards import split_by_span
 from blobpack.sources.stores import LIVE, FileStore, Mirror
 from blobpack.sources.tables import write_table
 from blobpack.sources.tasks import execute
@@ -68,11 +69,13 @@ def merge_folders(inspection: Inspection, folder: str) -> tuple[DataFrame, DataF
     source_folder = folder_of("file_path").alias("folder")
     target = mirror.locate(F.concat("folder", F.lit("merged.seq")))
     records = inspection.records().select("*", source_folder)
-    order = ["folder", "record_key", "file_path", "pos"]
-    in_order = spread_sorted(records, order, inspection.tasks)
-    write_sequencefiles(in_order, target, mirror.root, compression=Compression(in_blocks=True))
-
     sources = inspection.reports.where((F.col("status") == INTACT) & (F.col("n_records") > 0))
+    sizes = sources.select(source_folder, F.col("n_records").alias("size"))
+    order, blocks = ["record_key", "file_path", "pos"], Compression(in_blocks=True)
+    for group, spanning in split_by_span(records, F.col("folder"), mirror.root, sizes):
+        in_order = sort_files(group, ["folder"], order, spanning, inspection.tasks)
+        write_sequencefiles(in_order, target, mirror.root, spanning=spanning, compression=blocks)
+
     located = sources.select(source_folder).distinct().withColumn("path", target)
     merged = stat_files(located, "path").drop("found").withColumnRenamed("n_bytes", "file_bytes")
     return (

@@ -10,7 +10,7 @@ from blobpack.functions.payloads import payload_size
 from blobpack.functions.uris import in_folder, legal_name
 from blobpack.operators.joins import hint_by_size, join_in_place, narrowed, salted_join
 from blobpack.operators.numbering import number_within
-from blobpack.operators.sharding import deal, spread_sorted
+from blobpack.operators.sharding import deal, sort_files
 from blobpack.plans.archive import (
     FILE,
     PLACE,
@@ -22,7 +22,7 @@ from blobpack.plans.archive import (
 from blobpack.session import checkpoint, qualify
 from blobpack.sources.runs import mark_finished, new_runs, publish_runs, run_in
 from blobpack.sources.sequencefile_sink import write_sequencefiles
-from blobpack.sources.shards import write_runs
+from blobpack.sources.shards import split_by_span, write_runs
 from blobpack.sources.stores import LIVE, FileStore
 
 
@@ -48,7 +48,7 @@ def compact(
     not_superseded = narrowed(records, kept, FILE)
     loaded = with_payloads(dealt.select(*PLACE, "run", "shard", "record_key"), not_superseded)
     with new_runs(targets):
-        write_runs(loaded, "run")
+        write_runs(loaded, "run", sizes=dealt.withColumn("size", F.lit(1)))
     return targets.select("base_path", "run")
 
 
@@ -78,7 +78,8 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
     """Write a copy, less the records of the ``withdrawn`` uris, of each file that holds any.
 
     The copies lie at ``<folder>/<run_id>/<file_name>``, ready to be swapped in; a file that loses
-    all its records has none. Returns what each affected file lost and kept.
+    all its records has none. Returns what each affected file lost and kept, and its ``copy_path``,
+    which ends in a digest where no file can have the name.
     """
     folder = qualify(records.sparkSession, folder)
     storage.make_new_folder(folder)
@@ -104,6 +105,9 @@ def purge(records: DataFrame, withdrawn: DataFrame, folder: str) -> DataFrame:
     in_affected = join_in_place(records, affected.select(FILE), FILE, "left_semi")
     left = in_affected.join(hint_by_size(marked.where(removed).select(PLACE)), PLACE, "left_anti")
     path = in_folder(in_folder(F.lit(folder), "run_id"), legal_name("file_name"))
-    write_sequencefiles(spread_sorted(left, PLACE), path, folder)
+    sizes = affected.withColumn("size", F.col("n_left"))
+    for group, spanning in split_by_span(left, path, folder, sizes):
+        in_order = sort_files(group, FILE, ["pos"], spanning)
+        write_sequencefiles(in_order, path, folder, spanning=spanning)
     mark_finished(folder)
-    return affected
+    return affected.withColumn("copy_path", F.when(F.col("n_left") > 0, path))

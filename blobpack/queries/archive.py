@@ -78,7 +78,8 @@ FROM dealt
 def archive_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take deleted files out of every run, rewriting only the shard files that hold them."""
     records, changes = read_tables(spark, sf_dir, "shard_records", "blob_changes")
-    return rewrite.purge(records, withdrawn_uris(changes), work_folder(spark, "purged"))
+    purged = rewrite.purge(records, withdrawn_uris(changes), work_folder(spark, "purged"))
+    return purged.drop("copy_path")
 
 
 ARCHIVE_PURGE_SQL = f"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.functions.keys import shard_file_name
 from blobpack.functions.uris import in_folder, is_hidden, name_of
-from blobpack.operators.sharding import route_shards, sort_shards, spread_sorted
+from blobpack.operators.sharding import route_shards, sort_files, sort_shards, spread_sorted
 from blobpack.session import (
     checkpoint,
     hot_rows,
@@ -29,6 +30,8 @@ from blobpack.sources.stores import OWN_CONTENT, Arrangement, PayloadSource
 _PART = "_part"
 # A task border can only fall between parts, so it takes many of them to load the tasks evenly.
 _PARTS_PER_TASK = 16
+# A file dominates a job if it holds more than one in so many of its records.
+_DOMINANT_PART = 4
 
 
 def write_shards(
@@ -44,23 +47,30 @@ def write_shards(
 
     Payloads are taken from the column ``content``, or else by ``uri`` from the store ``source``.
     ``even_shards`` is the shard count of records that were dealt evenly. Each such shard is written
-    once, by one task, unless they are few and the store can splice files. Without that promise one
-    shard may hold most records, so shards span tasks and their segments are joined.
+    once, by one task, unless they are few and the store can splice files. Without that promise the
+    shards are measured, and ``split_by_span`` says which of them span tasks.
     """
     spark = records.sparkSession
     run, tasks = qualify(spark, run), tasks or parallelism(spark)
-    whole = even_shards is not None and (2 * even_shards >= tasks or not spans_shards(spark, run))
+    if even_shards is None:
+        groups = split_by_span(records, F.col("shard"), run)
+    else:
+        groups = [(records, 2 * even_shards < tasks and spans_shards(spark, run))]
 
-    def arrange(rows: DataFrame) -> DataFrame:
+    def arrange(spanning: bool, rows: DataFrame) -> DataFrame:
         n_tasks = max(tasks, tasks_to_sort(rows))
-        if not whole:
+        if spanning:
             return spread_sorted(rows, ["shard", "record_key", _PART], n_tasks)
+        if even_shards is None:
+            return sort_shards(rows.repartitionById(n_tasks, F.col("shard").cast("int")))
         return sort_shards(route_shards(rows, even_shards, n_tasks))
 
-    part = _part_of_key(records, 1 if whole else _PARTS_PER_TASK * tasks // (even_shards or 1))
-    arranged = source.load(records.select("shard", "record_key", *source.needs, part), arrange)
     path, scratch_in = in_folder(F.lit(run), shard_file_name()), storage.parent(run)
-    write_sequencefiles(arranged, path, scratch_in, spanning=not whole, compression=compression)
+    for group, spanning in groups:
+        part = _part_of_key(group, _PARTS_PER_TASK * tasks // (even_shards or 1) if spanning else 1)
+        rows = group.select("shard", "record_key", *source.needs, part)
+        arranged = source.load(rows, partial(arrange, spanning))
+        write_sequencefiles(arranged, path, scratch_in, spanning=spanning, compression=compression)
 
 
 def write_runs(
@@ -71,29 +81,49 @@ def write_runs(
     ties_by: Sequence[str] = (),
     scratch_in: str | None = None,
     max_records: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> None:
     """Like ``write_shards``, for any number of runs, whose folders are in the column ``run``.
 
     Equal keys are ordered by ``ties_by``. Unfinished files lie in ``scratch_in``, by default the
     shared folder. ``max_records`` bounds the records of a shard: shards that are known to be short
-    each go whole to one task, which saves a sample of the payloads.
+    need not be measured. ``sizes`` is passed on to ``split_by_span``.
     """
-    spark = records.sparkSession
-    # Runs' paths begin alike, so sorting by them alone would compare long texts all the time.
-    file = [F.xxhash64(run, "shard"), run, "shard"]
-    order = [*file, "record_key", *ties_by]
-    whole = max_records is not None and max_records <= hot_rows(spark)
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        if whole:
-            return rows.repartition(tasks_to_sort(rows), *file).sortWithinPartitions(*order)
-        return spread_sorted(rows, [*order, _PART])
-
-    part = _part_of_key(records, 1 if whole else _PARTS_PER_TASK * parallelism(spark))
-    rows = records.select(run, "shard", "record_key", *ties_by, *source.needs, part)
-    arranged = source.load(rows, arrange)
-    path = in_folder(run, shard_file_name())
-    write_sequencefiles(arranged, path, scratch_in or shared_folder(spark), spanning=not whole)
+    spark, path = records.sparkSession, in_folder(run, shard_file_name())
+    scratch_in = scratch_in or shared_folder(spark)
+    if max_records is not None and max_records <= hot_rows(spark):
+        groups = [(records, False)]
+    else:
+        groups = split_by_span(records, path, scratch_in, sizes)
+    order = ["record_key", *ties_by, _PART]
+    for group, spanning in groups:
+        part = _part_of_key(group, _PARTS_PER_TASK * parallelism(spark) if spanning else 1)
+        rows = group.select(run, "shard", "record_key", *ties_by, *source.needs, part)
+        arrange = partial(sort_files, file=[run, "shard"], order_by=order, spanning=spanning)
+        write_sequencefiles(source.load(rows, arrange), path, scratch_in, spanning=spanning)
+
+
+def split_by_span(
+    records: DataFrame, file: Column, location: str, sizes: DataFrame | None = None
+) -> list[tuple[DataFrame, bool]]:
+    """Group the records by whether their ``file`` is to span tasks, and say so with each group.
+
+    Where the store at ``location`` can splice, any file may. Elsewhere joining segments writes them
+    a second time, so only a file with over a quarter of all records is worth sorting in many tasks.
+
+    ``sizes`` saves counting the records: rows on which ``file`` is defined, each with a ``size``.
+    """
+    if spans_shards(records.sparkSession, location):
+        return [(records, True)]
+    sizes = records.withColumn("size", F.lit(1)) if sizes is None else sizes
+    by_file = sizes.select(file.alias("file"), "size").rollup("file")
+    totals = by_file.agg(F.grouping("file").alias("is_total"), F.sum("size").alias("size"))
+    largest = totals.orderBy(F.desc("is_total"), F.desc("size")).take(1 + _DOMINANT_PART)
+    dominant = [row.file for row in largest[1:] if _DOMINANT_PART * row.size > largest[0].size]
+    if not dominant or len(dominant) == len(largest[1:]):
+        return [(records, bool(dominant))]
+    spans = F.coalesce(file.isin(dominant), F.lit(False))
+    return [(records.where(~spans), False), (records.where(spans), True)]
 
 
 def _part_of_key(records: DataFrame, n_parts: int) -> Column:

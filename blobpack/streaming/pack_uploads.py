@@ -104,7 +104,8 @@ def merge_days(
     located = files.withColumn("run", run_in(base, run_time))
     targets = checkpoint(located.select("upload_day", base.alias("base_path"), "run").distinct())
     with new_runs(targets.withColumn("num_shards", F.lit(read_shard_count(folder)).cast("int"))):
-        write_runs(read_sequencefiles(located), "run")
+        sizes = located.withColumn("size", F.col("file_bytes"))
+        write_runs(read_sequencefiles(located), "run", sizes=sizes)
     return targets.drop("run")
 
 
