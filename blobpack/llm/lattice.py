@@ -1,75 +1,83 @@
 """The best segmentation of words into pieces, as a relational lattice folded by Viterbi.
 
-For a unigram model the best path has the highest sum of scores. For BPE, a path costs the sorted
-list of all merges inside its pieces, and lists are compared element by element. The least list
-holds the earliest merge that any path can hold, then the earliest that is still possible, and so
-on. That is the choice BPE makes, so the same fold gives the very ids of the model.
+A path is one array of integers: its cost, and then a mark for each of its pieces. The best path is
+the least array. For a unigram model the cost is the negated sum of scores. For BPE it is the sorted
+list of all merges inside the pieces. The least list holds the earliest merge that any path can
+hold, then the earliest that is still possible, and so on. That is the choice BPE makes, so the same
+fold gives the very ids of the model. Marks exceed all merges, so one more merge makes a path less.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blobpack.functions import long_array
-from blobpack.llm.piece_model import PieceModel
+from blobpack.llm.piece_model import MARK, NO_PIECE, PLACE, PieceModel
 from blobpack.operators.joins import hint_by_size
 
 
 def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows with a ``word``; ``pieces`` is the model's stored piece table.
 
-    If the rows are partitioned by word already, their edges are never shuffled. A character at
-    which no piece ends is spelled in bytes.
+    If the rows are partitioned by word already, their edges are never shuffled. A character that
+    no piece of the path covers is spelled in bytes.
     """
     longest = max(len(model.surfaces[piece_id].decode()) for piece_id in model.scores)
     start, end, length = F.col("start"), F.col("end"), F.length("word")
-    is_piece = F.col("id").isNotNull()
+    is_character, has_cost = end - start == 1, F.size("path") > 1
+    mark = MARK + end.cast("long") * PLACE + F.coalesce("id", F.lit(NO_PIECE))
+    character, edge = F.when(is_character, mark), F.when(has_cost, F.struct(start, end, "path"))
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, length))))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(hint_by_size(pieces), "piece", "left")
-        # A word keeps its first character's row, even if it holds no piece at all.
-        .where(is_piece | (end == 1))
+        .where(is_character | has_cost)
+        # A generator's arguments are compiled, where those of collect_list would be interpreted.
+        .select(*words.columns, F.stack(F.lit(1), character, edge).alias("character", "edge"))
         .groupBy(words.columns)
-        .agg(F.collect_list(F.when(is_piece, F.struct(start, end, "id", "cost"))).alias("edges"))
-        .select(*words.columns, _best_path(model).alias("ids"))
+        .agg(F.collect_list("character").alias("characters"), F.collect_list("edge").alias("edges"))
+        .select(*words.columns, _ids_of(_best_path(model), model).alias("ids"))
     )
 
 
 def _best_path(model: PieceModel) -> Column:
-    """Fold over a word's places, keeping the best path to each of them."""
-    is_bpe, byte_ids = model.is_bpe, long_array(model.byte_ids).cast("array<int>")
+    """Fold over a word's characters, keeping the best path to the end of each.
+
+    Spark interprets lambdas, and each array that they build is costly. A character alone holds no
+    merge, so under BPE it extends a path by its mark and nothing has to be sorted.
+    """
+    is_bpe = model.is_bpe
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    def scored(before: Column, cost: Column | int, mark: Column) -> Column:
+        marks = F.array_append(F.slice(before, 2, F.size(before)), mark)
+        return F.array_prepend(marks, before[0] + cost)
 
-    def by_piece(before: Column, edge: Column) -> Column:
+    def by_character(before: Column, mark: Column) -> Column:
+        return F.array_append(before, mark) if is_bpe else scored(before, model.unknown_cost, mark)
+
+    def by_edge(best: Column, edge: Column) -> Column:
+        before, path, shift = best[edge["start"]], edge["path"], edge["start"].cast("long") * PLACE
         if is_bpe:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-            merged = F.sort_array(F.concat(before["cost"], merges))
-            cost = F.when(F.size(edge["cost"]) == 0, before["cost"]).otherwise(merged)
-        else:
-            cost = F.array(before["cost"][0] + edge["cost"][0])
-        return path(cost, F.concat(before["ids"], F.array(edge["id"])))
-
-    def by_bytes(before: Column, character: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        ids = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
-        return path(before["cost"], F.concat(before["ids"], ids))
-
-    def step(best: Column, place: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == place)
-        options = F.transform(arriving, lambda edge: by_piece(best[edge["start"]], edge))
-        fallback = by_bytes(best[place - 1], F.substring("word", place, F.lit(1)))
-        return F.concat(best, F.array(F.coalesce(F.array_min(options), fallback)))
-
-    # Infinity ends every list of merges, so that one more merge makes a list less.
-    origin = F.array(path(F.array(F.lit(math.inf if is_bpe else 0.0)), F.array()))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length("word")),
-        origin.cast("array<struct<cost: array<double>, ids: array<int>>>"),
-        step,
-        lambda best: F.element_at(best, -1)["ids"],
-    )
+            return F.sort_array(F.concat(before, F.transform(path, lambda entry: entry + shift)))
+        return scored(before, path[0], path[1] + shift)
+
+    def step(best: Column, mark: Column) -> Column:
+        arriving = F.filter("edges", lambda edge: edge["end"] == F.size(best))
+        alone = by_character(F.element_at(best, -1), mark)
+        least = F.aggregate(arriving, alone, lambda path, edge: F.least(path, by_edge(best, edge)))
+        return F.array_append(best, least)
+
+    origin = F.array(F.array() if is_bpe else F.array(F.lit(0))).cast("array<array<long>>")
+    return F.aggregate(F.sort_array("characters"), origin, step, lambda to: F.element_at(to, -1))
+
+
+def _ids_of(path: Column, model: PieceModel) -> Column:
+    byte_ids = long_array(model.byte_ids).cast("array<int>")
+
+    def spelled(mark: Column) -> Column:
+        piece_id, end = (mark % PLACE).cast("int"), ((mark - MARK) / PLACE).cast("int")
+        digits = F.regexp_extract_all(F.hex(F.substring("word", end, F.lit(1))), F.lit(".."), 0)
+        in_bytes = F.transform(digits, lambda byte: byte_ids[F.conv(byte, 16, 10).cast("int")])
+        return F.when(piece_id == NO_PIECE, in_bytes).otherwise(F.array(piece_id))
+
+    return F.flatten(F.transform(F.filter(path, lambda entry: entry >= MARK), spelled))

@@ -20,6 +20,15 @@ _PROBE = " Ａﬁ  x\t"
 # The lattice of a word is folded in one row, so a longer run without a safe cut is cut anyway.
 MAX_WORD_CHARS = 256
 
+# In a path, a merge is rank * _RANK + end * PLACE, and a piece is MARK + end * PLACE + id.
+PLACE = 1 << 24
+NO_PIECE = PLACE - 1
+MARK = 1 << 60
+_RANK = 2 * MAX_WORD_CHARS * PLACE
+# Unigram scores are summed as integers. An unknown character is this much worse than any piece.
+_SCORE_UNIT = 1 << 32
+_UNKNOWN_PENALTY = 10
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -58,23 +67,26 @@ class PieceModel:
         """The scores of BPE are ranks, where those of a unigram model are log-probabilities."""
         return all(score == int(score) for score in self.scores.values())
 
+    @property
+    def unknown_cost(self) -> int:
+        return round((_UNKNOWN_PENALTY - min(self.scores.values())) * _SCORE_UNIT)
+
     def piece_table(self) -> pa.Table:
-        """Each ``piece`` with its ``id`` and its ``cost``, an array that paths are compared by.
+        """Each ``piece`` with its ``id``, and the ``path`` of a word that is this piece alone.
 
-        For a unigram model that is the negated score. For BPE it lists the merges that build the
-        piece, each as its rank and the place where it ends. A piece that no merges build is left
-        out, as the model never emits it.
+        A path opens with its cost. For a unigram model that is the negated score. For BPE it lists
+        the merges that build the piece. A piece that no merges build is left out, as the model
+        never emits it.
         """
-        pieces = {self.surfaces[piece_id].decode(): piece_id for piece_id in self.scores}
-        ranks = {piece: -self.scores[piece_id] for piece, piece_id in pieces.items()}
-        is_bpe = self.is_bpe
-        costs = [_merges(piece, ranks) if is_bpe else [ranks[piece]] for piece in pieces]
-        columns = {
-            "piece": pa.array(pieces, pa.string()),
-            "id": pa.array(pieces.values(), pa.int32()),
-            "cost": pa.array(costs, pa.list_(pa.float64())),
-        }
-        return pa.table(columns).drop_null()
+        is_bpe, rows = self.is_bpe, []
+        for piece, piece_id in self._ids.items():
+            cost, parts = [round(-self.scores[piece_id] * _SCORE_UNIT)], [piece]
+            if is_bpe:
+                cost, parts = _merge(piece, self._ranks)
+            if parts == [piece]:
+                path = [*cost, MARK + len(piece) * PLACE + piece_id]
+                rows.append({"piece": piece, "id": piece_id, "path": path})
+        return pa.Table.from_pylist(rows)
 
     def cut_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts wherever no piece can reach across; return the words and each text's bounds."""
@@ -98,6 +110,16 @@ class PieceModel:
         rest = pc.binary_replace_slice(joined, 0, len(self.prefix), b"")
         return pc.if_else(pc.starts_with(joined, self.prefix), rest, joined)
 
+    @cached_property
+    def _ids(self) -> dict[str, int]:
+        return {self.surfaces[piece_id].decode(): piece_id for piece_id in self.scores}
+
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        """The order in which BPE builds the pieces. Equal scores share a rank."""
+        ranks = np.unique([-score for score in self.scores.values()], return_inverse=True)[1]
+        return dict(zip(self._ids, ranks.tolist(), strict=True))
+
     @cached_property
     def _surface_array(self) -> pa.Array:
         return pa.array(self.surfaces, pa.binary())
@@ -111,15 +133,15 @@ class PieceModel:
         return is_safe
 
 
-def _merges(piece: str, ranks: Mapping[str, float]) -> list[float] | None:
-    """Apply BPE to a piece's own characters: always the best pair, and of equal ones the first."""
-    cuts, merges = list(range(len(piece) + 1)), []
+def _merge(text: str, ranks: Mapping[str, int]) -> tuple[list[int], list[str]]:
+    """The merges and parts of a short text under BPE: the best pair, of equal ones the first."""
+    cuts, merges = list(range(len(text) + 1)), []
     while options := [
         (ranks[joined], end, cut)
         for (start, cut), end in zip(pairwise(cuts), cuts[2:])
-        if (joined := piece[start:end]) in ranks
+        if (joined := text[start:end]) in ranks
     ]:
         rank, end, cut = min(options)
         cuts.remove(cut)
-        merges.append(rank * 2 * MAX_WORD_CHARS + end)
-    return merges if len(cuts) == 2 else None
+        merges.append(rank * _RANK + end * PLACE)
+    return merges, [text[start:end] for start, end in pairwise(cuts)]
