@@ -1,9 +1,9 @@
 """A SentencePiece vocabulary as plain tables, with what it takes to cut texts and to decode ids."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, lru_cache
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ _SPACE_MARK = "▁"
 _PROBE = " Ａﬁ  x\t"
 
 # The lattice of a word is folded in one row, so a longer run without a safe cut is cut anyway.
+# ``PieceModel.rejoin`` then makes the merges that such a cut has prevented.
 MAX_WORD_CHARS = 256
 
 # In a path, a merge is rank * _RANK + end * PLACE, and a piece is MARK + end * PLACE + id.
@@ -62,7 +63,7 @@ class PieceModel:
                 scores[piece_id] = model.get_score(piece_id)
         return cls(surfaces, scores, byte_ids, prefix)
 
-    @property
+    @cached_property
     def is_bpe(self) -> bool:
         """The scores of BPE are ranks, where those of a unigram model are log-probabilities."""
         return all(score == int(score) for score in self.scores.values())
@@ -103,6 +104,37 @@ class PieceModel:
             cuts = np.flatnonzero(opens)
         return arrays.binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
+    def rejoin(self, parts: Iterable[list[int]]) -> list[int]:
+        """The BPE ids of a text, from those of its consecutive parts.
+
+        Ids are what BPE makes of a text exactly if every two neighbours are what it makes of their
+        own. So a window around each seam is merged anew, and widened until its outer pieces hold.
+        """
+        ids, merge_anew = [], lru_cache(1024)(self._merge_anew)
+        for part in parts:
+            reach = 1
+            while True:
+                window = (*ids[-reach:], *part[:reach])
+                merged = merge_anew(window)
+                left_holds = reach >= len(ids) or merged[0] == window[0]
+                if left_holds and (reach >= len(part) or merged[-1] == window[-1]):
+                    break
+                reach *= 2
+            ids[-reach:] = merged + part[reach:]
+        return ids
+
+    def _merge_anew(self, ids: Sequence[int]) -> list[int]:
+        merged = []
+        for are_pieces, run in groupby(ids, lambda piece_id: piece_id in self.scores):
+            if not are_pieces:
+                merged += run
+                continue
+            text = b"".join(self.surfaces[piece_id] for piece_id in run).decode()
+            for part in _merge(text, self._ranks)[1]:
+                in_bytes = (self.byte_ids[byte] for byte in part.encode())
+                merged += [self._ids[part]] if part in self._ids else in_bytes
+        return merged
+
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of each sequence. Control ids stand for nothing; unknown ids are an error."""
         spelled = arrays.list_array(self._surface_array.take(ids), bounds)

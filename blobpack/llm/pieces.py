@@ -8,7 +8,7 @@ and once more to be spelled from that block's lexicon, which waits in the shared
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blobpack import storage
 from blobpack.llm import arrays, corpus
 from blobpack.llm.lattice import segment_words
-from blobpack.llm.piece_model import PieceModel
+from blobpack.llm.piece_model import MAX_WORD_CHARS, PieceModel
 from blobpack.session import work_folder
 
 # The blocks of a region share their lattices, and are the bits of one integer.
@@ -37,7 +37,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, block_bytes: int = 128 <<
 
     A null or empty text has no ids. They are those of the SentencePiece library, with two
     exceptions. A literal U+2581 is spelled in bytes, where the library would turn it into a space.
-    A run of over 256 characters that pieces could span throughout is segmented 256 at a time.
+    A unigram model segments a run that pieces could span throughout 256 characters at a time; the
+    ids of a BPE model are exact for runs of any length.
     """
     spark, texts = docs.sparkSession, corpus.keyed_texts(docs).drop("version")
     n_bytes, folder = corpus.text_bytes(texts), work_folder(spark, "lexicons")
@@ -108,11 +109,28 @@ def _spell_texts(
         words, word_bounds = model.cut_words(texts["text"])
         words = words.dictionary_encode()
         ids, bounds = arrays.list_view(lexicon.spell(words.dictionary).take(words.indices))
+        may_go_on = pc.equal(pc.utf8_length(words.dictionary), MAX_WORD_CHARS)
+        seams = bounds[1:][may_go_on.take(words.indices).to_numpy(zero_copy_only=False)]
         bounds = bounds[word_bounds]
+        if model.is_bpe and len(seams):
+            ids, bounds = _mend_seams(model, ids, bounds, seams)
         round_trip = pc.equal(model.decode(ids, bounds), texts["text"].cast(pa.binary()))
         yield [texts["doc_id"], arrays.list_array(ids, bounds), round_trip]
 
 
+def _mend_seams(
+    model: PieceModel, ids: np.ndarray, bounds: np.ndarray, seams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and bounds of some texts, had no long run been cut at the places ``seams``."""
+    texts, seams = [ids[a:b] for a, b in pairwise(bounds)], np.setdiff1d(seams, bounds)
+    owners = np.searchsorted(bounds, seams) - 1
+    for first, last in pairwise(arrays.run_bounds(owners)):
+        row = owners[first]
+        parts = np.split(texts[row], seams[first:last] - bounds[row])
+        texts[row] = np.array(model.rejoin(part.tolist() for part in parts), ids.dtype)
+    return np.concatenate(texts), arrays.bounds_of(list(map(len, texts)))
+
+
 class _Lexicon:
     """The ids of a block's words, of which a bounded part is held in memory.
 

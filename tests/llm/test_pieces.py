@@ -32,6 +32,18 @@ def test_ids_are_those_of_the_library(spark, spread_out, model):
     assert_rows(encode_pieces(table(spark, rows), model, block_bytes=70_000), expected)
 
 
+def test_runs_longer_than_a_lattice_get_the_ids_of_the_library(spark, model):
+    dice, library = random.Random(22), SentencePieceProcessor(tokenizer_file(PIECE_MODEL))
+    lengths = [254, 255, 256, 257, 511, 512, 513, 1500]
+    alphabets = ["etaoin", "латон", "ACGT", "ab", "-=", "e\U0010ffffta"]
+    texts = ["".join(dice.choices(letters, k=n)) for letters in alphabets for n in lengths]
+    for lead, sign, n in product(["", "x", "the "], [" ", "a", "=", "ab", "ing"], lengths):
+        texts.append(lead + sign * n)
+    texts += [" and ".join(texts[:40]), "b" + "a" * 100_000]
+    expected = [(doc_id, tuple(library.encode(text)), True) for doc_id, text in enumerate(texts)]
+    assert_rows(encode_pieces(table(spark, list(enumerate(texts))), model), expected)
+
+
 def test_any_text_comes_back(spark, model):
     unbroken = "".join(random.Random(20).choices("etaoinлат", k=3000))
     rows = [(1, unbroken), (2, "a▁b ▁"), (3, " " * 1000), *odd_rows(10)]
