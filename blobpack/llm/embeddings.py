@@ -26,6 +26,7 @@ from blobpack.session import checkpoint
 from blobpack.sources.tables import no_rows
 
 _SHARD = ["cell", "blocks"]
+_DIGEST = ["digest_high", "digest_low"]
 _POINTS_AT_ONCE = 1024
 _SHARDS_PER_TASK = 2
 # A point's links in one shard, and the smallest point that they connect it with.
@@ -85,13 +86,14 @@ class EmbeddingDedup:
             found = reduce(DataFrame.union, (rows for rows, _ in searches), nothing)
             n_links = F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1
             linked = (
-                points.join(_link_totals(found), "node", "left")
+                _digested(points)
+                .join(_link_totals(found), "node", "left")
                 .where(n_links > 0)
                 .join(connected_components(found.select("node", "root"), store), "node", "left")
-                .select("vector", n_links, F.coalesce("component_id", "node"))
-                .toDF("vector", "n_links", "component_id")
+                .select(*_DIGEST, n_links, F.coalesce("component_id", "node"))
+                .toDF(*_DIGEST, "n_links", "component_id")
             )
-            linked = checkpoint(salted_join(vectors, linked, ["vector"]).drop("vector"))
+            linked = checkpoint(salted_join(_digested(vectors), linked, _DIGEST).drop(*_DIGEST))
         component_id = F.coalesce("component_id", "vec_id")
         rows = salted_join(embeddings.select(vec_id), linked, ["vec_id"], "left").select(
             "vec_id",
@@ -124,7 +126,8 @@ class EmbeddingDedup:
         n_cells = math.ceil(self.overlap * n_points / self.shard_size)
         n_tasks = corpus.tasks_for(points.sparkSession, n_cells, _SHARDS_PER_TASK)
         placing = partial(_place, Cells.fit(sample, n_cells), self.overlap)
-        schema = "vector array<double>, node long, weight long, cells array<long>"
+        vector_type = dict(points.dtypes)["vector"]
+        schema = f"vector {vector_type}, node long, weight long, cells array<long>"
         placed = store(corpus.map_batches(points, placing, schema))
         n_blocks = F.ceil(F.count("*") / (2 * self.shard_size)).alias("n_blocks")
         sizes = store(placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(n_blocks))
@@ -187,13 +190,21 @@ class EmbeddingDedup:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    """Single precision stays so until a task computes with it, which halves every shuffle."""
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     has_direction = F.exists(vector, lambda value: value != 0)
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
     return usable.groupBy("vec_id").agg(F.min(vector).alias("vector"))
 
 
+def _digested(rows: DataFrame) -> DataFrame:
+    """Replace ``vector`` by a 128-bit hash, by which equal vectors find their point's result."""
+    halves = {name: F.xxhash64(F.lit(name), "vector") for name in _DIGEST}
+    return rows.withColumns(halves).drop("vector")
+
+
 def _sample(points: DataFrame, n_points: int, size: int) -> pa.Table:
     lot = F.pmod(F.xxhash64("node"), 1 << 52) / (1 << 52)
     return points.where(lot * n_points < size + 64).orderBy(lot).limit(size).toArrow()
@@ -204,7 +215,7 @@ def _link_totals(found: DataFrame) -> DataFrame:
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return arrays.list_view(rows["vector"])[0].reshape(len(rows), -1)
+    return arrays.list_view(rows["vector"])[0].astype(float, copy=False).reshape(len(rows), -1)
 
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -65,6 +65,17 @@ def test_odd_vectors(spark, spread_out):
     assert EmbeddingDedup().run(embeddings(spark, [])).rows.isEmpty()
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    dice = np.random.default_rng(15)
+    base = dice.standard_normal((60, 32))
+    # Rounding puts these pairs closer to the threshold than single precision could tell.
+    vectors = np.vstack([base, at_cosine(dice, base, 0.9), np.eye(32)[[0, 0]]]).astype(np.float32)
+    vectors[-1, 1] = -0.0
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    found = EmbeddingDedup().run(rows.withColumn("embedding", rows.embedding.cast("array<float>")))
+    assert_rows(found.rows, all_pairs(vectors.astype(float)))
+
+
 def test_pruning_drops_what_lies_behind_a_kept_neighbour():
     angles = np.radians([0, 30, 35, -60])
     points = np.column_stack([np.cos(angles), np.sin(angles)])
