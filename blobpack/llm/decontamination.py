@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, be they copied or reworded.
 
 Every passage of every document is compared with the items' passages in a latent semantic space.
-A close passage is only a candidate: the words around it must then follow the item's own.
+A short excerpt is too small a part of its passage for that, so runs of words are looked up exactly
+as well. Either match is only a candidate: the words around it must then follow the item's own.
 """
 
 import math
@@ -9,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,11 @@ _LEAK_SCHEMA = "doc_id long, version long, item_id long, share double, has_answe
 _SCORES_AT_ONCE = 1 << 20
 # Without a given answer, so many of an item's last words stand for it.
 _CLOSING_WORDS = 5
+_RUN_SLOTS = 1 << 20
+_MATCHES_AT_ONCE = 1 << 16
+
+# A text, an item, and the place among all words at which the item would start.
+_Candidate = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -35,11 +42,47 @@ class _Item:
     answer: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Runs:
+    """Runs of ``width`` words in the order of their hashes, with their items and places in them."""
+
+    width: int
+    hashes: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    slot_is_used: np.ndarray
+
+    @classmethod
+    def of(cls, width: int, parts: Sequence[np.ndarray], offsets: Sequence[int]) -> "_Runs":
+        """All runs in one part of each item, which starts at the item's offset."""
+        hashes = [_run_hashes(part, width) for part in parts]
+        counts = np.array([len(each) for each in hashes])
+        hashes, owners = np.concatenate(hashes), np.repeat(np.arange(len(parts)), counts)
+        places, order = arrays.ranges(np.array(offsets), counts), np.argsort(hashes)
+        slot_is_used = np.zeros(_RUN_SLOTS, bool)
+        slot_is_used[hashes & _RUN_SLOTS - 1] = True
+        return cls(width, hashes[order], owners[order], places[order], slot_is_used)
+
+    def candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[_Candidate]:
+        """One for every occurrence of a run in a text, and every place that it has in an item."""
+        hashes = _run_hashes(words, self.width)
+        places = np.flatnonzero(self.slot_is_used[hashes & _RUN_SLOTS - 1])
+        rows = np.searchsorted(bounds, places, "right") - 1
+        low, high = (np.searchsorted(self.hashes, hashes[places], end) for end in ("left", "right"))
+        counts = (high - low) * (places + self.width <= bounds[rows + 1])
+        for part in arrays.portions(arrays.bounds_of(counts), _MATCHES_AT_ONCE):
+            runs = arrays.ranges(low[part], counts[part])
+            texts, found_at = (np.repeat(each[part], counts[part]) for each in (rows, places))
+            starts = found_at - self.offsets[runs]
+            yield from zip(texts.tolist(), self.owners[runs].tolist(), starts.tolist())
+
+
 @dataclass(frozen=True)
 class _Index:
     """Some items. The arrays after ``projection`` have one row for each of their passages."""
 
     items: Sequence[_Item]
+    runs: Sequence[_Runs]
     matrix: TermMatrix
     projection: np.ndarray
     owners: np.ndarray
@@ -63,6 +106,9 @@ class Decontaminator:
     Case and punctuation are ignored. An item of fewer than ``min_words`` words, or without text,
     matches nothing. A row without an id is searched like any other.
 
+    Every unbroken excerpt that meets the limits below is found, whatever surrounds it. A rewording
+    that keeps neither ``min_words`` words in a row nor five of the answer needs a close passage.
+
     Attributes:
         rank, n_passes: The dimensions of the latent space, and the corpus passes that fit it.
         min_cosine: The estimated TF-IDF cosine from which a passage is a candidate.
@@ -148,28 +194,36 @@ class Decontaminator:
         owners = np.concatenate([passages.texts for passages in queries])
         offsets = np.concatenate([passages.starts for passages in queries]) - bounds[owners]
         terms = np.vstack([passages.terms() for passages in queries])
-        return _Index(items, matrix, projection, owners, offsets, vectors, terms, lengths)
+        runs = self._runs(items)
+        return _Index(items, runs, matrix, projection, owners, offsets, vectors, terms, lengths)
+
+    def _runs(self, items: list[_Item]) -> list[_Runs]:
+        """The shortest excerpts that can be evidence, and the openings of the answers."""
+        texts = [item.words for item in items]
+        answers = [item.answer[:_CLOSING_WORDS] for item in items]
+        return [
+            _Runs.of(min(self.min_run, self.min_words), texts, [0] * len(items)),
+            _Runs.of(_CLOSING_WORDS, answers, [len(words) - _CLOSING_WORDS for words in texts]),
+        ]
 
     def _search(self, index: _Index, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for texts in corpus.in_portions(batches):
             words, bounds = latent.split_words(texts["text"])
+            sources = [runs.candidates(words, bounds) for runs in index.runs]
+            sources += [self._close_passages(index, each) for each in Passages.cut(words, bounds)]
             leaks = [
                 (row, index.items[item].item_id, *evidence)
-                for passages in Passages.cut(words, bounds)
-                for row, item, start, end in self._candidates(index, passages, bounds)
+                for row, item, start, end in _stretches(index.items, chain(*sources), bounds)
                 if (evidence := self._verify(index.items[item], words[start:end]))
             ]
             if leaks:
                 rows, *columns = map(list, zip(*leaks))
                 yield [*(texts[name].take(rows) for name in KEY), *columns]
 
-    def _candidates(
-        self, index: _Index, passages: Passages, bounds: np.ndarray
-    ) -> Iterator[tuple[int, int, int, int]]:
-        """The text, the item and the stretch of words in which a close passage expects it."""
+    def _close_passages(self, index: _Index, passages: Passages) -> Iterator[_Candidate]:
         lengths = index.matrix.lengths(passages)
         points = index.matrix.times(passages, index.projection) / lengths
-        step, expected = max(_SCORES_AT_ONCE // len(index.vectors), 1), defaultdict(list)
+        step = max(_SCORES_AT_ONCE // len(index.vectors), 1)
         for at in range(0, len(points), step):
             close = np.flatnonzero(points[at : at + step] @ index.vectors.T >= self.min_cosine)
             hits, queries = np.divmod(close, len(index.vectors))
@@ -177,15 +231,8 @@ class Decontaminator:
             cosines = index.products(passages.terms(at + hits), queries) / lengths[at + hits, 0]
             hits, queries = (each[cosines >= self.min_cosine / 1.5] for each in (hits, queries))
             starts = passages.starts[at + hits] - index.offsets[queries]
-            pairs = zip(passages.texts[at + hits].tolist(), index.owners[queries].tolist())
-            for pair, start in zip(pairs, starts.tolist()):
-                expected[pair].append(start)
-        for (row, item), starts in expected.items():
-            n_words = len(index.items[item].words)
-            margin = 2 * BLOCK_WORDS + n_words // 2
-            low, high = bounds[row : row + 2].tolist()
-            for start in sorted(set(starts)):
-                yield row, item, max(start - margin, low), min(start + n_words + margin, high)
+            texts, items = passages.texts[at + hits], index.owners[queries]
+            yield from zip(texts.tolist(), items.tolist(), starts.tolist())
 
     def _verify(self, item: _Item, stretch: np.ndarray) -> tuple[float, bool] | None:
         words = item.words.tolist()
@@ -197,6 +244,28 @@ class Decontaminator:
         return (share, has_answer) if share >= needed or longest_run >= self.min_run else None
 
 
+def _run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` words from each place on that has so many."""
+    hashes = np.zeros(max(len(words) - width + 1, 0), np.uint64)
+    for at in range(width):
+        hashes *= 0x9E3779B97F4A7C15
+        hashes += words[at : at + len(hashes)]
+    return hashes
+
+
+def _stretches(
+    items: Sequence[_Item], candidates: Iterator[_Candidate], bounds: np.ndarray
+) -> set[tuple[int, int, int, int]]:
+    """The text, the item and the stretch of words in which each candidate expects it."""
+    stretches, bounds = set(), bounds.tolist()
+    for row, item, start in candidates:
+        n_words = len(items[item].words)
+        margin = 2 * BLOCK_WORDS + n_words // 2
+        low, high = bounds[row : row + 2]
+        stretches.add((row, item, max(start - margin, low), min(start + n_words + margin, high)))
+    return stretches
+
+
 def align(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The lengths of the longest common subsequence, and of the longest one without gaps.
 

@@ -37,7 +37,10 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Passages:
-    """Passage i is the ``blocks`` at ``firsts[i]`` and after it; ``starts`` count words."""
+    """Passage i is the ``blocks`` at ``firsts[i]`` and after it; ``starts`` count words.
+
+    A block holds each of its terms once, so that a repeated word cannot drown its neighbours.
+    """
 
     blocks: np.ndarray
     firsts: np.ndarray
@@ -53,6 +56,8 @@ class Passages:
         blocks = np.zeros((block_bounds[-1], BLOCK_WORDS), np.int32)
         terms = np.maximum(words & _N_TERMS - 1, 1)
         blocks.ravel()[arrays.ranges(block_bounds[:-1] * BLOCK_WORDS, n_words)] = terms
+        blocks.sort()
+        blocks[:, 1:] *= blocks[:, 1:] != blocks[:, :-1]
         texts, within = np.repeat(np.arange(len(n_words)), n_passages), arrays.ranges(0, n_passages)
         firsts, starts = block_bounds[texts] + within, bounds[texts] + within * BLOCK_WORDS
         for at in range(0, len(firsts), _PASSAGES_AT_ONCE):

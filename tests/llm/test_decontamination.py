@@ -58,6 +58,54 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark, spread_out):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def missed(spark, items, planted):
+    """The documents, given with their items, that meet the rule for a leak but are not reported."""
+    search = Decontaminator()
+    columns = {"item_id": range(len(items)), "text": items, "answer": [""] * len(items)}
+    parsed = search._read_items(pa.table(columns))
+    for item, text in planted:
+        assert search._verify(parsed[item], latent.split_words(pa.array([text]))[0])
+    docs = table(spark, [(i, text) for i, (_, text) in enumerate(planted)])
+    leaks = search.find_leaks(docs, benchmark(spark, list(enumerate(items)))).collect()
+    expected = {(i, item) for i, (item, _) in enumerate(planted)}
+    return expected - {(leak.doc_id, leak.item_id) for leak in leaks}
+
+
+def test_excerpts_are_found_at_every_position(spark):
+    dice = random.Random(18)
+    shapes = [(8, 8), (12, 8), (20, 12), (40, 13), (70, 13), (60, 15)]
+    items = [prose(dice, n_words) for n_words, _ in shapes]
+    planted = [
+        (item, " ".join([prose(dice, lead), *items[item].split()[at:][:length], prose(dice, 40)]))
+        for item, (n_words, length) in enumerate(shapes)
+        for at in range(n_words - length + 1)
+        for lead in range(2 * latent.BLOCK_WORDS)
+    ]
+    assert len(missed(spark, items, planted)) == 0
+
+
+@pytest.mark.parametrize("reworded", [False, True])
+def test_a_repeated_word_does_not_drown_an_item(spark, reworded):
+    dice = random.Random(19)
+    items, planted = [prose(dice, dice.randint(12, 20)) for _ in range(30)], []
+    for item, lead in np.ndindex(len(items), latent.BLOCK_WORDS):
+        words, filler = items[item].split(), f"filler{item}x{lead} "
+        if reworded:
+            words[::-6] = ["other"] * len(words[::-6])
+        planted.append((item, f"{filler * (32 + lead)}{' '.join(words)} {filler * 40}"))
+    assert len(missed(spark, items, planted)) == 0
+
+
+def test_scattered_words_before_the_closing_ones_are_found(spark):
+    dice = random.Random(20)
+    items, planted = [prose(dice, 20) for _ in range(20)], []
+    for item, lead in np.ndindex(len(items), latent.BLOCK_WORDS):
+        opening, *closing = items[item].rsplit(" ", 5)
+        parts = [prose(dice, 32 + lead), edited(dice, opening, 12), *closing, prose(dice, 40)]
+        planted.append((item, " ".join(parts)))
+    assert len(missed(spark, items, planted)) == 0
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     found = Decontaminator().report(table(spark, [(1, "text")]), benchmark(spark, []))
     assert_rows(found, [(1, False, (), 0.0)])
