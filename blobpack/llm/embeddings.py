@@ -50,15 +50,19 @@ class EmbeddingDedup:
     usable vectors.
 
     Attributes:
-        overlap: The cells that each point joins.
+        overlap: The fewest cells that each point joins. More cells part more pairs, so a point of a
+            large table joins one cell for each time that ``shard_size`` doubles up to its size.
         shard_size: The points for which a cell is planned. A cell of over twice as many is cut
             into blocks, and every two blocks form a shard, so that no task grows with a crowd.
         degree, slack: The most edges that pruning leaves to a point, and its distance factor.
         beam: The least width of a search.
         sample_values: The most components, over all its vectors, of the sample that fits the cells.
-        audit_size: The first so many vectors of the sample are compared with all rows.
+        audit_size: The vectors for which a block of the audit is planned. They are compared with
+            all rows, and take no part in fitting the cells unless the whole table is audited.
         min_recall: Until the audited vectors find this share of their links on average, the search
             is repeated with twice the overlap and beam.
+        audit_share, audit_linked: Blocks are audited until they hold this share of the points, and
+            so many points with a link. A table with too few links is thus audited whole.
     """
 
     threshold: float = 0.9
@@ -70,6 +74,8 @@ class EmbeddingDedup:
     sample_values: int = 1 << 22
     audit_size: int = 4096
     min_recall: float = 0.95
+    audit_share: float = 0.05
+    audit_linked: int = 400
 
     def run(self, embeddings: DataFrame) -> NearDuplicates:
         """Compare all rows by ``embedding``; no other column than ``vec_id`` is read."""
@@ -106,20 +112,41 @@ class EmbeddingDedup:
     def _search_until_recalled(
         self, points: DataFrame, size: int, n_points: int, store: Store
     ) -> tuple[DataFrame, float]:
-        sample = _sample(points, n_points, max(self.sample_values // size, 2))
-        audit = sample[: self.audit_size]
-        truth = partial(_count_exactly, self.threshold, audit["node"].to_numpy(), _units(audit))
-        exact = corpus.map_batches(points, truth, "node long, n_links long")
-        exact = store(_link_totals(exact).toDF("node", "n_true"))
-        effort = self
+        exact, for_fitting = self._audit(points, n_points, store)
+        sample = _sample(for_fitting, for_fitting.count(), max(self.sample_values // size, 2))
+        n_doublings = round(math.log2(n_points / self.shard_size))
+        effort = replace(self, overlap=max(self.overlap, n_doublings))
         while True:
             found = store(effort._search(points, n_points, _units(sample), store))
             share = F.least(F.coalesce("n_links", F.lit(0)) / F.col("n_true"), F.lit(1.0))
             (recall,) = exact.join(_link_totals(found), "node", "left").agg(F.avg(share)).first()
+            # An audit ends without links only once it has compared all pairs: none can be missed.
             if recall is None or recall >= self.min_recall or effort.beam >= n_points:
                 return found, 1.0 if recall is None else recall
             effort = replace(effort, overlap=2 * effort.overlap, beam=2 * effort.beam)
 
+    def _audit(self, points: DataFrame, n_points: int, store: Store) -> tuple[DataFrame, DataFrame]:
+        """``node, n_true`` of the audited points with links, and the points that may fit the cells.
+
+        Points that fit the cells lie deeper in them than others, and would overstate the recall.
+        """
+        n_blocks = math.ceil(n_points / self.audit_size)
+        block = F.pmod(F.xxhash64(F.lit("audit"), "node"), n_blocks)
+        counts, n_audited, n_linked, for_fitting = [], 0, 0, points
+        for number in range(n_blocks):
+            audit = points.where(block == number).toArrow()
+            if not len(audit):
+                continue
+            truth = partial(_count_exactly, self.threshold, audit["node"].to_numpy(), _units(audit))
+            links = corpus.map_batches(points, truth, "node long, n_links long")
+            counts.append(store(_link_totals(links).toDF("node", "n_true")))
+            n_audited, n_linked = n_audited + len(audit), n_linked + counts[-1].count()
+            is_enough = n_audited >= self.audit_share * n_points and n_linked >= self.audit_linked
+            if is_enough and n_audited < n_points:
+                for_fitting = points.where(block > number)
+                break
+        return reduce(DataFrame.union, counts), for_fitting
+
     def _search(
         self, points: DataFrame, n_points: int, sample: np.ndarray, store: Store
     ) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from blobpack.llm.corpus import scratch_tables
 from blobpack.llm.embeddings import EmbeddingDedup
 from blobpack.llm.proximity_graph import robust_prune
 from tests.llm.support import smallest_reachable
@@ -55,6 +56,52 @@ def test_recall_near_the_threshold_is_high_and_audited(spark):
     assert found.recall == pytest.approx(n_links.sum() / truth.sum(), abs=0.03)
 
 
+def true_and_audited_recall(spark, dedup, vectors):
+    found = dedup.run(embeddings(spark, list(enumerate(vectors.tolist()))))
+    n_links = sum(row.n_links for row in found.rows.collect())
+    return n_links / sum(row[1] for row in all_pairs(vectors)), found.recall
+
+
+def test_an_audit_block_without_links_does_not_pass_for_full_recall(spark, monkeypatch):
+    def find_nothing(self, points, *_):
+        return points.selectExpr("node", "0L as n_links", "node as root").limit(0)
+
+    monkeypatch.setattr(EmbeddingDedup, "_search", find_nothing)
+    dice = np.random.default_rng(16)
+    base = dice.standard_normal((60, 32))
+    vectors = np.vstack([base, at_cosine(dice, base[:1], 0.95)])
+    assert true_and_audited_recall(spark, EmbeddingDedup(audit_size=8), vectors) == (0, 0)
+
+
+def test_the_audit_is_not_flattered_by_the_vectors_that_fit_the_cells(spark, monkeypatch):
+    dice = np.random.default_rng(17)
+    base = dice.standard_normal((500, 768))
+    vectors = np.vstack([base, at_cosine(dice, base, 0.905)])
+    # As in a large table, a centroid has few vectors to fit.
+    dedup = EmbeddingDedup(
+        overlap=1, shard_size=200, sample_values=12 * 768, audit_size=500, min_recall=0.0
+    )
+    search, overlaps = EmbeddingDedup._search, []
+
+    def search_in_one_cell(self, *arguments):
+        overlaps.append(self.overlap)
+        return search(dedup, *arguments)
+
+    monkeypatch.setattr(EmbeddingDedup, "_search", search_in_one_cell)
+    true, audited = true_and_audited_recall(spark, dedup, vectors)
+    assert true < 0.95 and audited == pytest.approx(true, abs=0.04)
+    assert overlaps == [2], "a table of five shards starts above the least overlap"
+
+
+def test_the_audit_grows_with_the_table_and_is_kept_from_the_fit(spark):
+    points = spark.range(2000).selectExpr("array(1d, id / 1e4) vector", "id node", "1L weight")
+    dedup = EmbeddingDedup(audit_size=40, audit_linked=1)
+    with scratch_tables(spark) as store:
+        parts = dedup._audit(points, 2000, store)
+        audited, fitting = ({row.node for row in part.collect()} for part in parts)
+    assert 100 <= len(audited) < 200 and fitting == set(range(2000)) - audited
+
+
 def test_odd_vectors(spark, spread_out):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300]), (None, [1.0, 1.0])]
