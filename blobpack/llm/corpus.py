@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from blobpack import storage
 from blobpack.llm.arrays import byte_view, list_array, portions
 from blobpack.operators.joins import join_in_place
-from blobpack.session import cores, parallelism, shared_folder, ship_library
+from blobpack.session import cores, limit_batch_bytes, parallelism, shared_folder, ship_library
 from blobpack.sources.tables import write_table
 
 # These columns tell documents apart even where an id is repeated with another text.
@@ -30,7 +30,6 @@ _PORTION_BYTES = 1 << 19
 # A table of less than this per core may be too small to be scanned by all cores.
 _SMALL_SPLIT_BYTES = 16 << 20
 _VALUES_PER_SLICE = 1 << 13
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -87,8 +86,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 def prepare_workers(spark: SparkSession) -> None:
     """Ship the library and, unless the session says otherwise, keep Arrow batches of text small."""
     ship_library(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 << 20)
+    limit_batch_bytes(spark)
 
 
 def in_portions(
