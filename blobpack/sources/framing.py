@@ -9,7 +9,7 @@ import io
 import os
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from blobpack.sources.pieces import Payload, Pieces, read_payload
+from blobpack.sources.pieces import PIECE_BYTES, Payload, Pieces, part_of, read_payload, spool
 
 # The fixed parts of a header, and the int32 -1 that opens a sync marker.
 MAGIC = b"SEQ\x06"
@@ -58,12 +58,27 @@ class Compression:
     def pack(self, data: bytes) -> bytes:
         return zlib.compress(data, wbits=_WINDOW_BITS[self.codec])
 
-    def unpack(self, data: bytes) -> bytes:
+    def pack_pieces(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        stream = zlib.compressobj(wbits=_WINDOW_BITS[self.codec])
+        yield from map(stream.compress, pieces)
+        yield stream.flush()
+
+    def unpack(self, data: Payload) -> Payload:
+        return spool(self._unpack_pieces(data))
+
+    def _unpack_pieces(self, data: Payload) -> Iterator[bytes]:
+        """The output is bounded as well as the input, as a piece may unpack to a thousand."""
         stream = zlib.decompressobj(_WINDOW_BITS[self.codec])
         with suppress(zlib.error):
-            plain = stream.decompress(data)
+            for start in range(0, len(data), PIECE_BYTES):
+                rest = data[start : start + PIECE_BYTES]
+                while plain := stream.decompress(rest, PIECE_BYTES):
+                    yield plain
+                    rest = stream.unconsumed_tail
+                if stream.unused_data:
+                    break
             if stream.eof and not stream.unused_data:
-                return plain
+                return
         raise BadFormat("data does not decompress")
 
 
@@ -112,7 +127,7 @@ def encode_large_record(
     key_field, plain_size = _sized(key), 4 + payload.size
     value, size = chain([_INT.pack(payload.size)], payload), plain_size
     if compression:
-        value = [compression.pack(b"".join(value))]
+        value = [spool(compression.pack_pieces(value))]
         size = len(value[0])
     if compression and compression.in_blocks:
         parts = _vint(len(key_field)), key_field, _vint(plain_size)
@@ -214,7 +229,8 @@ class Walk:
                 break
             if compression:
                 try:
-                    yield at, None, key, _payload(compression.unpack(read(4 + n_bytes)))
+                    value = compression.unpack(read_payload(self._file, 4 + n_bytes))
+                    yield at, None, key, _payload(value)
                 except BadFormat:
                     break
             elif int.from_bytes(read(4)) == n_bytes:
@@ -229,7 +245,7 @@ class Walk:
         self._file.seek(at)
         try:
             count = _read_vint(self._file)
-            keys = [_decode_key(key) for key in self._read_items(count)]
+            keys = [_decode_key(bytes(key)) for key in self._read_items(count)]
             payloads = [_payload(value) for value in self._read_items(count)]
         except BadFormat:
             return at
@@ -239,24 +255,24 @@ class Walk:
             yield at, None, key, payload
         return self._file.tell()
 
-    def _read_items(self, count: int) -> list[bytes]:
+    def _read_items(self, count: int) -> list[Payload]:
         lengths, items = io.BytesIO(self._read_part()), self._read_part()
         bounds = list(accumulate((_read_vint(lengths) for _ in range(count)), initial=0))
         if lengths.read(1) or bounds[-1] != len(items):
             raise BadFormat("the lengths in a block disagree")
-        return [items[start:end] for start, end in pairwise(bounds)]
+        return [part_of(items, start, end) for start, end in pairwise(bounds)]
 
-    def _read_part(self) -> bytes:
+    def _read_part(self) -> Payload:
         length = _read_vint(self._file)
         if length > self._size - self._file.tell():
             raise BadFormat("a block is cut off")
-        return self.header.compression.unpack(self._file.read(length))
+        return self.header.compression.unpack(read_payload(self._file, length))
 
 
-def _payload(value: bytes) -> bytes:
+def _payload(value: Payload) -> Payload:
     if int.from_bytes(value[:4]) != len(value) - 4:
         raise BadFormat("a value has another size than it says")
-    return value[4:]
+    return part_of(value, 4, len(value))
 
 
 def _lengths(column: pa.Array) -> np.ndarray:

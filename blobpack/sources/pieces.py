@@ -105,6 +105,12 @@ def spool(parts: Iterable[bytes]) -> Payload:
     return b"".join(head)
 
 
+def part_of(payload: Payload, start: int, end: int) -> Payload:
+    """A slice, which stays on disk only if it is large itself."""
+    part = payload[start:end]
+    return part if len(part) > PIECE_BYTES else bytes(part)
+
+
 def as_array(payload: Payload) -> pa.Array:
     """An array of the one payload, which is not copied."""
     bounds = np.array([0, len(payload)], np.int32)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from blobpack import LIVE, Mirror, pack, read_current
 from blobpack.functions.keys import key_uri
 from blobpack.sources.files import fetch_ranges, fetch_step
+from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
+from blobpack.sources.sequencefile_sink import COMPRESS
 from blobpack.sources.sequencefile_source import read_through_hadoop
+from tests.support.fixtures import settings
 from tests.support.memory import workers_grow_less_than
 
 HUGE = 160 << 20
@@ -106,3 +109,32 @@ def test_input_that_ends_within_a_payload_is_an_error():
     _, pieces = next(gather_pieces([batch]))
     with pytest.raises(OSError, match=f"expected {PIECE_BYTES + 1} bytes"):
         list(pieces)
+
+
+@pytest.fixture(params=[("RECORD", DEFAULT_CODEC), ("BLOCK", GZIP_CODEC)], ids=["record", "block"])
+def compressing(request, spark):
+    kind, codec = request.param
+    with settings(spark, {COMPRESS: "true", f"{COMPRESS}.type": kind, f"{COMPRESS}.codec": codec}):
+        yield
+
+
+def test_a_compressed_run_never_holds_a_huge_file(spark, huge, compressing, tmp_path):
+    with workers_grow_less_than(HUGE):
+        pack(spark, huge.manifest, 5, 2, str(tmp_path), check_first=False)
+        huge.assert_packed_in(tmp_path)
+
+
+def test_large_files_are_compressed_as_hadoop_reads_them(spark, borderline, compressing, tmp_path):
+    run = pack(spark, borderline.manifest, 11, 2, str(tmp_path), check_first=False)
+    borderline.assert_packed_in(tmp_path)
+    borderline.assert_are(read_through_hadoop(spark, run.path), key_uri())
+
+
+def test_large_compressed_data_must_end_where_its_stream_does():
+    plain = random.Random(2).randbytes(PIECE_BYTES) + bytes(3 * PIECE_BYTES)
+    packed = Compression().pack(plain)
+    assert Compression().unpack(packed) == plain
+    # The damage is made up for the test.
+    for damaged in (b"", packed[:-1], packed + b"x", packed + bytes(2 * PIECE_BYTES)):
+        with pytest.raises(BadFormat):
+            Compression().unpack(damaged)
