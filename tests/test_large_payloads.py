@@ -16,6 +16,7 @@ from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compr
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
 from blobpack.sources.sequencefile_sink import COMPRESS
 from blobpack.sources.sequencefile_source import read_through_hadoop
+from blobpack.streaming.pack_manifests import watch_manifests
 from tests.support.fixtures import settings
 from tests.support.memory import workers_grow_less_than
 
@@ -138,3 +139,9 @@ def test_large_compressed_data_must_end_where_its_stream_does():
     for damaged in (b"", packed[:-1], packed + b"x", packed + bytes(2 * PIECE_BYTES)):
         with pytest.raises(BadFormat):
             Compression().unpack(damaged)
+
+
+def test_a_stream_of_manifests_never_holds_a_huge_file(spark, huge, tmp_path):
+    with workers_grow_less_than(HUGE):
+        watch_manifests(spark, str(huge.folder / "lists"), 2, str(tmp_path)).awaitTermination()
+        huge.assert_packed_in(tmp_path)
