@@ -25,7 +25,7 @@ from blobpack.session import qualify, ship_library
 from blobpack.sources import framing
 from blobpack.sources.files import fetch_step
 from blobpack.sources.framing import Compression
-from blobpack.sources.pieces import Load, Loaded, Payload, Pieces
+from blobpack.sources.pieces import Load, Payload, Pieces, cut_payloads, gather_pieces
 from blobpack.sources.segments import join_segments, publish_drafts
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -62,6 +62,7 @@ def write_sequencefiles(
 
     The payload is the row's ``content``. Rows without that column have the ``location`` and ``uri``
     of a file instead, which the writing task reads itself, so that its bytes never enter the JVM.
+    Either way a large payload passes through the Python worker in pieces.
 
     Rows are written in the order they have, partition after partition, and those of one file must
     be consecutive. Pass ``spanning=False`` if no file's rows cross a partition border.
@@ -69,10 +70,11 @@ def write_sequencefiles(
     """
     spark = records.sparkSession
     ship_library(spark)
-    payload = ["content"] if "content" in records.columns else ["location", "uri"]
-    load = _whole if payload == ["content"] else fetch_step(spark, *payload)
-    key = F.col("record_key").cast("binary").alias("key")
-    rows = records.select(path.alias("path"), key, *payload)
+    place = path.alias("path"), F.col("record_key").cast("binary").alias("key")
+    if "content" in records.columns:
+        rows, load = cut_payloads(records.select(*place, "content")), gather_pieces
+    else:
+        rows, load = records.select(*place, "location", "uri"), fetch_step(spark, "location", "uri")
     with storage.scratch_folder(scratch_in) as scratch:
         write = partial(_write_partition, load, scratch, spanning, compression)
         segments = rows.mapInArrow(write, "path string, header string, draft string")
@@ -100,10 +102,6 @@ def export_sequencefiles(records: DataFrame, folder: str, compressed: bool = Fal
     storage.write_bytes(storage.join(folder, SUCCESS_MARKER), b"")
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Loaded]:
-    return ((batch, None) for batch in batches)
-
-
 def _write_partition(
     load: Load,
     scratch: str,

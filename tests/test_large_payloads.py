@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from blobpack import LIVE, Mirror, pack, read_current
+from blobpack import LIVE, BlobTable, Mirror, export_sequencefiles, pack, read_current
 from blobpack.functions.keys import key_uri
+from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.sources.files import fetch_ranges, fetch_step
 from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
@@ -145,3 +146,19 @@ def test_a_stream_of_manifests_never_holds_a_huge_file(spark, huge, tmp_path):
     with workers_grow_less_than(HUGE):
         watch_manifests(spark, str(huge.folder / "lists"), 2, str(tmp_path)).awaitTermination()
         huge.assert_packed_in(tmp_path)
+
+
+def test_packing_with_quarantine_never_holds_a_huge_row(huge, tmp_path):
+    entries = huge.entries().drop("n_bytes")
+    with workers_grow_less_than(HUGE):
+        pack_with_quarantine(entries, BlobTable(huge.table()), 2, str(tmp_path))
+        huge.assert_packed_in(tmp_path)
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_rows_of_about_a_piece_keep_order_and_repeats(spark, borderline, tmp_path, compressed):
+    twice = borderline.table().union(borderline.table()).toDF("record_key", "content")
+    folder = str(tmp_path / "export")
+    export_sequencefiles(twice.coalesce(1).sortWithinPartitions("record_key"), folder, compressed)
+    found = read_through_hadoop(spark, folder).select("record_key", F.md5("content")).collect()
+    assert list(map(tuple, found)) == sorted(2 * list(borderline.digests.items()))
