@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blobpack import LIVE, BlobTable, Mirror, export_sequencefiles, pack, read_current
 from blobpack.functions.keys import key_uri
+from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.sources.files import fetch_ranges, fetch_step
 from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
@@ -162,3 +163,9 @@ def test_rows_of_about_a_piece_keep_order_and_repeats(spark, borderline, tmp_pat
     export_sequencefiles(twice.coalesce(1).sortWithinPartitions("record_key"), folder, compressed)
     found = read_through_hadoop(spark, folder).select("record_key", F.md5("content")).collect()
     assert list(map(tuple, found)) == sorted(2 * list(borderline.digests.items()))
+
+
+def test_uneven_shards_in_segments_never_hold_a_huge_row(huge, tmp_path):
+    with workers_grow_less_than(HUGE):
+        pack_counting_per_manifest(huge.entries(), BlobTable(huge.table()), 2, str(tmp_path))
+        huge.assert_packed_in(tmp_path)
