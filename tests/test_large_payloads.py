@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blobpack import LIVE, BlobTable, Mirror, export_sequencefiles, pack, read_current
 from blobpack.functions.keys import key_uri
+from blobpack.plans.layouts import pack_sorted_ranges
 from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.sources.files import fetch_ranges, fetch_step
@@ -18,6 +19,7 @@ from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compr
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
 from blobpack.sources.sequencefile_sink import COMPRESS
 from blobpack.sources.sequencefile_source import read_through_hadoop
+from blobpack.sources.stores import OWN_CONTENT
 from blobpack.streaming.pack_manifests import watch_manifests
 from tests.support.fixtures import settings
 from tests.support.memory import workers_grow_less_than
@@ -169,3 +171,9 @@ def test_uneven_shards_in_segments_never_hold_a_huge_row(huge, tmp_path):
     with workers_grow_less_than(HUGE):
         pack_counting_per_manifest(huge.entries(), BlobTable(huge.table()), 2, str(tmp_path))
         huge.assert_packed_in(tmp_path)
+
+
+def test_key_ranges_never_hold_a_huge_row(huge, tmp_path):
+    with workers_grow_less_than(HUGE):
+        pack_sorted_ranges(huge.table(), OWN_CONTENT, 2, str(tmp_path))
+        huge.assert_packed_in(tmp_path)
