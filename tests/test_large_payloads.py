@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blobpack import LIVE, BlobTable, Mirror, export_sequencefiles, pack, read_current
 from blobpack.functions.keys import key_uri
-from blobpack.plans.layouts import pack_sorted_ranges
+from blobpack.plans.layouts import pack_byte_balanced, pack_sorted_ranges
 from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.sources.files import fetch_ranges, fetch_step
@@ -177,3 +177,9 @@ def test_key_ranges_never_hold_a_huge_row(huge, tmp_path):
     with workers_grow_less_than(HUGE):
         pack_sorted_ranges(huge.table(), OWN_CONTENT, 2, str(tmp_path))
         huge.assert_packed_in(tmp_path)
+
+
+def test_shards_of_equal_bytes_never_hold_a_huge_row(huge, tmp_path):
+    with workers_grow_less_than(HUGE):
+        pack_byte_balanced(huge.entries(), BlobTable(huge.table()), 2, str(tmp_path))
+        huge.assert_packed_in(tmp_path)
