@@ -14,11 +14,13 @@ from blobpack.functions.keys import key_uri
 from blobpack.plans.layouts import pack_byte_balanced, pack_sorted_ranges
 from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
+from blobpack.plans.rewrite import reshard
 from blobpack.sources.files import fetch_ranges, fetch_step
 from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
 from blobpack.sources.sequencefile_sink import COMPRESS
 from blobpack.sources.sequencefile_source import read_through_hadoop
+from blobpack.sources.shards import read_runs
 from blobpack.sources.stores import OWN_CONTENT
 from blobpack.streaming.pack_manifests import watch_manifests
 from tests.support.fixtures import settings
@@ -183,3 +185,12 @@ def test_shards_of_equal_bytes_never_hold_a_huge_row(huge, tmp_path):
     with workers_grow_less_than(HUGE):
         pack_byte_balanced(huge.entries(), BlobTable(huge.table()), 2, str(tmp_path))
         huge.assert_packed_in(tmp_path)
+
+
+def test_resharding_never_holds_a_huge_record(spark, huge, tmp_path):
+    place = {"run_id": F.lit(1), "file_name": F.col("record_key"), "pos": F.lit(0)}
+    records = huge.table().toDF("record_key", "content").withColumns(place)
+    runs = spark.createDataFrame([(1, True)], "run_id int, finished boolean")
+    with workers_grow_less_than(HUGE):
+        written = reshard(records, runs, 2, str(tmp_path / "resharded"))
+        huge.assert_are(read_runs(written.withColumnRenamed("run", "path")), key_uri())
