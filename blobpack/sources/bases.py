@@ -45,7 +45,8 @@ def scan_bases(bases: DataFrame, store: FileStore = LIVE) -> Archive:
     described = stat_files(spread, in_folder("path", F.lit(SUCCESS_MARKER))).select(
         "base_path", name_of("path").alias("folder"), "path", F.col("found").alias("finished")
     )
-    notes = fetch_files(described, in_folder("path", F.lit(SHARD_COUNT)), strict=False)
+    # Two file operations in one stage would take two Python workers for every task.
+    notes = fetch_files(checkpoint(described), in_folder("path", F.lit(SHARD_COUNT)), strict=False)
     counted = notes.withColumn("num_shards", recorded_shard_count()).drop("content")
     return Archive(number_rows(checkpoint(counted), ["base_path", "folder"], "run_id"), located)
 

@@ -17,6 +17,7 @@ from blobpack import storage
 from blobpack.clients import UnknownScheme
 from blobpack.functions import ColumnOrName, as_column
 from blobpack.session import checkpoint, parallelism
+from blobpack.sources.framing import GZIP_CODEC, Compression
 from blobpack.sources.pieces import (
     PIECE_BYTES,
     Load,
@@ -43,6 +44,7 @@ _LISTING = "path string, file_bytes long, is_folder boolean"
 _SMALL_OR_LARGE = "content binary, large struct<path: string, label: string, size: long>"
 # A task hands unopened folders back for redistribution once it has listed this many names.
 _NAMES_PER_VISIT = 20_000
+_GZIP = Compression(GZIP_CODEC)
 
 
 def stat_files(rows: DataFrame, path: ColumnOrName) -> DataFrame:
@@ -89,13 +91,16 @@ def fetch_ranges(
     return map_files_in_turn(rows.withColumns(ranges), _read_ranges, list(ranges), "content binary")
 
 
-def written_files(rows: DataFrame, path: ColumnOrName, watched: bool = False) -> DataFrame:
+def written_files(
+    rows: DataFrame, path: ColumnOrName, watched: bool = False, gzip_by_name: bool = False
+) -> DataFrame:
     """The rows less their ``content``, which is written to ``path`` as they are computed.
 
     Set ``watched`` if the files may exist already or be read meanwhile. Each then appears whole.
+    With ``gzip_by_name``, a file whose path ends in ``.gz`` is compressed as it is written.
     """
     located = rows.withColumn("_path", as_column(path))
-    return map_payloads(located, partial(_write, watched), ["_path"], "path string")
+    return map_payloads(located, partial(_write, watched, gzip_by_name), ["_path"], "path string")
 
 
 def write_texts(rows: DataFrame, path: ColumnOrName, text: ColumnOrName) -> None:
@@ -207,12 +212,14 @@ def _read_ranges(ranges: list[tuple]) -> Iterator[tuple[Payload | None]]:
             yield (content,)
 
 
-def _write(watched: bool, path: str, content: bytes | Pieces) -> tuple[str]:
+def _write(watched: bool, gzip_by_name: bool, path: str, content: bytes | Pieces) -> tuple[str]:
     if isinstance(content, Pieces):
         write = storage.write_chunks if watched else storage.write_new_chunks
+        compress = _GZIP.pack_pieces
     else:
         write = storage.write_bytes if watched else storage.write_new
-    write(path, content)
+        compress = _GZIP.pack
+    write(path, compress(content) if gzip_by_name and path.endswith(".gz") else content)
     return (path,)
 
 

@@ -1,5 +1,6 @@
 """Payloads that are too large for a worker to hold. All contents are made up for the tests."""
 
+import gzip
 import hashlib
 import random
 from pathlib import Path
@@ -15,7 +16,7 @@ from blobpack.plans.layouts import pack_byte_balanced, pack_sorted_ranges
 from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.plans.rewrite import reshard
-from blobpack.sources.files import fetch_ranges, fetch_step
+from blobpack.sources.files import fetch_ranges, fetch_step, written_files
 from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
 from blobpack.sources.sequencefile_sink import COMPRESS
@@ -194,3 +195,12 @@ def test_resharding_never_holds_a_huge_record(spark, huge, tmp_path):
     with workers_grow_less_than(HUGE):
         written = reshard(records, runs, 2, str(tmp_path / "resharded"))
         huge.assert_are(read_runs(written.withColumnRenamed("run", "path")), key_uri())
+
+
+@pytest.mark.parametrize("watched", [False, True])
+def test_a_huge_file_is_gzipped_without_being_held(huge, tmp_path, watched):
+    path = F.concat(F.lit(f"{tmp_path}/"), F.md5("uri"), F.lit(".gz"))
+    with workers_grow_less_than(HUGE):
+        written = written_files(huge.table(), path, watched, gzip_by_name=True).collect()
+    unpacked = ((uri, gzip.decompress(Path(path).read_bytes())) for uri, path in written)
+    assert {uri: hashlib.md5(content).hexdigest() for uri, content in unpacked} == huge.digests
