@@ -7,7 +7,9 @@ to become one value, to be handed to Spark, it is gathered on the executor's dis
 import mmap
 import os
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, islice, pairwise
 from typing import BinaryIO
@@ -23,6 +25,8 @@ from blobpack.session import limit_batch_bytes
 # A payload is large if it is longer than one piece.
 PIECE_BYTES = 2 << 20
 WHOLE_SIZE = "_whole_size"
+# About the time that a local socket takes for a few pieces.
+_RELEASE_SECONDS = 0.005
 
 # Bytes in memory, or a view of a temporary file.
 Payload = bytes | memoryview
@@ -117,6 +121,30 @@ def as_array(payload: Payload) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, (bounds, payload))])
 
 
+@contextmanager
+def kept_on_disk(payload: Payload | None) -> Iterator[None]:
+    """Keep giving back the pages that the block reads of a payload on disk.
+
+    Arrow sends a value in one call, after which all of it would count as the worker's memory.
+    """
+    if not isinstance(payload, memoryview):
+        yield
+        return
+    ended = threading.Event()
+
+    def release_pages() -> None:
+        while not ended.wait(_RELEASE_SECONDS):
+            payload.obj.madvise(mmap.MADV_DONTNEED)
+
+    releasing = threading.Thread(target=release_pages, daemon=True)
+    releasing.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        releasing.join()
+
+
 def _on_disk(parts: Iterable[bytes]) -> memoryview:
     # Spark tells its workers where it spills. The usual temporary folder may itself be in memory.
     folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")

@@ -12,7 +12,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blobpack.session import io_threads, ship_library
-from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, as_array, cut_payloads, gather_pieces
+from blobpack.sources.pieces import (
+    PIECE_BYTES,
+    WHOLE_SIZE,
+    as_array,
+    cut_payloads,
+    gather_pieces,
+    kept_on_disk,
+)
 
 # What ``mapInArrow`` runs in a task.
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -119,7 +126,8 @@ def _in_batches(
     # One flat list, as thousands of live tuples would keep the garbage collector busy.
     places, values, n_bytes = [], [], 0
     for place, result in results:
-        size = 0 if payload is None else len(result[payload] or b"")
+        content = None if payload is None else result[payload]
+        size = len(content or b"")
         if size > PIECE_BYTES and places:
             yield _assemble(kept, places, values, added)
             places, values, n_bytes = [], [], 0
@@ -127,7 +135,8 @@ def _in_batches(
         values += result
         n_bytes += size
         if size > PIECE_BYTES or n_bytes >= _BATCH_BYTES or len(places) >= _BATCH_ROWS:
-            yield _assemble(kept, places, values, added)
+            with kept_on_disk(content):
+                yield _assemble(kept, places, values, added)
             places, values, n_bytes = [], [], 0
     if places:
         yield _assemble(kept, places, values, added)

@@ -9,11 +9,11 @@ import psutil
 
 
 @contextmanager
-def workers_grow_less_than(n_bytes: int) -> Iterator[None]:
-    """Fail if a worker gains that much in the block. Pages that a file backs do not count."""
+def workers_grow_less_than(n_bytes: int, with_files: bool = False) -> Iterator[None]:
+    """Fail if a worker gains that much in the block. Mapped files count only ``with_files``."""
     ended = threading.Event()
     with ThreadPoolExecutor(1) as pool:
-        growth = pool.submit(_largest_growth, ended)
+        growth = pool.submit(_largest_growth, ended, with_files)
         try:
             yield
         finally:
@@ -21,14 +21,14 @@ def workers_grow_less_than(n_bytes: int) -> Iterator[None]:
     assert growth.result() < n_bytes, f"a worker grew by {growth.result() >> 20} MB"
 
 
-def _largest_growth(ended: threading.Event) -> int:
+def _largest_growth(ended: threading.Event, with_files: bool) -> int:
     least, growths = {}, []
     while not ended.wait(0.01):
         for process in psutil.Process().children(recursive=True):
             with suppress(psutil.Error):
                 if "pyspark.daemon" in process.cmdline():
                     memory = process.memory_info()
-                    own = memory.rss - memory.shared
+                    own = memory.rss if with_files else memory.rss - memory.shared
                     least[process.pid] = min(own, least.get(process.pid, own))
                     growths.append(own - least[process.pid])
     return max(growths)

@@ -204,3 +204,9 @@ def test_a_huge_file_is_gzipped_without_being_held(huge, tmp_path, watched):
         written = written_files(huge.table(), path, watched, gzip_by_name=True).collect()
     unpacked = ((uri, gzip.decompress(Path(path).read_bytes())) for uri, path in written)
     assert {uri: hashlib.md5(content).hexdigest() for uri, content in unpacked} == huge.digests
+
+
+def test_a_huge_record_does_not_become_resident_as_it_is_read(huge, tmp_path):
+    pack_counting_per_manifest(huge.entries(), LIVE, 2, str(tmp_path))
+    with workers_grow_less_than(HUGE * 7 // 8, with_files=True):
+        huge.assert_packed_in(tmp_path)
