@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blobpack import hadoop, storage
-from blobpack.session import qualify, ship_library
+from blobpack.session import cores, qualify, ship_library
 from blobpack.sources import framing
 from blobpack.sources.files import fetch_step
 from blobpack.sources.framing import Compression
@@ -79,7 +79,9 @@ def write_sequencefiles(
         write = partial(_write_partition, load, scratch, spanning, compression)
         segments = rows.mapInArrow(write, "path string, header string, draft string")
         if not spanning:
-            publish_drafts(segments.select("path", F.array("draft").alias("drafts")))
+            # Within the writing stage, naming would take a second Python worker for every task.
+            drafts = segments.select("path", F.array("draft").alias("drafts"))
+            publish_drafts(drafts.repartition(cores(spark), "path"))
             return
         # Each task reports at most two segments, and they arrive in the order of the tasks.
         drafts_by_path = {}

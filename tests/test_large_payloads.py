@@ -16,6 +16,7 @@ from blobpack.plans.layouts import pack_byte_balanced, pack_sorted_ranges
 from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.plans.rewrite import reshard
+from blobpack.sources import segments
 from blobpack.sources.files import fetch_ranges, fetch_step, written_files
 from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
@@ -210,3 +211,14 @@ def test_a_huge_record_does_not_become_resident_as_it_is_read(huge, tmp_path):
     pack_counting_per_manifest(huge.entries(), LIVE, 2, str(tmp_path))
     with workers_grow_less_than(HUGE * 7 // 8, with_files=True):
         huge.assert_packed_in(tmp_path)
+
+
+def test_a_task_that_writes_key_ranges_needs_one_python_worker(
+    borderline, tmp_path, monkeypatch, capsys
+):
+    execute = segments.execute
+    monkeypatch.setattr(segments, "execute", lambda rows: (rows.explain(), execute(rows)))
+    run = pack_sorted_ranges(borderline.table(), OWN_CONTENT, 2, str(tmp_path))
+    stages = capsys.readouterr().out.split("Exchange")
+    assert max(stage.count("MapInArrow") for stage in stages) == 1
+    borderline.assert_are(read_through_hadoop(borderline.spark, run), "record_key")
