@@ -123,6 +123,7 @@ def _in_batches(
 ) -> Iterator[pa.RecordBatch]:
     """A large payload gets a batch of its own, into which it need not be copied."""
     payload = next((i for i, field in enumerate(added) if field.type == pa.binary()), None)
+    texts = [i for i, field in enumerate(added) if field.type == pa.string()]
     # One flat list, as thousands of live tuples would keep the garbage collector busy.
     places, values, n_bytes = [], [], 0
     for place, result in results:
@@ -134,6 +135,8 @@ def _in_batches(
         places.append(place)
         values += result
         n_bytes += size
+        for text in texts:
+            n_bytes += len(result[text] or "")
         if size > PIECE_BYTES or n_bytes >= _BATCH_BYTES or len(places) >= _BATCH_ROWS:
             with kept_on_disk(content):
                 yield _assemble(kept, places, values, added)

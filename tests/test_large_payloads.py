@@ -16,13 +16,14 @@ from blobpack.plans.layouts import pack_byte_balanced, pack_sorted_ranges
 from blobpack.plans.pack import pack_counting_per_manifest
 from blobpack.plans.quarantine import pack_with_quarantine
 from blobpack.plans.rewrite import reshard
+from blobpack.session import SPLIT_BYTES
 from blobpack.sources import segments
 from blobpack.sources.files import fetch_ranges, fetch_step, written_files
 from blobpack.sources.framing import DEFAULT_CODEC, GZIP_CODEC, BadFormat, Compression
 from blobpack.sources.pieces import PIECE_BYTES, WHOLE_SIZE, gather_pieces
 from blobpack.sources.sequencefile_sink import COMPRESS
 from blobpack.sources.sequencefile_source import read_through_hadoop
-from blobpack.sources.shards import read_runs
+from blobpack.sources.shards import read_runs, read_shards
 from blobpack.sources.stores import OWN_CONTENT
 from blobpack.streaming.pack_manifests import watch_manifests
 from tests.support.fixtures import settings
@@ -222,3 +223,14 @@ def test_a_task_that_writes_key_ranges_needs_one_python_worker(
     stages = capsys.readouterr().out.split("Exchange")
     assert max(stage.count("MapInArrow") for stage in stages) == 1
     borderline.assert_are(read_through_hadoop(borderline.spark, run), "record_key")
+
+
+def test_records_with_long_keys_are_read_in_small_batches(spark, tmp_path):
+    n_records, folder = 4096, str(tmp_path / "export")
+    key = F.lpad(F.col("id").cast("string"), HUGE // n_records, "0").alias("record_key")
+    records = spark.range(n_records, numPartitions=1).select(key, F.lit(b"x").alias("content"))
+    export_sequencefiles(records, folder)
+    with settings(spark, {SPLIT_BYTES: 2 * HUGE}), workers_grow_less_than(HUGE):
+        read = read_shards(spark, folder)
+        found = read.select(F.length("record_key"), F.right("record_key", F.lit(4))).collect()
+    assert found == [(HUGE // n_records, f"{number:04d}") for number in range(n_records)]
